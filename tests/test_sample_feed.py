@@ -1,0 +1,15 @@
+"""Every query that SQL can state, against that statement on the sample feed."""
+
+import pytest
+
+from skyledger.plans.catalog import QUERIES
+from tests.compare import assert_same_table, run_sql
+from tests.statements import SORTED, STATEMENTS
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.01"
+    expected = run_sql(STATEMENTS[name], data_dir)
+    assert expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected, ordered=name in SORTED)
