@@ -1,41 +1,66 @@
 """Reading JSON text that may be cut off, padded or not JSON at all.
 
-`from_json` stops at the end of the first value and ignores what follows. To make it read the text
-to its end, the text is placed in a frame whose last field can only be reached by doing so.
+`from_json` ignores whatever follows the first value, and treats a broken string like a field of the
+wrong type. So the text is placed in a frame whose last field can only be reached by reading all of
+it. Nearly all texts then take one pass; only those that had some fault are read a second time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from skyledger.functions.columns import ColumnOrName, as_column
 from skyledger.schemas import FLAG, TEXT, schema
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_WHITE_SPACE = " \t\r\n"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "faulty",
+}
 
 
 def parse_framed(text: ColumnOrName, kind: DataType) -> Column:
     """Parse `text` as `kind` inside a frame. Select the result, then `unframe` that column."""
     framed = F.concat(F.lit('{"framed":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed, schema(framed=ArrayType(kind), closed=FLAG), JSON_OPTIONS)
+    return F.from_json(framed, schema(framed=ArrayType(kind), closed=FLAG, faulty=TEXT), _OPTIONS)
+
+
+def _only_value(frame: Column) -> Column:
+    return F.when(frame["closed"] & (F.array_size(frame["framed"]) == 1), frame["framed"][0])
+
+
+def _is_well_formed(framed_text: Column) -> Column:
+    """With no field to convert, the parser skips over the text and recovers from no error."""
+    return F.from_json(framed_text, schema(closed=FLAG), _OPTIONS)["closed"]
 
 
 def unframe(frame: ColumnOrName) -> Column:
     """The parsed value, or null unless the text was one complete value of the expected kind."""
     frame = as_column(frame)
-    return F.when(frame["closed"] & (F.array_size(frame["framed"]) == 1), frame["framed"][0])
+    return F.when(frame["faulty"].isNull() | _is_well_formed(frame["faulty"]), _only_value(frame))
+
+
+def parse_framed_objects(text: ColumnOrName, kind: StructType) -> Column:
+    """Parse an array of objects, or a lone one. Select the result, then `unframe_objects` it."""
+    text = as_column(text)
+    array = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    return parse_framed(array, ArrayType(kind))
 
 
-def parse_framed_elements(text: ColumnOrName) -> Column:
-    """Split a JSON array, or a lone object, into the texts of its elements, inside a frame.
+def unframe_objects(frame: ColumnOrName, kind: StructType) -> Column:
+    """The array with a null for each element that is no object; null if the text was no array."""
+    frame = as_column(frame)
+    faulty = frame["faulty"]
+
+    def as_object(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, kind, _OPTIONS))
 
-    Exactly the elements that are objects start with a brace: a string that would is given a
-    leading space first.
-    """
-    text = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
-    is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-    array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return parse_framed(array, ArrayType(TEXT))
+    # One stray element fails a whole typed array, so a faulty text is split into the texts of its
+    # elements. A string that would then look like an object is given a leading space first.
+    marked = F.regexp_replace(faulty, r'"(?=\{|\\u007[bB])', '" ')
+    texts = F.from_json(marked, schema(framed=ArrayType(ArrayType(TEXT)), closed=FLAG), _OPTIONS)
+    return F.when(faulty.isNull(), _only_value(frame)).when(
+        _is_well_formed(faulty), F.transform(_only_value(texts), as_object)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
-from skyledger.functions.json_text import JSON_OPTIONS, parse_framed_elements, unframe
+from skyledger.functions.json_text import parse_framed_objects, unframe_objects
 from skyledger.functions.numbers import plain_decimal
 from skyledger.functions.times import iso_text
 from skyledger.operators.messages import json_bytes, message_key, message_value
@@ -62,16 +62,13 @@ def parse(responses: DataFrame) -> DataFrame:
     An element that is not an object is null; `elements` is null if the request `failed` or the
     body is malformed. Works on streams too.
     """
-
-    def element(text: Column) -> Column:
-        return F.when(text.startswith("{"), F.from_json(text, RESPONSE_ELEMENT, JSON_OPTIONS))
-
     failed = F.coalesce(F.col("http_status") >= _FIRST_ERROR_STATUS, F.lit(True))
-    return responses.withColumn("frame", F.when(~failed, parse_framed_elements("body"))).select(
+    frame = F.when(~failed, parse_framed_objects("body", RESPONSE_ELEMENT))
+    return responses.withColumn("frame", frame).select(
         "poll_id",
         "roster_id",
         "fetched_at",
-        *named(failed=failed, elements=F.transform(unframe("frame"), element)),
+        *named(failed=failed, elements=unframe_objects("frame", RESPONSE_ELEMENT)),
     )
 
 
@@ -118,9 +115,8 @@ def _is_observation() -> Column:
 
 def _with_observation(slots: DataFrame) -> DataFrame:
     metrics = {name: f"element.current.{api_name}" for name, api_name in API_NAMES.items()}
-    return with_finite_numbers(
-        slots.select("*", "place.*", *named(observed_at="fetched_at", **metrics))
-    )
+    measured = with_finite_numbers(slots.select("*", *named(observed_at="fetched_at", **metrics)))
+    return measured.select("*", "place.*")
 
 
 def verdicts(polls: DataFrame, locations: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def noisy_cities(readings: DataFrame, share: float = 0.01) -> DataFrame:
             F.count("*").alias("alerts"),
         )
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row without alerts, where merging no sketches would fail.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("alerts").alias("total_alerts"),
     )

@@ -156,7 +156,8 @@ class Version:
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            return self.spark.range(0).limit(0).select().to(table.schema)
+            no_row = F.lit(None).cast(table.schema).alias("row")
+            return self.spark.range(0).limit(0).select(no_row).select("row.*")
         rows = self.spark.read.schema(table.schema).parquet(*[self.root / p.path for p in parts])
         return table.unexpired(rows, self.cutoffs.get(table.name))
 
