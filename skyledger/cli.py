@@ -14,7 +14,7 @@ from skyledger import dashboard, schemas
 from skyledger.functions.times import utc_now
 from skyledger.plans.catalog import QUERIES
 from skyledger.rules import BATCH_INTERVAL, DEFAULT_RANGE_HOURS, POLL_INTERVAL, TOPIC
-from skyledger.session import build_session
+from skyledger.session import STATE_ON_DISK, build_session
 from skyledger.sources import api, inputs
 from skyledger.sources.store import WeatherStore
 from skyledger.sources.tableset import TableSet
@@ -241,4 +241,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    args.run(build_session(args.master, dict(args.conf)), args)
+    args.run(build_session(args.master, STATE_ON_DISK | dict(args.conf)), args)

@@ -59,7 +59,16 @@ def hazards(tier: Tier) -> dict[str, Column]:
 
 def _first_met(conditions: dict[int, Column]) -> Column:
     """The first rank whose condition holds, otherwise normal."""
-    return F.coalesce(*[F.when(met, rank) for rank, met in conditions.items()], F.lit(NORMAL))
+    (rank, met), *others = conditions.items()
+    cases = F.when(met, rank)
+    for rank, met in others:
+        cases = cases.when(met, rank)
+    return cases.otherwise(NORMAL)
+
+
+def raises_alert(rules: AlertRules = ALERT_RULES) -> Column:
+    """True if the reading is not normal. A cheaper filter than grading it first."""
+    return reduce(or_, hazards(rules.any_level()).values())
 
 
 def hazard_ranks(rules: AlertRules = ALERT_RULES) -> dict[str, Column]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -25,6 +26,20 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*named(**fields))
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly value that is filtered on later.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per
+    mention. It cannot push one below a generator, so the value is passed through a one-row one.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def lookup(table: Mapping, key: ColumnOrName, default: str | None = None) -> Column:
     """Look `key` up in a small constant table, with no join. Null keys get `default` too."""
     entries = F.create_map(*[F.lit(item) for entry in table.items() for item in entry])

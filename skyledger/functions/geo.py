@@ -43,7 +43,8 @@ def length(*sides: Column) -> Column:
 def great_circle_metres(a: ColumnOrName, b: ColumnOrName) -> Column:
     """The distance between two positions along the surface."""
     chord = length(*[as_column(a)[axis] - as_column(b)[axis] for axis in AXES])
-    return F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0))) * (2 * EARTH_RADIUS_M)
+    across = length(*[as_column(a)[axis] + as_column(b)[axis] for axis in AXES])
+    return F.atan2(chord, across) * (2 * EARTH_RADIUS_M)
 
 
 def heading_degrees(start: ColumnOrName, end: ColumnOrName) -> Column:

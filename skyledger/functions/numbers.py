@@ -40,22 +40,22 @@ def round_tenth(value: ColumnOrName) -> Column:
     """Round the exact binary value to one decimal with ties to even, as Python's `round` does.
 
     Spark's `round` and `bround` work on the shortest decimal spelling instead, and so turn 0.15,
-    which is stored as 0.1499..., into 0.2. Scaling by ten is exact enough unless the product lands
-    on a half, so only those few values take the slow way through text.
+    which is stored as 0.1499..., into 0.2. Scaling by ten only misleads where the product lands on
+    a half. There its rounding error decides, which is known exactly because 10x is 8x + 2x.
     """
     value = as_column(value)
     scaled = value * 10
-    nearest = F.rint(scaled)
-    return (
-        F.when(F.abs(scaled - nearest) == 0.5, tenth_text(value).cast("double"))
-        .when(F.abs(scaled) < 2.0**53, nearest / 10)
-        .otherwise(value)
-    )
+    error = value * 2 - (scaled - value * 8)
+    nudge = F.signum(error) * (F.abs(scaled - F.rint(scaled)) == 0.5).cast("double") * 0.5
+    return F.when(F.abs(scaled) < 2.0**53, F.rint(scaled + nudge) / 10).otherwise(value)
+
 
+def denoised(value: ColumnOrName) -> Column:
+    """A sum or difference of measurements as decimal arithmetic gives it, to ten decimals.
 
-def as_decimal(value: ColumnOrName) -> Column:
-    """The decimal that a double is written as, or null from 10^15 on."""
-    return as_column(value).try_cast(_DECIMAL)
+    In doubles 20.1 - 12.1 is slightly more than 8, which would cross a threshold of 8.
+    """
+    return F.rint(as_column(value) * 1e10) / 1e10
 
 
 def mean_to_tenth(value: ColumnOrName) -> Column:
@@ -64,7 +64,7 @@ def mean_to_tenth(value: ColumnOrName) -> Column:
     Summing decimals makes the result independent of row order, also when it falls on a half.
     """
     fits = F.max(F.abs(value)) < _DECIMAL_LIMIT
-    exact = F.round(F.avg(as_decimal(value)), 1).cast("double")
+    exact = F.round(F.avg(as_column(value).try_cast(_DECIMAL)), 1).cast("double")
     return F.when(fits, exact).otherwise(F.round(F.avg(value), 1))
 
 

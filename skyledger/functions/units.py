@@ -1,4 +1,4 @@
-"""Imperial units, to one decimal."""
+"""Imperial units."""
 
 from __future__ import annotations
 
@@ -10,11 +10,21 @@ from skyledger.functions.numbers import round_tenth
 MILES_PER_KILOMETRE = 0.621371
 
 
+def fahrenheit(celsius: ColumnOrName) -> Column:
+    """Degrees Celsius as degrees Fahrenheit, unrounded."""
+    return as_column(celsius) * 9 / 5 + 32
+
+
+def mph(kmh: ColumnOrName) -> Column:
+    """Kilometres per hour as miles per hour, unrounded."""
+    return as_column(kmh) * MILES_PER_KILOMETRE
+
+
 def to_fahrenheit(celsius: ColumnOrName) -> Column:
-    """Degrees Celsius as degrees Fahrenheit."""
-    return round_tenth(as_column(celsius) * 9 / 5 + 32)
+    """Degrees Celsius as degrees Fahrenheit, to one decimal."""
+    return round_tenth(fahrenheit(celsius))
 
 
 def to_mph(kmh: ColumnOrName) -> Column:
-    """Kilometres per hour as miles per hour."""
-    return round_tenth(as_column(kmh) * MILES_PER_KILOMETRE)
+    """Kilometres per hour as miles per hour, to one decimal."""
+    return round_tenth(mph(kmh))

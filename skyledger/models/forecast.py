@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, named
 from skyledger.functions.numbers import is_plausible, plausible
 from skyledger.functions.times import EPOCH, HOUR, step_number, step_start
-from skyledger.models.learning import fit_least_squares, with_vector
+from skyledger.models.learning import fit_least_squares, fit_probability
 from skyledger.operators.readings import graded
 from skyledger.rules import ALERT_RULES, NORMAL
 from skyledger.sources.scratch import checkpointed
@@ -25,7 +23,6 @@ from skyledger.sources.scratch import checkpointed
 HOURS_PER_DAY = 24
 # Temperature differences are cut off here, so that a faulty hour cannot dominate the fit.
 MAX_CHANGE_C = 12.0
-_SEED = 7
 
 
 def _hour_number(moment: datetime) -> int:
@@ -102,36 +99,38 @@ def forecast_temperature(readings: DataFrame, train_before: datetime, ahead: int
     )
 
 
+def _ramp(value: Column, low: float, high: float) -> Column:
+    """0 up to `low` and for null, 1 from `high` on, and a straight line in between."""
+    return F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))
+
+
 def _onset_features() -> dict[str, Column]:
     """How close a calm hour is to each threshold, where it is heading, and the city's record."""
     temperature, tier = F.col("temperature"), ALERT_RULES.advisory
     warming = _clipped(temperature - _at(temperature, -1))
-    margins = {
-        "heat_margin": F.col("warmest") + warming - tier.heat_above_c,
-        "cold_margin": tier.cold_below_c - (F.col("coldest") + warming),
-    }
-    others = {
-        "wind": F.col("wind"),
-        "gusts": F.col("gusts"),
-        "precipitation": F.col("precipitation"),
-        "wind_rise": F.col("wind") - _mean_over("wind", -3, -1),
-        "pressure_fall": _at("pressure", -1) - F.col("pressure"),
-        "pressure_low": _mean_over("pressure", -12, -1) - F.col("pressure"),
-        "reading_count": F.col("reading_count"),
-        "alerted_lately": _mean_over("alerted", -3, -1),
-        "alerted_today": _mean_over("alerted", -HOURS_PER_DAY, -1),
-        "alerted_next_yesterday": _at("alerted", 1 - HOURS_PER_DAY),
-    }
-    far_off = F.lit(-100.0)
-    return {name: F.coalesce(margin, far_off) for name, margin in margins.items()} | {
-        name: F.zeroifnull(value) for name, value in others.items()
+    past_threshold = F.greatest(
+        F.col("warmest") + warming - tier.heat_above_c,
+        tier.cold_below_c - (F.col("coldest") + warming),
+    )
+    return {
+        "near_threshold": _ramp(past_threshold, -5, 0),
+        "at_threshold": _ramp(past_threshold, -1.5, 1.5),
+        "windy": _ramp(F.col("wind"), 0.3 * tier.wind_above_kmh, tier.wind_above_kmh),
+        "wind_rising": _ramp(F.col("wind") - _mean_over("wind", -6, -1), 0, 25),
+        "wet": _ramp(F.col("precipitation"), 0, tier.precipitation_above_mm),
+        "pressure_falling": _ramp(_at("pressure", -1) - F.col("pressure"), 0, 3),
+        "pressure_rising": _ramp(F.col("pressure") - _at("pressure", -1), 0, 3),
+        "often_polled": F.log(F.col("reading_count")),
+        "alerted_lately": F.zeroifnull(_mean_over("alerted", -3, -1)),
+        "alerted_today": F.zeroifnull(_mean_over("alerted", -HOURS_PER_DAY, -1)),
+        "alerted_next_yesterday": F.zeroifnull(_at("alerted", 1 - HOURS_PER_DAY)),
     }
 
 
 def alert_onset_risk(readings: DataFrame, train_before: datetime) -> DataFrame:
     """For each calm hour of a city from `train_before` on, the `risk` of an alert in the next.
 
-    A random forest learns it from the calm hours whose next hour ended before `train_before`.
+    A logistic model learns it from the calm hours whose next hour ended before `train_before`.
     """
     temperature = plausible("temperature_c")
     hours = _by_hour(
@@ -142,26 +141,15 @@ def alert_onset_risk(readings: DataFrame, train_before: datetime) -> DataFrame:
         warmest=F.max(temperature),
         coldest=F.min(temperature),
         wind=F.max(plausible("wind_speed_kmh")),
-        gusts=F.max(plausible("wind_gusts_kmh")),
         precipitation=F.max(plausible("precipitation_mm")),
         pressure=F.avg(plausible("pressure_hpa")),
     )
     features = _onset_features()
     calm = hours.select("city", "hour", "alerted", *named(label=_at("alerted", 1), **features))
-    examples = with_vector(
-        checkpointed(calm.where((F.col("alerted") == 0) & F.col("label").isNotNull())), features
-    )
+    examples = checkpointed(calm.where((F.col("alerted") == 0) & F.col("label").isNotNull()))
     train = examples.where(F.col("hour") + 1 < _hour_number(train_before))
-    scored = examples.where(F.col("hour") >= _hour_number(train_before))
-
-    base_rate = train.agg(F.avg("label")).first()[0]
-    if base_rate in (None, 0, 1):
-        risk = F.lit(float(base_rate or 0))
-    else:
-        forest = RandomForestClassifier(numTrees=16, maxDepth=6, minInstancesPerNode=10, seed=_SEED)
-        scored = forest.fit(train).transform(scored)
-        risk = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    risk = fit_probability(train, list(features), F.col("label"))
+    return examples.where(F.col("hour") >= _hour_number(train_before)).select(
         "city",
         *named(hour_start=step_start("hour", HOUR), alert_follows=F.col("label") > 0, risk=risk),
     )

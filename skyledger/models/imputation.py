@@ -95,7 +95,9 @@ def infer_condition_group(readings: DataFrame, train_before: datetime) -> DataFr
         .withColumn("label", lookup(labels, "weather_code"))
         .select("ingest_seq", "label", *named(row_use=_row_use("label", train_before), **features))
     )
-    grid = checkpointed(rows.where(F.col("row_use") == "train").groupBy("label", *features).count())
+    counts = rows.where(F.col("row_use") == "train").groupBy("label", *features).count()
+    # In a fixed order, the same counts always give the same tree.
+    grid = checkpointed(counts.orderBy("label", *features))
     if grid.isEmpty():
         predicted = rows.withColumn("prediction", F.lit(groups.index("cloudy")))
     else:

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Just enough of a ridge penalty to keep collinear or constant features solvable.
-RIDGE = 1e-4
+RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,27 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
+def _fit(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> LinearModel:
+    fitted = estimator.fit(with_vector(train, features).select("features", "label"))
+    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+
+
 def fit_least_squares(train: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """Fit by the normal equations, in one pass. Without training rows the model predicts zero."""
-    examples = with_vector(train, features).select("features", label.alias("label")).persist()
-    try:
-        if examples.isEmpty():
-            return LinearModel(0.0, {})
-        fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
-    finally:
-        examples.unpersist()
-    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+    if train.isEmpty():
+        return LinearModel(0.0, {})
+    estimator = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE)
+    return _fit(estimator, train.withColumn("label", label), features)
+
+
+def fit_probability(train: DataFrame, features: Sequence[str], label: Column) -> Column:
+    """The chance that `label` is 1 rather than 0, by logistic regression in a few Newton passes.
+
+    Where the training rows do not show both outcomes, it is the share of ones among them.
+    """
+    share = train.agg(F.avg(label)).first()[0] or 0.0
+    if share in (0, 1):
+        return F.lit(share)
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=12, tol=1e-2)
+    log_odds = _fit(estimator, train.withColumn("label", label), features).predict()
+    return 1 / (1 + F.exp(-log_odds))

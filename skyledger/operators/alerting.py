@@ -20,7 +20,7 @@ from skyledger.functions.times import (
 )
 from skyledger.operators.ordered import runs, time_block, with_even_blocks, with_neighbours
 from skyledger.operators.readings import alerts_among, graded, settled
-from skyledger.rules import LEVELS, NORMAL, READING_LIFETIME, SEVERE
+from skyledger.rules import LEVELS, NORMAL, READING_LIFETIME, SEVERE, WARNING
 
 # The thresholds to try for each hazard, from mildest to harshest.
 TRIAL_THRESHOLDS = {
@@ -33,25 +33,24 @@ TRIAL_THRESHOLDS = {
 
 def episodes(readings: DataFrame) -> DataFrame:
     """Runs of alerts per city, ended by a normal reading or by more than an hour of silence."""
-    series = settled(readings).select(
-        "city",
-        "observed_at",
-        *named(
-            on_alert=F.col("rank") > NORMAL,
-            peak=record(calm=-F.col("rank"), at="observed_at"),
-            max_wind_kmh="wind_speed_kmh",
-        ),
-    )
-    totals = {"peak": F.min, "max_wind_kmh": F.max}
+    rank = F.col("rank")
+    reached = {
+        f"first_{LEVELS[level]}_at": F.when(rank == level, F.col("observed_at"))
+        for level in (SEVERE, WARNING)
+    }
+    series = settled(readings).withColumns({"on_alert": rank > NORMAL, **reached})
+    totals = {"rank": F.max, "wind_speed_kmh": F.max, **dict.fromkeys(reached, F.min)}
     stretches = runs(series, ["city"], "observed_at", ["on_alert"], totals, READING_LIFETIME)
     return stretches.where("on_alert").select(
         "city",
         "started_at",
         "ended_at",
         *named(
-            reading_count="row_count", peak_level=level_name(-F.col("peak.calm")), peak_at="peak.at"
+            reading_count="row_count",
+            peak_level=level_name(rank),
+            peak_at=F.coalesce(*reached, "started_at"),
+            max_wind_kmh="wind_speed_kmh",
         ),
-        "max_wind_kmh",
     )
 
 

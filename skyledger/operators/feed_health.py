@@ -1,15 +1,17 @@
-"""Whether data arrives as it should: polls, offsets, silences, freshness and configuration."""
+"""Whether data arrives as it should: polls, the topic, silences and freshness."""
 
 from __future__ import annotations
 
-import unicodedata
 from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from skyledger.functions.columns import named
+from skyledger.functions.geo import great_circle_metres, position
+from skyledger.functions.json_text import parse_framed, unframe
+from skyledger.functions.numbers import finite
 from skyledger.functions.times import (
     floor_div,
     instant,
@@ -20,12 +22,15 @@ from skyledger.functions.times import (
     step_number,
 )
 from skyledger.operators import polls
+from skyledger.operators.messages import decode
 from skyledger.operators.ordered import runs, with_even_blocks, with_neighbours
-from skyledger.operators.readings import is_usable, with_finite_numbers
+from skyledger.operators.readings import is_usable
 from skyledger.rules import LATE_AFTER, READING_LIFETIME
-from skyledger.schemas import TEXT
+from skyledger.schemas import DOUBLE, MESSAGE_VALUE, TEXT, schema
 
 OFFSETS_PER_BLOCK = 1 << 18
+# The API answers from the nearest point of its grid, which is never this far from a place.
+GRID_REACH_METRES = 25_000
 
 
 def poll_health(verdicts: DataFrame, locations: DataFrame) -> DataFrame:
@@ -56,6 +61,78 @@ def poll_health(verdicts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def answer_distances(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per configured place, how far from it the API says that its answers were taken.
+
+    Answers are paired with places by position alone, so a roster that was edited while it was being
+    polled silently gives cities each other's weather. That shows here as `misplaced_count`.
+    """
+
+    def point(side: str) -> Column:
+        return position(finite(f"{side}.latitude"), finite(f"{side}.longitude"))
+
+    parsed = polls.parse(responses, schema(latitude=DOUBLE, longitude=DOUBLE))
+    metres = F.col("metres")
+    return (
+        polls.answers(parsed, locations)
+        .withColumns({"asked": point("place"), "answered": point("element")})
+        .withColumn("metres", great_circle_metres("asked", "answered"))
+        .groupBy("roster_id", "pos", "place.city")
+        .agg(
+            *named(
+                answer_count=F.count("*"),
+                misplaced_count=F.count_if(metres > GRID_REACH_METRES),
+                max_metres=F.round(F.max(metres)).cast("long"),
+            )
+        )
+    )
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Per partition of the topic: its volume, and how much of it the busiest key accounts for."""
+    keys = messages.groupBy("msg_partition", "msg_key").agg(
+        *named(messages=F.count("*"), size=F.sum(F.zeroifnull(F.length("msg_value"))))
+    )
+    entry = F.struct(-F.col("messages"), "msg_key", "messages")
+    busiest = F.min(F.when(F.col("msg_key").isNotNull(), entry))
+    return keys.groupBy("msg_partition").agg(
+        *named(
+            message_count=F.sum("messages"),
+            value_bytes=F.sum("size"),
+            key_count=F.count("msg_key"),
+            busiest_key=F.try_validate_utf8(busiest["msg_key"].cast("string")),
+            busiest_share=busiest["messages"] / F.sum("messages"),
+        )
+    )
+
+
+def field_drift(messages: DataFrame) -> DataFrame:
+    """Per field name seen on the topic: how often it is sent, is null, and cannot be used.
+
+    Decoding is lenient, so a producer that renames or retypes a field only causes nulls downstream.
+    """
+    decoded = {name: name for name in MESSAGE_VALUE.names} | {"timestamp": "observed_at"}
+    used = F.array(*[F.when(F.col(decoded[name]).isNotNull(), name) for name in decoded])
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    is_used = F.coalesce(F.array_contains("used", F.col("field")), F.lit(False))
+    return (
+        decode(messages)
+        .select("msg_timestamp", *named(used=used, frame=parse_framed(text, MapType(TEXT, TEXT))))
+        .select("msg_timestamp", "used", F.explode(unframe("frame")).alias("field", "value"))
+        .groupBy("field")
+        .agg(
+            *named(
+                is_expected=F.col("field").isin(list(decoded)),
+                sent_count=F.count("*"),
+                null_count=F.count_if(F.col("value").isNull()),
+                unused_count=F.count_if(F.col("value").isNotNull() & ~is_used),
+                first_seen_at=F.min("msg_timestamp"),
+                last_seen_at=F.max("msg_timestamp"),
+            )
+        )
+    )
+
+
 def lost_offsets(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
     fields = ["msg_offset", "msg_timestamp"]
@@ -134,37 +211,3 @@ def freshness(locations: DataFrame, readings: DataFrame, now: datetime) -> DataF
         .fillna(0, list(counts))
         .select("city", "shown_at", "newest_at", status.alias("status"), *counts)
     )
-
-
-def folded_name(city: str = "city") -> Column:
-    """A name without outer spaces, in Unicode form NFC and lower case. Spark has no NFC itself."""
-
-    @F.pandas_udf(TEXT)
-    def composed(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
-
-    return F.lower(composed(F.trim(city)))
-
-
-def location_conflicts(locations: DataFrame) -> DataFrame:
-    """Configured names that stand for several places, or are spelled in several ways."""
-    rows = with_finite_numbers(locations.where(F.col("city").isNotNull()))
-    # Adding zero turns -0.0 into 0.0, which is the same place.
-    place = F.concat(*[F.concat(F.col(name) + 0.0, F.lit(";")) for name in ("latitude", "longitude")])
-    facets = {"spelling": "city", "place": place, "roster": F.col("roster_id").cast("string")}
-    tallies = (
-        rows.select(*named(folded_name=folded_name(), **facets))
-        .unpivot("folded_name", list(facets), "facet", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("folded_name", "facet", "value")
-        .count()
-    )
-    spelling = F.when(F.col("facet") == "spelling", F.struct(-F.col("count"), "value"))
-    return (
-        tallies.groupBy("folded_name")
-        .agg(
-            *[F.count_if(F.col("facet") == facet).alias(f"{facet}_count") for facet in facets],
-            F.min(spelling)["value"].alias("usual_spelling"),
-        )
-        .where((F.col("spelling_count") > 1) | (F.col("place_count") > 1))
-    )

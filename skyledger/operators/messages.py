@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import named, record
+from skyledger.functions.columns import named, record, with_computed_once
 from skyledger.functions.json_text import parse_framed, unframe
 from skyledger.functions.numbers import finite
 from skyledger.functions.times import iso_text, parse_iso
@@ -28,6 +30,7 @@ def message_key() -> Column:
     return F.when(F.col("city") != "", F.col("city").cast("binary"))
 
 
+@cache
 def message_value() -> Column:
     """An observation as UTF-8 JSON. Non-finite numbers, which JSON lacks, are written as null."""
     return json_bytes(
@@ -51,12 +54,20 @@ def decode(messages: DataFrame) -> DataFrame:
     is null if it can.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    framed = messages.withColumn("_frame", parse_framed(text, MESSAGE_VALUE))
+    parsed = with_computed_once(framed, "_value", unframe("_frame"))
+    fields, reason = _decoding()
+    return parsed.select("*", *fields).withColumn("reason", reason).drop("_frame", "_value")
+
+
+@cache
+def _decoding() -> tuple[list[Column], Column]:
     value = F.col("_value")
     reason = (
         F.when(F.zeroifnull(F.length("msg_value")) == 0, "no_value")
         .when(value.isNull(), "not_object")
-        .when(F.col("city").isNull(), "no_city")
-        .when(F.col("timestamp_text").isNull(), "no_time")
+        .when(value["city"].isNull(), "no_city")
+        .when(value["timestamp"].isNull(), "no_time")
         .when(F.col("observed_at").isNull(), "bad_time")
     )
     fields = named(
@@ -65,11 +76,7 @@ def decode(messages: DataFrame) -> DataFrame:
         observed_at=parse_iso(value["timestamp"]),
         **{name: _cleaned(name, value[name]) for name in METRICS},
     )
-    # Filters cannot pass a generator, so one on a decoded column never parses the text again.
-    parsed = messages.withColumn("_frame", parse_framed(text, MESSAGE_VALUE)).withColumn(
-        "_value", F.explode_outer(F.array(unframe("_frame")))
-    )
-    return parsed.select("*", *fields).withColumn("reason", reason).drop("_frame", "_value")
+    return fields, reason
 
 
 def arrival_id() -> Column:

@@ -23,14 +23,20 @@ from skyledger.functions.columns import ColumnOrName, as_column, named
 from skyledger.functions.times import MINUTE, micros, micros_between, shifted, step_number
 from skyledger.sources.scratch import checkpointed
 
-# Maps a column to an aggregate that can be applied to its own results: sum, min or max.
+# Maps a column to an aggregate that can be applied to its own results: sum, min, max or `at_max`.
 Totals = Mapping[str, Callable[[ColumnOrName], Column]]
 
 TIME_BLOCK = MINUTE
 _BLOCKS_PER_CORE = 4
+_SAMPLE_PER_BLOCK = 500
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
+def at_max(order: str) -> Callable[[ColumnOrName], Column]:
+    """A total that takes its value from the row with the greatest `order`, itself totalled by max."""
+    return lambda name: F.max_by(name, order)
+
+
 def time_block(time: ColumnOrName = "observed_at") -> Column:
     """The block of a row that is ordered by time."""
     return step_number(time, TIME_BLOCK)
@@ -39,13 +45,15 @@ def time_block(time: ColumnOrName = "observed_at") -> Column:
 def with_even_blocks(rows: DataFrame, order: ColumnOrName, count: int | None = None) -> DataFrame:
     """Add a `block` that cuts the rows into `count` stretches of about equal size.
 
-    This is for orders without a natural scale, such as sequence numbers with gaps. It costs one
-    pass over the order column. By default there are a few blocks for each core of the cluster.
+    This is for orders without a natural scale, such as sequence numbers with gaps. As in a range
+    sort, the cuts are placed by a sample of bounded size, and every row then gets its block. By
+    default there are a few blocks for each core of the cluster.
     """
     count = count or _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     placed = rows.withColumn("_place", as_column(order).cast("double"))
+    sample = placed.sample(min(1.0, _SAMPLE_PER_BLOCK * count / max(rows.count(), 1)), seed=1)
     shares = [index / count for index in range(1, count)]
-    cuts = sorted(set(placed.approxQuantile("_place", shares, 0.1 / count)))
+    cuts = sorted(set(sample.approxQuantile("_place", shares, 0.1 / count)))
     if not cuts:
         return rows.withColumn("block", F.lit(0))
     cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_place", outputCol="block")

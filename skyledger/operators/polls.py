@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import named
 from skyledger.functions.json_text import parse_framed_objects, unframe_objects
@@ -56,19 +57,19 @@ def build_requests(locations: DataFrame) -> DataFrame:
     )
 
 
-def parse(responses: DataFrame) -> DataFrame:
+def parse(responses: DataFrame, element: StructType = RESPONSE_ELEMENT) -> DataFrame:
     """Replace each body by its `elements`, so that no later step shuffles the bulky text.
 
     An element that is not an object is null; `elements` is null if the request `failed` or the
     body is malformed. Works on streams too.
     """
     failed = F.coalesce(F.col("http_status") >= _FIRST_ERROR_STATUS, F.lit(True))
-    frame = F.when(~failed, parse_framed_objects("body", RESPONSE_ELEMENT))
+    frame = F.when(~failed, parse_framed_objects("body", element))
     return responses.withColumn("frame", frame).select(
         "poll_id",
         "roster_id",
         "fetched_at",
-        *named(failed=failed, elements=unframe_objects("frame", RESPONSE_ELEMENT)),
+        *named(failed=failed, elements=unframe_objects("frame", element)),
     )
 
 
@@ -124,10 +125,14 @@ def verdicts(polls: DataFrame, locations: DataFrame) -> DataFrame:
     return _judged_slots(polls, locations).where(F.col("pos") == _HEADER).select(*_VERDICT)
 
 
+def answers(polls: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each good poll and position of its roster, the `place` and the `element` that answers it."""
+    return _judged_slots(polls, locations).where(_is_observation())
+
+
 def observations(polls: DataFrame, locations: DataFrame) -> DataFrame:
     """One observation per good poll and place, all stamped with the poll's fetch time."""
-    slots = _judged_slots(polls, locations).where(_is_observation())
-    return _with_observation(slots).select("poll_id", "pos", *OBSERVATION)
+    return _with_observation(answers(polls, locations)).select("poll_id", "pos", *OBSERVATION)
 
 
 def to_messages(polls: DataFrame, locations: DataFrame, topic: str = TOPIC) -> DataFrame:

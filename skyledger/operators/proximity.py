@@ -36,7 +36,8 @@ def _with_cubes_in_reach(rows: DataFrame, reach: Column | float, side: Column |
         centre = F.col("position")[axis]
         span = F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side))
         rows = rows.withColumn(axis, F.explode(span))
-    return rows.withColumn("cube", F.struct(*AXES)).drop(*AXES)
+    # Spark sizes the rows as if they had not been repeated, so it must not choose to broadcast them.
+    return rows.withColumn("cube", F.struct(*AXES)).drop(*AXES).hint("merge")
 
 
 def pairs_within(probes: DataFrame, places: DataFrame, metres: float) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.alerts import alert_rank, level_name
-from skyledger.functions.columns import named, record
-from skyledger.functions.numbers import as_decimal, finite, is_plausible
+from skyledger.functions.columns import named, record, with_computed_once
+from skyledger.functions.numbers import denoised, finite, is_plausible
 from skyledger.functions.times import HOUR, micros, micros_between, utc_day
 from skyledger.operators.ordered import runs, time_block, with_neighbours
 from skyledger.operators.proximity import nearest_neighbours
@@ -82,20 +82,13 @@ def temperature_spikes(
         is_near = F.abs(micros_between("observed_at", f"{name}.observed_at")) <= micros(reach)
         return F.when(is_near, F.col(f"{name}.temperature_c"))
 
+    # Warmest first, with the missing ones last.
     around = F.col("around")
-    upper, lower = around[1], F.when(around[3].isNull(), around[1]).otherwise(around[2])
-    # Doubles cannot tell a jump of exactly `jump_c` from a greater one, so decimals have the last
-    # word on the few readings that come close.
-    twice = as_decimal(upper) + as_decimal(lower)
-    rough = upper / 2 + lower / 2
-    is_spike = F.coalesce(
-        F.abs(as_decimal(actual) * 2 - twice) > 2 * jump_c, F.abs(actual - rough) > jump_c
-    )
+    median = F.when(around[3].isNull(), around[1]).otherwise(denoised((around[1] + around[2]) / 2))
     spikes = (
-        series.withColumn("around", F.sort_array(F.array(*map(if_near, offsets)), asc=False))
-        .where(F.greatest(*[F.abs(actual - if_near(name)) for name in offsets]) > jump_c * 0.99)
-        .where(around[2].isNotNull() & is_spike)
-        .withColumn("expected_c", F.coalesce(twice.cast("double") / 2, rough))
+        with_computed_once(series, "around", F.sort_array(F.array(*map(if_near, offsets)), asc=False))
+        .withColumn("expected_c", median)
+        .where(around[2].isNotNull() & (F.abs(denoised(actual - F.col("expected_c"))) > jump_c))
     )
     repaired = spikes.withColumns({"actual_c": actual, "temperature_c": F.col("expected_c")})
     return repaired.withColumn("repaired_level", level_name(alert_rank())).select(

@@ -8,13 +8,24 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.alerts import alert_message, alert_rank, describe_code, level_name
+from skyledger.functions.alerts import (
+    alert_message,
+    alert_rank,
+    describe_code,
+    level_name,
+    raises_alert,
+)
 from skyledger.functions.columns import named
-from skyledger.functions.numbers import finite
-from skyledger.functions.units import to_fahrenheit, to_mph
-from skyledger.rules import ALERT_RULES, NORMAL, AlertRules
+from skyledger.functions.numbers import finite, round_tenth
+from skyledger.functions.units import fahrenheit, mph
+from skyledger.rules import ALERT_RULES, AlertRules
 from skyledger.schemas import DOUBLE, METRICS, OBSERVATION
 
+# Building an expression takes many calls into the JVM, so those that every job needs are kept.
+_finite = cache(finite)
+_rank = cache(alert_rank)
+_message = cache(alert_message)
+
 
 def is_usable() -> Column:
     """Whether a row says where and when it was observed. An empty name is a name."""
@@ -24,7 +35,7 @@ def is_usable() -> Column:
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite coordinates and metrics into nulls."""
     numbers = [name for name in rows.columns if OBSERVATION.get(name) == DOUBLE]
-    return rows.withColumns({name: finite(name) for name in numbers})
+    return rows.withColumns({name: _finite(name) for name in numbers})
 
 
 def graded(readings: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
@@ -34,33 +45,33 @@ def graded(readings: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
 
 def alerts_among(readings: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
     """The graded readings that are not normal."""
-    return graded(readings, rules).where(F.col("rank") > NORMAL)
+    return graded(readings, rules).where(raises_alert(rules))
 
 
 def enrich(observations: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
     """Add imperial units, condition, alert level and alert message. No row is dropped."""
-    derived, message = _enrichment(rules)
-    rows = with_finite_numbers(observations).withColumns(derived)
-    return rows.withColumn("alert_message", message)
+    rows = with_finite_numbers(observations)
+    for step in _derivation(rules):
+        rows = rows.withColumns(step)
+    return with_alert_message(rows, rules)
 
 
-@cache
-def _rank(rules: AlertRules) -> Column:
-    return alert_rank(rules)
+def with_alert_message(enriched: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
+    """Word the alert of rows that have all other derived columns."""
+    return enriched.withColumn("alert_message", _message(rules))
 
 
 @cache
-def _enrichment(rules: AlertRules) -> tuple[dict[str, Column], Column]:
-    """Built once per set of rules, since a stream asks for these in every batch."""
-    derived = {
-        "temperature_f": to_fahrenheit("temperature_c"),
-        "apparent_temperature_f": to_fahrenheit("apparent_temperature_c"),
-        "wind_speed_mph": to_mph("wind_speed_kmh"),
-        "wind_gusts_mph": to_mph("wind_gusts_kmh"),
-        "weather_description": describe_code(),
-        "alert_level": level_name(_rank(rules)),
+def _derivation(rules: AlertRules) -> list[dict[str, Column]]:
+    """Conversions come first, so that rounding them does not repeat them in the generated code."""
+    converted = {
+        "temperature_f": fahrenheit("temperature_c"),
+        "apparent_temperature_f": fahrenheit("apparent_temperature_c"),
+        "wind_speed_mph": mph("wind_speed_kmh"),
+        "wind_gusts_mph": mph("wind_gusts_kmh"),
     }
-    return derived, alert_message(rules)
+    worded = {"weather_description": describe_code(), "alert_level": level_name(_rank(rules))}
+    return [converted, {name: round_tenth(name) for name in converted} | worded]
 
 
 def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -108,7 +119,7 @@ def compact(readings: DataFrame) -> DataFrame:
     metrics = F.struct(*METRICS)
     groups = graded(readings).groupBy(*keys).agg(
         *named(
-            last=F.max(F.struct("ingest_seq", *fields)),
+            last=F.max_by(F.struct("ingest_seq", *fields), "ingest_seq"),
             copy_count=F.count("*"),
             first_received_at=F.min("received_at"),
             was_corrected=F.min(metrics) != F.max(metrics),

@@ -59,9 +59,11 @@ def join_cities(views: DataFrame, per_city: DataFrame) -> DataFrame:
         F.array_size("cities") > 0, F.transform(F.array_distinct("cities"), by_name)
     ).otherwise(F.transform(F.sequence(F.lit(0), F.lit(_CITY_SHARDS - 1)), by_shard))
     offered = F.array(by_name(F.col("city")), by_shard(F.pmod(F.hash("city"), F.lit(_CITY_SHARDS))))
+    # Spark sizes the views as if they had not been expanded, so it must not choose to broadcast them.
     return (
         views.select("*", F.inline(wanted))
         .drop("cities")
+        .hint("merge")
         .join(per_city.select("*", F.inline(offered)), ["_name", "_shard"])
         .drop("_name", "_shard")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named, record
-from skyledger.functions.numbers import as_decimal, is_plausible
+from skyledger.functions.numbers import denoised, is_plausible
 from skyledger.functions.times import (
+    DAY,
     HOUR,
     floor_time,
     micros,
@@ -18,12 +19,15 @@ from skyledger.functions.times import (
     shifted,
     step_number,
     step_start,
+    utc_day,
 )
-from skyledger.operators.ordered import running_totals, trailing_totals
+from skyledger.operators.ordered import at_max, running_totals, trailing_totals
 from skyledger.operators.readings import settled
 
 THREE_HOURS = 3 * HOUR
 TENDENCY_HPA = 1
+# The outdoor temperature at which a building needs neither heating nor cooling.
+DEGREE_DAY_BASE_C = 18.0
 
 
 def rolling_stats(readings: DataFrame, span: timedelta = THREE_HOURS) -> DataFrame:
@@ -52,19 +56,16 @@ def pressure_tendency(
     readings: DataFrame, lag: timedelta = THREE_HOURS, slack: timedelta = HOUR
 ) -> DataFrame:
     """At every reading, the pressure change since the latest one `lag` to `lag + slack` earlier."""
-    at = F.col("observed_at")
+    at, pressure, nothing = F.col("observed_at"), F.col("pressure_hpa"), F.lit(None)
+    # Each reading asks at its own time, and is offered as an earlier one from `lag` later on.
     roles = F.array(
-        record(at=at, earlier=F.lit(None)),
-        record(at=shifted(at, lag), earlier=F.struct("observed_at", "pressure_hpa")),
+        record(observed_at=at, pressure_hpa=pressure, earlier_at=nothing, earlier_hpa=nothing),
+        record(observed_at=shifted(at, lag), pressure_hpa=nothing, earlier_at=at, earlier_hpa=pressure),
     )
-    timeline = (
-        settled(readings)
-        .where(is_plausible("pressure_hpa"))
-        .select("city", "observed_at", "pressure_hpa", F.inline(roles))
-        .withColumn("is_probe", F.col("earlier").isNull())
-    )
-    is_recent = micros_between("earlier.observed_at", at) <= micros(lag + slack)
-    change = F.col("change")
+    timeline = settled(readings).where(is_plausible("pressure_hpa")).select("city", F.inline(roles))
+    latest = {"earlier_at": F.max, "earlier_hpa": at_max("earlier_at")}
+    is_recent = micros_between("earlier_at", at) <= micros(lag + slack)
+    change = F.col("change_hpa")
     tendency = (
         F.when(change.isNull(), "unknown")
         .when(change <= -TENDENCY_HPA, "falling")
@@ -72,18 +73,16 @@ def pressure_tendency(
         .otherwise("steady")
     )
     return (
-        running_totals(timeline, ["city"], "at", {"earlier": F.max})
-        .where("is_probe")
-        .withColumn("earlier", F.when(is_recent, F.col("earlier")))
-        .withColumn("change", as_decimal("pressure_hpa") - as_decimal("earlier.pressure_hpa"))
+        running_totals(timeline, ["city"], "observed_at", latest)
+        .where(pressure.isNotNull())
         .select(
             "city",
             "observed_at",
             "pressure_hpa",
-            *named(
-                earlier_at="earlier.observed_at", change_hpa=change.cast("double"), tendency=tendency
-            ),
+            F.when(is_recent, F.col("earlier_at")).alias("earlier_at"),
+            F.when(is_recent, denoised(pressure - F.col("earlier_hpa"))).alias("change_hpa"),
         )
+        .withColumn("tendency", tendency)
     )
 
 
@@ -161,3 +160,26 @@ def downsample_temperature(readings: DataFrame, bucket: timedelta = THREE_HOURS)
             *[(F.col("kept.at") == F.col(f"{role}.at")).alias(f"is_{role}") for role in roles],
         )
     )
+
+
+def degree_days(readings: DataFrame, base_c: float = DEGREE_DAY_BASE_C) -> DataFrame:
+    """Heating and cooling degree days per city and UTC day, summed over the hourly grid.
+
+    On the grid every hour weighs the same, however often the city was polled in it.
+    """
+    above = F.col("temperature_c") - base_c
+
+    def degree_days_of(excess: Column) -> Column:
+        return F.sum(F.greatest(excess, F.lit(0.0))) / (DAY / HOUR)
+
+    return (
+        resample_temperature(readings)
+        .groupBy("city", utc_day("grid_at").alias("observed_day"))
+        .agg(
+            *named(
+                hours_covered=F.count("*"),
+                heating_degree_days=degree_days_of(-above),
+                cooling_degree_days=degree_days_of(above),
+            )
+        )
+    )

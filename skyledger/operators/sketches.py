@@ -14,8 +14,8 @@ from skyledger.operators.readings import alerts_among, graded
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 ALERT_METRICS = ("temperature_c", "wind_speed_kmh", "precipitation_mm")
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 4_000
+# A quantile sketch of this size takes under 200 KB and is off by under 0.04 percent in rank.
+QUANTILE_SKETCH_SIZE = 8_192
 # 2^15 registers take 16 KB and have a standard error of 0.6 percent.
 CITY_SKETCH_BITS = 15
 # With this many counters, a city's count is off by under 0.1 percent of all alerts.
@@ -23,24 +23,32 @@ TRACKED_CITIES = 4_000
 _MERGE_LANES = 256
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Add a `lane` by which to merge sketches in two stages, so that no task merges all of them."""
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
+
 def metric_percentiles(readings: DataFrame, metrics: Sequence[str] = ALERT_METRICS) -> DataFrame:
     """Per country and metric, the exact number of values and four approximate quantiles."""
-    shares = list(QUANTILES.values())
     summaries = [
         record(
             metric=F.lit(metric),
             value_count=F.count(metric),
-            quantiles=F.percentile_approx(metric, shares, QUANTILE_ACCURACY),
+            sketch=F.kll_sketch_agg_double(metric, QUANTILE_SKETCH_SIZE),
         )
         for metric in metrics
     ]
-    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values())))
+    quantiles = [F.col("estimates")[index].alias(name) for index, name in enumerate(QUANTILES)]
     return (
-        graded(readings)
-        .groupBy("country")
+        _in_lanes(graded(readings).select("country", *metrics))
+        .groupBy("country", "lane")
         .agg(F.array(*summaries).alias("summaries"))
         .select("country", F.inline_outer("summaries"))
         .where(F.col("value_count") > 0)
+        .groupBy("country", "metric")
+        .agg(*named(value_count=F.sum("value_count"), estimates=estimates))
         .select("country", "metric", "value_count", *quantiles)
     )
 
@@ -73,14 +81,12 @@ def city_estimates(sketches: DataFrame) -> DataFrame:
 def noisy_cities(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Every city with at least `share` of all alerts, and none with under half that share.
 
-    One scan fills frequent-item sketches, so no shuffle grows with the number of cities. They are
-    merged in two stages, so that no task has to merge those of all the others.
+    One scan fills frequent-item sketches, so no shuffle grows with the number of cities.
     """
     reported = int(2 / share)
     tracked = F.lit(max(TRACKED_CITIES, 20 * reported))
     lanes = (
-        alerts_among(readings)
-        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        _in_lanes(alerts_among(readings).select("city"))
         .groupBy("lane")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("city"), tracked).alias("sketch"),

@@ -1,16 +1,28 @@
-"""An equi-join that spreads its busiest keys over many tasks."""
+"""Spreading work evenly over tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import ColumnOrName
+
 ROWS_PER_LANE = 2_000
 MAX_LANES = 65_536
 # Any key outside this many busiest ones holds less than this fraction of the rows.
 BUSY_KEYS = 10_000
 
 
+def on_all_cores(scan: DataFrame, key: ColumnOrName) -> DataFrame:
+    """Deal a scan with fewer splits than cores out by `key`, ahead of costly work on each row.
+
+    JSON text compresses so well that one small file can hold minutes of parsing. A table with
+    enough splits is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def spread_join(
     rows: DataFrame, other: DataFrame, key: str, row_id: str, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:

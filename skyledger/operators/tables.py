@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.alerts import is_alert
+from skyledger.functions.alerts import is_alert, raises_alert
 from skyledger.functions.columns import named
 from skyledger.functions.numbers import mean_to_tenth
 from skyledger.functions.times import HOUR, instant
@@ -56,7 +56,7 @@ class WeatherTables:
         return cls(
             current=enrich(latest_per_city(usable), rules).select(*CURRENT_COLUMNS),
             history=log.select(*HISTORY_COLUMNS),
-            alerts=log.where(is_alert()).select(*ALERT_COLUMNS),
+            alerts=log.where(raises_alert(rules)).select(*ALERT_COLUMNS),
         )
 
     def for_cities(self, cities: Sequence[str] | None) -> WeatherTables:

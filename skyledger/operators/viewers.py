@@ -27,7 +27,7 @@ from skyledger.functions.times import (
     step_number,
 )
 from skyledger.functions.units import to_fahrenheit
-from skyledger.operators.ordered import running_totals
+from skyledger.operators.ordered import at_max, running_totals
 from skyledger.operators.readings import alerts_among, graded, of_last_arrival
 from skyledger.operators.selection import join_cities
 from skyledger.rules import ALERT_PANEL_HOURS
@@ -35,28 +35,29 @@ from skyledger.rules import ALERT_PANEL_HOURS
 
 def replay_views(views: DataFrame, readings: DataFrame) -> DataFrame:
     """For each view and selected city, the reading that was current when the view was opened."""
-    fields = ["ingest_seq", "observed_at", "temperature_c", "rank"]
+    fields = ["observed_at", "temperature_c", "rank"]
     usable = graded(readings)
+    # Of all that a city sent before the first view was opened, only its last arrival matters.
+    at = F.greatest("received_at", views.agg(F.min("opened_at")).scalar())
     arrivals = (
-        usable.groupBy("city", F.col("received_at").alias("at"))
-        .agg(*of_last_arrival(*fields))
-        .select("city", "at", F.struct(*fields).alias("shown"))
+        usable.withColumn("at", at).groupBy("city", "at").agg(*of_last_arrival("ingest_seq", *fields))
     )
     openings = join_cities(views, usable.select("city").distinct()).select(
         "view_id", "use_fahrenheit", "city", F.col("opened_at").alias("at")
     )
     timeline = arrivals.unionByName(openings, allowMissingColumns=True)
-    seen = running_totals(timeline, ["city"], "at", {"shown": F.max})
-    celsius = F.col("shown.temperature_c")
-    return seen.where(F.col("view_id").isNotNull() & F.col("shown").isNotNull()).select(
+    shown = {"ingest_seq": F.max, **dict.fromkeys(fields, at_max("ingest_seq"))}
+    seen = running_totals(timeline, ["city"], "at", shown).dropna(subset=["view_id", "ingest_seq"])
+    celsius = F.col("temperature_c")
+    return seen.select(
         "view_id",
         "city",
-        "shown.ingest_seq",
-        "shown.observed_at",
+        "ingest_seq",
+        "observed_at",
         *named(
             temperature=F.when(F.col("use_fahrenheit"), to_fahrenheit(celsius)).otherwise(celsius),
-            alert_level=level_name("shown.rank"),
-            age_seconds=seconds_between("shown.observed_at", "at"),
+            alert_level=level_name("rank"),
+            age_seconds=seconds_between("observed_at", "at"),
         ),
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.alerts import is_alert
 from skyledger.functions.columns import named
 from skyledger.functions.times import DAY, instant
+from skyledger.operators.skew import on_all_cores
 from skyledger.plans.moments import INTERRUPTED_AT, NOW
 from skyledger.schemas import ALERT_COLUMNS, CURRENT_COLUMNS
 from skyledger.sources import inputs
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.store import ALERTS, HISTORY, WEATHER_TABLES, WeatherStore
 from skyledger.sources.topics import FolderTopics
-from skyledger.streaming.consumer import PROGRESS, start_consumer
+from skyledger.streaming.consumer import PROGRESS, consume_stream, start_consumer
 from skyledger.streaming.producer import publish
 from skyledger.streaming.replay import Replay
 
@@ -39,15 +40,16 @@ def _catch_up(store: WeatherStore, folder: str, now: datetime, from_latest: bool
 
 def _consumed(spark: SparkSession, data_dir: str, now: datetime) -> WeatherStore:
     store = _new_store(spark)
-    replay = Replay.in_order(inputs.topic_messages(spark, data_dir), F.unix_micros("msg_timestamp"))
-    for _ in replay.landings():
-        _catch_up(store, replay.inbox, now)
+    messages = on_all_cores(inputs.topic_messages(spark, data_dir), "msg_offset")
+    replay = Replay.in_order(messages, F.unix_micros("msg_timestamp"))
+    replay.run(partial(consume_stream, store=store, clock=lambda: now), restart=False)
     return store
 
 
 def _interrupted(spark: SparkSession, data_dir: str, at: datetime) -> Replay:
     """The topic in two slices: 0 before `at`, and 1 from then on."""
-    return Replay(inputs.topic_messages(spark, data_dir), F.col("msg_timestamp") >= instant(at))
+    messages = on_all_cores(inputs.topic_messages(spark, data_dir), "msg_offset")
+    return Replay(messages, F.col("msg_timestamp") >= instant(at))
 
 
 def _with_counts(cities: DataFrame, **logs: DataFrame) -> DataFrame:
@@ -155,8 +157,8 @@ def consume_from_latest(
 def polls_to_dashboard(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The whole chain: responses to topic, topic to store, store to each city's figures."""
     folder = new_folder(spark, "topics")
-    responses, locations = inputs.poll_responses(spark, data_dir), inputs.locations(spark, data_dir)
-    publish(responses, locations, FolderTopics(spark, folder))
+    responses = on_all_cores(inputs.poll_responses(spark, data_dir), "poll_id")
+    publish(responses, inputs.locations(spark, data_dir), FolderTopics(spark, folder))
     store = _new_store(spark)
     query = start_consumer(
         FolderTopics(spark, folder), store, from_latest=False, every=None, clock=lambda: now

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import feed_health, quality
+from skyledger.operators import feed_health, names, quality
 from skyledger.plans import ingest
 from skyledger.plans.moments import NOW
 from skyledger.sources import inputs
@@ -36,7 +36,7 @@ def city_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 def location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured names that collide or split in a table keyed by name."""
-    return feed_health.location_conflicts(inputs.locations(spark, data_dir))
+    return names.location_conflicts(inputs.locations(spark, data_dir))
 
 
 def metric_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,25 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean temperature beside its neighbours', to reveal bias and wrong places."""
     return quality.neighbour_temperatures(inputs.readings(spark, data_dir))
+
+
+def misplaced_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each configured place, whether the API's answers really come from near it."""
+    responses = inputs.poll_responses(spark, data_dir)
+    return feed_health.answer_distances(responses, inputs.locations(spark, data_dir))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly keying by city fills the topic's partitions, and which city is the cause."""
+    return feed_health.partition_load(inputs.topic_messages(spark, data_dir))
+
+
+def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that producers really send, and how many of their values go unused."""
+    return feed_health.field_drift(inputs.topic_messages(spark, data_dir))
+
+
+def unmatched_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected names that leave a viewer's panels empty, and the city that was probably meant."""
+    views = inputs.dashboard_views(spark, data_dir)
+    return names.unmatched_selections(views, inputs.readings(spark, data_dir))

@@ -1,8 +1,9 @@
 """DuckDB statements for the queries in `health`."""
 
-from skyledger.plans.ingest_sql import POLLS
+from skyledger.plans.ingest_sql import MESSAGES, POLLS
 from skyledger.plans.shared_sql import LEVELS, NOW, READINGS, metres, rank, seconds
 from skyledger.rules import WEATHER_CODES
+from skyledger.schemas import MESSAGE_VALUE
 
 POLL_HEALTH = f"""
 WITH {POLLS},
@@ -131,3 +132,55 @@ SELECT city, avg_temp_c, count(other)::INTEGER AS neighbour_count,
     first(other ORDER BY metres, other) AS nearest_city, min(metres) AS nearest_metres,
     median(other_c) AS neighbour_temp_c
 FROM cities LEFT JOIN near USING (city) GROUP BY city, avg_temp_c"""
+
+MISPLACED_ANSWERS = f"""
+WITH {POLLS},
+points AS (
+    SELECT poll_id, pos, (element ->> 'latitude')::DOUBLE AS latitude,
+        (element ->> 'longitude')::DOUBLE AS longitude
+    FROM paired SEMI JOIN flat USING (poll_id)),
+distances AS (
+    SELECT roster_id, pos, city, CASE WHEN isfinite(p.latitude + p.longitude + q.latitude + q.longitude)
+        THEN {metres("p", "q")} END AS metres
+    FROM paired p JOIN points q USING (poll_id, pos))
+SELECT roster_id, pos, city, count(*) AS answer_count,
+    count(*) FILTER (metres > 25000) AS misplaced_count, round(max(metres))::BIGINT AS max_metres
+FROM distances GROUP BY ALL"""
+
+TOPIC_PARTITION_LOAD = """
+SELECT msg_partition, count(*) AS message_count,
+    coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
+    count(DISTINCT msg_key) AS key_count,
+    first(try(decode(msg_key)) ORDER BY uses DESC, msg_key) AS busiest_key,
+    nullif(max(uses), 0) / count(*) AS busiest_share
+FROM (SELECT *, count(msg_key) OVER (PARTITION BY msg_partition, msg_key) AS uses FROM topic_messages)
+GROUP BY msg_partition"""
+
+_IS_USED = " ".join(
+    f"WHEN '{name}' THEN {name.replace('timestamp', 'observed_at')} IS NOT NULL"
+    for name in MESSAGE_VALUE.names
+)
+
+MESSAGE_FIELD_DRIFT = f"""
+WITH {MESSAGES},
+sent AS (
+    SELECT *, json_type(doc, '$."' || field || '"') = 'NULL' AS is_null,
+        CASE field {_IS_USED} END AS is_used
+    FROM (SELECT *, unnest(json_keys(doc)) AS field FROM decoded))
+SELECT field, is_used IS NOT NULL AS is_expected, count(*) AS sent_count,
+    count(*) FILTER (is_null) AS null_count,
+    count(*) FILTER (NOT is_null AND is_used IS NOT TRUE) AS unused_count,
+    min(msg_timestamp) AS first_seen_at, max(msg_timestamp) AS last_seen_at
+FROM sent GROUP BY ALL"""
+
+UNMATCHED_SELECTIONS = f"""
+WITH {READINGS},
+known AS (SELECT city, count(*) AS readings FROM usable GROUP BY city),
+wanted AS (
+    SELECT selected_name, count(DISTINCT view_id) AS view_count
+    FROM (SELECT view_id, unnest(cities) AS selected_name FROM dashboard_views)
+    WHERE selected_name IS NOT NULL AND selected_name NOT IN (SELECT city FROM known) GROUP BY ALL)
+SELECT selected_name, view_count, first(city ORDER BY readings DESC, city) AS likely_city
+FROM wanted LEFT JOIN known
+    ON lower(nfc_normalize(trim(city, ' '))) = lower(nfc_normalize(trim(selected_name, ' ')))
+GROUP BY ALL"""

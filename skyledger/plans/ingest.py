@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from skyledger.functions.times import iso_text
 from skyledger.operators import polls
 from skyledger.operators.messages import decode, encode
 from skyledger.operators.readings import is_usable
+from skyledger.operators.skew import on_all_cores
 from skyledger.schemas import METRICS, PLACE
 from skyledger.sources import inputs
 from skyledger.sources.scratch import new_folder
@@ -20,6 +23,10 @@ from skyledger.streaming.producer import publish, start_producer
 from skyledger.streaming.replay import Replay
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(inputs.poll_responses(spark, data_dir), "poll_id")
+
+
 def request_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API request of each roster: its coordinates in order, and the metrics to ask for."""
     return polls.build_requests(inputs.locations(spark, data_dir))
@@ -27,20 +34,20 @@ def request_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each poll, whether it can be published and if not, why."""
-    parsed = polls.parse(inputs.poll_responses(spark, data_dir))
+    parsed = polls.parse(_responses(spark, data_dir))
     return polls.verdicts(parsed, inputs.locations(spark, data_dir))
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat observation for each place of each good poll."""
-    parsed = polls.parse(inputs.poll_responses(spark, data_dir))
+    parsed = polls.parse(_responses(spark, data_dir))
     return polls.observations(parsed, inputs.locations(spark, data_dir))
 
 
 def publish_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all landed responses to a topic folder, and decode what it then holds."""
     topics = FolderTopics(spark, new_folder(spark, "topics"))
-    publish(inputs.poll_responses(spark, data_dir), inputs.locations(spark, data_dir), topics)
+    publish(_responses(spark, data_dir), inputs.locations(spark, data_dir), topics)
     return decode(topics.read()).select(
         "topic", F.col("msg_key").cast("string"), *PLACE, "timestamp_text", *METRICS
     )
@@ -51,8 +58,8 @@ def publish_polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = FolderTopics(spark, new_folder(spark, "topics"))
     checkpoint = new_folder(spark, "producer")
     locations = inputs.locations(spark, data_dir)
-    Replay.in_order(inputs.poll_responses(spark, data_dir), F.unix_micros("fetched_at")).run(
-        lambda responses: start_producer(responses, locations, topics, checkpoint, every=None)
+    Replay.in_order(_responses(spark, data_dir), F.unix_micros("fetched_at")).run(
+        partial(start_producer, locations=locations, topics=topics, checkpoint=checkpoint)
     )
     return (
         decode(topics.read())

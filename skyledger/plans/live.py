@@ -1,6 +1,6 @@
 """The live tables, built by replaying the archive or the topic through their streaming jobs.
 
-Each job is stopped after every batch and restarted from its checkpoint for the next.
+Each job is stopped after its first batch and restarted from its checkpoint for the others.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.columns import ColumnOrName
+from skyledger.operators.skew import on_all_cores
 from skyledger.sources import inputs
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.tableset import TableSet
@@ -25,7 +26,7 @@ def _replayed(
 ) -> TableSet:
     """The tables that `job` has kept once all of `rows` have streamed through it."""
     tables = TableSet(rows.sparkSession, new_folder(rows.sparkSession, "live"))
-    Replay.in_order(rows, order).run(lambda stream: job(stream, tables, every=None))
+    Replay.in_order(rows, order).run(partial(job, tables=tables))
     return tables
 
 
@@ -49,7 +50,8 @@ def stream_hourly_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation on the topic once, however often it was sent."""
-    messages, arrival = inputs.topic_messages(spark, data_dir), F.unix_micros("msg_timestamp")
+    messages = on_all_cores(inputs.topic_messages(spark, data_dir), "msg_offset")
+    arrival = F.unix_micros("msg_timestamp")
     tables = _replayed(messages, conditions.keep_distinct_observations, arrival)
     return tables.read(conditions.DISTINCT_OBSERVATIONS)
 

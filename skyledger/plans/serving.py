@@ -89,6 +89,16 @@ def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.current_table(views, _tables(spark, data_dir).current)
 
 
+def display_table(
+    spark: SparkSession,
+    data_dir: str,
+    cities: Sequence[str] | None = None,
+    use_fahrenheit: bool = False,
+) -> DataFrame:
+    """One viewer's current-weather table under its eleven display labels."""
+    return panels.labelled_table(current_conditions(spark, data_dir, cities), use_fahrenheit)
+
+
 def chart_series(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The points of every view's temperature and wind charts, oldest first."""
     views = inputs.dashboard_views(spark, data_dir)

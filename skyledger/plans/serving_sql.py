@@ -119,6 +119,14 @@ SELECT view_id, city, country, weather_description,
     if(use_fahrenheit, 'Wind (mph)', 'Wind (km/h)') AS wind_label
 FROM shown"""
 
+DISPLAY_TABLE = f"""
+WITH {READINGS}
+SELECT city AS "City", country AS "Country", weather_description AS "Condition",
+    temperature_c AS "Temp (°C)", apparent_temperature_c AS "Feels Like (°C)",
+    wind_speed_kmh AS "Wind (km/h)", wind_gusts_kmh AS "Gusts (km/h)", humidity_pct AS "Humidity (%)",
+    precipitation_mm AS "Precip (mm)", pressure_hpa AS "Pressure (hPa)", alert_level AS "Alert"
+FROM latest ORDER BY city"""
+
 CHART_SERIES = f"WITH {_PANELS} FROM series ORDER BY view_id, observed_at, id"
 
 COMPARISON_METRICS = f"""

@@ -60,3 +60,8 @@ def approx_alerting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_noisy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that flood the alert log, with approximate counts."""
     return sketches.noisy_cities(inputs.readings(spark, data_dir))
+
+
+def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily need for heating and cooling, in degree days."""
+    return series.degree_days(inputs.readings(spark, data_dir))

@@ -97,3 +97,9 @@ SELECT city, grid_at,
 FROM bridged WHERE grid_at < next_at
 UNION ALL SELECT city, observed_at, temperature_c, 0 FROM kept
 WHERE observed_at = date_trunc('hour', observed_at)"""
+
+DEGREE_DAYS = f"""
+SELECT city, grid_at::DATE AS observed_day, count(*) AS hours_covered,
+    sum(greatest(18 - temperature_c, 0)) / 24 AS heating_degree_days,
+    sum(greatest(temperature_c - 18, 0)) / 24 AS cooling_degree_days
+FROM ({RESAMPLE_TEMPERATURE}) GROUP BY ALL"""

@@ -33,6 +33,18 @@ class AlertRules:
         """The tiers by rank, in the order in which they are tested."""
         return {SEVERE: self.severe, WARNING: self.warning, ADVISORY: self.advisory}
 
+    def any_level(self) -> Tier:
+        """The one tier that a reading meets exactly if it meets any of the three."""
+        tiers = self.worst_first().values()
+        precipitation = {tier.precipitation_above_mm for tier in tiers} - {None}
+        return Tier(
+            min(tier.heat_above_c for tier in tiers),
+            max(tier.cold_below_c for tier in tiers),
+            min(tier.wind_above_kmh for tier in tiers),
+            min(precipitation, default=None),
+            tuple(code for tier in tiers for code in tier.weather_codes),
+        )
+
 
 ALERT_RULES = AlertRules()
 

@@ -14,10 +14,25 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM leaves longer methods interpreted, so Spark should split such generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream runs the same few hundred generated classes in every batch; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Lets Spark delete the checkpoint files of a DataFrame once nothing uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For long-running streams, whose state outgrows the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -8,9 +8,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.alerts import is_alert
+from skyledger.functions.alerts import raises_alert
 from skyledger.operators.ordered import numbered
-from skyledger.operators.readings import enrich, is_usable, last_by, latest_per_city
+from skyledger.operators.readings import (
+    enrich,
+    is_usable,
+    last_by,
+    latest_per_city,
+    with_alert_message,
+)
 from skyledger.operators.tables import WeatherTables, observed_since
 from skyledger.rules import ALERT_RULES, RETENTION, AlertRules
 from skyledger.schemas import (
@@ -60,9 +66,9 @@ def upsert_current(base: Version, enriched: DataFrame, order: Sequence[str] = BY
     return base.replace(CURRENT, last_by(contenders, ["city"], order))
 
 
-def append_logs(base: Version, enriched: DataFrame) -> list[Change]:
+def append_logs(base: Version, enriched: DataFrame, rules: AlertRules) -> list[Change]:
     """Append every row to the history and those that are not normal to the alerts."""
-    return [base.append(HISTORY, enriched), base.append(ALERTS, enriched.where(is_alert()))]
+    return [base.append(HISTORY, enriched), base.append(ALERTS, _alerts(enriched, rules))]
 
 
 def expire_logs(base: Version, now: datetime, retention: timedelta = RETENTION) -> list[Change]:
@@ -87,6 +93,10 @@ def _as_log(readings: DataFrame, rules: AlertRules) -> DataFrame:
     return enrich(readings, rules).withColumn("id", F.col("ingest_seq"))
 
 
+def _alerts(enriched: DataFrame, rules: AlertRules) -> DataFrame:
+    return with_alert_message(enriched.where(raises_alert(rules)), rules)
+
+
 class WeatherStore(TableSet):
     """The store and its batch operations. Each operation is one commit and returns its version."""
 
@@ -107,12 +117,12 @@ class WeatherStore(TableSet):
         base = self.latest()
         usable = readings.where(is_usable())
         current = upsert_current(base, enrich(latest_per_city(usable), rules))
-        return self.commit(base, [current, *append_logs(base, _as_log(usable, rules))])
+        return self.commit(base, [current, *append_logs(base, _as_log(usable, rules), rules)])
 
     def load_logs(self, readings: DataFrame, rules: AlertRules = ALERT_RULES) -> Version:
         """Add readings to the two logs unchecked, and leave the current table alone."""
         base = self.latest()
-        return self.commit(base, append_logs(base, _as_log(readings, rules)))
+        return self.commit(base, append_logs(base, _as_log(readings, rules), rules))
 
     def backfill(
         self, readings: DataFrame, now: datetime, rules: AlertRules = ALERT_RULES
@@ -124,7 +134,7 @@ class WeatherStore(TableSet):
         changes = [
             base.replace(CURRENT, enrich(latest_per_city(usable), rules)),
             base.replace(HISTORY, log),
-            base.replace(ALERTS, log.where(is_alert())),
+            base.replace(ALERTS, _alerts(log, rules)),
             base.replace(UNUSABLE_READINGS, readings.where(~is_usable())),
         ]
         return self.commit(base, changes + expire_logs(base, now))
@@ -149,7 +159,7 @@ class WeatherStore(TableSet):
         """Append the readings' alerts, with ids that count on from the log's greatest one."""
         base = self.latest()
         last_id = base.read(ALERTS).agg(F.max("id")).first()[0] or 0
-        alerts = enrich(readings.where(is_usable()), rules).where(is_alert()).to(ALERTS.schema)
+        alerts = _alerts(enrich(readings.where(is_usable()), rules), rules).to(ALERTS.schema)
         alerts = numbered(alerts, ["ingest_seq"], "id", first=last_id + 1)
         return self.commit(base, [base.append(ALERTS, alerts)])
 

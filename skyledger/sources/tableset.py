@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.columns import no_rows
 from skyledger.functions.times import instant, utc_day
 from skyledger.sources.files import Folder
 
@@ -156,8 +157,7 @@ class Version:
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            no_row = F.lit(None).cast(table.schema).alias("row")
-            return self.spark.range(0).limit(0).select(no_row).select("row.*")
+            return no_rows(self.spark, table.schema)
         rows = self.spark.read.schema(table.schema).parquet(*[self.root / p.path for p in parts])
         return table.unexpired(rows, self.cutoffs.get(table.name))
 

@@ -58,11 +58,11 @@ PROGRESS = Table(
 
 
 def prepare(messages: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
-    """Decode and enrich messages. Only those to be rejected keep their bytes."""
+    """Decode and enrich messages into lean rows: only those to be rejected keep their bytes."""
     rejected = ~is_usable()
     raw = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
     rows = enrich(decode(messages), rules).withColumns({"id": arrival_id(), **raw})
-    return rows.drop("topic", "timestamp_type", "timestamp_text")
+    return rows.drop("topic", "timestamp_type", "timestamp_text", "alert_message")
 
 
 def _progress(prepared: DataFrame) -> DataFrame:
@@ -77,17 +77,15 @@ def _progress(prepared: DataFrame) -> DataFrame:
     )
 
 
-def start_consumer(
-    topics: Topics,
+def consume_stream(
+    messages: DataFrame,
     store: WeatherStore,
-    topic: str | None = TOPIC,
-    from_latest: bool = True,
     every: timedelta | None = BATCH_INTERVAL,
     clock: Callable[[], datetime] = utc_now,
     retention: timedelta = RETENTION,
     rules: AlertRules = ALERT_RULES,
 ) -> StreamingQuery:
-    """Keep `store` up to date from a topic, going on from the store's checkpoint if it has one.
+    """Keep `store` up to date from a stream, going on from the store's checkpoint if it has one.
 
     Late messages are never dropped: the last to arrive is a city's current row, even if it is too
     old for the history. While nothing arrives, nothing is written and nothing expires.
@@ -97,12 +95,22 @@ def start_consumer(
         accepted = prepared.where(is_usable())
         return [
             upsert_current(base, accepted),
-            *append_logs(base, accepted),
+            *append_logs(base, accepted, rules),
             *expire_logs(base, clock(), retention),
             base.append(REJECTED_MESSAGES, prepared.where(~is_usable())),
             base.append(PROGRESS, _progress(prepared)),
         ]
 
     store.create()
-    messages = topics.subscribe(topic, store.checkpoint(_NAME), from_latest)
     return keep_tables(prepare(messages, rules), store, _NAME, changes, every)
+
+
+def start_consumer(
+    topics: Topics, store: WeatherStore, topic: str | None = TOPIC, from_latest: bool = True, **options
+) -> StreamingQuery:
+    """Subscribe to a topic and run `consume_stream` on it with those `options`.
+
+    With `from_latest`, a store without a checkpoint starts after what the topic holds already.
+    """
+    messages = topics.subscribe(topic, store.checkpoint(_NAME), from_latest)
+    return consume_stream(messages, store, **options)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +56,20 @@ class Replay:
             self.land(number)
             yield number
 
-    def run(self, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Land each slice in turn and run the job on it, restarting it from its checkpoint.
+    def run(self, start_job: Callable[..., StreamingQuery], restart: bool = True) -> None:
+        """Run a job through all slices, one micro-batch each, and stop it.
 
-        `start_job` gets the stream and must start a query that ends once it has caught up.
+        It is started as `start_job(stream, every=...)`. With `restart`, it is stopped after the
+        first slice and goes on from its checkpoint.
         """
-        for _ in self.landings():
-            start_job(self.stream()).awaitTermination()
+        cut = 1 if restart else 0
+        for numbers in filter(None, (self._waiting[:cut], self._waiting[cut:])):
+            query = start_job(self.stream(), every=timedelta(0))
+            try:
+                for number in numbers:
+                    self.land(number)
+                    # The first wait can end on a look at the inbox that began before the landing.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+            finally:
+                query.stop()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -10,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.columns import no_rows
 from skyledger.sources.tableset import Batch, Change, TableSet, Version
 
 log = logging.getLogger(__name__)
 
+# A small batch is written by few tasks, so that it does not leave a tiny file for every core.
+MIN_ROWS_PER_FILE = 50_000
+
 
 def start(
     rows: DataFrame,
@@ -27,11 +32,15 @@ def start(
     The stream runs a batch `every` so often until it is stopped. With None it works off what is
     available and ends. An error in `handle` stops it, and a restart offers the same batch again.
     """
+    spark = rows.sparkSession
+    # A batch comes in a copy of the session in which Spark may have turned adaptive execution off.
+    # Appending it to a frame of our own session lets skewed joins on it be split again.
+    in_session = no_rows(spark, rows.schema)
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
-        # Batch numbers start again with a new checkpoint, but so does the query id.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch_rows, Batch(query_id, number))
+        # Batch numbers start again with a new checkpoint, but that also brings a new query id.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(in_session.union(batch_rows), Batch(query_id, number))
         log.info("Batch %d of %s is done", number, checkpoint)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -65,8 +74,9 @@ def keep_tables(
             return
         batch_rows.persist()
         try:
-            if batch_rows.count():
-                tables.commit(base, changes(base, batch_rows), batch)
+            if count := batch_rows.count():
+                sized = batch_rows.coalesce(math.ceil(count / MIN_ROWS_PER_FILE))
+                tables.commit(base, changes(base, sized), batch)
         finally:
             batch_rows.unpersist()
 

@@ -174,7 +174,7 @@ def _odd_polls(rng: random.Random) -> list[dict]:
         current = {schemas.API_NAMES[name]: value for name, value in _odd_metrics(rng).items()}
         mistyped = {**current, "precipitation": "7.5", "weather_code": 95.0}
         others = [None, 7, "{}", [], {}, {"current": None}, {"current": 3}, {"current": mistyped}]
-        return {"current": current} if rng.random() < 0.85 else rng.choice(others)
+        return {"latitude": 10.125, "longitude": 180, "current": current} if rng.random() < 0.85 else rng.choice(others)
 
     def body():
         if rng.random() < 0.8:
@@ -205,7 +205,7 @@ def odd_feed(seed: int = 1) -> dict[str, list[dict]]:
     saved = {row["city"]: row for row in [_odd_observation(rng) for _ in range(12)]}
     saved |= {"Retired": {"city": "Retired"}, "Twin": {"city": "Twin", "temperature_c": math.nan}}
     saved["Adrift"] = {"city": "Adrift", "observed_at": NOW + 99 * HOUR}
-    selections = [None, [], [None], ["Nowhere"]] + [rng.choices(names, k=4) for _ in range(12)]
+    selections = [None, [], [None], ["Nowhere", "TWIN "]] + [rng.choices(names, k=4) for _ in range(12)]
     return {
         "locations": [
             {"roster_id": roster, "pos": pos, **ODD_PLACES[index % len(ODD_PLACES)]}

@@ -17,6 +17,7 @@ STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(na
 SORTED = {
     "current_conditions",
     "city_list",
+    "display_table",
     "history_range",
     "recent_alerts",
     "chart_series",
