@@ -97,6 +97,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the logs without expired rows, and list the folders that are no longer used."""
     store = WeatherStore(spark, args.store)
+    if not store.latest().number:
+        raise SystemExit(f"There is no store at {args.store}")
     store.purge(_now(args))
     for path in store.leftovers():
         print(path)

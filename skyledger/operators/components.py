@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     mappings = []
     while True:
         ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        contract = _chunk_contractor(batches_per_chunk, seed=len(mappings))
+        find_roots = _root_finder(batches_per_chunk, seed=len(mappings))
         roots = ends.hint("rebalance", "a").sortWithinPartitions("a").mapInArrow(
-            contract, "node long, root long"
+            find_roots, "node long, root long"
         )
         chosen = F.min_by("root", F.xxhash64("root", F.lit(len(mappings))))
         roots = checkpointed(roots.withColumn("component", chosen.over(Window.partitionBy("node"))))
@@ -53,12 +53,12 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     return rows.join(components, node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _chunk_contractor(
+def _root_finder(
     batches_per_chunk: int, seed: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that maps the nodes of each chunk of edges to one root per connected part."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, batches_per_chunk):
             table = pa.Table.from_batches(chunk)
             ends = np.stack([table["a"].to_numpy(), table["b"].to_numpy()])
@@ -74,4 +74,4 @@ def _chunk_contractor(
                     root = root[root]
             yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    return contract
+    return find_roots

@@ -13,7 +13,6 @@ from skyledger.functions.geo import great_circle_metres, position
 from skyledger.functions.json_text import parse_framed, unframe
 from skyledger.functions.numbers import finite
 from skyledger.functions.times import (
-    floor_div,
     instant,
     micros,
     micros_between,
@@ -28,7 +27,6 @@ from skyledger.operators.readings import is_usable
 from skyledger.rules import LATE_AFTER, READING_LIFETIME
 from skyledger.schemas import DOUBLE, MESSAGE_VALUE, TEXT, schema
 
-OFFSETS_PER_BLOCK = 1 << 18
 # The API answers from the nearest point of its grid, which is never this far from a place.
 GRID_REACH_METRES = 25_000
 
@@ -136,14 +134,8 @@ def field_drift(messages: DataFrame) -> DataFrame:
 def lost_offsets(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
     fields = ["msg_offset", "msg_timestamp"]
-    pairs = with_neighbours(
-        messages.select("msg_partition", *fields),
-        ["msg_partition"],
-        "msg_offset",
-        floor_div("msg_offset", OFFSETS_PER_BLOCK),
-        fields,
-        {"before": -1},
-    )
+    addresses = with_even_blocks(messages.select("msg_partition", *fields), "msg_offset")
+    pairs = with_neighbours(addresses, ["msg_partition"], "msg_offset", "block", fields, {"before": -1})
     first_lost, offset = F.col("before.msg_offset") + 1, F.col("msg_offset")
     return pairs.where(first_lost < offset).select(
         "msg_partition",

@@ -5,12 +5,12 @@ Nothing is kept on an executor's own disk, so losing one loses no intermediate r
 
 from __future__ import annotations
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import is_single_machine
 from skyledger.sources.files import Folder
 
 
@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="skyledger-")
     if context.getCheckpointDir() is None:

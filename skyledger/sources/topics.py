@@ -32,7 +32,8 @@ KAFKA_COLUMNS = {
 def file_stream(
     spark: SparkSession, folder: str, rows: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land anywhere under `folder`."""
+    """Stream the Parquet files that land anywhere under `folder`, which is created if absent."""
+    Folder(spark, folder).make()
     reader = spark.readStream.schema(rows).options(recursiveFileLookup="true", **(options or {}))
     return reader.parquet(folder)
 
@@ -78,7 +79,6 @@ class FolderTopics:
 
     def subscribe(self, topic: str | None, checkpoint: str, from_latest: bool) -> DataFrame:
         """Stream a topic. Where its backlog ended is kept with the checkpoint; gaps are no error."""
-        self._folder.make()
         progress = Folder(self._spark, checkpoint)
         if from_latest and not progress.list():
             draft = f"_draft-{uuid4().hex}"

@@ -174,7 +174,8 @@ def _odd_polls(rng: random.Random) -> list[dict]:
         current = {schemas.API_NAMES[name]: value for name, value in _odd_metrics(rng).items()}
         mistyped = {**current, "precipitation": "7.5", "weather_code": 95.0}
         others = [None, 7, "{}", [], {}, {"current": None}, {"current": 3}, {"current": mistyped}]
-        return {"latitude": 10.125, "longitude": 180, "current": current} if rng.random() < 0.85 else rng.choice(others)
+        sound = {"latitude": 10.125, "longitude": 180, "current": current}
+        return sound if rng.random() < 0.85 else rng.choice(others)
 
     def body():
         if rng.random() < 0.8:

@@ -17,7 +17,7 @@ from skyledger.plans.catalog import QUERIES
 from skyledger.plans.moments import NOW
 from skyledger.sources import inputs
 from tests.compare import assert_same_table, run_sql
-from tests.feeds import odd_feed, reading, readings, records, write_feed
+from tests.feeds import odd_feed, reading, readings, write_feed
 
 
 def test_notifications_of_a_large_city_are_found_by_doubling(spark, tmp_path):
