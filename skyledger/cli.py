@@ -9,9 +9,11 @@ from datetime import UTC, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skyledger import dashboard, schemas
 from skyledger.functions.times import utc_now
+from skyledger.operators.messages import as_readings
 from skyledger.plans.catalog import QUERIES
 from skyledger.rules import BATCH_INTERVAL, DEFAULT_RANGE_HOURS, POLL_INTERVAL, TOPIC
 from skyledger.session import STATE_ON_DISK, build_session
@@ -22,18 +24,18 @@ from skyledger.sources.topics import FolderTopics, KafkaTopics, Topics, file_str
 from skyledger.streaming import alerts, conditions, producer
 from skyledger.streaming.consumer import start_consumer
 
-# The streaming jobs that need nothing but a stream of readings.
+# The live tables that need nothing but a stream of readings, and the job that keeps each.
 LIVE_JOBS = {
-    "latest-readings": conditions.keep_latest_readings,
-    "country-kpis": conditions.keep_country_kpis,
-    "hourly-stats": conditions.keep_hourly_stats,
-    "panel-sizes": alerts.keep_panel_sizes,
-    "incidents": alerts.keep_incidents,
-    "level-changes": alerts.keep_level_changes,
+    "latest-readings": (conditions.LATEST_READINGS, conditions.keep_latest_readings),
+    "country-kpis": (conditions.COUNTRY_KPIS, conditions.keep_country_kpis),
+    "hourly-stats": (conditions.HOURLY_STATS, conditions.keep_hourly_stats),
+    "panel-sizes": (alerts.PANEL_SIZES, alerts.keep_panel_sizes),
+    "incidents": (alerts.DAILY_INCIDENTS, alerts.keep_incidents),
+    "level-changes": (alerts.LEVEL_CHANGES, alerts.keep_level_changes),
 }
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
@@ -119,9 +121,15 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def keep(spark: SparkSession, args: Namespace) -> None:
-    """Keep one of the live tables up to date from readings that land in a folder."""
-    stream = file_stream(spark, args.readings, schemas.READINGS)
-    LIVE_JOBS[args.job](stream, TableSet(spark, args.output), _every(args)).awaitTermination()
+    """Keep one of the live tables up to date from the topic, or from readings that land in a folder."""
+    table, job = LIVE_JOBS[args.job]
+    tables = TableSet(spark, args.output)
+    if args.readings:
+        stream = file_stream(spark, args.readings, schemas.READINGS, dict(args.option))
+    else:
+        checkpoint = tables.checkpoint(table.name)
+        stream = as_readings(_topics(spark, args).subscribe(args.topic, checkpoint, from_latest=False))
+    job(stream, tables, _every(args)).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -147,10 +155,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_topic(command: ArgumentParser) -> None:
+def _add_topic(command: ArgumentParser, or_readings: bool = False) -> None:
     place = command.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="a shared folder that stands in for Kafka")
+    if or_readings:
+        place.add_argument("--readings", help="a folder in which decoded readings land")
     command.add_argument("--topic", default=TOPIC)
     command.add_argument(
         "--option", type=_setting, action="append", default=[], help="NAME=VALUE for the connector"
@@ -226,7 +236,7 @@ def build_parser() -> ArgumentParser:
 
     command = add(keep)
     command.add_argument("job", choices=LIVE_JOBS)
-    command.add_argument("--readings", required=True, help="where readings land")
+    _add_topic(command, or_readings=True)
     command.add_argument("--output", required=True, help="the root folder of the table")
     _add_trigger(command, BATCH_INTERVAL)
 

@@ -33,11 +33,16 @@ def build_panels(
     }
 
 
+def read_panels(output: TableSet) -> dict[str, DataFrame]:
+    """The panels of the last refresh, by name."""
+    version = output.latest()
+    return {name: version.read(Table(name, schema)) for name, schema in version.schemas.items()}
+
+
 def _publish(datasets: dict[str, DataFrame], output: TableSet) -> dict[str, DataFrame]:
-    tables = {name: Table(name, rows.schema) for name, rows in datasets.items()}
     base = output.latest()
-    version = output.commit(base, [base.replace(tables[name], datasets[name]) for name in tables])
-    return {name: version.read(table) for name, table in tables.items()}
+    output.commit(base, [base.replace(Table(name, rows.schema), rows) for name, rows in datasets.items()])
+    return read_panels(output)
 
 
 def refresh(

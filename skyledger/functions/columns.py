@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,15 @@ from pyspark.sql.types import StructType
 ColumnOrName = Column | str
 
 
+def built_once[Built](build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the expressions that a function builds, for as long as their Spark context lives.
+
+    Building a large expression takes hundreds of calls into the JVM.
+    """
+    kept = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: kept(SparkContext.getOrCreate(), *arguments))
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

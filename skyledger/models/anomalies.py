@@ -7,16 +7,16 @@ from itertools import combinations_with_replacement
 from operator import and_
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.alerts import level_name
-from skyledger.functions.columns import named
+from skyledger.functions.columns import named, record
 from skyledger.functions.numbers import is_plausible
 from skyledger.operators.readings import graded
 from skyledger.operators.skew import spread_join
-from skyledger.schemas import DOUBLE, INT, schema
+from skyledger.schemas import DOUBLE, schema
 
 # The metrics that are modelled, and the noise that each is granted even in a city where it has
 # never varied. That keeps a steady or frozen feed from making every small change look extreme.
@@ -33,87 +33,97 @@ MIN_READINGS = 24
 UNUSUAL_SCORE = 5.0
 
 _METRICS = list(NOISE_FLOORS)
-_PAIRS = list(combinations_with_replacement(range(len(_METRICS)), 2))
+_WIDTH = len(_METRICS)
+_PAIRS = list(combinations_with_replacement(range(_WIDTH), 2))
 
 
-def city_profiles(readings: DataFrame) -> DataFrame:
-    """Per city, the `size`, `means` and `covariances` of its wholly plausible readings."""
-    is_sound = reduce(and_, map(is_plausible, _METRICS))
-    sound = readings.withColumn("is_sound", is_sound).withColumns(
+def _entry(i: int, j: int) -> str:
+    """The column that holds one entry of a symmetric precision matrix."""
+    return f"precision_{min(i, j)}_{max(i, j)}"
+
+
+def _precision(covariances: str, present: str) -> Column:
+    """The entries of the inverse covariance matrix of the `present` metrics; absent ones stand alone."""
+    names = [_entry(*pair) for pair in _PAIRS]
+
+    @F.pandas_udf(schema(**dict.fromkeys(names, DOUBLE)))
+    def invert(triangles: pd.Series, patterns: pd.Series) -> pd.DataFrame:
+        upper, lower = np.array(_PAIRS).T
+        matrix = np.empty((len(triangles), _WIDTH, _WIDTH))
+        matrix[:, upper, lower] = matrix[:, lower, upper] = np.stack(triangles)
+        known = patterns.to_numpy()[:, None] >> np.arange(_WIDTH) & 1
+        matrix *= known[:, :, None] & known[:, None, :]
+        matrix += np.diag(np.square(list(NOISE_FLOORS.values())))
+        return pd.DataFrame(np.linalg.inv(matrix)[:, upper, lower], columns=names)
+
+    return invert(covariances, present)
+
+
+def _models(rows: DataFrame) -> DataFrame:
+    """Per city and set of `present` metrics that occurs in it: the means and the precision matrix.
+
+    They are learnt from the city's wholly plausible readings, of which there are `size`.
+    """
+    sound = rows.withColumn("is_sound", reduce(and_, map(is_plausible, _METRICS))).withColumns(
         {metric: F.when(F.col("is_sound"), F.col(metric)) for metric in _METRICS}
     )
     covariances = [F.zeroifnull(F.covar_pop(_METRICS[i], _METRICS[j])) for i, j in _PAIRS]
-    return sound.groupBy("city").agg(
+    cities = sound.groupBy("city").agg(
         *named(
             size=F.count_if("is_sound"),
-            means=F.array(*map(F.avg, _METRICS)),
+            means=record(**{f"mean_{index}": F.avg(metric) for index, metric in enumerate(_METRICS)}),
             covariances=F.array(*covariances),
+            patterns=F.bit_or(F.expr("shiftleft(1L, present)")),
         )
     )
-
-
-def _judged(offsets: Column, covariances: Column) -> Column:
-    """The Mahalanobis `distance` of a reading's `offsets` from its city's means.
-
-    Also the index of the `oddest` metric, the one furthest from what the others imply, and its
-    `surprise`: its value minus that implied one. Missing metrics are left out of the distribution.
-    """
-
-    @F.arrow_udf(schema(distance=DOUBLE, oddest=INT, surprise=DOUBLE))
-    def judge(offset_lists: pa.Array, covariance_lists: pa.Array) -> pa.Array:
-        rows, width = len(offset_lists), len(_METRICS)
-        offset = offset_lists.flatten().to_numpy(zero_copy_only=False).reshape(rows, width)
-        known = ~np.isnan(offset)
-        offset = np.where(known, offset, 0.0)
-
-        upper, lower = np.array(_PAIRS).T
-        matrix = np.empty((rows, width, width))
-        entries = covariance_lists.flatten().to_numpy().reshape(rows, len(_PAIRS))
-        matrix[:, upper, lower] = matrix[:, lower, upper] = entries
-        matrix *= known[:, :, None] & known[:, None, :]
-        precision = np.linalg.inv(matrix + np.diag(np.square(list(NOISE_FLOORS.values()))))
-
-        pull = np.einsum("nij,nj->ni", precision, offset)
-        certainty = np.einsum("nii->ni", precision)
-        oddest = np.where(known, np.abs(pull) / np.sqrt(certainty), -1).argmax(axis=1)
-        columns = {
-            "distance": np.sqrt(np.abs((pull * offset).sum(axis=1))),
-            "oddest": oddest.astype("int32"),
-            "surprise": (pull / certainty)[np.arange(rows), oddest],
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
-
-    return judge(offsets, covariances)
+    return (
+        cities.withColumn("present", F.explode(F.sequence(F.lit(0), F.lit(2**_WIDTH - 1))))
+        .where(F.getbit("patterns", "present") == 1)
+        .withColumn("precision", _precision("covariances", "present"))
+        .select("city", "present", "size", "means.*", "precision.*")
+        .fillna(0.0)
+    )
 
 
 def unusual_readings(readings: DataFrame) -> DataFrame:
     """Score each reading by how far its mix of metrics lies from its city's usual mix.
 
-    The score is in standard deviations and accounts for how the metrics move together, so gusts
-    weaker than the wind stand out although either value is common. `odd_metric` is the metric that
-    fits worst, and `expected_value` what the other metrics imply for it. All are null for a
-    reading without metrics, and in a city with too few readings to know what is usual.
+    The score is the Mahalanobis distance over the metrics that the reading has. It accounts for how
+    they move together, so gusts weaker than the wind stand out although either value is common.
+    `odd_metric` is the metric that fits worst, and `expected_value` what the others imply for it.
+    All are null for a reading without metrics, and in a city with too few readings to judge by.
     """
-    rows = graded(readings)
-    profiles = city_profiles(rows)
-    values = F.array(*_METRICS)
-    offsets = F.array(*[F.col(name) - F.col("means")[index] for index, name in enumerate(_METRICS)])
-    can_judge = (F.col("size") >= MIN_READINGS) & F.coalesce(*_METRICS).isNotNull()
-    oddest = F.col("verdict.oddest")
+    present = sum(F.col(metric).isNotNull().cast("int") * 2**bit for bit, metric in enumerate(_METRICS))
+    rows = graded(readings).withColumn("present", present)
+    indexes = range(_WIDTH)
+    offsets = {f"offset_{i}": F.zeroifnull(F.col(_METRICS[i]) - F.col(f"mean_{i}")) for i in indexes}
+    pulls = {f"pull_{i}": sum(F.col(_entry(i, j)) * F.col(f"offset_{j}") for j in indexes) for i in indexes}
+    misfits = {f"misfit_{i}": F.abs(f"pull_{i}") * F.pow(_entry(i, i), -0.5) for i in indexes}
+    can_judge = (F.col("size") >= MIN_READINGS) & (F.col("present") > 0)
+    score = F.sqrt(F.abs(sum(F.col(pull) * F.col(offset) for pull, offset in zip(pulls, offsets))))
+    oddest = F.array_position(F.array(*misfits), F.greatest(*misfits)).cast("int") - 1
+    expected = [F.col(_METRICS[i]) - F.try_divide(f"pull_{i}", _entry(i, i)) for i in indexes]
+
+    def of_oddest(per_metric: Column) -> Column:
+        return F.get(per_metric, "oddest")
+
     return (
-        spread_join(rows, profiles, "city", "ingest_seq")
-        .withColumn("verdict", F.when(can_judge, _judged(offsets, F.col("covariances"))))
+        spread_join(rows, _models(rows), ["city", "present"], "ingest_seq")
+        .withColumns(offsets)
+        .withColumns(pulls)
+        .withColumns(misfits)
+        .withColumns({"score": F.when(can_judge, score), "oddest": F.when(can_judge, oddest)})
         .select(
             "ingest_seq",
             "city",
             "observed_at",
+            level_name("rank").alias("alert_level"),
+            "score",
             *named(
-                alert_level=level_name("rank"),
-                score="verdict.distance",
-                is_unusual=F.col("verdict.distance") > UNUSUAL_SCORE,
-                odd_metric=F.get(F.lit(_METRICS), oddest),
-                odd_value=F.get(values, oddest),
-                expected_value=F.get(values, oddest) - F.col("verdict.surprise"),
+                is_unusual=F.col("score") > UNUSUAL_SCORE,
+                odd_metric=of_oddest(F.lit(_METRICS)),
+                odd_value=of_oddest(F.array(*_METRICS)),
+                expected_value=of_oddest(F.array(*expected)),
             ),
         )
     )

@@ -27,10 +27,9 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     mappings = []
     while True:
         ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        find_roots = _root_finder(batches_per_chunk, seed=len(mappings))
-        roots = ends.hint("rebalance", "a").sortWithinPartitions("a").mapInArrow(
-            find_roots, "node long, root long"
-        )
+        # Fully sorted, a task that is run again cuts the same chunks and picks the same roots.
+        ends = ends.hint("rebalance", "a").sortWithinPartitions("a", "b")
+        roots = ends.mapInArrow(_root_finder(batches_per_chunk, len(mappings)), "node long, root long")
         chosen = F.min_by("root", F.xxhash64("root", F.lit(len(mappings))))
         roots = checkpointed(roots.withColumn("component", chosen.over(Window.partitionBy("node"))))
         mappings.append(roots.select("node", "component").distinct())

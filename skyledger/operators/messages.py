@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import named, record, with_computed_once
+from skyledger.functions.columns import built_once, named, record, with_computed_once
 from skyledger.functions.json_text import parse_framed, unframe
 from skyledger.functions.numbers import finite
 from skyledger.functions.times import iso_text, parse_iso
@@ -30,7 +28,7 @@ def message_key() -> Column:
     return F.when(F.col("city") != "", F.col("city").cast("binary"))
 
 
-@cache
+@built_once
 def message_value() -> Column:
     """An observation as UTF-8 JSON. Non-finite numbers, which JSON lacks, are written as null."""
     return json_bytes(
@@ -60,7 +58,7 @@ def decode(messages: DataFrame) -> DataFrame:
     return parsed.select("*", *fields).withColumn("reason", reason).drop("_frame", "_value")
 
 
-@cache
+@built_once
 def _decoding() -> tuple[list[Column], Column]:
     value = F.col("_value")
     reason = (
@@ -88,3 +86,12 @@ def arrival_id() -> Column:
     packed = F.try_multiply("msg_offset", F.lit(_PARTITION_SLOTS)) + F.col("msg_partition")
     fits = F.col("msg_partition").between(0, _PARTITION_SLOTS - 1)
     return F.coalesce(F.when(fits, packed), F.xxhash64("msg_partition", "msg_offset"))
+
+
+def as_readings(messages: DataFrame) -> DataFrame:
+    """Messages in the shape of the archive, so that any job on readings can run on the topic.
+
+    `ingest_seq` gives a city's arrival order as long as its messages stay in one partition.
+    """
+    arrival = named(ingest_seq=arrival_id(), received_at="msg_timestamp")
+    return decode(messages).select(*arrival, *OBSERVATION)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +14,15 @@ from skyledger.functions.alerts import (
     level_name,
     raises_alert,
 )
-from skyledger.functions.columns import named
+from skyledger.functions.columns import built_once, named
 from skyledger.functions.numbers import finite, round_tenth
 from skyledger.functions.units import fahrenheit, mph
 from skyledger.rules import ALERT_RULES, AlertRules
 from skyledger.schemas import DOUBLE, METRICS, OBSERVATION
 
-# Building an expression takes many calls into the JVM, so those that every job needs are kept.
-_finite = cache(finite)
-_rank = cache(alert_rank)
-_message = cache(alert_message)
+_finite = built_once(finite)
+_rank = built_once(alert_rank)
+_message = built_once(alert_message)
 
 
 def is_usable() -> Column:
@@ -61,7 +59,7 @@ def with_alert_message(enriched: DataFrame, rules: AlertRules = ALERT_RULES) ->
     return enriched.withColumn("alert_message", _message(rules))
 
 
-@cache
+@built_once
 def _derivation(rules: AlertRules) -> list[dict[str, Column]]:
     """Conversions come first, so that rounding them does not repeat them in the generated code."""
     converted = {

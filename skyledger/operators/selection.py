@@ -74,4 +74,4 @@ def join_log(views: DataFrame, log: DataFrame) -> DataFrame:
 
     The city with the most rows tends to be the one that most viewers select, so it is spread.
     """
-    return spread_join(log, join_cities(views, log.select("city").distinct()), "city", "id")
+    return spread_join(log, join_cities(views, log.select("city").distinct()), ["city"], "id")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 
-ROWS_PER_LANE = 2_000
+ROWS_PER_LANE = 500
 MAX_LANES = 65_536
 # Any key outside this many busiest ones holds less than this fraction of the rows.
-BUSY_KEYS = 10_000
+BUSY_KEYS = 2_000
 
 
 def on_all_cores(scan: DataFrame, key: ColumnOrName) -> DataFrame:
@@ -24,27 +24,29 @@ def on_all_cores(scan: DataFrame, key: ColumnOrName) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, key: str, row_id: str, rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame, other: DataFrame, keys: list[str], row_id: str, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
-    """Inner-join on `key`, dealing the rows of a busy key into lanes by the hash of `row_id`.
+    """Inner-join on `keys`, dealing the rows of a busy key into lanes by the hash of `row_id`.
 
     Its partners in `other` are copied into every lane; other keys have one lane and cost nothing
-    extra. Adaptive execution cannot do this for us where `other` comes straight from an aggregation,
-    or where the inputs are small and only the many-to-many result is large. Only the list of busy
-    keys is broadcast, and it has at most `BUSY_KEYS` rows.
+    extra. Only the list of busy keys is broadcast, and it has at most `BUSY_KEYS` rows.
+
+    Adaptive execution cannot do this for us where `other` comes straight from an aggregation, or
+    where the inputs are small and only the many-to-many result is large. For the same reason the
+    join strategy and the number of tasks are fixed, and do not follow the size of the inputs.
     """
     lane_count = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES))
     busy = F.broadcast(
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .count()
         .where(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"), key)
+        .orderBy(F.desc("count"), *keys)
         .limit(BUSY_KEYS)
-        .select(key, lane_count.alias("_lanes"))
+        .select(*keys, lane_count.alias("_lanes"))
     )
     lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = rows.join(busy, key, "left").withColumn("_lane", F.pmod(F.xxhash64(row_id), lanes))
-    copied = other.join(busy, key, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"]).drop("_lane")
+    dealt = rows.join(busy, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(row_id), lanes))
+    copied = other.join(busy, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_lanes = dealt.drop("_lanes").repartition(tasks, *keys, "_lane").hint("merge")
+    return in_lanes.join(copied.drop("_lanes"), [*keys, "_lane"]).drop("_lane")

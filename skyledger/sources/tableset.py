@@ -102,6 +102,7 @@ class Version:
     parts: dict[str, list[Part]] = field(default_factory=dict)
     cutoffs: dict[str, datetime] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
     def holds(self, batch: Batch) -> bool:
         """Whether that micro-batch has been committed already."""
@@ -200,6 +201,7 @@ class TableSet:
             {name: [Part(*part) for part in parts] for name, parts in saved["parts"].items()},
             {name: datetime.fromisoformat(text) for name, text in saved["cutoffs"].items()},
             saved["batches"],
+            {name: StructType.fromJson(fields) for name, fields in saved["schemas"].items()},
         )
 
     def read(self, table: Table) -> DataFrame:
@@ -223,7 +225,8 @@ class TableSet:
             kept = [p for p in parts.get(name, []) if p not in replaced and p.day >= first_day]
             parts[name] = kept + written
         batches = base.batches | ({batch.query_id: batch.number} if batch else {})
-        version = Version(self.spark, self.root, base.number + 1, parts, cutoffs, batches)
+        schemas = base.schemas | {change.table.name: change.table.schema for change in changes}
+        version = Version(self.spark, self.root, base.number + 1, parts, cutoffs, batches, schemas)
         self._publish(version)
 
         superseded = (_paths(base) - _paths(version)) & self._own
@@ -296,6 +299,7 @@ class TableSet:
             "parts": version.parts,
             "cutoffs": {name: cutoff.isoformat() for name, cutoff in version.cutoffs.items()},
             "batches": version.batches,
+            "schemas": {name: schema.jsonValue() for name, schema in version.schemas.items()},
         }
         self.root.make(_VERSIONS)
         self.root.publish_text(_version_file(version), json.dumps(saved))

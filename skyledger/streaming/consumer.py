@@ -1,6 +1,6 @@
 """The consumer: the topic becomes the current, history and alerts tables.
 
-Decoding and enriching are part of the streaming plan and need no shuffle. Each micro-batch is then
+Each micro-batch is decoded once, and only its last row per city and task is ever shuffled. It is
 one commit, so it shows in all tables or in none, and a retried batch adds nothing twice.
 """
 
@@ -57,22 +57,22 @@ PROGRESS = Table(
 )
 
 
-def prepare(messages: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
-    """Decode and enrich messages into lean rows: only those to be rejected keep their bytes."""
-    rejected = ~is_usable()
-    raw = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
-    rows = enrich(decode(messages), rules).withColumns({"id": arrival_id(), **raw})
-    return rows.drop("topic", "timestamp_type", "timestamp_text", "alert_message")
+def _decoded(messages: DataFrame) -> DataFrame:
+    """Decode messages into rows that are cheap to cache: only those to be rejected keep their bytes."""
+    raw = {name: F.when(~is_usable(), F.col(name)) for name in ("msg_key", "msg_value")}
+    rows = decode(messages).withColumns({"id": arrival_id(), **raw})
+    return rows.drop("topic", "timestamp_type", "timestamp_text")
 
 
-def _progress(prepared: DataFrame) -> DataFrame:
+def _progress(batch: DataFrame) -> DataFrame:
     usable = is_usable()
-    flags = dict(zip(_COUNTS, (usable, ~usable, usable & is_alert())))
-    return _add_up_progress(
-        prepared.select(
-            "msg_partition",
-            *named(first_offset="msg_offset", last_offset="msg_offset"),
-            *[flag.cast("long").alias(name) for name, flag in flags.items()],
+    return batch.groupBy("msg_partition").agg(
+        *named(
+            first_offset=F.min("msg_offset"),
+            last_offset=F.max("msg_offset"),
+            accepted_count=F.count_if(usable),
+            rejected_count=F.count_if(~usable),
+            alert_count=F.count_if(usable & is_alert()),
         )
     )
 
@@ -91,18 +91,19 @@ def consume_stream(
     old for the history. While nothing arrives, nothing is written and nothing expires.
     """
 
-    def changes(base: Version, prepared: DataFrame) -> list[Change]:
-        accepted = prepared.where(is_usable())
+    def changes(base: Version, decoded: DataFrame) -> list[Change]:
+        batch = enrich(decoded, rules)
+        accepted = batch.where(is_usable())
         return [
             upsert_current(base, accepted),
             *append_logs(base, accepted, rules),
             *expire_logs(base, clock(), retention),
-            base.append(REJECTED_MESSAGES, prepared.where(~is_usable())),
-            base.append(PROGRESS, _progress(prepared)),
+            base.append(REJECTED_MESSAGES, batch.where(~is_usable())),
+            base.append(PROGRESS, _progress(batch)),
         ]
 
     store.create()
-    return keep_tables(prepare(messages, rules), store, _NAME, changes, every)
+    return keep_tables(_decoded(messages), store, _NAME, changes, every)
 
 
 def start_consumer(

@@ -14,7 +14,7 @@ from skyledger.sources import api, inputs
 from skyledger.sources.store import WeatherStore
 from skyledger.sources.tableset import TableSet
 from skyledger.streaming.conditions import LATEST_READINGS
-from tests.feeds import frame, reading, readings, records
+from tests.feeds import frame, reading, readings, records, response, write_feed
 
 
 @pytest.fixture
@@ -85,6 +85,16 @@ def test_a_live_table_from_landed_readings(spark, tmp_path, run):
     assert row["reading_count"] == 2
 
 
+def test_a_live_table_from_the_topic(spark, tmp_path, run):
+    polled = [response(poll, {"current": {"temperature_2m": poll}}) for poll in (1, 2)]
+    write_feed(tmp_path, poll_responses=polled, locations=[{"roster_id": 1, "pos": 0, "city": "Avel"}])
+    tables = f"--responses {tmp_path}/poll_responses.parquet --locations {tmp_path}/locations.parquet"
+    run(f"publish {tables} --topic-folder {tmp_path}/topics")
+    run(f"keep latest-readings --topic-folder {tmp_path}/topics --output {tmp_path}/live --once")
+    (row,) = records(TableSet(spark, tmp_path / "live").read(LATEST_READINGS))
+    assert (row["temperature_c"], row["reading_count"]) == (2, 2)
+
+
 def test_the_consumer_defaults_to_new_messages_every_thirty_seconds():
     args = build_parser().parse_args("consume --kafka broker.invalid:9092 --store s".split())
     assert (args.topic, args.every, args.from_start, args.once) == ("raw-weather", 30, False, False)

@@ -58,13 +58,10 @@ def test_clipped_wind_equals_a_plain_loop(spark, max_bins):
 
 
 def test_a_busy_key_is_joined_in_many_tasks_and_loses_no_pair(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).alias("key")
-    rows = session.range(4000).select("id", key)
-    other = session.range(60).select(F.col("id").alias("other_id"), key)
-    spread = spread_join(rows, other, "key", "id", rows_per_lane=20)
+    rows = spark.range(4000, numPartitions=1).select("id", key)
+    other = spark.range(6000, numPartitions=1).where("id < 60").select(F.col("id").alias("other_id"), key)
+    spread = spread_join(rows, other, ["key"], "id", rows_per_lane=20)
     assert_same_table(spread.toArrow(), rows.join(other, "key").toArrow())
     sizes = [row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.25 * sum(sizes)
