@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -59,9 +60,17 @@ def _now(args: Namespace) -> datetime:
     return args.now or utc_now()
 
 
+def _repeat(job: Callable[[], None], args: Namespace) -> None:
+    """Run a batch job once, or with `--every` again and again until it is interrupted."""
+    job()
+    while args.every is not None:
+        time.sleep(args.every)
+        job()
+
+
 def poll(spark: SparkSession, args: Namespace) -> None:
-    """Ask the weather API about every roster once, and land the responses."""
-    api.land_responses(_locations(spark, args), args.url, args.responses)
+    """Ask the weather API about every roster, and land the responses."""
+    _repeat(lambda: api.land_responses(_locations(spark, args), args.url, args.responses), args)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -109,15 +118,18 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's panels from the store, and show the start of each."""
     store, output = WeatherStore(spark, args.store), TableSet(spark, args.output)
-    if args.views:
-        views = _read(spark, args.views, schemas.DASHBOARD_VIEWS)
-        panels = dashboard.refresh(store, views, output, _now(args))
-    else:
-        settings = (args.city, args.hours, args.fahrenheit)
-        panels = dashboard.refresh_one(store, output, _now(args), *settings)
-    for name, rows in panels.items():
-        print(name)
-        rows.show(truncate=False)
+
+    def once() -> None:
+        if args.views:
+            views = _read(spark, args.views, schemas.DASHBOARD_VIEWS)
+            panels = dashboard.refresh(store, views, output, _now(args))
+        else:
+            panels = dashboard.refresh_one(store, output, _now(args), args.city, args.hours, args.fahrenheit)
+        for name, rows in panels.items():
+            print(name)
+            rows.show(truncate=False)
+
+    _repeat(once, args)
 
 
 def keep(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +184,10 @@ def _add_trigger(command: ArgumentParser, default: timedelta) -> None:
     command.add_argument("--once", action="store_true", help="work off what is there, then stop")
 
 
+def _add_repeat(command: ArgumentParser) -> None:
+    command.add_argument("--every", type=float, metavar="SECONDS", help="repeat after this pause")
+
+
 def _add_polls(command: ArgumentParser) -> None:
     command.add_argument("--responses", required=True, help="where responses land")
     command.add_argument("--locations", help="the locations table (default: ten built-in cities)")
@@ -203,6 +219,7 @@ def build_parser() -> ArgumentParser:
     command = add(poll)
     command.add_argument("--url", required=True, help="the API's forecast endpoint")
     _add_polls(command)
+    _add_repeat(command)
 
     command = add(publish)
     _add_polls(command)
@@ -233,6 +250,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--city", action="append", help="may be repeated (default: all cities)")
     command.add_argument("--hours", type=int, default=DEFAULT_RANGE_HOURS)
     command.add_argument("--fahrenheit", action="store_true", help="show °F and mph")
+    _add_repeat(command)
 
     command = add(keep)
     command.add_argument("job", choices=LIVE_JOBS)

@@ -22,7 +22,7 @@ from skyledger.sources.tableset import Table, TableSet
 def build_panels(
     views: DataFrame, tables: WeatherTables, kpi_summary: DataFrame, now: datetime
 ) -> dict[str, DataFrame]:
-    """The six datasets of all `views`, by name."""
+    """The six datasets of all `views`, by name. Their rows are in no particular order."""
     return {
         "kpi_cards": panels.kpi_cards(views, kpi_summary),
         "current_table": panels.current_table(views, tables.current),
@@ -63,12 +63,15 @@ def refresh_one(
 ) -> dict[str, DataFrame]:
     """Like `refresh` for a single viewer, whose cities and hours are pushed down to the scans.
 
-    Also writes `display_table`, the current weather under the labels of the viewer's unit system.
+    Series and alerts are written in the order in which they are shown, and there is one more
+    dataset: `display_table`, the current weather under the labels of the viewer's unit system.
     """
     version = store.latest()
     since = range_start(now, max(hours, ALERT_PANEL_HOURS))
     own = weather_tables(version, since).for_cities(cities)
     view = single_view(store.spark, now, cities, hours, use_fahrenheit)
     datasets = build_panels(view, own, weather_tables(version).kpi_summary(), now)
+    datasets["chart_series"] = datasets["chart_series"].orderBy("observed_at", "id")
+    datasets["alert_feed"] = datasets["alert_feed"].orderBy("observed_at", "id", ascending=False)
     datasets["display_table"] = panels.labelled_table(own.current_conditions(), use_fahrenheit)
     return _publish(datasets, output)

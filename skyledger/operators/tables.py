@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,27 +37,13 @@ def observed_since(rows: DataFrame, start: datetime) -> DataFrame:
     return rows.where(F.col("observed_at") >= instant(start))
 
 
-@dataclass(frozen=True)
 class WeatherTables:
-    """Current conditions, history and alerts as of one moment. All reads are lazy."""
-
-    current: DataFrame
-    history: DataFrame
-    alerts: DataFrame
-
-    @classmethod
-    def from_readings(
-        cls, readings: DataFrame, now: datetime, rules: AlertRules = ALERT_RULES
-    ) -> WeatherTables:
-        """What a store fed with `readings` would hold at `now`, without writing one."""
-        usable = readings.where(is_usable())
-        log = enrich(observed_since(usable, now.astimezone(UTC) - RETENTION), rules)
-        log = log.withColumnRenamed("ingest_seq", "id")
-        return cls(
-            current=enrich(latest_per_city(usable), rules).select(*CURRENT_COLUMNS),
-            history=log.select(*HISTORY_COLUMNS),
-            alerts=log.where(raises_alert(rules)).select(*ALERT_COLUMNS),
-        )
+    """Current conditions, history and alerts as of one moment, and the reads on them."""
+
+    def __init__(self, current: DataFrame, history: DataFrame, alerts: DataFrame) -> None:
+        self.current = current
+        self.history = history
+        self.alerts = alerts
 
     def for_cities(self, cities: Sequence[str] | None) -> WeatherTables:
         """The same tables, narrowed to a selection."""
@@ -105,3 +91,32 @@ class WeatherTables:
                 data_points=F.sum("data_points"),
             )
         )
+
+
+class DerivedTables(WeatherTables):
+    """What a store fed with `readings` would hold at `now`, without writing one."""
+
+    def __init__(self, readings: DataFrame, now: datetime, rules: AlertRules = ALERT_RULES) -> None:
+        self._usable = readings.where(is_usable())
+        self._cutoff = now.astimezone(UTC) - RETENTION
+        self._rules = rules
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """Each city's last arrival. Only those rows are enriched."""
+        return enrich(latest_per_city(self._usable), self._rules).select(*CURRENT_COLUMNS)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """The readings that have not expired."""
+        return self._log.select(*HISTORY_COLUMNS)
+
+    @cached_property
+    def alerts(self) -> DataFrame:
+        """The alerts that have not expired."""
+        return self._log.where(raises_alert(self._rules)).select(*ALERT_COLUMNS)
+
+    @cached_property
+    def _log(self) -> DataFrame:
+        retained = observed_since(self._usable, self._cutoff)
+        return enrich(retained, self._rules).withColumnRenamed("ingest_seq", "id")

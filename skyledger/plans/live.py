@@ -45,7 +45,7 @@ def stream_country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures per city, revised when late readings arrive."""
     tables = _replayed(inputs.readings(spark, data_dir), conditions.keep_hourly_stats)
-    return tables.read(conditions.HOURLY_STATS)
+    return conditions.read_hourly_stats(tables)
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

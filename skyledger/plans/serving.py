@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger import dashboard
 from skyledger.operators import panels, series, summaries, viewers
-from skyledger.operators.tables import WeatherTables
+from skyledger.operators.tables import DerivedTables
 from skyledger.plans.moments import ARCHIVE_START, NOW
 from skyledger.rules import DEFAULT_RANGE_HOURS
 from skyledger.sources import inputs
@@ -19,8 +19,8 @@ from skyledger.sources.store import WeatherStore
 from skyledger.sources.tableset import TableSet
 
 
-def _tables(spark: SparkSession, data_dir: str, now: datetime = NOW) -> WeatherTables:
-    return WeatherTables.from_readings(inputs.readings(spark, data_dir), now)
+def _tables(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DerivedTables:
+    return DerivedTables(inputs.readings(spark, data_dir), now)
 
 
 def current_conditions(

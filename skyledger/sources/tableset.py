@@ -42,7 +42,7 @@ class Table:
     """A table's declaration.
 
     `dated_by` names the time column whose UTC day partitions it. With `fold`, appended rows are
-    revisions, and that function reduces them to the current rows.
+    revisions or partial figures, and that function reduces them to the current rows.
     """
 
     name: str

@@ -20,7 +20,7 @@ from skyledger.operators.readings import alerts_among, graded, latest_per_city
 from skyledger.rules import ALERT_PANEL_HOURS, BATCH_INTERVAL, NORMAL
 from skyledger.schemas import INT, LONG, TEXT, TIME, schema
 from skyledger.sources.tableset import Change, Table, TableSet, Version
-from skyledger.streaming.runner import first_sightings, keep_aggregate, keep_tables
+from skyledger.streaming.runner import first_sightings, keep_table, keep_tables
 
 PANEL_SIZES = Table(
     "alert_panel_sizes",
@@ -81,7 +81,7 @@ def keep_panel_sizes(
         return base.replace(PANEL_SIZES, rows.groupBy(*keys).agg(*totals))
 
     increments = more_alerts.unionByName(more_cities.drop("city"), allowMissingColumns=True)
-    return keep_aggregate(increments, tables, PANEL_SIZES.name, change, every)
+    return keep_table(increments, tables, PANEL_SIZES.name, change, every)
 
 
 def keep_incidents(

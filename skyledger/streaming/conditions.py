@@ -1,7 +1,7 @@
 """Tables about the weather itself that are kept live from a stream.
 
-None of these jobs has a watermark, because no reading may be dropped for being late. Their state
-is therefore kept by aggregations, which merge a busy city's rows before the shuffle.
+None of these jobs has a watermark, because no reading may be dropped for being late. All of them
+are aggregations, which merge a busy city's rows before the shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,24 @@ from skyledger.operators.readings import graded, is_usable, last_by
 from skyledger.rules import BATCH_INTERVAL, LATE_AFTER, NORMAL, SEVERE
 from skyledger.schemas import DOUBLE, LONG, OBSERVATION, TEXT, TIME, schema
 from skyledger.sources.tableset import Change, Table, TableSet, Version
-from skyledger.streaming.runner import first_sightings, keep_aggregate
+from skyledger.streaming.runner import first_sightings, keep_table
+
+
+def _add_up_hours(parts: DataFrame) -> DataFrame:
+    """Merge figures that each cover some of a city's readings of an hour."""
+    counts = ("reading_count", "alert_count", "late_count")
+    measured = F.sum("temperature_count")
+    return parts.groupBy("city", "hour_start").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *named(
+            min_temp_c=F.min("min_temp_c"),
+            avg_temp_c=F.try_divide(F.sum(F.col("avg_temp_c") * F.col("temperature_count")), measured),
+            max_temp_c=F.max("max_temp_c"),
+            max_wind_kmh=F.max("max_wind_kmh"),
+            temperature_count=measured,
+        ),
+    )
+
 
 LATEST_READINGS = Table(
     "latest_readings",
@@ -51,9 +68,10 @@ HOURLY_STATS = Table(
         avg_temp_c=DOUBLE,
         max_temp_c=DOUBLE,
         max_wind_kmh=DOUBLE,
+        temperature_count=LONG,
     ),
     dated_by="hour_start",
-    fold=partial(last_by, keys=["city", "hour_start"], order=["reading_count"]),
+    fold=_add_up_hours,
 )
 DISTINCT_OBSERVATIONS = Table("distinct_observations", schema(**OBSERVATION), dated_by="observed_at")
 
@@ -66,7 +84,7 @@ def _append_updates(
     def change(base: Version, changed: DataFrame) -> Change:
         return base.append(table, changed)
 
-    return keep_aggregate(updates, tables, table.name, change, every)
+    return keep_table(updates, tables, table.name, change, every)
 
 
 def _last_arrivals(readings: DataFrame, *fields: str) -> DataFrame:
@@ -104,31 +122,43 @@ def keep_country_kpis(
         return base.replace(COUNTRY_KPIS, cities.groupBy("country").agg(*figures))
 
     cities = _last_arrivals(readings, "country", "temperature_c", "wind_speed_kmh")
-    return keep_aggregate(cities, tables, COUNTRY_KPIS.name, change, every, "complete")
+    return keep_table(cities, tables, COUNTRY_KPIS.name, change, every, "complete")
 
 
 def keep_hourly_stats(
     readings: DataFrame, tables: TableSet, every: timedelta | None = BATCH_INTERVAL
 ) -> StreamingQuery:
-    """Keep `HOURLY_STATS`: figures per city and UTC hour, revised when late readings arrive."""
-    is_late = F.col("received_at") > shifted("hour_start", HOUR + LATE_AFTER)
-    updates = (
-        graded(readings)
-        .withColumn("hour_start", floor_time("observed_at", HOUR))
-        .groupBy("city", "hour_start")
-        .agg(
-            *named(
-                reading_count=F.count("*"),
-                alert_count=F.count_if(F.col("rank") > NORMAL),
-                late_count=F.count_if(is_late),
-                min_temp_c=F.min("temperature_c"),
-                avg_temp_c=F.avg("temperature_c"),
-                max_temp_c=F.max("temperature_c"),
-                max_wind_kmh=F.max("wind_speed_kmh"),
-            )
-        )
+    """Keep `HOURLY_STATS`: figures per city and UTC hour, revised when late readings arrive.
+
+    Stream state would have to hold every hour for ever. These figures can be merged instead, so
+    each batch adds its own to the table and the stream itself remembers nothing.
+    """
+    temperature = F.col("temperature_c")
+    hour_start = floor_time("observed_at", HOUR)
+    singles = graded(readings).select(
+        "city",
+        *named(
+            hour_start=hour_start,
+            reading_count=F.lit(1),
+            alert_count=(F.col("rank") > NORMAL).cast("int"),
+            late_count=(F.col("received_at") > shifted(hour_start, HOUR + LATE_AFTER)).cast("int"),
+            min_temp_c=temperature,
+            avg_temp_c=temperature,
+            max_temp_c=temperature,
+            max_wind_kmh="wind_speed_kmh",
+            temperature_count=temperature.isNotNull().cast("int"),
+        ),
     )
-    return _append_updates(updates, tables, HOURLY_STATS, every)
+
+    def change(base: Version, batch: DataFrame) -> Change:
+        return base.append(HOURLY_STATS, _add_up_hours(batch))
+
+    return keep_table(singles, tables, HOURLY_STATS.name, change, every)
+
+
+def read_hourly_stats(tables: TableSet) -> DataFrame:
+    """The figures that `keep_hourly_stats` has stored, without the weight that merging them needs."""
+    return tables.read(HOURLY_STATS).drop("temperature_count")
 
 
 def keep_distinct_observations(

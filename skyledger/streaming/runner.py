@@ -83,7 +83,7 @@ def keep_tables(
     return start(rows, tables.checkpoint(name), commit, every)
 
 
-def keep_aggregate(
+def keep_table(
     rows: DataFrame,
     tables: TableSet,
     name: str,
@@ -91,7 +91,10 @@ def keep_aggregate(
     every: timedelta | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Commit one `change` for each micro-batch of a stateful stream, which it must read only once."""
+    """Commit one `change` for each micro-batch, and once. The stream may be stateful.
+
+    The batch is not cached, so the change must read it only once.
+    """
 
     def commit(batch_rows: DataFrame, batch: Batch) -> None:
         base = tables.latest()

@@ -8,7 +8,7 @@ import pytest
 from skyledger import dashboard
 from skyledger.functions.times import DAY, HOUR, MICROSECOND
 from skyledger.operators import panels
-from skyledger.operators.tables import WeatherTables
+from skyledger.operators.tables import DerivedTables
 from skyledger.plans.moments import NOW
 from skyledger.schemas import LONG, schema
 from skyledger.sources import tableset
@@ -70,7 +70,7 @@ def test_reads_take_a_selection_and_either_kind_of_cutoff(spark):
         for city in ("Avel", "Bree")
         for hours in (16, 15, 6, -1)
     ]
-    tables = WeatherTables.from_readings(readings(spark, rows), NOW)
+    tables = DerivedTables(readings(spark, rows), NOW)
 
     def ids(rows):
         return [row["id"] for row in records(rows)]

@@ -1,6 +1,7 @@
 """Streams: restarts, replayed batches, late rows and the running service."""
 
 import json
+from datetime import timezone
 from functools import partial
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from skyledger.streaming.consumer import REJECTED_MESSAGES, start_consumer
 from skyledger.streaming.producer import start_producer
 from skyledger.streaming.replay import Replay
 from tests.compare import assert_same_table, run_sql
-from tests.feeds import frame, message, odd_feed, records, response, sent, write_feed
+from tests.feeds import frame, message, odd_feed, reading, readings, records, response, sent, write_feed
 
 
 def forget_last_commit(checkpoint):
@@ -137,7 +138,7 @@ def reader(table):
 ORDER_FREE_JOBS = {
     "STREAM_LATEST_PER_CITY": (conditions.keep_latest_readings, reader(conditions.LATEST_READINGS)),
     "STREAM_COUNTRY_KPIS": (conditions.keep_country_kpis, reader(conditions.COUNTRY_KPIS)),
-    "STREAM_HOURLY_CITY_STATS": (conditions.keep_hourly_stats, reader(conditions.HOURLY_STATS)),
+    "STREAM_HOURLY_CITY_STATS": (conditions.keep_hourly_stats, conditions.read_hourly_stats),
     "STREAM_SLIDING_ALERT_COUNTS": (alerts.keep_panel_sizes, reader(alerts.PANEL_SIZES)),
     "STREAM_ALERT_SESSIONS": (alerts.keep_incidents, alerts.read_incidents),
 }
@@ -156,6 +157,41 @@ def test_live_tables_survive_shuffled_arrival_and_replayed_batches(spark, tmp_pa
     assert_same_table(read(tables).toArrow(), run_sql(getattr(live_sql, statement), data_dir))
 
 
+def test_a_late_alert_bridges_two_incidents_across_midnight(spark, tmp_path):
+    midnight = NOW.replace(hour=0)
+    rows = [reading(observed_at=midnight + hours * HOUR, wind_speed_kmh=60) for hours in (-1, 1, 0)]
+    replay = Replay(readings(spark, rows), F.col("ingest_seq") == 2)
+    tables = TableSet(spark, tmp_path)
+    sizes = []
+    for _ in replay.landings():
+        alerts.keep_incidents(replay.stream(), tables, every=None).awaitTermination()
+        sizes.append([row["alert_count"] for row in records(alerts.read_incidents(tables))])
+    assert sizes == [[1, 1], [3]]
+
+
+def test_repeats_are_told_by_value_and_remembered_across_restarts(spark, tmp_path):
+    elsewhere = NOW.astimezone(timezone(-8 * HOUR))
+    values = [sent(temperature_c=0), sent(observed_at=elsewhere, temperature_c=-0.0, hop=2), sent()]
+    messages = frame(spark, "topic_messages", [message(*numbered) for numbered in enumerate(values)])
+    replay = Replay(messages, F.col("msg_offset") > 0)
+    tables, table = TableSet(spark, tmp_path), conditions.DISTINCT_OBSERVATIONS
+    for _ in replay.landings():
+        conditions.keep_distinct_observations(replay.stream(), tables, every=None).awaitTermination()
+        forget_last_commit(tables.checkpoint(table.name))
+    assert [row["temperature_c"] for row in records(tables.read(table), "temperature_c")] == [None, 0]
+
+
+def test_a_replayed_batch_delivers_no_alert_twice(spark, tmp_path):
+    data_dir = write_feed(tmp_path, **odd_feed(seed=4))
+    views = inputs.dashboard_views(spark, data_dir)
+    replay = Replay(inputs.readings(spark, data_dir), F.col("ingest_seq") % 2 == 0)
+    tables, table = TableSet(spark, tmp_path / "tables"), alerts.VIEW_ALERT_COUNTS
+    for _ in replay.landings():
+        alerts.keep_view_alert_counts(replay.stream(), tables, views, every=None).awaitTermination()
+        forget_last_commit(tables.checkpoint(table.name))
+    assert_same_table(tables.read(table).toArrow(), run_sql(live_sql.STREAM_VIEW_ALERTS, data_dir))
+
+
 def test_kafka_subscription_and_envelope(spark):
     kafka = KafkaTopics(spark, "broker.invalid:9092", {"maxOffsetsPerTrigger": "9"})
     assert kafka.subscription("raw-weather", from_latest=True).items() >= {
