@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,11 @@ ORIGIN = {"msg_timestamp": TIME, "msg_offset": LONG, "msg_partition": LONG, "ing
 BY_ARRIVAL = tuple(ORIGIN)
 BY_OBSERVATION_TIME = ("observed_at", *ORIGIN)
 
-CURRENT = Table("current_weather", schema(**CURRENT_COLUMNS, **ORIGIN))
+CURRENT = Table(
+    "current_weather",
+    schema(**CURRENT_COLUMNS, **ORIGIN),
+    fold=partial(last_by, keys=["city"], order=BY_ARRIVAL),
+)
 HISTORY = Table("weather_history", schema(**HISTORY_COLUMNS, **ORIGIN), dated_by="observed_at")
 ALERTS = Table("weather_alerts", schema(**ALERT_COLUMNS, **ORIGIN), dated_by="observed_at")
 UNUSABLE_READINGS = Table("unusable_readings", READINGS)
@@ -60,10 +65,9 @@ def weather_tables(version: Version, since: datetime | None = None) -> WeatherTa
     return WeatherTables(*(rows.drop(*ORIGIN) for rows in frames))
 
 
-def upsert_current(base: Version, enriched: DataFrame, order: Sequence[str] = BY_ARRIVAL) -> Change:
-    """Let each city's last row in `order` replace its whole stored row; other cities stay."""
-    contenders = base.read(CURRENT).unionByName(enriched.to(CURRENT.schema))
-    return base.replace(CURRENT, last_by(contenders, ["city"], order))
+def upsert_current(base: Version, enriched: DataFrame) -> Change:
+    """Let each city's last arrival replace its whole stored row. Other cities are not rewritten."""
+    return base.append(CURRENT, CURRENT.fold(enriched.to(CURRENT.schema)))
 
 
 def append_logs(base: Version, enriched: DataFrame, rules: AlertRules) -> list[Change]:
@@ -147,11 +151,12 @@ class WeatherStore(TableSet):
     def merge_current(
         self, readings: DataFrame, order: Sequence[str] = BY_ARRIVAL, rules: AlertRules = ALERT_RULES
     ) -> Version:
-        """Merge the usable readings into the current table alone."""
+        """Merge the usable readings into the current table alone; each city's last row in `order` wins."""
         base = self.latest()
         own_order = [name for name in order if name in readings.columns]
         winners = last_by(readings.where(is_usable()), ["city"], own_order)
-        return self.commit(base, [upsert_current(base, enrich(winners, rules), order)])
+        contenders = base.read(CURRENT).unionByName(enrich(winners, rules).to(CURRENT.schema))
+        return self.commit(base, [base.replace(CURRENT, last_by(contenders, ["city"], order))])
 
     def append_numbered_alerts(
         self, readings: DataFrame, rules: AlertRules = ALERT_RULES

@@ -41,8 +41,9 @@ _VERSIONS = "versions"
 class Table:
     """A table's declaration.
 
-    `dated_by` names the time column whose UTC day partitions it. With `fold`, appended rows are
-    revisions or partial figures, and that function reduces them to the current rows.
+    `dated_by` names the time column whose UTC day partitions it. With `fold`, every write holds one
+    row per key, a revision or a partial figure, and that function merges the rows of several writes.
+    A change then costs as much as the rows it touches, not as much as the table.
     """
 
     name: str
@@ -122,8 +123,10 @@ class Version:
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The table, or only those days of it. A table that was never written is empty."""
-        rows = self._scan(table, self._parts(table, days))
-        return table.fold(rows) if table.fold else rows
+        parts = self._parts(table, days)
+        rows = self._scan(table, parts)
+        has_revisions = len(parts) > len({part.day for part in parts})
+        return table.fold(rows) if table.fold and has_revisions else rows
 
     def append(self, table: Table, rows: DataFrame) -> Change:
         """Add rows. Once a day has many small parts, or many revisions, they are merged as well."""

@@ -49,6 +49,7 @@ CITIES_ON_ALERT = Table("cities_on_alert", schema(city=TEXT, rank=INT))
 VIEW_ALERT_COUNTS = Table(
     "view_alert_counts",
     schema(view_id=LONG, alert_level=TEXT, alert_count=LONG, last_ingest_seq=LONG, last_city=TEXT),
+    fold=viewers.add_up_deliveries,
 )
 
 
@@ -133,7 +134,7 @@ def keep_view_alert_counts(
     """Keep `VIEW_ALERT_COUNTS`: how many alerts of each level each open dashboard was sent."""
 
     def changes(base: Version, alerts: DataFrame) -> list[Change]:
-        rows = base.read(VIEW_ALERT_COUNTS).unionByName(viewers.deliveries(views, alerts))
-        return [base.replace(VIEW_ALERT_COUNTS, viewers.add_up_deliveries(rows))]
+        delivered = viewers.add_up_deliveries(viewers.deliveries(views, alerts))
+        return [base.append(VIEW_ALERT_COUNTS, delivered)]
 
     return keep_tables(viewers.deliverable(readings), tables, VIEW_ALERT_COUNTS.name, changes, every)

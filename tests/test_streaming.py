@@ -15,12 +15,12 @@ from skyledger.operators.polls import lost_polls_topic
 from skyledger.plans import live_sql
 from skyledger.plans.moments import NOW
 from skyledger.schemas import TOPIC_MESSAGES
-from skyledger.sources import inputs
+from skyledger.sources import inputs, tableset
 from skyledger.sources.store import WeatherStore
 from skyledger.sources.tableset import TableSet
 from skyledger.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from skyledger.streaming import alerts, conditions
-from skyledger.streaming.consumer import REJECTED_MESSAGES, start_consumer
+from skyledger.streaming.consumer import PROGRESS, REJECTED_MESSAGES, consume_stream, start_consumer
 from skyledger.streaming.producer import start_producer
 from skyledger.streaming.replay import Replay
 from tests.compare import assert_same_table, run_sql
@@ -115,6 +115,23 @@ def test_a_running_consumer_skips_the_backlog_and_takes_what_comes(feed):
     assert [row["city"] for row in records(feed.store.tables().history, "id")] == ["Avel", "Bree"]
 
 
+def test_a_long_run_merges_its_parts_and_deletes_what_has_expired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tableset, "MAX_SMALL_PARTS", 2)
+    times = [NOW + step * 8 * HOUR for step in range(7)]
+    messages = [message(step, sent("AB"[step % 2], at)) for step, at in enumerate(times)]
+    store = WeatherStore(spark, tmp_path, keep_versions=0)
+    job = partial(consume_stream, store=store, clock=iter(times).__next__)
+    Replay(frame(spark, "topic_messages", messages), F.col("msg_offset")).run(job, restart=False)
+
+    tables = store.tables()
+    assert [row["observed_at"] for row in records(tables.current, "city")] == [times[6], times[5]]
+    assert [row["observed_at"] for row in records(tables.history, "id")] == times[3:]
+    assert [row["accepted_count"] for row in records(store.read(PROGRESS))] == [7]
+    assert store.leftovers() == []
+    assert not list(tmp_path.glob(f"weather_history/*/day={NOW.date()}"))
+    assert len(list((tmp_path / "current_weather").iterdir())) <= 2
+
+
 def test_the_producer_publishes_a_poll_once_and_reports_lost_ones(spark, tmp_path):
     good, lost = response(1, {"current": {"temperature_2m": 3}}), response(2, "<html>", status=502)
     landed = frame(spark, "poll_responses", [good, lost, good, response(3, {}), good, lost])
