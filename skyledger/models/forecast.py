@@ -107,14 +107,20 @@ def _ramp(value: Column, low: float, high: float) -> Column:
 def _onset_features() -> dict[str, Column]:
     """How close a calm hour is to each threshold, where it is heading, and the city's record."""
     temperature, tier = F.col("temperature"), ALERT_RULES.advisory
-    warming = _clipped(temperature - _at(temperature, -1))
-    past_threshold = F.greatest(
-        F.col("warmest") + warming - tier.heat_above_c,
-        tier.cold_below_c - (F.col("coldest") + warming),
-    )
+    # The change into the next hour: between that of earlier days and the recent trend.
+    starts = (-HOURS_PER_DAY, -2 * HOURS_PER_DAY)
+    as_before = [_at(temperature, start + 1) - _at(temperature, start) for start in starts]
+    lately = [(temperature - _at(temperature, -hours)) / hours for hours in (1, 2, 3)]
+    warming = _clipped((F.coalesce(*as_before, *lately) + F.coalesce(*lately, *as_before)) / 2)
+
+    def past_threshold(value: Column) -> Column:
+        return F.greatest(value - tier.heat_above_c, tier.cold_below_c - value)
+
+    present, expected = past_threshold(F.col("latest")), past_threshold(F.col("latest") + warming)
     return {
-        "near_threshold": _ramp(past_threshold, -5, 0),
-        "at_threshold": _ramp(past_threshold, -1.5, 1.5),
+        "near_threshold": _ramp(expected, -5, 0),
+        "at_threshold": _ramp(expected, -1.5, 1.5),
+        "closing_in": _ramp(expected - present, 0, 1) * _ramp(expected, -5, 0),
         "windy": _ramp(F.col("wind"), 0.3 * tier.wind_above_kmh, tier.wind_above_kmh),
         "wind_rising": _ramp(F.col("wind") - _mean_over("wind", -6, -1), 0, 25),
         "wet": _ramp(F.col("precipitation"), 0, tier.precipitation_above_mm),
@@ -138,8 +144,7 @@ def alert_onset_risk(readings: DataFrame, train_before: datetime) -> DataFrame:
         alerted=(F.max("rank") > NORMAL).cast("int"),
         reading_count=F.count("*"),
         temperature=F.avg(temperature),
-        warmest=F.max(temperature),
-        coldest=F.min(temperature),
+        latest=F.max_by(temperature, F.when(temperature.isNotNull(), F.col("ingest_seq"))),
         wind=F.max(plausible("wind_speed_kmh")),
         precipitation=F.max(plausible("precipitation_mm")),
         pressure=F.avg(plausible("pressure_hpa")),

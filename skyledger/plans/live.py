@@ -30,6 +30,13 @@ def _replayed(
     return tables
 
 
+def _gradable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with no more than it takes to grade and place them, since a replay copies them."""
+    metrics = ("temperature_c", "wind_speed_kmh", "precipitation_mm", "weather_code")
+    rows = inputs.readings(spark, data_dir)
+    return rows.select("ingest_seq", "received_at", "city", "country", "observed_at", *metrics)
+
+
 def stream_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's last arrival, kept as the state of a stream."""
     tables = _replayed(inputs.readings(spark, data_dir), conditions.keep_latest_readings)
@@ -38,13 +45,13 @@ def stream_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per country that fall as well as rise when readings are replaced."""
-    tables = _replayed(inputs.readings(spark, data_dir), conditions.keep_country_kpis)
+    tables = _replayed(_gradable(spark, data_dir), conditions.keep_country_kpis)
     return tables.read(conditions.COUNTRY_KPIS)
 
 
 def stream_hourly_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures per city, revised when late readings arrive."""
-    tables = _replayed(inputs.readings(spark, data_dir), conditions.keep_hourly_stats)
+    tables = _replayed(_gradable(spark, data_dir), conditions.keep_hourly_stats)
     return conditions.read_hourly_stats(tables)
 
 
@@ -58,22 +65,22 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the six-hour alert panel, hour by hour."""
-    tables = _replayed(inputs.readings(spark, data_dir), alerts.keep_panel_sizes)
+    tables = _replayed(_gradable(spark, data_dir), alerts.keep_panel_sizes)
     return tables.read(alerts.PANEL_SIZES)
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's alerts grouped into incidents that close after a quiet hour."""
-    return alerts.read_incidents(_replayed(inputs.readings(spark, data_dir), alerts.keep_incidents))
+    return alerts.read_incidents(_replayed(_gradable(spark, data_dir), alerts.keep_incidents))
 
 
 def stream_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event for every reading that changes the level shown for its city."""
-    tables = _replayed(inputs.readings(spark, data_dir), alerts.keep_level_changes)
+    tables = _replayed(_gradable(spark, data_dir), alerts.keep_level_changes)
     return tables.read(alerts.LEVEL_CHANGES)
 
 
 def stream_view_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts of each level were routed to each open dashboard."""
     job = partial(alerts.keep_view_alert_counts, views=inputs.dashboard_views(spark, data_dir))
-    return _replayed(inputs.readings(spark, data_dir), job).read(alerts.VIEW_ALERT_COUNTS)
+    return _replayed(_gradable(spark, data_dir), job).read(alerts.VIEW_ALERT_COUNTS)

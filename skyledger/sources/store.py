@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.alerts import raises_alert
 from skyledger.operators.ordered import numbered
 from skyledger.operators.readings import (
+    alerts_among,
     enrich,
     is_usable,
     last_by,
@@ -164,9 +165,8 @@ class WeatherStore(TableSet):
         """Append the readings' alerts, with ids that count on from the log's greatest one."""
         base = self.latest()
         last_id = base.read(ALERTS).agg(F.max("id")).first()[0] or 0
-        alerts = _alerts(enrich(readings.where(is_usable()), rules), rules).to(ALERTS.schema)
-        alerts = numbered(alerts, ["ingest_seq"], "id", first=last_id + 1)
-        return self.commit(base, [base.append(ALERTS, alerts)])
+        alerts = numbered(alerts_among(readings, rules), ["ingest_seq"], "id", first=last_id + 1)
+        return self.commit(base, [base.append(ALERTS, enrich(alerts, rules))])
 
     def purge(self, now: datetime, retention: timedelta = RETENTION) -> Version:
         """Rewrite both logs without their expired rows, touching only the day of the cutoff."""

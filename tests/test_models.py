@@ -7,14 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, MINUTE, instant
+from skyledger.functions.times import EPOCH, HOUR, MINUTE, instant
 from skyledger.models import anomalies, climate, forecast, imputation
 from skyledger.plans import learning
 from skyledger.plans.moments import ARCHIVE_START, NOW, TRAIN_BEFORE
 from skyledger.plans.shared_sql import READINGS
 from skyledger.sources import inputs
 from tests.compare import assert_same_table, run_sql
-from tests.feeds import reading, readings, records
+from tests.feeds import reading, readings, records, write_feed
 
 HOURS = f"""
     WITH {READINGS},
@@ -29,26 +29,50 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
-def test_the_forecast_beats_persistence(spark, data_dir):
-    result = learning.forecast_temperature(spark, data_dir).toArrow()
+@pytest.fixture(scope="module")
+def sunny_feed(tmp_path_factory):
+    """Made-up cities whose afternoons cross the heat threshold, with gaps, repeats and faults."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for city in range(20):
+        level, longitude = rng.uniform(26, 32), rng.uniform(-180, 180)
+        for step in rng.choice(2 * 87, 260):
+            sun = math.cos(math.radians(step * 7.5 + longitude - 225))
+            time = ARCHIVE_START + int(step) * 30 * MINUTE
+            # A stand-in raises an alert that nothing can foresee, so the held-out day has none.
+            fault = -999 if time < TRAIN_BEFORE else math.inf
+            value = rng.choice([level + 8 * sun + rng.normal(0, 0.3), math.nan, fault], p=[0.98, 0.01, 0.01])
+            rows.append(reading(f"{city}", time, temperature_c=value, longitude=longitude if city else None))
+    rows += [reading(None, temperature_c=1), reading(observed_at=None), reading("0", EPOCH, temperature_c=1)]
+    archive = [row | {"ingest_seq": seq} for seq, row in enumerate(rows)]
+    return write_feed(tmp_path_factory.mktemp("sunny"), readings=archive)
+
+
+@pytest.fixture(params=["data_dir", "sunny_feed"])
+def either_feed(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_the_forecast_beats_persistence(spark, either_feed):
+    result = learning.forecast_temperature(spark, either_feed).toArrow()
     hours = f"""{HOURS}
         SELECT a.city, a.hour_start, a.mean AS actual_c, b.mean AS baseline_c
         FROM hours a JOIN hours b ON a.city = b.city AND a.hour_start = b.hour_start + INTERVAL 3 HOUR
         WHERE a.hour_start >= '{TRAIN_BEFORE}' AND a.mean + b.mean IS NOT NULL"""
-    assert_same_table(result.drop_columns("predicted_c"), run_sql(hours, data_dir))
+    assert_same_table(result.drop_columns("predicted_c"), run_sql(hours, either_feed))
     rows = result.to_pandas()
     error, baseline_error = ((rows[c] - rows.actual_c).abs() for c in ("predicted_c", "baseline_c"))
     assert np.isfinite(error).all()
     assert error.mean() < 0.6 * baseline_error.mean()
 
 
-def test_onset_risk_ranks_coming_alerts_high(spark, data_dir):
-    result = learning.predict_alert_onset(spark, data_dir).toArrow()
+def test_onset_risk_ranks_coming_alerts_high(spark, either_feed):
+    result = learning.predict_alert_onset(spark, either_feed).toArrow()
     hours = f"""{HOURS}
         SELECT a.city, a.hour_start, b.alerted AS alert_follows
         FROM hours a JOIN hours b ON a.city = b.city AND b.hour_start = a.hour_start + INTERVAL 1 HOUR
         WHERE a.hour_start >= '{TRAIN_BEFORE}' AND NOT a.alerted"""
-    assert_same_table(result.drop_columns("risk"), run_sql(hours, data_dir))
+    assert_same_table(result.drop_columns("risk"), run_sql(hours, either_feed))
     rows = result.to_pandas()
     hits, misses = rows.risk[rows.alert_follows].to_numpy(), rows.risk[~rows.alert_follows].to_numpy()
     assert rows.risk.between(0, 1).all()

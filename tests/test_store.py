@@ -1,6 +1,7 @@
 """The store: atomic commits, expiry, merges, and what it may and may not delete."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -172,3 +173,9 @@ def test_working_folders_follow_the_session_setting(spark, tmp_path):
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     assert Path(new_folder(session, "trial")).parent == tmp_path
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
