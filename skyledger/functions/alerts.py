@@ -96,12 +96,17 @@ def is_alert(level: ColumnOrName = "alert_level") -> Column:
     return as_column(level) != LEVELS[NORMAL]
 
 
+def _in_capitals(level: ColumnOrName) -> Column:
+    """Looked up, because the first `upper` in a JVM spends seconds loading Unicode case tables."""
+    return F.coalesce(lookup({name: name.upper() for name in LEVELS}, level), F.upper(level))
+
+
 def alert_message(rules: AlertRules = ALERT_RULES) -> Column:
     """City, level and condition, then every advisory threshold that the reading crosses.
 
     Reads `alert_level` and `weather_description` as well as the metrics.
     """
-    city, level = F.coalesce("city", F.lit("None")), F.upper("alert_level")
+    city, level = F.coalesce("city", F.lit("None")), _in_capitals("alert_level")
     parts = [F.concat(city, F.lit(": "), level, F.lit(" - "), "weather_description")]
     crossed = hazards(rules.advisory)
     for hazard, wording in HAZARD_WORDING.items():
@@ -113,7 +118,7 @@ def alert_message(rules: AlertRules = ALERT_RULES) -> Column:
 
 def alert_heading(level: ColumnOrName, city: ColumnOrName, time_text: ColumnOrName) -> Column:
     """The title of an entry in the alert panel."""
-    return F.concat(F.upper(level), F.lit(" | "), city, F.lit(" - "), time_text)
+    return F.concat(_in_capitals(level), F.lit(" | "), city, F.lit(" - "), time_text)
 
 
 def alert_colour(level: ColumnOrName = "alert_level") -> Column:

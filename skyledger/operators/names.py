@@ -17,10 +17,10 @@ def folded_name(city: str = "city") -> Column:
     """A name without outer spaces, in Unicode form NFC and lower case. Spark has no NFC itself."""
 
     @F.pandas_udf(TEXT)
-    def composed(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: unicodedata.normalize("NFC", name).lower(), na_action="ignore")
 
-    return F.lower(composed(F.trim(city)))
+    return fold(F.trim(city))
 
 
 def location_conflicts(locations: DataFrame) -> DataFrame:

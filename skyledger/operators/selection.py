@@ -74,4 +74,7 @@ def join_log(views: DataFrame, log: DataFrame) -> DataFrame:
 
     The city with the most rows tends to be the one that most viewers select, so it is spread.
     """
-    return spread_join(log, join_cities(views, log.select("city").distinct()), ["city"], "id")
+    log = log.where(F.col("city").isNotNull())
+    # Listed by the same count that finds the busy ones, so that Spark scans for both only once.
+    cities = log.groupBy("city").count().where(F.col("count") > 0).select("city")
+    return spread_join(log, join_cities(views, cities), ["city"], "id")
