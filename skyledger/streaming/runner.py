@@ -63,7 +63,7 @@ def keep_tables(
     changes: Callable[[Version, DataFrame], Sequence[Change]],
     every: timedelta | None,
 ) -> StreamingQuery:
-    """Commit the `changes` of each non-empty micro-batch of a stateless stream together, and once.
+    """Commit the `changes` of each non-empty micro-batch of a stateless stream exactly once.
 
     The batch is cached, so the changes may read it as often as they like.
     """
@@ -91,7 +91,7 @@ def keep_table(
     every: timedelta | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Commit one `change` for each micro-batch, and once. The stream may be stateful.
+    """Commit the one `change` of each micro-batch exactly once. The stream may be stateful.
 
     The batch is not cached, so the change must read it only once.
     """
