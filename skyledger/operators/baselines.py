@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.operators.readings import is_usable, settled
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import DOUBLE, INT, LONG, schema
 from skyledger.sources.scratch import checkpointed
 
@@ -40,6 +41,7 @@ def clipped_wind(
     large = checkpointed(sizes.where(F.col("bins") > max_bins).select("city"))
     if large.isEmpty():
         return _clip_histograms(values, deviations)
+    large = broadcast_if_small(large)
     return _clip_histograms(values.join(large, "city", "left_anti"), deviations).unionByName(
         _clip_by_passes(values.join(large, "city", "left_semi"), deviations)
     )
@@ -98,6 +100,7 @@ def _clip_by_passes(values: DataFrame, deviations: float) -> DataFrame:
         # What remains is always an interval, so the values themselves need no rewriting.
         value = F.col("value")
         is_kept = value.between(F.col("lowest"), F.col("highest")) & (F.abs(value - mean) <= limit)
-        remaining = values.join(unfinished, "city").where(is_kept).select("city", "value")
+        with_state = values.join(broadcast_if_small(unfinished), "city")
+        remaining = with_state.where(is_kept).select("city", "value")
     at_start = values.groupBy("city").agg(F.count("*").alias("value_count"))
     return reduce(DataFrame.unionByName, finished).join(at_start, "city").select("city", *_BASELINE.names)

@@ -17,6 +17,7 @@ from skyledger.functions.columns import named
 from skyledger.functions.times import shifted
 from skyledger.operators.ordered import running_totals
 from skyledger.operators.readings import alerts_among, settled
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.rules import NORMAL, SEVERE, WARNING
 from skyledger.sources.scratch import checkpointed
 
@@ -35,6 +36,7 @@ def notifications(
     if large.isEmpty():
         sent = _by_folding(alerts, quiet)
     else:
+        large = broadcast_if_small(large)
         sent = _by_folding(alerts.join(large, "city", "left_anti"), quiet).unionByName(
             _by_doubling(alerts.join(large, "city", "left_semi"), quiet)
         )
@@ -84,9 +86,10 @@ def _by_doubling(alerts: DataFrame, quiet: timedelta) -> DataFrame:
     hops = linked.select(*key, "next_at").where(F.col("next_at").isNotNull())
     sent = checkpointed(linked.groupBy("city").agg(F.min("observed_at").alias("observed_at")))
     while True:
-        reached = checkpointed(hops.join(sent, key).select("city", "next_at").toDF(*key))
+        known = broadcast_if_small(sent)
+        reached = checkpointed(hops.join(known, key).select("city", "next_at").toDF(*key))
         if reached.isEmpty():
-            return linked.join(sent, key, "left_semi").select(*_SENT)
+            return linked.join(known, key, "left_semi").select(*_SENT)
         sent = sent.unionByName(reached)
         onward = hops.toDF("city", "next_at", "after_next_at")
         doubled = hops.join(onward, ["city", "next_at"])

@@ -11,6 +11,7 @@ ROWS_PER_LANE = 500
 MAX_LANES = 65_536
 # Any key outside this many busiest ones holds less than this fraction of the rows.
 BUSY_KEYS = 2_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def on_all_cores(scan: DataFrame, key: ColumnOrName) -> DataFrame:
@@ -23,6 +24,15 @@ def on_all_cores(scan: DataFrame, key: ColumnOrName) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a checkpointed table of narrow rows, and mark it for broadcasting if they are few.
+
+    Spark sizes such a table by what it was derived from, and would shuffle the other side of a join
+    before finding out. A larger table is joined by that shuffle.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def spread_join(
     rows: DataFrame, other: DataFrame, keys: list[str], row_id: str, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:

@@ -34,6 +34,8 @@ REGION_LINK_METRES = 50_000
 PATH_METRES = 60_000
 # A storm's motion is measured over this many past hours of its track, or as many as it has.
 MOTION_HOURS = 2
+# A storm whose centre has moved no further than this has no heading.
+STANDING_METRES = 100
 
 _CELL = ["hour", "row", "column"]
 _COORDINATES = ["latitude", "longitude"]
@@ -248,13 +250,14 @@ def _with_motion(storms: DataFrame) -> DataFrame:
     start = F.first(F.struct("hour", "centre")).over(track.rowsBetween(-MOTION_HOURS, -1))
     hours = F.col("hour") - F.col("start.hour")
     here, there = F.col("centre"), F.col("start.centre")
-    return storms.withColumns({"track_id": F.first("storm_id").over(track), "start": start}).withColumns(
-        {
-            "heading_deg": heading_degrees(there, here),
-            "speed_kmh": great_circle_metres(there, here) / 1000 / hours,
-            "drift": record(**{axis: (here[axis] - there[axis]) / hours for axis in AXES}),
-        }
-    )
+    metres = great_circle_metres(there, here)
+    motion = {
+        "heading_deg": F.when(metres > STANDING_METRES, heading_degrees(there, here)),
+        "speed_kmh": metres / 1000 / hours,
+        "drift": record(**{axis: (here[axis] - there[axis]) / hours for axis in AXES}),
+    }
+    placed = storms.withColumns({"track_id": F.first("storm_id").over(track), "start": start})
+    return placed.withColumns(motion)
 
 
 def _cities_ahead(

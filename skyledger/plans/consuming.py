@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.alerts import is_alert
 from skyledger.functions.columns import named
 from skyledger.functions.times import DAY, instant
-from skyledger.operators.skew import on_all_cores
+from skyledger.operators.skew import broadcast_if_small, on_all_cores
 from skyledger.plans.moments import INTERRUPTED_AT, NOW
 from skyledger.schemas import ALERT_COLUMNS, CURRENT_COLUMNS
 from skyledger.sources import inputs
-from skyledger.sources.scratch import new_folder
+from skyledger.sources.scratch import checkpointed, new_folder
 from skyledger.sources.store import ALERTS, HISTORY, WEATHER_TABLES, WeatherStore
 from skyledger.sources.topics import FolderTopics
 from skyledger.streaming.consumer import PROGRESS, consume_stream, start_consumer
@@ -139,6 +139,7 @@ def consume_from_latest(
     messages = inputs.topic_messages(spark, data_dir)
     early = messages.where(F.col("msg_timestamp") < instant(start_at))
     ends = early.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
+    ends = broadcast_if_small(checkpointed(ends))
     is_later = F.coalesce(F.col("msg_offset") > F.col("backlog_end"), F.lit(True))
     replay = Replay(messages.join(ends, "msg_partition", "left"), is_later, messages.columns)
 

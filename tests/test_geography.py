@@ -125,6 +125,11 @@ def test_a_storm_is_followed_across_the_date_line(spark):
     assert [storm["next_cities"] for storm in storms] == [[], ["10"], ["11"], ["12"]]
 
 
+def test_a_standing_storm_has_no_heading(spark):
+    _, later = staged(spark, [{3}, {3}])
+    assert (later["heading_deg"], later["speed_kmh"]) == (None, pytest.approx(0, abs=1e-6))
+
+
 def test_splits_and_merges_are_recorded(spark):
     whole, large, small, rejoined = staged(spark, [range(8), {0, 1, 2, 3, 7}, range(8)])
     assert whole["track_id"] == large["track_id"] == rejoined["track_id"] != small["track_id"]
