@@ -40,11 +40,15 @@ def length(*sides: Column) -> Column:
     return F.sqrt(sum(side * side for side in sides))
 
 
+def straight_metres(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """The distance between two positions through the Earth."""
+    return length(*[as_column(a)[axis] - as_column(b)[axis] for axis in AXES])
+
+
 def great_circle_metres(a: ColumnOrName, b: ColumnOrName) -> Column:
     """The distance between two positions along the surface."""
-    chord = length(*[as_column(a)[axis] - as_column(b)[axis] for axis in AXES])
     across = length(*[as_column(a)[axis] + as_column(b)[axis] for axis in AXES])
-    return F.atan2(chord, across) * (2 * EARTH_RADIUS_M)
+    return F.atan2(straight_metres(a, b), across) * (2 * EARTH_RADIUS_M)
 
 
 def heading_degrees(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -22,12 +22,15 @@ from skyledger.functions.geo import (
     great_circle_metres,
     length,
     position,
+    straight_metres,
 )
 from skyledger.operators.components import with_component
 from skyledger.sources.scratch import checkpointed
 
 SPARSE_CUBE_SITES = 16
 _MICROMETRE = 1e-6
+# Within a cube of 2^-2 metres, every distance is zero in whole metres.
+_FINEST_SCALE = -2
 
 
 def _with_cubes_in_reach(rows: DataFrame, reach: Column | float, side: Column | float) -> DataFrame:
@@ -68,40 +71,39 @@ def nearest_neighbours(cities: DataFrame, count: int, within_metres: int) -> Dat
     `cities` has one row per `city`, with `latitude` and `longitude`, and is read several times.
     Returns `city`, the whole `metres` and the `neighbour`'s row as a struct.
 
-    Cubes come in sides of 1, 2, 4 and so on metres. The smallest cube in which a city has `count`
-    companions bounds how far its neighbours can be, so a city in a crowded area searches only its
-    own surroundings and the candidates per city do not grow with the crowd.
+    Cubes come in sides of 2^`scale` metres. The smallest cube in which a city has `count` companions
+    bounds how far its neighbours can be, so a city in a crowded area searches only its own
+    surroundings and the candidates per city do not grow with the crowd.
     """
     top = max(1, math.ceil(math.log2(within_metres)))
     side = F.pow(F.lit(2), "scale")
     placed = cities.select("city", *named(position=position(), neighbour=F.struct("*")))
+    points = placed.drop("neighbour")
 
     def at_all_scales(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("scale", F.explode(F.sequence(F.lit(0), F.lit(top))))
+        rows = rows.withColumn("scale", F.explode(F.sequence(F.lit(_FINEST_SCALE), F.lit(top))))
         return rows.withColumn("cube", cube_of("position", side))
 
-    company = F.count("*").over(Window.partitionBy("scale", "cube"))
-    too_small = (
-        _first_by_name(at_all_scales(placed.drop("neighbour")), count + 1, "scale", "cube")
-        .withColumn("company", company)
-        .where(F.col("company") <= count)
-        .groupBy("city")
-        .agg(F.max("scale").alias("too_small"))
-    )
-    enough = F.coalesce(F.col("too_small") + 1, F.lit(0))
-    # One metre more takes in all cities whose rounded distance ties with the last neighbour's.
-    reach = F.least(F.pow(F.lit(2), enough) * math.sqrt(3), F.lit(float(within_metres))) + 1
-    searches = placed.join(too_small, "city", "left").select(
-        "city", "position", *named(reach=reach, scale=F.least(enough + 1, F.lit(top)))
-    )
     # Of the cities on one spot, only the first few names can be anyone's neighbours.
     candidates = at_all_scales(_first_by_name(placed, count + 1, "position")).select(
         "scale", "cube", "neighbour", F.col("position").alias("other")
     )
+    firsts = _first_by_name(at_all_scales(points), count + 1, "scale", "cube").withColumn(
+        "is_enough", F.count("*").over(Window.partitionBy("scale", "cube")) > count
+    )
+    enough = firsts.where(~F.col("is_enough")).groupBy("city").agg((F.max("scale") + 1).alias("enough"))
+    # One metre more takes in all cities whose rounded distance ties with the last neighbour's.
+    reach = F.least(F.pow(F.lit(2), "enough") * math.sqrt(3), F.lit(float(within_metres))) + 1
+    searches = points.join(enough, "city").withColumns(
+        {"reach": reach, "scale": F.least(F.col("enough") + 1, F.lit(top))}
+    )
+    pairs = _with_cubes_in_reach(searches, F.col("reach"), side).join(candidates, ["scale", "cube"])
+    packed = firsts.where(F.col("is_enough") & (F.col("scale") == _FINEST_SCALE))
+
     ranking = Window.partitionBy("city").orderBy("metres", "neighbour.city")
     return (
-        _with_cubes_in_reach(searches, F.col("reach"), side)
-        .join(candidates, ["scale", "cube"])
+        pairs.unionByName(_packed_pairs(points, packed, candidates), allowMissingColumns=True)
+        .where(straight_metres("position", "other") <= F.col("reach"))
         .withColumn("metres", F.floor(great_circle_metres("position", "other") + 0.5))
         .where((F.col("metres") <= within_metres) & (F.col("city") != F.col("neighbour.city")))
         .withColumn("number", F.row_number().over(ranking))
@@ -110,6 +112,24 @@ def nearest_neighbours(cities: DataFrame, count: int, within_metres: int) -> Dat
     )
 
 
+def _packed_pairs(points: DataFrame, packed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates of cities that have enough companions even in the finest cube.
+
+    Their neighbours are all zero metres away, so names decide, and `packed` holds each such cube's
+    first ones. Only those and lesser names nearby can win, which makes one shortlist per cube.
+    """
+    homes = packed.groupBy(F.col("cube").alias("home")).agg(
+        *named(last_name=F.max("city"), position=F.min("position"), scale=F.lit(0))
+    )
+    shortlists = (
+        _with_cubes_in_reach(homes, reach=1.0, side=1.0)
+        .join(candidates, ["scale", "cube"])
+        .where(F.col("neighbour.city") <= F.col("last_name"))
+        .select("home", "neighbour", "other", F.lit(0.5).alias("reach"))
+    )
+    return points.withColumn("home", cube_of("position", 2.0**_FINEST_SCALE)).join(shortlists, "home")
+
+
 def with_cluster(
     places: DataFrame, link_metres: float, sparse_sites: int = SPARSE_CUBE_SITES
 ) -> DataFrame:

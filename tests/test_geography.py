@@ -75,6 +75,8 @@ def test_nearest_neighbours_equal_an_all_pairs_search(spark):
         (10, 179.9, 0.01, 150),
         (10, 179.9, 0.00001, 30),
         (10.2, 180, 0, 40),
+        (10.3, 179.8, 0.000005, 200),
+        (10.4, 179.7, 1e-11, 40),
         (89.5, 0, 0.5, 30),
         (0, 0, 30, 30),
     )
