@@ -7,11 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import corpus, decontamination, mixing, near_duplicates, quality, token_files
+from skyledger.llm import (
+    corpus,
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    token_files,
+    toxicity,
+    urls,
+)
 from skyledger.sources.scratch import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+TOXIC_FROM = 0.7
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
 
 
 def token_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -66,3 +84,28 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled good, and whether it is drawn."""
     return quality.resample(corpus.read(spark, data_dir, "documents"), good_examples(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language as told from its bytes. A quarter is held out from training."""
+    docs = corpus.read(spark, data_dir, "documents").withColumn("held_out", corpus.in_fold("doc_id", 4, 2))
+    found = docs.withColumn("found", language.identify("text", language.fit(docs.where("not held_out"))))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page: by `URL_RULES`, and else by trees that learned from their verdicts."""
+    return urls.judge_urls(corpus.read(spark, data_dir, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the examples that say so. A third is held out."""
+    docs, held_out = corpus.read(spark, data_dir, "documents"), corpus.in_fold("doc_id", 3, 1)
+    model = toxicity.fit(docs, corpus.read(spark, data_dir, "labels").where(~held_out))
+    return docs.withColumn("found", toxicity.toxicity("text", model)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.to_json("found.evidence").alias("evidence"),
+    )
