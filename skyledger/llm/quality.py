@@ -27,6 +27,9 @@ BUCKET_BITS = 16
 PSEUDO_COUNT = 10.0
 # A document is like the target if the target model's perplexity on it is at most this times the raw one's.
 MAX_PERPLEXITY_RATIO = 1.1
+# The method is meant for passages of equal length. A longer document weighs as its average passage of
+# this many n-grams does; otherwise length would count for more than quality.
+PASSAGE_N_GRAMS = 256
 _PIECES = 64
 
 
@@ -45,12 +48,14 @@ def fit_log_ratios(marked: DataFrame, bucket_bits: int = BUCKET_BITS) -> np.ndar
                 owners, features = hashed_ngrams(texts, bucket_bits)
                 for total, name in zip(totals, ("in_target", "in_raw")):
                     counted = batch[name][rows].fill_null(False).to_numpy(zero_copy_only=False)
-                    total += np.bincount(features.compress(counted[owners], axis=1).ravel(), minlength=buckets)
+                    own = features.compress(counted[owners], axis=1)
+                    total += np.bincount(own.ravel(), minlength=buckets)
         counts = pack(totals.ravel(), np.full(_PIECES, totals.size // _PIECES))
         yield pa.record_batch({"piece": np.arange(_PIECES), "counts": counts})
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(unpack(batch["counts"], np.int64)[0].reshape(len(batch), -1).sum(axis=0) for batch in batches)
+        parts = (unpack(batch["counts"], np.int64)[0].reshape(len(batch), -1) for batch in batches)
+        total = sum(part.sum(axis=0) for part in parts)
         yield pa.record_batch({"piece": [key[0].as_py()], "counts": [total.tobytes()]})
 
     schema = "piece long, counts binary"
@@ -96,9 +101,11 @@ def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed:
 
     has_text = F.col("n_grams") > 0
     if k is None:
-        k = weighed.where(has_text & (F.col("log_weight") >= -math.log(MAX_PERPLEXITY_RATIO) * F.col("n_grams"))).count()
+        least_weight = -math.log(MAX_PERPLEXITY_RATIO) * F.col("n_grams")
+        k = weighed.where(has_text & (F.col("log_weight") >= least_weight)).count()
     noise = -F.log(-F.log(corpus.uniform("doc_id", seed)))
-    keyed = weighed.withColumn("gumbel_key", F.when(has_text, F.col("log_weight") + noise))
+    passages = F.greatest(F.col("n_grams") / PASSAGE_N_GRAMS, F.lit(1.0))
+    keyed = weighed.withColumn("gumbel_key", F.when(has_text, F.col("log_weight") / passages + noise))
     ranked = numbered(keyed, [F.desc_nulls_last("gumbel_key"), "doc_id"], "rank")
     return ranked.withColumn("keep", has_text & (F.col("rank") <= k))
 
