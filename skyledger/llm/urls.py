@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.functions.columns import ColumnOrName, as_column, named
 from skyledger.llm import boosting, corpus
 from skyledger.operators.skew import broadcast_if_small
 
@@ -22,6 +22,7 @@ TREES = 10
 DEPTH = 3
 # A suffix's share of blocked URLs is pulled towards the overall share, as by this many more URLs.
 SUFFIX_PRIOR = 20
+_FOLDS = 4
 
 # The endings of hosts and paths on which statistics are kept.
 _SUFFIXES = {
@@ -130,17 +131,31 @@ def judge_urls(
 
 
 def _with_suffix_statistics(urls: DataFrame, is_blocked: Column) -> tuple[DataFrame, list[str]]:
-    """Add how common each suffix of a URL is, and how often it is blocked; return those columns' names."""
+    """Add how common each suffix of a URL is, and how often it is blocked; return those columns' names.
+
+    URLs are hashed into folds, and each gets the share among the other folds. With its own verdict in
+    there, the trees would learn to read that off for every rare suffix, and learn nothing else.
+    """
     urls = urls.withColumns({kind: F.regexp_extract(*source, 1) for kind, source in _SUFFIXES.items()})
-    suffixes = urls.unpivot("verdict", list(_SUFFIXES), "kind", "suffix").groupBy("kind", "suffix")
-    counts = [F.count("*").alias("seen"), F.count("verdict").alias("judged"), F.count_if(is_blocked).alias("blocked")]
-    suffixes = corpus.stored(suffixes.agg(*counts), "suffixes")
-    overall = suffixes.agg(F.expr("try_divide(sum(blocked), sum(judged))")).first()[0] or 0.0
-    blocked_share = (F.col("blocked") + SUFFIX_PRIOR * overall) / (F.col("judged") + SUFFIX_PRIOR)
+    urls = urls.withColumn("fold", F.pmod(F.hash("url"), F.lit(_FOLDS)))
+
+    def outside_each_fold(condition: Column) -> Column:
+        return F.array(*(F.count_if(condition & (F.col("fold") != fold)) for fold in range(_FOLDS)))
+
+    counts = named(
+        seen=F.count("*"),
+        judged=outside_each_fold(is_blocked.isNotNull()),
+        blocked=outside_each_fold(is_blocked),
+    )
+    suffixes = urls.unpivot(["verdict", "fold"], list(_SUFFIXES), "kind", "suffix")
+    suffixes = corpus.stored(suffixes.groupBy("kind", "suffix").agg(*counts), "suffixes")
+    overall = suffixes.agg(F.expr("try_divide(sum(blocked[0]), sum(judged[0]))")).first()[0] or 0.0
+    share = (F.expr("blocked[fold]") + SUFFIX_PRIOR * overall) / (F.expr("judged[fold]") + SUFFIX_PRIOR)
 
     names = []
     for kind in _SUFFIXES:
-        own = suffixes.where(F.col("kind") == kind).select("suffix", "seen", blocked_share)
-        names += [f"{kind}_count", f"{kind}_blocked"]
-        urls = urls.join(broadcast_if_small(own.toDF(kind, *names[-2:])), kind, "left")
+        own = suffixes.where(F.col("kind") == kind).drop("kind").withColumnRenamed("suffix", kind)
+        added = {f"{kind}_count": F.col("seen"), f"{kind}_blocked": share}
+        urls = urls.join(broadcast_if_small(own), kind, "left").withColumns(added).drop(*own.columns)
+        names += added
     return urls, names
