@@ -2,7 +2,8 @@
 
 `from_json` ignores whatever follows the first value, and treats a broken string like a field of the
 wrong type. So the text is placed in a frame whose last field can only be reached by reading all of
-it. Nearly all texts then take one pass; only those that had some fault are read a second time.
+it. Nearly all texts then take one pass; only those that had some fault, or that look as if they could
+close the frame themselves, are read a second time.
 """
 
 from __future__ import annotations
@@ -23,10 +24,24 @@ _OPTIONS = {
 
 def parse_framed(text: ColumnOrName, kind: DataType) -> Column:
     """Parse `text` as `kind` inside a frame. Select the result, then `unframe` that column."""
-    framed = F.concat(F.lit('{"framed":['), text, F.lit('],"closed":true}'))
+    text = as_column(text)
+    framed = F.when(_stays_inside(text), F.concat(F.lit('{"framed":['), text, F.lit('],"closed":true}')))
     return F.from_json(framed, schema(framed=ArrayType(kind), closed=FLAG, faulty=TEXT), _OPTIONS)
 
 
+def _stays_inside(text: Column) -> Column:
+    """False or null if the text closes the frame's array and goes on with fields of its own.
+
+    In a frame without that array, the same bracket is a syntax error.
+    """
+    bare = F.concat(F.lit('{"framed":'), text, F.lit(',"closed":true}'))
+    return ~text.rlike(r'\]\s*+,\s*+"') | _is_well_formed(bare)
+
+
+def _is_lone_object(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(r"\A\s*+\{")
+
+
 def _only_value(frame: Column) -> Column:
     return F.when(frame["closed"] & (F.array_size(frame["framed"]) == 1), frame["framed"][0])
 
@@ -45,11 +60,11 @@ def unframe(frame: ColumnOrName) -> Column:
 def parse_framed_objects(text: ColumnOrName, kind: StructType) -> Column:
     """Parse an array of objects, or a lone one. Select the result, then `unframe_objects` it."""
     text = as_column(text)
-    array = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    array = F.when(_is_lone_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     return parse_framed(array, ArrayType(kind))
 
 
-def unframe_objects(frame: ColumnOrName, kind: StructType) -> Column:
+def unframe_objects(frame: ColumnOrName, text: ColumnOrName, kind: StructType) -> Column:
     """The array with a null for each element that is no object; null if the text was no array."""
     frame = as_column(frame)
     faulty = frame["faulty"]
@@ -57,10 +72,14 @@ def unframe_objects(frame: ColumnOrName, kind: StructType) -> Column:
     def as_object(element: Column) -> Column:
         return F.when(element.startswith("{"), F.from_json(element, kind, _OPTIONS))
 
+    def elements(parsed: Column) -> Column:
+        """A text that was given its brackets must have been one object, not a list that lost them."""
+        return F.when((F.array_size(_only_value(parsed)) == 1) | ~_is_lone_object(text), _only_value(parsed))
+
     # One stray element fails a whole typed array, so a faulty text is split into the texts of its
     # elements. A string that would then look like an object is given a leading space first.
     marked = F.regexp_replace(faulty, r'"(?=\{|\\u007[bB])', '" ')
     texts = F.from_json(marked, schema(framed=ArrayType(ArrayType(TEXT)), closed=FLAG), _OPTIONS)
-    return F.when(faulty.isNull(), _only_value(frame)).when(
-        _is_well_formed(faulty), F.transform(_only_value(texts), as_object)
+    return F.when(faulty.isNull(), elements(frame)).when(
+        _is_well_formed(faulty), F.transform(elements(texts), as_object)
     )

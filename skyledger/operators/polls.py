@@ -69,7 +69,7 @@ def parse(responses: DataFrame, element: StructType = RESPONSE_ELEMENT) -> DataF
         "poll_id",
         "roster_id",
         "fetched_at",
-        *named(failed=failed, elements=unframe_objects("frame", element)),
+        *named(failed=failed, elements=unframe_objects("frame", "body", element)),
     )
 
 
