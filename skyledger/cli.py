@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import dashboard, schemas
-from skyledger.functions.times import utc_now
-from skyledger.operators.messages import as_readings
+from skyledger.functions.times import DAY, utc_now
+from skyledger.operators.messages import TOPIC_ORDER, as_readings
 from skyledger.plans.catalog import QUERIES
-from skyledger.rules import BATCH_INTERVAL, DEFAULT_RANGE_HOURS, POLL_INTERVAL, TOPIC
+from skyledger.rules import BATCH_INTERVAL, DEFAULT_RANGE_HOURS, POLL_INTERVAL, REFRESH_INTERVAL, TOPIC
 from skyledger.session import STATE_ON_DISK, build_session
 from skyledger.sources import api, inputs
 from skyledger.sources.store import WeatherStore
@@ -30,6 +30,7 @@ LIVE_JOBS = {
     "latest-readings": (conditions.LATEST_READINGS, conditions.keep_latest_readings),
     "country-kpis": (conditions.COUNTRY_KPIS, conditions.keep_country_kpis),
     "hourly-stats": (conditions.HOURLY_STATS, conditions.keep_hourly_stats),
+    "closing-hours": (conditions.CLOSED_HOURS, conditions.keep_closing_hours),
     "panel-sizes": (alerts.PANEL_SIZES, alerts.keep_panel_sizes),
     "incidents": (alerts.DAILY_INCIDENTS, alerts.keep_incidents),
     "level-changes": (alerts.LEVEL_CHANGES, alerts.keep_level_changes),
@@ -60,6 +61,12 @@ def _now(args: Namespace) -> datetime:
     return args.now or utc_now()
 
 
+def _taken_by(job: Callable, **settings: object) -> dict[str, object]:
+    """Those of the settings that are given, and that `job` has a parameter for."""
+    taken = signature(job).parameters
+    return {name: value for name, value in settings.items() if value is not None and name in taken}
+
+
 def _repeat(job: Callable[[], None], args: Namespace) -> None:
     """Run a batch job once, or with `--every` again and again until it is interrupted."""
     job()
@@ -105,11 +112,26 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     WeatherStore(spark, args.store).backfill(_read(spark, args.readings, schemas.READINGS), _now(args))
 
 
-def expire(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the logs without expired rows, and list the folders that are no longer used."""
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Add readings to the store, as later arrivals than all that the consumer has written."""
+    WeatherStore(spark, args.store).load(_read(spark, args.readings, schemas.READINGS), _now(args))
+
+
+def _existing_store(spark: SparkSession, args: Namespace) -> WeatherStore:
     store = WeatherStore(spark, args.store)
     if not store.latest().number:
         raise SystemExit(f"There is no store at {args.store}")
+    return store
+
+
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Take the cities that no roster lists out of all three tables."""
+    _existing_store(spark, args).retire(_locations(spark, args))
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Expire the logs, and list the folders that are no longer used and can be removed."""
+    store = _existing_store(spark, args)
     store.purge(_now(args))
     for path in store.leftovers():
         print(path)
@@ -132,6 +154,11 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     _repeat(once, args)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the dashboard's panels again and again, beside a running consumer."""
+    refresh(spark, args)
+
+
 def keep(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live tables up to date from the topic, or from readings that land in a folder."""
     table, job = LIVE_JOBS[args.job]
@@ -141,14 +168,15 @@ def keep(spark: SparkSession, args: Namespace) -> None:
     else:
         checkpoint = tables.checkpoint(table.name)
         stream = as_readings(_topics(spark, args).subscribe(args.topic, checkpoint, from_latest=False))
-    job(stream, tables, _every(args)).awaitTermination()
+    settings = _taken_by(job, order=None if args.readings else TOPIC_ORDER, late_after=args.late_after)
+    job(stream, tables, _every(args), **settings).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     plan = QUERIES[args.name]
-    takes_now = args.now and "now" in signature(plan).parameters
-    rows = plan(spark, args.data_dir, **({"now": args.now} if takes_now else {}))
+    train_before = args.train_before or (args.now and args.now - DAY)
+    rows = plan(spark, args.data_dir, **_taken_by(plan, now=args.now, start=args.start, train_before=train_before))
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -160,6 +188,10 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -184,8 +216,8 @@ def _add_trigger(command: ArgumentParser, default: timedelta) -> None:
     command.add_argument("--once", action="store_true", help="work off what is there, then stop")
 
 
-def _add_repeat(command: ArgumentParser) -> None:
-    command.add_argument("--every", type=float, metavar="SECONDS", help="repeat after this pause")
+def _add_repeat(command: ArgumentParser, default: float | None = None) -> None:
+    command.add_argument("--every", type=float, default=default, metavar="SECONDS", help="repeat after this pause")
 
 
 def _add_polls(command: ArgumentParser) -> None:
@@ -237,25 +269,30 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--from-start", action="store_true", help="take the backlog on a first run")
     _add_trigger(command, BATCH_INTERVAL)
 
-    command = add(backfill)
-    command.add_argument("--readings", required=True)
+    for command in (add(backfill), add(load)):
+        command.add_argument("--readings", required=True)
+        _add_store(command)
+
+    command = add(retire)
+    command.add_argument("--locations", required=True, help="the locations table")
     _add_store(command)
 
     _add_store(add(expire))
 
-    command = add(refresh)
-    _add_store(command)
-    command.add_argument("--output", required=True, help="the root folder of the panels")
-    command.add_argument("--views", help="a table of views, in place of the three settings below")
-    command.add_argument("--city", action="append", help="may be repeated (default: all cities)")
-    command.add_argument("--hours", type=int, default=DEFAULT_RANGE_HOURS)
-    command.add_argument("--fahrenheit", action="store_true", help="show °F and mph")
-    _add_repeat(command)
+    for command, pause in ((add(refresh), None), (add(watch), REFRESH_INTERVAL.total_seconds())):
+        _add_store(command)
+        command.add_argument("--output", required=True, help="the root folder of the panels")
+        command.add_argument("--views", help="a table of views, in place of the three settings below")
+        command.add_argument("--city", action="append", help="may be repeated (default: all cities)")
+        command.add_argument("--hours", type=int, default=DEFAULT_RANGE_HOURS)
+        command.add_argument("--fahrenheit", action="store_true", help="show °F and mph")
+        _add_repeat(command, pause)
 
     command = add(keep)
     command.add_argument("job", choices=LIVE_JOBS)
     _add_topic(command, or_readings=True)
     command.add_argument("--output", required=True, help="the root folder of the table")
+    command.add_argument("--late-after", type=_seconds, metavar="SECONDS", help="for closing-hours")
     _add_trigger(command, BATCH_INTERVAL)
 
     command = add(query)
@@ -263,6 +300,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("data_dir")
     command.add_argument("--output", help="write Parquet to this new folder, instead of showing")
     _add_now(command)
+    command.add_argument("--start", type=_moment, help="where a timeline begins")
+    command.add_argument("--train-before", type=_moment, help="where training ends (default: a day before now)")
     return parser
 
 

@@ -7,24 +7,29 @@ mixes two batches. Drawing them is left to whatever front end reads the datasets
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from skyledger.operators import panels
 from skyledger.operators.selection import single_view
 from skyledger.operators.tables import WeatherTables, range_start
-from skyledger.rules import ALERT_PANEL_HOURS, DEFAULT_RANGE_HOURS
+from skyledger.rules import ALERT_PANEL_HOURS, DEFAULT_RANGE_HOURS, RETENTION
+from skyledger.sources.scratch import checkpointed
 from skyledger.sources.store import WeatherStore, weather_tables
 from skyledger.sources.tableset import Table, TableSet
 
 
 def build_panels(
-    views: DataFrame, tables: WeatherTables, kpi_summary: DataFrame, now: datetime
+    views: DataFrame, tables: WeatherTables, whole: WeatherTables, now: datetime
 ) -> dict[str, DataFrame]:
-    """The six datasets of all `views`, by name. Their rows are in no particular order."""
+    """The six panels of all `views`, in no particular order, and the sorted `city_list` to choose from.
+
+    `tables` may be narrowed to what the views show. Cards and choices cover the `whole` store.
+    """
     return {
-        "kpi_cards": panels.kpi_cards(views, kpi_summary),
+        "city_list": whole.city_list(),
+        "kpi_cards": panels.kpi_cards(views, whole.kpi_summary()),
         "current_table": panels.current_table(views, tables.current),
         "chart_series": panels.chart_series(views, tables.history, now),
         "comparison_metrics": panels.comparison_metrics(views, tables.current),
@@ -45,12 +50,20 @@ def _publish(datasets: dict[str, DataFrame], output: TableSet) -> dict[str, Data
     return read_panels(output)
 
 
+def _read_store(store: WeatherStore, since: datetime) -> tuple[WeatherTables, WeatherTables]:
+    """One version of the store: with its logs from `since` on, and whole."""
+    version = store.latest()
+    recent, whole = weather_tables(version, since), weather_tables(version)
+    # Five datasets read the current table, so its revisions are merged once for all of them.
+    recent.current = whole.current = checkpointed(whole.current)
+    return recent, whole
+
+
 def refresh(
-    store: WeatherStore, views: DataFrame, output: TableSet, now: datetime
+    store: WeatherStore, views: DataFrame, output: TableSet, now: datetime, retention: timedelta = RETENTION
 ) -> dict[str, DataFrame]:
-    """Write the panels of every view to `output`, and return them as stored."""
-    tables = store.tables()
-    return _publish(build_panels(views, tables, tables.kpi_summary(), now), output)
+    """Write the panels of every view and the filter choices to `output`, and return them as stored."""
+    return _publish(build_panels(views, *_read_store(store, now.astimezone(UTC) - retention), now), output)
 
 
 def refresh_one(
@@ -66,12 +79,10 @@ def refresh_one(
     Series and alerts are written in the order in which they are shown, and there is one more
     dataset: `display_table`, the current weather under the labels of the viewer's unit system.
     """
-    version = store.latest()
-    since = range_start(now, max(hours, ALERT_PANEL_HOURS))
-    own = weather_tables(version, since).for_cities(cities)
+    recent, whole = _read_store(store, range_start(now, max(hours, ALERT_PANEL_HOURS)))
     view = single_view(store.spark, now, cities, hours, use_fahrenheit)
-    datasets = build_panels(view, own, weather_tables(version).kpi_summary(), now)
+    datasets = build_panels(view, recent.for_cities(cities), whole, now)
     datasets["chart_series"] = datasets["chart_series"].orderBy("observed_at", "id")
     datasets["alert_feed"] = datasets["alert_feed"].orderBy("observed_at", "id", ascending=False)
-    datasets["display_table"] = panels.labelled_table(own.current_conditions(), use_fahrenheit)
+    datasets["display_table"] = panels.labelled_table(whole.current_conditions(cities), use_fahrenheit)
     return _publish(datasets, output)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import lookup, named
 from skyledger.functions.numbers import is_plausible, plausible
 from skyledger.functions.times import instant
-from skyledger.models.learning import fit_least_squares, with_vector
+from skyledger.models.learning import fit_least_squares, warn_untrained, with_vector
 from skyledger.operators.readings import with_finite_numbers
 from skyledger.rules import PLAUSIBLE_RANGES
 from skyledger.sources.scratch import checkpointed
@@ -99,6 +99,7 @@ def infer_condition_group(readings: DataFrame, train_before: datetime) -> DataFr
     # In a fixed order, the same counts always give the same tree.
     grid = checkpointed(counts.orderBy("label", *features))
     if grid.isEmpty():
+        warn_untrained()
         predicted = rows.withColumn("prediction", F.lit(groups.index("cloudy")))
     else:
         tree = DecisionTreeClassifier(weightCol="count", maxDepth=7, maxBins=128, seed=7)

@@ -6,6 +6,7 @@ needs no feature vector per row.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 # Just enough of a ridge penalty to keep collinear or constant features solvable.
 RIDGE = 1e-3
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -37,6 +40,11 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
+def warn_untrained() -> None:
+    """Say that a model falls back to a constant, which its output alone would not show."""
+    log.warning("Nothing to learn from, so the model predicts a constant. Is train_before too early?")
+
+
 def _fit(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> LinearModel:
     fitted = estimator.fit(with_vector(train, features).select("features", "label"))
     return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
@@ -45,6 +53,7 @@ def _fit(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> Lin
 def fit_least_squares(train: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """Fit by the normal equations, in one pass. Without training rows the model predicts zero."""
     if train.isEmpty():
+        warn_untrained()
         return LinearModel(0.0, {})
     estimator = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE)
     return _fit(estimator, train.withColumn("label", label), features)
@@ -57,6 +66,7 @@ def fit_probability(train: DataFrame, features: Sequence[str], label: Column) ->
     """
     share = train.agg(F.avg(label)).first()[0] or 0.0
     if share in (0, 1):
+        warn_untrained()
         return F.lit(share)
     estimator = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=12, tol=1e-2)
     log_odds = _fit(estimator, train.withColumn("label", label), features).predict()

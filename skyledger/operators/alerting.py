@@ -19,7 +19,7 @@ from skyledger.functions.times import (
     utc_day,
 )
 from skyledger.operators.ordered import runs, time_block, with_even_blocks, with_neighbours
-from skyledger.operators.readings import alerts_among, graded, settled
+from skyledger.operators.readings import ARCHIVE_ORDER, alerts_among, graded, settled
 from skyledger.rules import LEVELS, NORMAL, READING_LIFETIME, SEVERE, WARNING
 
 # The thresholds to try for each hazard, from mildest to harshest.
@@ -197,14 +197,17 @@ def merge_incidents(pieces: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def level_changes(arrivals: DataFrame, levels_before: DataFrame) -> DataFrame:
-    """The graded `arrivals` that change their city's level, taken in order of `ingest_seq`.
+def level_changes(
+    arrivals: DataFrame, levels_before: DataFrame, order: Sequence[str] = ARCHIVE_ORDER
+) -> DataFrame:
+    """The graded `arrivals` that change their city's level, taken in that `order`.
 
     `levels_before` holds the `rank` that each city starts from; cities that it lacks start normal.
     """
     starts = levels_before.select("city", "rank", F.lit(-1).alias("block"))
-    rows = with_even_blocks(arrivals, "ingest_seq").unionByName(starts, allowMissingColumns=True)
-    rows = with_neighbours(rows, ["city"], "ingest_seq", "block", ["rank"], {"previous": -1})
+    rows = with_even_blocks(arrivals.withColumn("arrival", F.struct(*order)), order[0])
+    rows = rows.unionByName(starts, allowMissingColumns=True)
+    rows = with_neighbours(rows, ["city"], "arrival", "block", ["rank"], {"previous": -1})
     old, new = F.coalesce("previous.rank", F.lit(NORMAL)), F.col("rank")
     kind = (
         F.when(old == NORMAL, "raised")

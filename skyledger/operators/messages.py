@@ -11,7 +11,9 @@ from skyledger.functions.numbers import finite
 from skyledger.functions.times import iso_text, parse_iso
 from skyledger.schemas import DOUBLE, MESSAGE_VALUE, METRICS, OBSERVATION, PLACE
 
-_PARTITION_SLOTS = 1 << 16
+_PARTITION_SLOTS = 1 << 17
+# The order in which the rows of `as_readings` arrived: by time, then offset, then partition.
+TOPIC_ORDER = ("received_at", "ingest_seq")
 
 
 def _cleaned(name: str, value: Column) -> Column:
@@ -77,21 +79,14 @@ def _decoding() -> tuple[list[Column], Column]:
     return fields, reason
 
 
-def arrival_id() -> Column:
-    """A row id from a message's address: unique, stable on replay and rising with the offset.
-
-    It needs no counter and no shuffle. An address beyond 65,536 partitions or 2^47 offsets gets
-    its hash instead, which names the row but does not order it.
-    """
-    packed = F.try_multiply("msg_offset", F.lit(_PARTITION_SLOTS)) + F.col("msg_partition")
-    fits = F.col("msg_partition").between(0, _PARTITION_SLOTS - 1)
-    return F.coalesce(F.when(fits, packed), F.xxhash64("msg_partition", "msg_offset"))
-
-
 def as_readings(messages: DataFrame) -> DataFrame:
     """Messages in the shape of the archive, so that any job on readings can run on the topic.
 
-    `ingest_seq` gives a city's arrival order as long as its messages stay in one partition.
+    `ingest_seq` is the message's address in one number, so jobs that care which reading came last
+    must be given `TOPIC_ORDER`. An address beyond 2^17 partitions or 2^46 offsets is an error.
     """
-    arrival = named(ingest_seq=arrival_id(), received_at="msg_timestamp")
-    return decode(messages).select(*arrival, *OBSERVATION)
+    packed = F.try_multiply("msg_offset", F.lit(_PARTITION_SLOTS)) + F.col("msg_partition")
+    fits = F.col("msg_partition").between(0, _PARTITION_SLOTS - 1)
+    complaint = F.format_string("Offset %d of partition %d is out of range", "msg_offset", "msg_partition")
+    address = F.coalesce(F.when(fits, packed), F.raise_error(complaint))
+    return decode(messages).select(*named(ingest_seq=address, received_at="msg_timestamp"), *OBSERVATION)

@@ -1,7 +1,7 @@
 """Ordered work per key that stays parallel when one key holds much of the data.
 
 A window partitioned by city alone sends all rows of the busiest city to one task. Here each key's
-rows are cut into *blocks*: consecutive stretches of their order, such as minutes. The work is done
+rows are cut into *blocks*: consecutive stretches of their order, such as hours. The work is done
 inside each block first, and only what lies on a block's edge is then looked at per key. So a task
 sees either one block of a key, or a few rows for each of its blocks.
 
@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column, named
-from skyledger.functions.times import MINUTE, micros, micros_between, shifted, step_number
+from skyledger.functions.times import HOUR, MICROSECOND, micros, micros_between, shifted, step_number
 from skyledger.sources.scratch import checkpointed
 
 # Maps a column to an aggregate that can be applied to its own results: sum, min, max or `at_max`.
 Totals = Mapping[str, Callable[[ColumnOrName], Column]]
 
-TIME_BLOCK = MINUTE
+TIME_BLOCK = HOUR
+# Rows that are known to be this few are numbered in one task.
+ROWS_FOR_ONE_TASK = 50_000
 _BLOCKS_PER_CORE = 4
-_SAMPLE_PER_BLOCK = 500
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
@@ -45,15 +46,14 @@ def time_block(time: ColumnOrName = "observed_at") -> Column:
 def with_even_blocks(rows: DataFrame, order: ColumnOrName, count: int | None = None) -> DataFrame:
     """Add a `block` that cuts the rows into `count` stretches of about equal size.
 
-    This is for orders without a natural scale, such as sequence numbers with gaps. As in a range
-    sort, the cuts are placed by a sample of bounded size, and every row then gets its block. By
-    default there are a few blocks for each core of the cluster.
+    This is for orders without a natural scale, such as sequence numbers with gaps. One pass places
+    the cuts at approximate quantiles, and every row then gets its block. By default there
+    are a few blocks for each core of the cluster.
     """
     count = count or _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     placed = rows.withColumn("_place", as_column(order).cast("double"))
-    sample = placed.sample(min(1.0, _SAMPLE_PER_BLOCK * count / max(rows.count(), 1)), seed=1)
     shares = [index / count for index in range(1, count)]
-    cuts = sorted(set(sample.approxQuantile("_place", shares, 0.1 / count)))
+    cuts = sorted(set(placed.approxQuantile("_place", shares, 0.1 / count)))
     if not cuts:
         return rows.withColumn("block", F.lit(0))
     cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_place", outputCol="block")
@@ -191,14 +191,15 @@ def trailing_totals(
     tail of the block in which it starts. That tail comes along as an echo of each row `span` later,
     so head and tail are both running totals.
     """
-    if span < TIME_BLOCK or span % TIME_BLOCK:
-        raise ValueError(f"The span must be a multiple of {TIME_BLOCK}, not {span}")
-    own = rows.select(*keys, time, *totals, *named(_block=time_block(time), _own=F.lit(True)))
-    seeds = _seeds(own, keys, totals, 1 - span // TIME_BLOCK) if span > TIME_BLOCK else own.limit(0)
+    if span <= timedelta(0):
+        raise ValueError(f"The span must be positive, not {span}")
+    step = math.gcd(micros(span), micros(TIME_BLOCK)) * MICROSECOND
+    own = rows.select(*keys, time, *totals, *named(_block=step_number(time, step), _own=F.lit(True)))
+    seeds = _seeds(own, keys, totals, 1 - span // step) if span > step else own.limit(0)
     echoes = rows.select(
         *keys,
         shifted(time, span).alias(time),
-        *named(_block=time_block(shifted(time, span)), _echo=F.struct(*totals)),
+        *named(_block=step_number(shifted(time, span), step), _echo=F.struct(*totals)),
     )
     block = Window.partitionBy(*keys, "_block")
     head, tail = block.orderBy(F.asc_nulls_first(time)), block.orderBy(F.desc(time))
@@ -222,12 +223,18 @@ def _combine(total: Callable[[ColumnOrName], Column], a: Column, b: Column) -> C
     return {F.min: F.least, F.max: F.greatest}[total](a, b)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, first: int = 1, count: int | None = None
+) -> DataFrame:
     """Number all rows without gaps in ascending `order`, without a single-partition window.
 
     The rows are range-sorted and checkpointed, which fixes their partitions whatever executors are
     lost later. One count per partition is collected to find where each partition's numbers start.
+    A caller that knows the rows' `count` can save all that for a few rows in a unique order.
     """
+    if count is not None and count <= ROWS_FOR_ONE_TASK:
+        row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, row + first)
     place = {
         "_part": F.spark_partition_id(),
         "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.alerts import alert_colour, alert_heading
 from skyledger.functions.columns import named, record
 from skyledger.functions.numbers import tenth_text
-from skyledger.functions.times import hours_before, iso_text
+from skyledger.functions.times import hours_before, instant, iso_text
 from skyledger.operators.selection import join_cities, join_log
 from skyledger.operators.tables import observed_since, range_start
-from skyledger.rules import ALERT_PANEL_HOURS
+from skyledger.rules import ALERT_PANEL_HOURS, RANGE_HOURS
 
 TEMPERATURE_CARD = "Avg Temperature"
 WIND_CARD = "Max Wind Speed"
@@ -131,9 +131,17 @@ def labelled_table(current: DataFrame, use_fahrenheit: bool = False) -> DataFram
 
 
 def chart_series(views: DataFrame, history: DataFrame, now: datetime) -> DataFrame:
-    """The raw points of each view's temperature and wind charts."""
-    points = join_log(views, history)
-    return points.where(F.col("observed_at") >= hours_before(now, "range_hours")).select(
+    """The raw points of each view's temperature and wind charts.
+
+    History is cut into bands of age at the ranges on offer, so a view meets only what it shows.
+    """
+
+    def band(time: Column) -> Column:
+        return sum(F.when(time < instant(range_start(now, hours)), 1).otherwise(0) for hours in RANGE_HOURS)
+
+    start = hours_before(now, "range_hours")
+    points = join_log(views, history.withColumn("band", band(F.col("observed_at"))), band(start))
+    return points.where(F.col("observed_at") >= start).select(
         "view_id",
         "id",
         "city",
@@ -189,7 +197,8 @@ def overview(panels: dict[str, DataFrame]) -> DataFrame:
     def card(label: str) -> Column:
         return F.max(F.when(F.col("label") == label, F.col("card_value")))
 
-    tagged = [rows.withColumn("panel", F.lit(name)) for name, rows in panels.items()]
+    own = {name: rows for name, rows in panels.items() if "view_id" in rows.columns}
+    tagged = [rows.withColumn("panel", F.lit(name)) for name, rows in own.items()]
     everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     in_series = F.col("panel") == "chart_series"
     sizes = {

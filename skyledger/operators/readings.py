@@ -20,6 +20,9 @@ from skyledger.functions.units import fahrenheit, mph
 from skyledger.rules import ALERT_RULES, AlertRules
 from skyledger.schemas import DOUBLE, METRICS, OBSERVATION
 
+# The order in which archived readings arrived.
+ARCHIVE_ORDER = ("ingest_seq",)
+
 _finite = built_once(finite)
 _rank = built_once(alert_rank)
 _message = built_once(alert_message)

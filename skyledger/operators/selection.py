@@ -14,6 +14,7 @@ from skyledger.operators.skew import spread_join
 from skyledger.rules import DEFAULT_RANGE_HOURS
 
 _CITY_SHARDS = 1024
+_TOTAL_COPIES = 16
 _BY_NAME = -1
 
 
@@ -41,40 +42,69 @@ def single_view(
     )
 
 
-def join_cities(views: DataFrame, per_city: DataFrame) -> DataFrame:
-    """Give each view the rows that it selects from a table with a few rows per city.
+def _by_name(city: Column) -> Column:
+    return record(_name=city, _shard=F.lit(_BY_NAME))
 
-    Every city can be reached by two routes: its name, and the shard that its name hashes to. A view
-    asks for its names or, if it lists none, for all shards. That makes "all cities" part of the
-    same equi-join, spread over as many keys as there are shards.
-    """
 
-    def by_name(city: Column) -> Column:
-        return record(_name=city, _shard=F.lit(_BY_NAME))
+def _by_shard(shard: Column) -> Column:
+    return record(_name=F.lit(""), _shard=shard)
 
-    def by_shard(shard: Column) -> Column:
-        return record(_name=F.lit(""), _shard=shard)
 
-    wanted = F.when(
-        F.array_size("cities") > 0, F.transform(F.array_distinct("cities"), by_name)
-    ).otherwise(F.transform(F.sequence(F.lit(0), F.lit(_CITY_SHARDS - 1)), by_shard))
-    offered = F.array(by_name(F.col("city")), by_shard(F.pmod(F.hash("city"), F.lit(_CITY_SHARDS))))
+def _all_shards(count: int) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), _by_shard)
+
+
+def _join_routes(views: DataFrame, unlisted: Column, rows: DataFrame, offered: Column) -> DataFrame:
+    """Join on routes. A view asks for its names, or for the `unlisted` routes if it has none."""
+    listed = F.transform(F.array_distinct("cities"), _by_name)
+    wanted = F.when(F.array_size("cities") > 0, listed).otherwise(unlisted)
     # Spark sizes the views as if they had not been expanded, so it must not choose to broadcast them.
     return (
         views.select("*", F.inline(wanted))
         .drop("cities")
         .hint("merge")
-        .join(per_city.select("*", F.inline(offered)), ["_name", "_shard"])
+        .join(rows.select("*", F.inline(offered)), ["_name", "_shard"])
         .drop("_name", "_shard")
     )
 
 
-def join_log(views: DataFrame, log: DataFrame) -> DataFrame:
+def join_cities(views: DataFrame, per_city: DataFrame) -> DataFrame:
+    """Give each view the rows that it selects from a table with a few rows per city.
+
+    Every city can be reached by two routes: its name, and the shard that its name hashes to. A view
+    asks for its names or, if it lists none, for all shards. That makes "all cities" part of the
+    same equi-join, spread over as many keys as there are shards.
+    """
+    offered = F.array(_by_name(F.col("city")), _by_shard(F.pmod(F.hash("city"), F.lit(_CITY_SHARDS))))
+    return _join_routes(views, _all_shards(_CITY_SHARDS), per_city, offered)
+
+
+def with_all_cities(per_city: DataFrame) -> DataFrame:
+    """Repeat each row with a null `city`, so that grouping by city also totals over all of them."""
+    return per_city.withColumn("city", F.explode(F.array("city", F.lit(None))))
+
+
+def join_totals(views: DataFrame, totals: DataFrame) -> DataFrame:
+    """Like `join_cities`, but a view of all cities gets just the rows with a null `city`: their totals.
+
+    Those rows are copied a few times, so that such views do not all meet in one task.
+    """
+    own_copy = F.array(_by_shard(F.pmod(F.hash("view_id"), F.lit(_TOTAL_COPIES))))
+    city = F.col("city")
+    offered = F.when(city.isNull(), _all_shards(_TOTAL_COPIES)).otherwise(F.array(_by_name(city)))
+    return _join_routes(views, own_copy, totals, offered)
+
+
+def join_log(views: DataFrame, log: DataFrame, last_band: Column | None = None) -> DataFrame:
     """Give each view the rows that it selects from a log with an `id` and many rows per city.
 
+    With `last_band`, the log has a `band` column and a view meets only the rows up to its last band.
     The city with the most rows tends to be the one that most viewers select, so it is spread.
     """
+    keys = ["city"] if last_band is None else ["city", "band"]
     log = log.where(F.col("city").isNotNull())
     # Listed by the same count that finds the busy ones, so that Spark scans for both only once.
-    cities = log.groupBy("city").count().where(F.col("count") > 0).select("city")
-    return spread_join(log, join_cities(views, cities), ["city"], "id")
+    wanted = join_cities(views, log.groupBy(*keys).count().where(F.col("count") > 0).select(*keys))
+    if last_band is not None:
+        wanted = wanted.where(F.col("band") <= last_band)
+    return spread_join(log, wanted, keys, "id")

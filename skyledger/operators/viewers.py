@@ -1,7 +1,8 @@
 """What viewers saw and were sent over time.
 
 The busiest city is also the one that most views select, so pairing views with readings would be
-quadratic. These jobs reduce the readings first and let each view read off a running total.
+quadratic. These jobs reduce the readings first and let each view read off a running total. Where only
+sums are asked for, views of all cities share one total and never meet the single cities.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from skyledger.functions.times import (
 from skyledger.functions.units import to_fahrenheit
 from skyledger.operators.ordered import at_max, running_totals
 from skyledger.operators.readings import alerts_among, graded, of_last_arrival
-from skyledger.operators.selection import join_cities
+from skyledger.operators.selection import join_cities, join_totals, with_all_cities
 from skyledger.rules import ALERT_PANEL_HOURS
 
 
@@ -69,9 +70,12 @@ def range_sizes(views: DataFrame, history: DataFrame, now: datetime) -> DataFram
     slots between such instants, and a slot is either wholly inside a range or wholly outside.
     """
     hours_from_now = floor_div(micros_between(instant(now), "observed_at"), micros(HOUR))
-    slots = history.groupBy("city", hours_from_now, step_number("observed_at", DAY)).agg(
+    slots = history.groupBy("city", *named(hour=hours_from_now, day=step_number("observed_at", DAY))).agg(
         *named(first_at=F.min("observed_at"), points=F.count("*"), alerts=F.count_if(is_alert()))
     )
+    slots = with_all_cities(slots).groupBy("city", "hour", "day").agg(
+        *named(first_at=F.min("first_at"), points=F.sum("points"), alerts=F.sum("alerts"))
+    )
     cutoff = hours_before(now, "range_hours")
     ranges = views.withColumns({"cutoff_at": cutoff, "midnight_at": floor_time(cutoff, DAY)})
 
@@ -84,7 +88,7 @@ def range_sizes(views: DataFrame, history: DataFrame, now: datetime) -> DataFram
         "midnight_alerts": F.sum(since("midnight_at", "alerts")),
     }
     sizes = (
-        join_cities(ranges, slots)
+        join_totals(ranges, slots)
         .groupBy("view_id")
         .agg(*named(**counts, first_at=F.min(since("midnight_at", "first_at"))))
     )
@@ -99,23 +103,22 @@ def deliverable(readings: DataFrame) -> DataFrame:
 
 
 def deliveries(views: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per view, city and level, the `deliverable` alerts that arrived once the view was open."""
+    """Per view, level and listed city, the `deliverable` alerts that arrived once the view was open."""
     keys = ["city", "rank"]
-    arrivals = alerts.groupBy(*keys, F.col("received_at").alias("at")).agg(
-        *named(alert_count=F.count("*"), last_ingest_seq=F.max("ingest_seq"))
-    )
-    spans = alerts.groupBy(*keys).agg(F.max("received_at").alias("last_at"))
+    totals = {"alert_count": F.sum, "last_ingest_seq": F.max, "last_city": at_max("last_ingest_seq")}
+    singles = named(at="received_at", alert_count=F.lit(1), last_ingest_seq="ingest_seq", last_city="city")
+    alerts = with_all_cities(alerts.select(*keys, *singles))
+    arrivals = alerts.groupBy(*keys, "at").agg(*(total(name).alias(name) for name, total in totals.items()))
     openings = (
-        join_cities(views, spans)
+        join_totals(views, alerts.groupBy(*keys).agg(F.max("at").alias("last_at")))
         .where(F.col("opened_at") <= F.col("last_at"))
         .select("view_id", *keys, F.col("opened_at").alias("at"))
     )
     timeline = arrivals.unionByName(openings, allowMissingColumns=True)
-    totals = {"alert_count": F.sum, "last_ingest_seq": F.max}
     return (
         running_totals(timeline, keys, "at", totals, backwards=True)
         .where(F.col("view_id").isNotNull())
-        .select("view_id", *totals, *named(alert_level=level_name("rank"), last_city="city"))
+        .select("view_id", *totals, level_name("rank").alias("alert_level"))
     )
 
 

@@ -44,10 +44,10 @@ def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each storm hour by hour, with splits, merges, heading, speed and the cities next in line."""
+    """Each storm hour by hour, with splits, merges, heading and speed: one row per city ahead of it."""
     return storms.track_storms(inputs.readings(spark, data_dir)).tracks()
 
 
 def storm_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city that is calm yet but lies where a storm is expected in the next hour."""
+    """Every city that is not stormy yet but lies where a storm is expected in the next hour."""
     return storms.track_storms(inputs.readings(spark, data_dir)).warnings

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import dashboard
 from skyledger.functions.alerts import is_alert
-from skyledger.functions.columns import named
+from skyledger.functions.columns import named, record
 from skyledger.functions.times import DAY, instant
+from skyledger.operators.panels import overview
 from skyledger.operators.skew import broadcast_if_small, on_all_cores
-from skyledger.plans.moments import INTERRUPTED_AT, NOW
+from skyledger.plans.moments import CATCH_UP_FROM, INTERRUPTED_AT, NOW, REFRESHED_AT
 from skyledger.schemas import ALERT_COLUMNS, CURRENT_COLUMNS
 from skyledger.sources import inputs
 from skyledger.sources.scratch import checkpointed, new_folder
 from skyledger.sources.store import ALERTS, HISTORY, WEATHER_TABLES, WeatherStore
+from skyledger.sources.tableset import TableSet
 from skyledger.sources.topics import FolderTopics
 from skyledger.streaming.consumer import PROGRESS, consume_stream, start_consumer
 from skyledger.streaming.producer import publish
@@ -38,14 +42,18 @@ def _catch_up(store: WeatherStore, folder: str, now: datetime, from_latest: bool
     query.awaitTermination()
 
 
-def _consumed(spark: SparkSession, data_dir: str, now: datetime) -> WeatherStore:
-    store = _new_store(spark)
-    messages = on_all_cores(inputs.topic_messages(spark, data_dir), "msg_offset")
-    replay = Replay.in_order(messages, F.unix_micros("msg_timestamp"))
+def _stream_into(store: WeatherStore, data_dir: str, now: datetime) -> WeatherStore:
+    """Replay the topic into `store`, each partition in the order of its offsets as a broker would."""
+    messages = on_all_cores(inputs.topic_messages(store.spark, data_dir), "msg_offset")
+    replay = Replay.in_order(messages, "msg_offset")
     replay.run(partial(consume_stream, store=store, clock=lambda: now), restart=False)
     return store
 
 
+def _consumed(spark: SparkSession, data_dir: str, now: datetime) -> WeatherStore:
+    return _stream_into(_new_store(spark), data_dir, now)
+
+
 def _interrupted(spark: SparkSession, data_dir: str, at: datetime) -> Replay:
     """The topic in two slices: 0 before `at`, and 1 from then on."""
     messages = on_all_cores(inputs.topic_messages(spark, data_dir), "msg_offset")
@@ -182,3 +190,45 @@ def polls_to_dashboard(spark: SparkSession, data_dir: str, now: datetime = NOW)
         chart_points=tables.history_range(now),
         recent_alerts=tables.recent_alerts(now),
     )
+
+
+def backfill_then_consume(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, catch_up_from: datetime = CATCH_UP_FROM
+) -> DataFrame:
+    """Feed one store by a backfill, the consumer and a catch-up load; return every row and its origin."""
+    root, readings = new_folder(spark, "store"), inputs.readings(spark, data_dir)
+    is_early = F.col("received_at") < instant(catch_up_from)
+    WeatherStore(spark, root).backfill(readings.where(is_early), now)
+    _stream_into(WeatherStore(spark, root), data_dir, now)
+    version = WeatherStore(spark, root).load(readings.where(~is_early), now)
+
+    tagged = [version.read(table).withColumn("table_name", F.lit(table.name)) for table in WEATHER_TABLES]
+    origin = ("table_name", "load_number", "ingest_seq", "msg_partition", "msg_offset")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return rows.select(*origin, "id", "city", "observed_at", "alert_level")
+
+
+def live_dashboard(
+    spark: SparkSession, data_dir: str, refreshed_at: Sequence[datetime] = REFRESHED_AT
+) -> DataFrame:
+    """Refresh the dashboard several times beside the running consumer; sum up each refresh by view."""
+    messages = on_all_cores(inputs.topic_messages(spark, data_dir), "msg_offset")
+    passed = ((F.col("msg_timestamp") >= instant(moment)).cast("int") for moment in refreshed_at[:-1])
+    replay = Replay(messages, sum(passed, F.lit(0)))
+    store, output = _new_store(spark), TableSet(spark, new_folder(spark, "panels"))
+    views, pages = inputs.dashboard_views(spark, data_dir), []
+    query = consume_stream(replay.stream(), store, timedelta(0), clock=lambda: refreshed_at[len(pages)])
+    try:
+        for stage, now in enumerate(refreshed_at):
+            replay.feed(query, stage)
+            pages.append(_page_summary(stage + 1, dashboard.refresh(store, views, output, now)))
+    finally:
+        query.stop()
+    return reduce(DataFrame.unionByName, pages)
+
+
+def _page_summary(number: int, published: dict[str, DataFrame]) -> DataFrame:
+    choices = record(choice_count=F.count("*"), first_choice=F.min("city"), last_choice=F.max("city"))
+    shown = ("table_rows", "series_rows", "alert_rows", "temperature_card", "wind_card", "newest_alert_at")
+    views = overview(published).withColumn("choices", published["city_list"].agg(choices).scalar())
+    return views.select(F.lit(number).alias("refresh_number"), "view_id", "choices.*", *shown)

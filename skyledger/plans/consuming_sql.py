@@ -1,14 +1,16 @@
 """DuckDB statements for the queries in `consuming`."""
 
 from skyledger.plans.ingest_sql import MESSAGES, POLLS
-from skyledger.plans.shared_sql import CURRENT, NOW, USABLE, enriched
+from skyledger.plans.serving_sql import PANEL_SUMMARY
+from skyledger.plans.shared_sql import CURRENT, NOW, READINGS, USABLE, enriched
 
 _INTERRUPTED_AT = "TIMESTAMPTZ '2025-03-14 03:00:00+00'"
 _LAST_FIRST = "ORDER BY msg_timestamp DESC, msg_offset DESC, msg_partition DESC"
-_ADDRESS = "msg_offset * 65536 + msg_partition AS id, msg_partition, msg_offset"
+_ADDRESS = "id, msg_partition, msg_offset"
 _CONSUMED = f"""{MESSAGES},
 consumed AS ({enriched("decoded")}),
-accepted AS (FROM consumed WHERE {USABLE}),
+accepted AS (
+    SELECT *, row_number() OVER (ORDER BY msg_offset, msg_partition) AS id FROM consumed WHERE {USABLE}),
 retained AS (FROM accepted WHERE observed_at >= {NOW} - INTERVAL 24 HOUR)"""
 
 CONSUME_TO_CURRENT = f"""
@@ -74,3 +76,46 @@ SELECT city, country, observed_at, weather_description, temperature_f, wind_spee
 FROM accepted
 WINDOW own AS (PARTITION BY city)
 QUALIFY row_number() OVER (PARTITION BY city ORDER BY observed_at DESC, poll_id DESC, pos DESC) = 1"""
+
+BACKFILL_THEN_CONSUME = f"""
+WITH {READINGS}, {_CONSUMED},
+loaded AS (
+    SELECT *, if(received_at < TIMESTAMPTZ '2025-03-14 14:50:00+00', 1, 3) AS load_number FROM usable),
+marks AS (
+    SELECT coalesce(max(ingest_seq) FILTER (load_number = 1), 0) AS backfilled,
+        greatest(0, backfilled + (SELECT count(*) FROM accepted) + 1
+            - min(ingest_seq) FILTER (load_number = 3)) AS shift
+    FROM loaded),
+arrived AS (
+    SELECT *, ingest_seq + if(load_number = 1, 0, (SELECT shift FROM marks)) AS id FROM loaded
+    UNION ALL BY NAME
+    SELECT * REPLACE (id + (SELECT backfilled FROM marks) AS id), 2 AS load_number FROM accepted),
+logged AS (FROM arrived WHERE observed_at >= {NOW} - INTERVAL 24 HOUR),
+stored AS (
+    (SELECT 'current_weather' AS table_name, * REPLACE (NULL::BIGINT AS id) FROM arrived
+    QUALIFY row_number() OVER (PARTITION BY city ORDER BY load_number DESC, ingest_seq DESC,
+        msg_timestamp DESC, msg_offset DESC, msg_partition DESC) = 1)
+    UNION ALL SELECT 'weather_history', * FROM logged
+    UNION ALL SELECT 'weather_alerts', * FROM logged WHERE rank > 0)
+SELECT table_name, load_number, ingest_seq, msg_partition, msg_offset, id, city, observed_at, alert_level
+FROM stored"""
+
+
+def _refresh(number: int, now: str, has_arrived: str) -> str:
+    return f"""(
+WITH seen AS (SELECT *, id AS ingest_seq FROM accepted WHERE {has_arrived}),
+latest AS (FROM seen QUALIFY row_number() OVER (PARTITION BY city {_LAST_FIRST}) = 1),
+history AS (FROM seen WHERE observed_at >= {now} - INTERVAL 24 HOUR),
+{PANEL_SUMMARY.replace(NOW, now)}
+SELECT {number} AS refresh_number, view_id, (SELECT count(*) FROM latest) AS choice_count,
+    (SELECT min(city) FROM latest) AS first_choice, (SELECT max(city) FROM latest) AS last_choice,
+    table_rows, series_rows, alert_rows, temperature_card, wind_card, newest_alert_at
+FROM summary)"""
+
+
+_FIRST_REFRESH = "TIMESTAMPTZ '2025-03-13 10:00:00+00'"
+LIVE_DASHBOARD = f"""
+WITH {_CONSUMED}
+{_refresh(1, _FIRST_REFRESH, f"msg_timestamp < {_FIRST_REFRESH}")}
+UNION ALL {_refresh(2, _INTERRUPTED_AT, f"msg_timestamp < {_INTERRUPTED_AT}")}
+UNION ALL {_refresh(3, NOW, "true")}"""

@@ -15,8 +15,7 @@ from skyledger.operators.readings import is_usable
 from skyledger.operators.skew import on_all_cores
 from skyledger.schemas import METRICS, PLACE
 from skyledger.sources import inputs
-from skyledger.sources.scratch import new_folder
-from skyledger.sources.tableset import TableSet
+from skyledger.sources.scratch import new_folder, written
 from skyledger.sources.topics import FolderTopics
 from skyledger.streaming.consumer import REJECTED_MESSAGES
 from skyledger.streaming.producer import publish, start_producer
@@ -95,6 +94,6 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that cannot be stored, with the reason and their original bytes."""
     rejected = decode(inputs.topic_messages(spark, data_dir)).where(~is_usable())
-    stored = TableSet(spark, new_folder(spark, "quarantine")).write(REJECTED_MESSAGES, rejected)
+    stored = written(rejected.to(REJECTED_MESSAGES.schema), "quarantine")
     value_bytes = F.length("msg_value").cast("long").alias("value_bytes")
     return stored.select("msg_partition", "msg_offset", "msg_timestamp", "reason", value_bytes)

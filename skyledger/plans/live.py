@@ -6,6 +6,7 @@ Each job is stopped after its first batch and restarted from its checkpoint for
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.columns import ColumnOrName
 from skyledger.operators.skew import on_all_cores
+from skyledger.rules import LATE_AFTER
 from skyledger.sources import inputs
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.tableset import TableSet
@@ -55,6 +57,15 @@ def stream_hourly_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.read_hourly_stats(tables)
 
 
+def stream_hourly_stats_with_watermark(
+    spark: SparkSession, data_dir: str, late_after: timedelta = LATE_AFTER
+) -> DataFrame:
+    """Hourly figures per city that close for good after a lateness limit; later readings are counted."""
+    job = partial(conditions.keep_closing_hours, late_after=late_after)
+    tables = _replayed(inputs.readings(spark, data_dir), job, F.unix_micros("received_at"))
+    return conditions.read_closing_hours(tables)
+
+
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation on the topic once, however often it was sent."""
     messages = on_all_cores(inputs.topic_messages(spark, data_dir), "msg_offset")

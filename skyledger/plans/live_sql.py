@@ -23,6 +23,19 @@ SELECT city, hour_start, count(*) AS reading_count, count(*) FILTER (rank > 0) A
     max(temperature_c) AS max_temp_c, max(wind_speed_kmh) AS max_wind_kmh
 FROM (SELECT *, date_trunc('hour', observed_at) AS hour_start FROM usable) GROUP BY ALL"""
 
+STREAM_HOURLY_STATS_WITH_WATERMARK = f"""
+WITH {READINGS},
+timed AS (
+    SELECT *, date_trunc('hour', observed_at) AS hour_start,
+        received_at <= hour_start + INTERVAL 70 MINUTE AS on_time,
+        max(received_at) OVER () > hour_start + INTERVAL 70 MINUTE AS is_closed
+    FROM usable)
+SELECT city, hour_start, is_closed, count(*) FILTER (on_time) AS reading_count,
+    count(*) FILTER (on_time AND rank > 0) AS alert_count, count(*) FILTER (NOT on_time) AS late_count,
+    min(temperature_c) FILTER (on_time) AS min_temp_c, avg(temperature_c) FILTER (on_time) AS avg_temp_c,
+    max(temperature_c) FILTER (on_time) AS max_temp_c, max(wind_speed_kmh) FILTER (on_time) AS max_wind_kmh
+FROM timed GROUP BY ALL"""
+
 STREAM_DROP_REPEATS = f"WITH {MESSAGES} SELECT DISTINCT {OBSERVATION} FROM decoded WHERE {USABLE}"
 
 STREAM_SLIDING_ALERT_COUNTS = f"""

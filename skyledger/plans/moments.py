@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from skyledger.functions.times import DAY, HOUR
+from skyledger.functions.times import DAY, HOUR, MINUTE
 
 # When the sample feed was taken.
 NOW = datetime(2025, 3, 14, 15, tzinfo=UTC)
@@ -11,5 +11,9 @@ ARCHIVE_START = datetime(2025, 3, 11, tzinfo=UTC)
 SECOND_LOAD_FROM = datetime(2025, 3, 13, tzinfo=UTC)
 # Where the recovery drills interrupt the topic.
 INTERRUPTED_AT = NOW - 12 * HOUR
+# Readings from here on reach a store only after the consumer has run on it.
+CATCH_UP_FROM = NOW - 10 * MINUTE
+# When the live dashboard is refreshed while the topic is replayed.
+REFRESHED_AT = (NOW - 29 * HOUR, INTERRUPTED_AT, NOW)
 # Models learn from the readings before this, and are tested on the last day.
 TRAIN_BEFORE = NOW - DAY

@@ -13,7 +13,8 @@ def _mean(name: str) -> str:
     return _tenths(f"sum({name}::DECIMAL(24, 6))", f"count({name})")
 
 
-_PANELS = f"""{READINGS},
+# The panels of every view, given the tables `latest` and `history`.
+_PANELS_OF_TABLES = f"""
 kpis AS (
     SELECT count(*) AS city_count,
         {_mean("temperature_c")} AS avg_temp_c, {_mean("temperature_f")} AS avg_temp_f,
@@ -50,6 +51,7 @@ feed AS (
         ['blue', 'orange', 'red'][rank] AS colour, alert_message
     FROM chosen JOIN history USING (city)
     WHERE rank > 0 AND observed_at >= {NOW} - INTERVAL 6 HOUR)"""
+_PANELS = f"{READINGS}, {_PANELS_OF_TABLES}"
 
 CURRENT_CONDITIONS = f"WITH {READINGS} SELECT {CURRENT} FROM latest ORDER BY city"
 
@@ -163,8 +165,7 @@ SELECT cell_degrees, floor(latitude / cell_degrees)::BIGINT AS cell_row,
 FROM (SELECT *, unnest([1, 5, 20]) AS cell_degrees FROM latest)
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL"""
 
-DASHBOARD_REFRESH = f"""
-WITH {_PANELS},
+PANEL_SUMMARY = f"""{_PANELS_OF_TABLES},
 on_cards AS (
     SELECT view_id, max(card_value) FILTER (card_position = 2) AS temperature_card,
         max(card_value) FILTER (card_position = 3) AS wind_card
@@ -175,9 +176,12 @@ in_series AS (
         max(wind_speed) AS max_wind_speed
     FROM series GROUP BY ALL),
 in_feed AS (
-    SELECT view_id, count(*) AS alerts, max(observed_at) AS newest_alert_at FROM feed GROUP BY ALL)
-SELECT view_id, coalesce(cities, 0) AS table_rows, coalesce(points, 0) AS series_rows,
-    2 * table_rows AS comparison_rows, table_rows AS map_rows, coalesce(alerts, 0) AS alert_rows,
-    temperature_card, wind_card, max_temperature, max_wind_speed, newest_alert_at
-FROM on_cards LEFT JOIN in_table USING (view_id) LEFT JOIN in_series USING (view_id)
-    LEFT JOIN in_feed USING (view_id)"""
+    SELECT view_id, count(*) AS alerts, max(observed_at) AS newest_alert_at FROM feed GROUP BY ALL),
+summary AS (
+    SELECT view_id, coalesce(cities, 0) AS table_rows, coalesce(points, 0) AS series_rows,
+        2 * table_rows AS comparison_rows, table_rows AS map_rows, coalesce(alerts, 0) AS alert_rows,
+        temperature_card, wind_card, max_temperature, max_wind_speed, newest_alert_at
+    FROM on_cards LEFT JOIN in_table USING (view_id) LEFT JOIN in_series USING (view_id)
+        LEFT JOIN in_feed USING (view_id))"""
+
+DASHBOARD_REFRESH = f"WITH {READINGS}, {PANEL_SUMMARY} FROM summary"

@@ -16,18 +16,19 @@ from skyledger.plans.moments import NOW, SECOND_LOAD_FROM
 from skyledger.schemas import DERIVED
 from skyledger.sources import inputs
 from skyledger.sources.archive import OBSERVATIONS, Archive
-from skyledger.sources.scratch import checkpointed, new_folder
+from skyledger.sources.scratch import checkpointed, new_folder, written
 from skyledger.sources.store import (
     ALERTS,
     BY_ARRIVAL,
     BY_OBSERVATION_TIME,
+    CURRENT,
     LOGS,
     WEATHER_TABLES,
     WeatherStore,
     merge_actions,
     weather_tables,
 )
-from skyledger.sources.tableset import Table, TableSet, Version
+from skyledger.sources.tableset import Table, Version
 
 
 def _new_store(spark: SparkSession) -> WeatherStore:
@@ -135,9 +136,29 @@ def expire_logs(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive with only the last arrival for each city and time."""
-    rows = compact(inputs.readings(spark, data_dir))
-    table = Table("compacted_readings", rows.schema, dated_by="observed_at")
-    return TableSet(spark, new_folder(spark, "compacted")).write(table, rows)
+    return written(compact(inputs.readings(spark, data_dir)), "compacted")
+
+
+def retire_cities(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Take the cities that no roster lists out of a store, and count what each city has left."""
+    store = _new_store(spark)
+    store.restore_current(inputs.saved_snapshot(spark, data_dir))
+    before = store.load(inputs.readings(spark, data_dir), now)
+    after = store.retire(inputs.locations(spark, data_dir))
+
+    earlier = _rows_by_day(before, WEATHER_TABLES).withColumn("remains", F.lit(False))
+    later = _rows_by_day(after, WEATHER_TABLES).withColumn("remains", F.lit(True))
+    remains, table_name = F.col("remains"), F.col("table_name")
+    counts = [F.count_if(remains & (table_name == table.name)) for table in WEATHER_TABLES]
+    was_current = ~remains & (table_name == CURRENT.name)
+    return earlier.unionByName(later).groupBy("city").agg(
+        *named(
+            is_retired=counts[0] == 0,
+            **{name: F.max(F.when(was_current, F.col(name))) for name in ("observed_at", "alert_level")},
+            **dict(zip(("current_rows", "history_rows", "alert_rows"), counts)),
+            removed_rows=F.count_if(~remains) - F.count_if(remains),
+        )
+    )
 
 
 def merge_topic_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,18 @@ copies AS (
 SELECT ingest_seq, {OBSERVATION}, copy_count, first_received_at, was_corrected
 FROM settled JOIN copies USING (city, observed_at)"""
 
+RETIRE_CITIES = f"""
+WITH {READINGS},
+logged AS (SELECT city, count(*) AS points, count(*) FILTER (rank > 0) AS alerts FROM history GROUP BY city),
+cities AS (
+    SELECT city, observed_at, alert_level, coalesce(points, 0) AS points, coalesce(alerts, 0) AS alerts,
+        city NOT IN (SELECT city FROM locations WHERE city IS NOT NULL) AS is_retired
+    FROM ({UPSERT_CURRENT}) LEFT JOIN logged USING (city))
+SELECT city, is_retired, observed_at, alert_level, if(is_retired, 0, 1)::BIGINT AS current_rows,
+    current_rows * points AS history_rows, current_rows * alerts AS alert_rows,
+    if(is_retired, 1 + points + alerts, 0) AS removed_rows
+FROM cities"""
+
 MERGE_TOPIC_INTO_ARCHIVE = f"""
 WITH {READINGS}, {MESSAGES},
 accepted AS (FROM decoded WHERE {USABLE}),

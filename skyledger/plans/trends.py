@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import baselines, series, sketches, summaries
 from skyledger.sources import inputs
-from skyledger.sources.scratch import new_folder
-from skyledger.sources.tableset import Table, TableSet
+from skyledger.sources.scratch import written
 
 
 def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +52,7 @@ def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_alerting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per day and level, and estimate from those how many cities reached it."""
     daily = sketches.daily_city_sketches(inputs.readings(spark, data_dir))
-    tables = TableSet(spark, new_folder(spark, "sketches"))
-    return sketches.city_estimates(tables.write(Table("city_sketches", daily.schema), daily))
+    return sketches.city_estimates(written(daily, "sketches"))
 
 
 def approx_noisy_cities(spark: SparkSession, data_dir: str) -> DataFrame:

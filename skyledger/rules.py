@@ -100,6 +100,8 @@ TOPIC = "raw-weather"
 POLL_INTERVAL = timedelta(seconds=60)
 BATCH_INTERVAL = timedelta(seconds=30)
 RETENTION = timedelta(hours=24)
+REFRESH_INTERVAL = timedelta(seconds=10)
+RANGE_HOURS = (1, 3, 6, 12, 24)
 DEFAULT_RANGE_HOURS = 6
 ALERT_PANEL_HOURS = 6
 

@@ -40,3 +40,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, keep them in the shared folder and forget how they were derived."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` as Parquet to a fresh working folder, and read them back.
+
+    Unlike a checkpoint, the result is compressed, can be read by column, and has a known size.
+    """
+    path = f"{new_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,10 +1,14 @@
-"""The weather store: current conditions, 24 hours of history and 24 hours of alerts."""
+"""The weather store: current conditions, 24 hours of history and 24 hours of alerts.
+
+Batch loads and the consumer may feed one store in turn. They share one sequence of ids, and one
+order of arrival: by `load_number`, which goes up whenever the one takes over from the other.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,33 +23,40 @@ from skyledger.operators.readings import (
     latest_per_city,
     with_alert_message,
 )
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.operators.tables import WeatherTables, observed_since
 from skyledger.rules import ALERT_RULES, RETENTION, AlertRules
 from skyledger.schemas import (
     ALERT_COLUMNS,
     CURRENT_COLUMNS,
     HISTORY_COLUMNS,
+    INT,
     LONG,
     READINGS,
     TIME,
     schema,
 )
+from skyledger.sources.scratch import checkpointed
 from skyledger.sources.tableset import Change, Table, TableSet, Version
 
 # Where a stored row came from. A message has the first three, an archived reading the last.
 ORIGIN = {"msg_timestamp": TIME, "msg_offset": LONG, "msg_partition": LONG, "ingest_seq": LONG}
 
+_BOOKKEEPING = {"load_number": INT, **ORIGIN}
+_GREATEST_ID = 2**63 - 1
+
 # The two ways to decide which of a city's rows is current.
-BY_ARRIVAL = tuple(ORIGIN)
-BY_OBSERVATION_TIME = ("observed_at", *ORIGIN)
+BY_ARRIVAL = tuple(_BOOKKEEPING)
+BY_OBSERVATION_TIME = ("observed_at", *BY_ARRIVAL)
 
 CURRENT = Table(
     "current_weather",
-    schema(**CURRENT_COLUMNS, **ORIGIN),
+    schema(**CURRENT_COLUMNS, **_BOOKKEEPING),
     fold=partial(last_by, keys=["city"], order=BY_ARRIVAL),
 )
-HISTORY = Table("weather_history", schema(**HISTORY_COLUMNS, **ORIGIN), dated_by="observed_at")
-ALERTS = Table("weather_alerts", schema(**ALERT_COLUMNS, **ORIGIN), dated_by="observed_at")
+_log = partial(Table, dated_by="observed_at", clustered_by=("city",))
+HISTORY = _log("weather_history", schema(**HISTORY_COLUMNS, **_BOOKKEEPING))
+ALERTS = _log("weather_alerts", schema(**ALERT_COLUMNS, **_BOOKKEEPING))
 UNUSABLE_READINGS = Table("unusable_readings", READINGS)
 WEATHER_TABLES = (CURRENT, HISTORY, ALERTS)
 LOGS = (HISTORY, ALERTS)
@@ -63,17 +74,30 @@ def weather_tables(version: Version, since: datetime | None = None) -> WeatherTa
         return observed_since(version.read(table, version.days_since(table, since)), since)
 
     frames = (version.read(CURRENT), log(HISTORY), log(ALERTS))
-    return WeatherTables(*(rows.drop(*ORIGIN) for rows in frames))
+    return WeatherTables(*(rows.drop(*_BOOKKEEPING) for rows in frames))
+
+
+def load_number(base: Version, streamed: bool) -> int:
+    """The number under which new rows arrive: even ones are the consumer's, odd ones batch loads."""
+    last = base.counters.get("load_number", 0)
+    return last + last % 2 if streamed else last | 1
 
 
-def upsert_current(base: Version, enriched: DataFrame) -> Change:
-    """Let each city's last arrival replace its whole stored row. Other cities are not rewritten."""
-    return base.append(CURRENT, CURRENT.fold(enriched.to(CURRENT.schema)))
+def last_id(base: Version) -> int:
+    """The greatest id that the logs have given out, whether or not its row has expired since."""
+    return base.counters.get("last_id", 0)
 
 
-def append_logs(base: Version, enriched: DataFrame, rules: AlertRules) -> list[Change]:
-    """Append every row to the history and those that are not normal to the alerts."""
-    return [base.append(HISTORY, enriched), base.append(ALERTS, _alerts(enriched, rules))]
+def take_ids(base: Version, up_to: int, streamed: bool) -> Change:
+    """Record that a load has used the ids up to this one."""
+    if up_to > _GREATEST_ID:
+        raise OverflowError(f"The store at {base.root.path} has run out of ids")
+    return base.note(HISTORY, last_id=up_to, load_number=load_number(base, streamed))
+
+
+def alerts_of(enriched: DataFrame, rules: AlertRules) -> DataFrame:
+    """The rows of the history that belong in the alert log too."""
+    return with_alert_message(enriched.where(raises_alert(rules)), rules)
 
 
 def expire_logs(base: Version, now: datetime, retention: timedelta = RETENTION) -> list[Change]:
@@ -94,12 +118,23 @@ def merge_actions(before: Version, after: Version) -> DataFrame:
     return rows.select(*CURRENT_COLUMNS, action.alias("merge_action"))
 
 
-def _as_log(readings: DataFrame, rules: AlertRules) -> DataFrame:
-    return enrich(readings, rules).withColumn("id", F.col("ingest_seq"))
+def _in_batch_load(base: Version, readings: DataFrame, rules: AlertRules) -> DataFrame:
+    return enrich(readings, rules).withColumn("load_number", F.lit(load_number(base, streamed=False)))
 
 
-def _alerts(enriched: DataFrame, rules: AlertRules) -> DataFrame:
-    return with_alert_message(enriched.where(raises_alert(rules)), rules)
+def _as_log(
+    base: Version, readings: DataFrame, rules: AlertRules, afresh: bool = False
+) -> tuple[DataFrame, Change]:
+    """Readings as history rows. Their ids are their `ingest_seq`, moved up past any that are taken."""
+    least, greatest = (seq or 0 for seq in readings.agg(F.min("ingest_seq"), F.max("ingest_seq")).first())
+    shift = 0 if afresh or "last_id" not in base.counters else max(0, last_id(base) + 1 - least)
+    ids = take_ids(base, greatest + shift, streamed=False)
+    return _in_batch_load(base, readings, rules).withColumn("id", F.col("ingest_seq") + shift), ids
+
+
+def _append_logs(base: Version, readings: DataFrame, rules: AlertRules) -> list[Change]:
+    log, ids = _as_log(base, readings, rules)
+    return [base.append(HISTORY, log), base.append(ALERTS, alerts_of(log, rules)), ids]
 
 
 class WeatherStore(TableSet):
@@ -117,17 +152,23 @@ class WeatherStore(TableSet):
             self.root.make(table.name)
         return self.commit(base, [Change(table) for table in absent]) if absent else base
 
-    def load(self, readings: DataFrame, rules: AlertRules = ALERT_RULES) -> Version:
-        """Add the usable readings to all three tables."""
+    def load(
+        self, readings: DataFrame, now: datetime | None = None, rules: AlertRules = ALERT_RULES
+    ) -> Version:
+        """Add readings to all three tables and set the unusable aside. With `now`, expire the logs too."""
         base = self.latest()
         usable = readings.where(is_usable())
-        current = upsert_current(base, enrich(latest_per_city(usable), rules))
-        return self.commit(base, [current, *append_logs(base, _as_log(usable, rules), rules)])
+        changes = [
+            base.append(CURRENT, _in_batch_load(base, latest_per_city(usable), rules)),
+            *_append_logs(base, usable, rules),
+            base.append(UNUSABLE_READINGS, readings.where(~is_usable())),
+        ]
+        return self.commit(base, changes + (expire_logs(base, now) if now else []))
 
     def load_logs(self, readings: DataFrame, rules: AlertRules = ALERT_RULES) -> Version:
         """Add readings to the two logs unchecked, and leave the current table alone."""
         base = self.latest()
-        return self.commit(base, append_logs(base, _as_log(readings, rules), rules))
+        return self.commit(base, _append_logs(base, readings, rules))
 
     def backfill(
         self, readings: DataFrame, now: datetime, rules: AlertRules = ALERT_RULES
@@ -135,11 +176,12 @@ class WeatherStore(TableSet):
         """Rebuild all tables from an archive. They are replaced, so a rerun adds nothing twice."""
         base = self.latest()
         usable = readings.where(is_usable())
-        log = _as_log(usable, rules)
+        log, ids = _as_log(base, usable, rules, afresh=True)
         changes = [
-            base.replace(CURRENT, enrich(latest_per_city(usable), rules)),
+            base.replace(CURRENT, _in_batch_load(base, latest_per_city(usable), rules)),
             base.replace(HISTORY, log),
-            base.replace(ALERTS, _alerts(log, rules)),
+            base.replace(ALERTS, alerts_of(log, rules)),
+            ids,
             base.replace(UNUSABLE_READINGS, readings.where(~is_usable())),
         ]
         return self.commit(base, changes + expire_logs(base, now))
@@ -156,22 +198,42 @@ class WeatherStore(TableSet):
         base = self.latest()
         own_order = [name for name in order if name in readings.columns]
         winners = last_by(readings.where(is_usable()), ["city"], own_order)
-        contenders = base.read(CURRENT).unionByName(enrich(winners, rules).to(CURRENT.schema))
-        return self.commit(base, [base.replace(CURRENT, last_by(contenders, ["city"], order))])
+        contenders = base.read(CURRENT).unionByName(_in_batch_load(base, winners, rules).to(CURRENT.schema))
+        load = base.note(CURRENT, load_number=load_number(base, streamed=False))
+        return self.commit(base, [base.replace(CURRENT, last_by(contenders, ["city"], order)), load])
 
     def append_numbered_alerts(
         self, readings: DataFrame, rules: AlertRules = ALERT_RULES
     ) -> Version:
         """Append the readings' alerts, with ids that count on from the log's greatest one."""
         base = self.latest()
-        last_id = base.read(ALERTS).agg(F.max("id")).first()[0] or 0
-        alerts = numbered(alerts_among(readings, rules), ["ingest_seq"], "id", first=last_id + 1)
-        return self.commit(base, [base.append(ALERTS, enrich(alerts, rules))])
+        alerts = numbered(alerts_among(readings, rules), ["ingest_seq"], "id", first=last_id(base) + 1)
+        ids = take_ids(base, last_id(base) + alerts.count(), streamed=False)
+        return self.commit(base, [base.append(ALERTS, _in_batch_load(base, alerts, rules)), ids])
+
+    def retire(self, locations: DataFrame) -> Version:
+        """Remove the cities that no location names from all three tables, rewriting only their days."""
+        base = self.latest()
+        stored = reduce(DataFrame.union, (base.read(table).select("city") for table in WEATHER_TABLES))
+        listed = locations.select("city").distinct()
+        retired = checkpointed(stored.dropna().distinct().join(listed, "city", "left_anti"))
+        if retired.isEmpty():
+            return base
+        retired, changes = broadcast_if_small(retired), []
+        for table in WEATHER_TABLES:
+            leaving = base.read(table).join(retired, "city", "left_semi")
+            days = base.days_touched(table, leaving) if table.dated_by else None
+            changes.append(base.replace(table, base.read(table, days).join(retired, "city", "left_anti"), days))
+        return self.commit(base, changes)
 
     def purge(self, now: datetime, retention: timedelta = RETENTION) -> Version:
-        """Rewrite both logs without their expired rows, touching only the day of the cutoff."""
+        """Expire both logs, and take the expired rows out of the files that this object wrote.
+
+        Files of earlier runs are neither deleted nor copied. Their expired rows are hidden, and
+        `leftovers` lists each of their folders once its whole day has expired.
+        """
         base = self.latest()
         cutoff = now.astimezone(UTC) - retention
-        version = self.commit(base, [base.purge(log, cutoff) for log in LOGS])
+        version = self.commit(base, [base.purge(log, cutoff, self._own) for log in LOGS])
         self.vacuum()
         return version

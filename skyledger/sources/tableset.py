@@ -14,7 +14,7 @@ earlier runs are reported by `TableSet.leftovers`.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -41,15 +41,17 @@ _VERSIONS = "versions"
 class Table:
     """A table's declaration.
 
-    `dated_by` names the time column whose UTC day partitions it. With `fold`, every write holds one
-    row per key, a revision or a partial figure, and that function merges the rows of several writes.
-    A change then costs as much as the rows it touches, not as much as the table.
+    `dated_by` names the time column whose UTC day partitions it; its files are sorted by `clustered_by`
+    and then by that time. With `fold`, every write holds one row per key, a revision or a partial
+    figure, and that function merges the rows of several writes. A change then costs as much as the
+    rows it touches, not as much as the table.
     """
 
     name: str
     schema: StructType
     dated_by: str | None = None
     fold: Callable[[DataFrame], DataFrame] | None = None
+    clustered_by: tuple[str, ...] = ()
 
     def day(self) -> Column:
         """The partition of a row."""
@@ -87,6 +89,7 @@ class Change:
     rows: DataFrame | None = None
     replaces: Sequence[Part] = ()
     cutoff: datetime | None = None
+    counters: Mapping[str, int] = field(default_factory=dict)
 
 
 def _day_of(moment: datetime) -> str:
@@ -104,6 +107,7 @@ class Version:
     cutoffs: dict[str, datetime] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
+    counters: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch) -> bool:
         """Whether that micro-batch has been committed already."""
@@ -151,11 +155,18 @@ class Version:
         """
         return Change(table, cutoff=cutoff)
 
-    def purge(self, table: Table, cutoff: datetime) -> Change:
-        """Like `expire`, but also rewrite the cutoff's day, so that no expired row stays stored."""
-        mixed = self._parts(table, {_day_of(cutoff), UNDATED})
+    def purge(self, table: Table, cutoff: datetime, removable: Collection[str]) -> Change:
+        """Like `expire`, but also rewrite the `removable` folders that may still hold expired rows.
+
+        To rewrite a folder that has to stay would only store its other rows twice.
+        """
+        mixed = [part for part in self._parts(table, {_day_of(cutoff), UNDATED}) if part.path in removable]
         return Change(table, self._scan(table, mixed) if mixed else None, mixed, cutoff)
 
+    def note(self, table: Table, **counters: int) -> Change:
+        """Keep numbers that the next writer of `table` goes on from, such as the last id given out."""
+        return Change(table, counters=counters)
+
     def _parts(self, table: Table, days: Collection[str] | None = None) -> list[Part]:
         return [part for part in self.parts.get(table.name, []) if days is None or part.day in days]
 
@@ -205,17 +216,13 @@ class TableSet:
             {name: datetime.fromisoformat(text) for name, text in saved["cutoffs"].items()},
             saved["batches"],
             {name: StructType.fromJson(fields) for name, fields in saved["schemas"].items()},
+            saved.get("counters", {}),
         )
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the newest version."""
         return self.latest().read(table)
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put `rows` in place of one table, and read it back."""
-        base = self.latest()
-        return self.commit(base, [base.replace(table, rows)]).read(table)
-
     def commit(
         self, base: Version, changes: Sequence[Change], batch: Batch | None = None
     ) -> Version:
@@ -229,7 +236,8 @@ class TableSet:
             parts[name] = kept + written
         batches = base.batches | ({batch.query_id: batch.number} if batch else {})
         schemas = base.schemas | {change.table.name: change.table.schema for change in changes}
-        version = Version(self.spark, self.root, base.number + 1, parts, cutoffs, batches, schemas)
+        counters = base.counters | {name: n for change in changes for name, n in change.counters.items()}
+        version = Version(self.spark, self.root, base.number + 1, parts, cutoffs, batches, schemas, counters)
         self._publish(version)
 
         superseded = (_paths(base) - _paths(version)) & self._own
@@ -282,10 +290,12 @@ class TableSet:
         table = change.table
         rows = table.unexpired(change.rows.to(table.schema), cutoff)
         if table.dated_by:
-            by_day = rows.withColumn("day", table.day()).sortWithinPartitions("day", table.dated_by)
+            order = ("day", *table.clustered_by, table.dated_by)
+            by_day = rows.withColumn("day", table.day()).sortWithinPartitions(*order)
             by_day.write.partitionBy("day").parquet(self.root / folder)
             days = {f"{folder}/{name}": name.removeprefix("day=") for name in self.root.list(folder)}
         else:
+            rows = rows.sortWithinPartitions(*table.clustered_by) if table.clustered_by else rows
             rows.write.parquet(self.root / folder)
             days = {folder: UNDATED}
         if not days:
@@ -303,6 +313,7 @@ class TableSet:
             "cutoffs": {name: cutoff.isoformat() for name, cutoff in version.cutoffs.items()},
             "batches": version.batches,
             "schemas": {name: schema.jsonValue() for name, schema in version.schemas.items()},
+            "counters": version.counters,
         }
         self.root.make(_VERSIONS)
         self.root.publish_text(_version_file(version), json.dumps(saved))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
 from typing import Protocol
 from uuid import uuid4
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.rules import TOPIC
-from skyledger.schemas import LONG, TOPIC_MESSAGES, schema
+from skyledger.schemas import TOPIC_MESSAGES
 from skyledger.sources.files import Folder
 
-_BACKLOG = "backlog"
-_BACKLOG_ENDS = schema(partition=LONG, last_offset=LONG)
+_BACKLOG = "backlog.json"
+# Spark spells the start of the same path with one slash in some places and three in others.
+_SCHEME = "^[^/]*/+"
 
 # The columns of Spark's Kafka source, and our names for them.
 KAFKA_COLUMNS = {
@@ -78,19 +81,19 @@ class FolderTopics:
         return _on_topic(reader.parquet(*paths), topic)
 
     def subscribe(self, topic: str | None, checkpoint: str, from_latest: bool) -> DataFrame:
-        """Stream a topic. Where its backlog ended is kept with the checkpoint; gaps are no error."""
+        """Stream a topic. The backlog is the files that were there at the first start.
+
+        They are listed with the checkpoint and never opened. Whatever is delivered later is new,
+        however low its offsets are.
+        """
         progress = Folder(self._spark, checkpoint)
         if from_latest and not progress.list():
-            draft = f"_draft-{uuid4().hex}"
-            ends = self.read(topic).groupBy("msg_partition").agg(F.max("msg_offset"))
-            ends.toDF(*_BACKLOG_ENDS.names).write.parquet(progress / draft)
-            progress.rename(draft, _BACKLOG)
+            progress.publish_text(_BACKLOG, json.dumps(self.read(None).inputFiles()))
 
         stream = file_stream(self._spark, self._folder.path, TOPIC_MESSAGES, self._options)
         if progress.exists(_BACKLOG):
-            ends = self._spark.read.schema(_BACKLOG_ENDS).parquet(progress / _BACKLOG)
-            in_backlog = F.expr("msg_partition = partition AND msg_offset <= last_offset")
-            stream = stream.join(ends, in_backlog, "left_anti")
+            backlog = [re.sub(_SCHEME, "", path) for path in json.loads(progress.read_text(_BACKLOG))]
+            stream = stream.where(~F.regexp_replace("_metadata.file_path", _SCHEME, "").isin(backlog))
         return _on_topic(stream, topic)
 
 

@@ -6,6 +6,7 @@ each batch into what they stored before, with the same skew-proof operators as t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from skyledger.functions.alerts import level_name
 from skyledger.functions.columns import named
 from skyledger.functions.times import HOUR, shifted, step_number, step_start, utc_day
 from skyledger.operators import alerting, viewers
-from skyledger.operators.readings import alerts_among, graded, latest_per_city
+from skyledger.operators.readings import ARCHIVE_ORDER, alerts_among, graded, last_by
 from skyledger.rules import ALERT_PANEL_HOURS, BATCH_INTERVAL, NORMAL
 from skyledger.schemas import INT, LONG, TEXT, TIME, schema
 from skyledger.sources.tableset import Change, Table, TableSet, Version
@@ -108,20 +109,23 @@ def read_incidents(tables: TableSet) -> DataFrame:
 
 
 def keep_level_changes(
-    readings: DataFrame, tables: TableSet, every: timedelta | None = BATCH_INTERVAL
+    readings: DataFrame,
+    tables: TableSet,
+    every: timedelta | None = BATCH_INTERVAL,
+    order: Sequence[str] = ARCHIVE_ORDER,
 ) -> StreamingQuery:
     """Append to `LEVEL_CHANGES` whenever a reading changes the level shown for its city."""
 
     def changes(base: Version, arrivals: DataFrame) -> list[Change]:
         before = base.read(CITIES_ON_ALERT)
-        reported = latest_per_city(arrivals).select("city", "rank")
+        reported = last_by(arrivals, ["city"], order).select("city", "rank")
         after = before.join(reported, "city", "left_anti").unionByName(reported)
         return [
-            base.append(LEVEL_CHANGES, alerting.level_changes(arrivals, before)),
+            base.append(LEVEL_CHANGES, alerting.level_changes(arrivals, before, order)),
             base.replace(CITIES_ON_ALERT, after.where(F.col("rank") > NORMAL)),
         ]
 
-    arrivals = graded(readings).select("ingest_seq", "city", "observed_at", "rank")
+    arrivals = graded(readings).select("ingest_seq", "received_at", "city", "observed_at", "rank")
     return keep_tables(arrivals, tables, LEVEL_CHANGES.name, changes, every)
 
 

@@ -1,27 +1,32 @@
 """Tables about the weather itself that are kept live from a stream.
 
-None of these jobs has a watermark, because no reading may be dropped for being late. All of them
-are aggregations, which merge a busy city's rows before the shuffle.
+None of these jobs drops a reading for being late. All of them are aggregations, which merge a busy
+city's rows before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.alerts import level_name
 from skyledger.functions.columns import named
-from skyledger.functions.times import HOUR, floor_time, shifted
+from skyledger.functions.times import HOUR, floor_time, micros, shifted
 from skyledger.operators.messages import decode
-from skyledger.operators.readings import graded, is_usable, last_by
+from skyledger.operators.readings import ARCHIVE_ORDER, graded, is_usable, last_by
 from skyledger.rules import BATCH_INTERVAL, LATE_AFTER, NORMAL, SEVERE
-from skyledger.schemas import DOUBLE, LONG, OBSERVATION, TEXT, TIME, schema
+from skyledger.schemas import DOUBLE, INT, LONG, OBSERVATION, READINGS, TEXT, TIME, schema
+from skyledger.sources.scratch import checkpointed
 from skyledger.sources.tableset import Change, Table, TableSet, Version
-from skyledger.streaming.runner import first_sightings, keep_table
+from skyledger.streaming.runner import first_sightings, keep_table, keep_tables
+
+_CITY_SHARDS = 1024
+_COUNTRY_COUNTS = ("city_count", "active_alerts", "severe_cities")
 
 
 def _add_up_hours(parts: DataFrame) -> DataFrame:
@@ -56,6 +61,28 @@ COUNTRY_KPIS = Table(
         max_wind_kmh=DOUBLE,
     ),
 )
+# The same figures for the cities of one country that hash to one shard, in a form that adds up.
+_SHARD_KPIS = Table(
+    "shard_kpis",
+    schema(
+        shard=INT,
+        country=TEXT,
+        **dict.fromkeys(_COUNTRY_COUNTS, LONG),
+        temperature_sum=DOUBLE,
+        temperature_count=LONG,
+        max_wind_kmh=DOUBLE,
+    ),
+)
+_SHARDED_CITIES = schema(
+    shard=INT,
+    city=TEXT,
+    ingest_seq=LONG,
+    received_at=TIME,
+    country=TEXT,
+    rank=INT,
+    temperature_c=DOUBLE,
+    wind_speed_kmh=DOUBLE,
+)
 HOURLY_STATS = Table(
     "hourly_stats",
     schema(
@@ -73,6 +100,9 @@ HOURLY_STATS = Table(
     dated_by="hour_start",
     fold=_add_up_hours,
 )
+OPEN_HOURS = Table("open_hours", HOURLY_STATS.schema)
+CLOSED_HOURS = Table("closed_hours", HOURLY_STATS.schema, dated_by="hour_start")
+LATE_READINGS = Table("late_readings", READINGS, dated_by="received_at")
 DISTINCT_OBSERVATIONS = Table("distinct_observations", schema(**OBSERVATION), dated_by="observed_at")
 
 
@@ -87,61 +117,74 @@ def _append_updates(
     return keep_table(updates, tables, table.name, change, every)
 
 
-def _last_arrivals(readings: DataFrame, *fields: str) -> DataFrame:
-    last = F.max_by(F.struct("ingest_seq", "rank", *fields), "ingest_seq")
-    state = graded(readings).groupBy("city").agg(*named(last=last, reading_count=F.count("*")))
-    return state.select("city", "last.*", "reading_count")
-
-
 def keep_latest_readings(
-    readings: DataFrame, tables: TableSet, every: timedelta | None = BATCH_INTERVAL
+    readings: DataFrame,
+    tables: TableSet,
+    every: timedelta | None = BATCH_INTERVAL,
+    order: Sequence[str] = ARCHIVE_ORDER,
 ) -> StreamingQuery:
-    """Keep `LATEST_READINGS`: each city's last arrival. Cities never expire."""
-    latest = _last_arrivals(readings, *[name for name in OBSERVATION if name != "city"])
-    updates = latest.withColumn("alert_level", level_name("rank"))
+    """Keep `LATEST_READINGS`: each city's last arrival in that `order`. Cities never expire."""
+    fields = [name for name in OBSERVATION if name != "city"]
+    last = F.max_by(F.struct("ingest_seq", "rank", *fields), F.struct(*order))
+    state = graded(readings).groupBy("city").agg(*named(last=last, reading_count=F.count("*")))
+    updates = state.select("city", "last.*", "reading_count").withColumn("alert_level", level_name("rank"))
     return _append_updates(updates, tables, LATEST_READINGS, every)
 
 
 def keep_country_kpis(
-    readings: DataFrame, tables: TableSet, every: timedelta | None = BATCH_INTERVAL
+    readings: DataFrame,
+    tables: TableSet,
+    every: timedelta | None = BATCH_INTERVAL,
+    order: Sequence[str] = ARCHIVE_ORDER,
 ) -> StreamingQuery:
     """Keep `COUNTRY_KPIS`: headline figures per country over its cities' current readings.
 
-    A maximum cannot be taken back when its reading is replaced, so the figures are derived afresh
-    from the state, which has one narrow row per city.
+    A maximum cannot be taken back when its reading is replaced. So the cities are hashed into shards
+    with figures of their own, and a batch works out afresh only the shards that it touches.
     """
+    latest = partial(last_by, keys=["shard", "city"], order=order)
+    cities = Table("sharded_cities", _SHARDED_CITIES, fold=latest, clustered_by=("shard",))
+    per_shard = named(
+        city_count=F.count("*"),
+        active_alerts=F.count_if(F.col("rank") > NORMAL),
+        severe_cities=F.count_if(F.col("rank") == SEVERE),
+        temperature_sum=F.sum("temperature_c"),
+        temperature_count=F.count("temperature_c"),
+        max_wind_kmh=F.max("wind_speed_kmh"),
+    )
+    per_country = named(
+        **{name: F.sum(name) for name in _COUNTRY_COUNTS},
+        avg_temp_c=F.try_divide(F.sum("temperature_sum"), F.sum("temperature_count")),
+        max_wind_kmh=F.max("max_wind_kmh"),
+    )
 
-    def change(base: Version, cities: DataFrame) -> Change:
-        figures = named(
-            city_count=F.count("*"),
-            active_alerts=F.count_if(F.col("rank") > NORMAL),
-            severe_cities=F.count_if(F.col("rank") == SEVERE),
-            avg_temp_c=F.avg("temperature_c"),
-            max_wind_kmh=F.max("wind_speed_kmh"),
-        )
-        return base.replace(COUNTRY_KPIS, cities.groupBy("country").agg(*figures))
+    def changes(base: Version, batch: DataFrame, touched: list[int]) -> list[Change]:
+        is_touched = F.expr(f"shard IN ({', '.join(map(str, touched))})")
+        current = latest(base.read(cities).where(is_touched).unionByName(batch))
+        renewed = current.groupBy("shard", "country").agg(*per_shard)
+        shards = checkpointed(base.read(_SHARD_KPIS).where(~is_touched).unionByName(renewed))
+        return [
+            base.append(cities, latest(batch)),
+            base.replace(_SHARD_KPIS, shards),
+            base.replace(COUNTRY_KPIS, shards.groupBy("country").agg(*per_country)),
+        ]
 
-    cities = _last_arrivals(readings, "country", "temperature_c", "wind_speed_kmh")
-    return keep_table(cities, tables, COUNTRY_KPIS.name, change, every, "complete")
+    sharded = graded(readings).withColumn("shard", F.pmod(F.hash("city"), F.lit(_CITY_SHARDS)))
+    rows = sharded.select(*_SHARDED_CITIES.names)
+    return keep_tables(rows, tables, COUNTRY_KPIS.name, changes, every, touched=F.collect_set("shard"))
 
 
-def keep_hourly_stats(
-    readings: DataFrame, tables: TableSet, every: timedelta | None = BATCH_INTERVAL
-) -> StreamingQuery:
-    """Keep `HOURLY_STATS`: figures per city and UTC hour, revised when late readings arrive.
-
-    Stream state would have to hold every hour for ever. These figures can be merged instead, so
-    each batch adds its own to the table and the stream itself remembers nothing.
-    """
+def _single_hours(readings: DataFrame, late_after: timedelta) -> DataFrame:
+    """Each usable reading as the figures of an hour that has only that reading."""
     temperature = F.col("temperature_c")
     hour_start = floor_time("observed_at", HOUR)
-    singles = graded(readings).select(
+    return graded(readings).select(
         "city",
         *named(
             hour_start=hour_start,
             reading_count=F.lit(1),
             alert_count=(F.col("rank") > NORMAL).cast("int"),
-            late_count=(F.col("received_at") > shifted(hour_start, HOUR + LATE_AFTER)).cast("int"),
+            late_count=(F.col("received_at") > shifted(hour_start, HOUR + late_after)).cast("int"),
             min_temp_c=temperature,
             avg_temp_c=temperature,
             max_temp_c=temperature,
@@ -150,10 +193,20 @@ def keep_hourly_stats(
         ),
     )
 
+
+def keep_hourly_stats(
+    readings: DataFrame, tables: TableSet, every: timedelta | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Keep `HOURLY_STATS`: figures per city and UTC hour, revised when late readings arrive.
+
+    Stream state would have to hold every hour for ever. These figures can be merged instead, so
+    each batch adds its own to the table and the stream itself remembers nothing.
+    """
+
     def change(base: Version, batch: DataFrame) -> Change:
         return base.append(HOURLY_STATS, _add_up_hours(batch))
 
-    return keep_table(singles, tables, HOURLY_STATS.name, change, every)
+    return keep_table(_single_hours(readings, LATE_AFTER), tables, HOURLY_STATS.name, change, every)
 
 
 def read_hourly_stats(tables: TableSet) -> DataFrame:
@@ -161,6 +214,53 @@ def read_hourly_stats(tables: TableSet) -> DataFrame:
     return tables.read(HOURLY_STATS).drop("temperature_count")
 
 
+def keep_closing_hours(
+    readings: DataFrame,
+    tables: TableSet,
+    every: timedelta | None = BATCH_INTERVAL,
+    late_after: timedelta = LATE_AFTER,
+) -> StreamingQuery:
+    """Keep hourly figures that are final once `late_after` has passed since the end of their hour.
+
+    Until then an hour is in `OPEN_HOURS`; then it is appended to `CLOSED_HOURS`, and readings that
+    still come for it go to `LATE_READINGS`. The clock is the newest `received_at`. Spark's own
+    watermark would follow `observed_at`, so one wrong clock would close every hour, and it would
+    drop the late readings instead of handing them over.
+    """
+
+    def has_closed(time: str, clock: Column) -> Column:
+        return clock > F.unix_micros(floor_time(time, HOUR)) + micros(HOUR + late_after)
+
+    def changes(base: Version, batch: DataFrame, newest: int) -> list[Change]:
+        before = base.counters.get("clock")
+        now = newest if before is None else max(before, newest)
+        is_late = has_closed("observed_at", F.greatest(F.unix_micros("received_at"), F.lit(before)))
+        accepted = _single_hours(batch.where(~is_late), late_after)
+        hours = checkpointed(_add_up_hours(base.read(OPEN_HOURS).unionByName(accepted)))
+        closes = has_closed("hour_start", F.lit(now))
+        return [
+            base.append(CLOSED_HOURS, hours.where(closes)),
+            base.replace(OPEN_HOURS, hours.where(~closes)),
+            base.append(LATE_READINGS, batch.where(is_late)),
+            base.note(OPEN_HOURS, clock=now),
+        ]
+
+    newest = F.max(F.unix_micros("received_at"))
+    return keep_tables(readings.where(is_usable()), tables, CLOSED_HOURS.name, changes, every, newest=newest)
+
+
+def read_closing_hours(tables: TableSet) -> DataFrame:
+    """All hours that `keep_closing_hours` has seen, whether each `is_closed`, and its late readings."""
+    version = tables.latest()
+    counts = named(reading_count=F.lit(0), alert_count=F.lit(0), late_count=F.lit(1))
+    late = version.read(LATE_READINGS).select("city", floor_time("observed_at", HOUR).alias("hour_start"), *counts)
+    closed = _add_up_hours(version.read(CLOSED_HOURS).unionByName(late, allowMissingColumns=True))
+    still_open = version.read(OPEN_HOURS).withColumn("is_closed", F.lit(False))
+    city, hour_start, *figures, _ = HOURLY_STATS.schema.names
+    hours = closed.withColumn("is_closed", F.lit(True)).unionByName(still_open)
+    return hours.select(city, hour_start, "is_closed", *figures)
+
+
 def keep_distinct_observations(
     messages: DataFrame, tables: TableSet, every: timedelta | None = BATCH_INTERVAL
 ) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """The consumer: the topic becomes the current, history and alerts tables.
 
-Each micro-batch is decoded once, and only its last row per city and task is ever shuffled. It is
-one commit, so it shows in all tables or in none, and a retried batch adds nothing twice.
+Each micro-batch is decoded once, and writes only the tables for which it has rows. It is one commit,
+so it shows in all tables or in none, and a retried batch adds nothing twice.
 """
 
 from __future__ import annotations
@@ -13,19 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.alerts import is_alert
+from skyledger.functions.alerts import raises_alert
 from skyledger.functions.columns import named
 from skyledger.functions.times import utc_now
-from skyledger.operators.messages import arrival_id, decode
-from skyledger.operators.readings import enrich, is_usable
+from skyledger.operators.messages import decode
+from skyledger.operators.ordered import numbered
+from skyledger.operators.readings import enrich, is_usable, last_by
 from skyledger.rules import ALERT_RULES, BATCH_INTERVAL, RETENTION, TOPIC, AlertRules
 from skyledger.schemas import BYTES, LONG, TEXT, TIME, schema
-from skyledger.sources.store import WeatherStore, append_logs, expire_logs, upsert_current
+from skyledger.sources.store import (
+    ALERTS,
+    CURRENT,
+    HISTORY,
+    WeatherStore,
+    alerts_of,
+    expire_logs,
+    last_id,
+    load_number,
+    take_ids,
+)
 from skyledger.sources.tableset import Change, Table, Version
 from skyledger.sources.topics import Topics
 from skyledger.streaming.runner import keep_tables
 
 _NAME = "consumer"
+_ADDRESS = ("msg_offset", "msg_partition")
 _COUNTS = ("accepted_count", "rejected_count", "alert_count")
 
 
@@ -60,21 +72,7 @@ PROGRESS = Table(
 def _decoded(messages: DataFrame) -> DataFrame:
     """Decode messages into rows that are cheap to cache: only those to be rejected keep their bytes."""
     raw = {name: F.when(~is_usable(), F.col(name)) for name in ("msg_key", "msg_value")}
-    rows = decode(messages).withColumns({"id": arrival_id(), **raw})
-    return rows.drop("topic", "timestamp_type", "timestamp_text")
-
-
-def _progress(batch: DataFrame) -> DataFrame:
-    usable = is_usable()
-    return batch.groupBy("msg_partition").agg(
-        *named(
-            first_offset=F.min("msg_offset"),
-            last_offset=F.max("msg_offset"),
-            accepted_count=F.count_if(usable),
-            rejected_count=F.count_if(~usable),
-            alert_count=F.count_if(usable & is_alert()),
-        )
-    )
+    return decode(messages).withColumns(raw).drop("topic", "timestamp_type", "timestamp_text")
 
 
 def consume_stream(
@@ -88,22 +86,34 @@ def consume_stream(
     """Keep `store` up to date from a stream, going on from the store's checkpoint if it has one.
 
     Late messages are never dropped: the last to arrive is a city's current row, even if it is too
-    old for the history. While nothing arrives, nothing is written and nothing expires.
+    old for the history. Ids count on from the store's last, in the order of the offsets. While nothing
+    arrives, nothing is written and nothing expires.
     """
-
-    def changes(base: Version, decoded: DataFrame) -> list[Change]:
-        batch = enrich(decoded, rules)
-        accepted = batch.where(is_usable())
-        return [
-            upsert_current(base, accepted),
-            *append_logs(base, accepted, rules),
-            *expire_logs(base, clock(), retention),
-            base.append(REJECTED_MESSAGES, batch.where(~is_usable())),
-            base.append(PROGRESS, _progress(batch)),
-        ]
+    usable = is_usable()
+    counts = dict(zip(_COUNTS, map(F.count_if, (usable, ~usable, usable & raises_alert(rules)))))
+    progress = named(first_offset=F.min("msg_offset"), last_offset=F.max("msg_offset"), **counts)
+
+    def changes(
+        base: Version, batch: DataFrame, accepted_count: int, rejected_count: int, alert_count: int
+    ) -> list[Change]:
+        made = [base.append(PROGRESS, batch.groupBy("msg_partition").agg(*progress))]
+        if rejected_count:
+            made.append(base.append(REJECTED_MESSAGES, batch.where(~usable)))
+        if accepted_count:
+            accepted = batch.where(usable).drop("msg_key", "msg_value", "reason")
+            accepted = accepted.withColumn("load_number", F.lit(load_number(base, streamed=True)))
+            log = enrich(numbered(accepted, _ADDRESS, "id", last_id(base) + 1, accepted_count), rules)
+            made += [
+                base.append(CURRENT, enrich(last_by(accepted, ["city"], ["msg_timestamp", *_ADDRESS]), rules)),
+                base.append(HISTORY, log),
+                take_ids(base, last_id(base) + accepted_count, streamed=True),
+            ]
+            if alert_count:
+                made.append(base.append(ALERTS, alerts_of(log, rules)))
+        return made + expire_logs(base, clock(), retention)
 
     store.create()
-    return keep_tables(_decoded(messages), store, _NAME, changes, every)
+    return keep_tables(_decoded(messages), store, _NAME, changes, every, **counts)
 
 
 def start_consumer(

@@ -16,7 +16,7 @@ from skyledger.operators import polls
 from skyledger.rules import POLL_INTERVAL, TOPIC
 from skyledger.sources.tableset import Batch
 from skyledger.sources.topics import Topics
-from skyledger.streaming.runner import discard, start
+from skyledger.streaming.runner import discard, first_sightings, start
 
 
 def publish(responses: DataFrame, locations: DataFrame, topics: Topics, topic: str = TOPIC) -> None:
@@ -33,21 +33,18 @@ def start_producer(
     every: timedelta | None = POLL_INTERVAL,
 ) -> StreamingQuery:
     """Publish a stream of responses. A poll is published once, however often and late it lands."""
-    # Repeats are dropped per input split first, so a poll that landed very often reaches the task
-    # that remembers its id only once from each split.
-    fresh = (
-        polls.parse(responses)
-        .withColumn("split", F.spark_partition_id())
-        .dropDuplicates(["poll_id", "split"])
-        .dropDuplicates(["poll_id"])
-        .drop("split")
-    )
-
-    def deliver(parsed: DataFrame, batch: Batch) -> None:
+    parsed = polls.parse(responses)
+    contents = parsed.select("poll_id", F.struct(*parsed.drop("poll_id").columns).alias("poll"))
+    # Only the ids pass through the stream's state, so it never holds or shuffles a response.
+    news = first_sightings(responses.select("poll_id")).withColumn("is_new", F.lit(True))
+
+    def deliver(rows: DataFrame, batch: Batch) -> None:
         delivery = f"{batch.query_id}-{batch.number:012d}"
         if topics.holds(delivery):
-            discard(parsed)
+            discard(rows)
         else:
-            topics.publish(polls.to_messages(parsed, locations, topic), delivery)
+            merged = rows.groupBy("poll_id").agg(*(F.first(name, True).alias(name) for name in ("poll", "is_new")))
+            fresh = merged.where("is_new").select("poll_id", "poll.*")
+            topics.publish(polls.to_messages(fresh, locations, topic), delivery)
 
-    return start(fresh, checkpoint, deliver, every)
+    return start(contents.unionByName(news, allowMissingColumns=True), checkpoint, deliver, every, "update")

@@ -50,6 +50,13 @@ class Replay:
             self._waiting.remove(number)
             self._folder.rename(f"waiting/slice={number}", f"inbox/slice-{number}")
 
+    def feed(self, query: StreamingQuery, number: int) -> None:
+        """Land one slice, and wait until the running `query` has worked it off."""
+        self.land(number)
+        # The first wait can end on a look at the inbox that began before the landing.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
     def landings(self) -> Iterator[int]:
         """Land the waiting slices in turn, yielding after each."""
         for number in list(self._waiting):
@@ -67,9 +74,6 @@ class Replay:
             query = start_job(self.stream(), every=timedelta(0))
             try:
                 for number in numbers:
-                    self.land(number)
-                    # The first wait can end on a look at the inbox that began before the landing.
-                    query.processAllAvailable()
-                    query.processAllAvailable()
+                    self.feed(query, number)
             finally:
                 query.stop()

@@ -7,11 +7,11 @@ import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.columns import no_rows
+from skyledger.functions.columns import named, no_rows
 from skyledger.sources.tableset import Batch, Change, TableSet, Version
 
 log = logging.getLogger(__name__)
@@ -60,12 +60,14 @@ def keep_tables(
     rows: DataFrame,
     tables: TableSet,
     name: str,
-    changes: Callable[[Version, DataFrame], Sequence[Change]],
+    changes: Callable[..., Sequence[Change]],
     every: timedelta | None,
+    **figures: Column,
 ) -> StreamingQuery:
     """Commit the `changes` of each non-empty micro-batch of a stateless stream exactly once.
 
-    The batch is cached, so the changes may read it as often as they like.
+    The batch is cached, so the changes may read it as often as they like. The pass that fills the
+    cache also works out the aggregates in `figures`; it is called as `changes(base, batch, **figures)`.
     """
 
     def commit(batch_rows: DataFrame, batch: Batch) -> None:
@@ -74,9 +76,10 @@ def keep_tables(
             return
         batch_rows.persist()
         try:
-            if count := batch_rows.count():
+            count, *values = batch_rows.agg(F.count("*"), *named(**figures)).collect()[0]
+            if count:
                 sized = batch_rows.coalesce(math.ceil(count / MIN_ROWS_PER_FILE))
-                tables.commit(base, changes(base, sized), batch)
+                tables.commit(base, changes(base, sized, **dict(zip(figures, values))), batch)
         finally:
             batch_rows.unpersist()
 

@@ -8,13 +8,16 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from skyledger.cli import build_parser
+from skyledger.functions.times import DAY, SECOND
 from skyledger.plans.moments import NOW
 from skyledger.schemas import API_NAMES
 from skyledger.sources import api, inputs
 from skyledger.sources.store import WeatherStore
 from skyledger.sources.tableset import TableSet
-from skyledger.streaming.conditions import LATEST_READINGS
-from tests.feeds import frame, reading, readings, records, response, write_feed
+from skyledger.sources.topics import FolderTopics
+from skyledger.streaming.alerts import LEVEL_CHANGES
+from skyledger.streaming.conditions import COUNTRY_KPIS, LATEST_READINGS
+from tests.feeds import frame, message, reading, readings, records, response, sent, write_feed
 
 
 @pytest.fixture
@@ -72,10 +75,12 @@ def test_batch_commands(spark, data_root, tmp_path, run, capsys):
     store = f"--store {tmp_path}/store --now {NOW.isoformat()}"
     run(f"backfill --readings {data}/readings.parquet {store}")
     run(f"expire {store}")
-    assert "day=2025-03-13" in capsys.readouterr().out
+    assert capsys.readouterr().out == ""
     run(f"query kpi_summary {data} --now {NOW.isoformat()} --output {tmp_path}/kpis")
     stored = WeatherStore(spark, tmp_path / "store").tables().kpi_summary()
     assert records(spark.read.parquet(f"{tmp_path}/kpis")) == records(stored)
+    run(f"expire --store {tmp_path}/store --now {(NOW + DAY).isoformat()}")
+    assert "day=2025-03-13" in capsys.readouterr().out
 
 
 def test_a_live_table_from_landed_readings(spark, tmp_path, run):
@@ -98,3 +103,30 @@ def test_a_live_table_from_the_topic(spark, tmp_path, run):
 def test_the_consumer_defaults_to_new_messages_every_thirty_seconds():
     args = build_parser().parse_args("consume --kafka broker.invalid:9092 --store s".split())
     assert (args.topic, args.every, args.from_start, args.once) == ("raw-weather", 30, False, False)
+
+
+def test_watching_refreshes_every_ten_seconds():
+    assert build_parser().parse_args("watch --store s --output o".split()).every == 10
+
+
+def test_live_tables_agree_with_the_consumer_on_a_city_in_two_partitions(spark, tmp_path, run):
+    stormy = message(900, sent(wind_speed_kmh=80), partition=0)
+    calm = message(1, sent(wind_speed_kmh=5), partition=70_000, at=NOW + SECOND)
+    FolderTopics(spark, tmp_path / "topics").publish(frame(spark, "topic_messages", [stormy, calm]))
+    run(f"consume --topic-folder {tmp_path}/topics --store {tmp_path}/store --from-start --once")
+    for job in ("latest-readings", "country-kpis", "level-changes"):
+        run(f"keep {job} --topic-folder {tmp_path}/topics --output {tmp_path}/live --once")
+    live = TableSet(spark, tmp_path / "live")
+    assert WeatherStore(spark, tmp_path / "store").tables().current.first().wind_speed_kmh == 5
+    assert live.read(LATEST_READINGS).first().wind_speed_kmh == live.read(COUNTRY_KPIS).first().max_wind_kmh == 5
+    assert [row["change_kind"] for row in records(live.read(LEVEL_CHANGES), "to_level")] == ["cleared", "raised"]
+
+
+def test_a_model_can_be_trained_on_newer_readings_and_warns_if_it_is_not(tmp_path, run, caplog, capsys):
+    later = NOW + 30 * DAY
+    measured = {"temperature_c": 9, "humidity_pct": 95, "precipitation_mm": 4, "wind_speed_kmh": 9, "weather_code": 63}
+    write_feed(tmp_path, readings=[{"ingest_seq": 1, **reading(observed_at=later, **measured)}])
+    run(f"query infer_condition_group {tmp_path} --train-before {(later + DAY).isoformat()}")
+    assert "cloudy" not in capsys.readouterr().out and "Nothing to learn" not in caplog.text
+    run(f"query infer_condition_group {tmp_path}")
+    assert "Nothing to learn" in caplog.text

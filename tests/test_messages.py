@@ -4,8 +4,11 @@ import json
 import math
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+
 from skyledger.operators import polls
-from skyledger.operators.messages import arrival_id, decode, encode
+from skyledger.operators.messages import as_readings, decode, encode
 from skyledger.plans import ingest
 from skyledger.schemas import MESSAGE_VALUE, OBSERVATION
 from tests.feeds import frame, message, odd_feed, records, response, sent, write_feed
@@ -128,10 +131,26 @@ def test_a_negative_position_can_never_be_answered(spark):
     assert (verdict["outcome"], verdict["location_count"]) == ("short", 2)
 
 
-def test_ids_are_unique_and_rise_with_the_offset(spark):
-    addresses = [(offset, partition) for offset in (0, 1, 2**46, 2**62) for partition in (0, 1, 2**16)]
-    messages = frame(spark, "topic_messages", [message(o, None, p) for o, p in addresses])
-    rows = records(messages.withColumn("id", arrival_id()), "msg_partition", "msg_offset")
-    ids = [row["id"] for row in rows]
-    assert len(set(ids) - {None}) == len(addresses)
-    assert ids[:3] == sorted(ids[:3])
+def test_a_message_cannot_close_the_frame_that_it_is_read_in(spark):
+    whole = json.dumps(sent(relay=[1], temperature_c=math.nan))
+    # Deliberately corrupted messages, made up for the test.
+    tails = ['],"x":[1', '],"closed":true} garbage', ' ] ,\n"framed":[' + whole, ',"closed":true}', ',"x":1']
+    rows = decoded(spark, [(whole + tail).encode() for tail in ["", *tails]])
+    assert [row["reason"] for row in rows] == [None] + ["not_object"] * len(tails)
+
+
+def test_a_body_must_be_one_array_or_one_object(spark):
+    element = '{"units":["mm"],"current":{"precipitation":NaN}}'
+    # Deliberately corrupted bodies, made up for the test.
+    broken = [f"{element},{element}", "{},7", '[{}]],"x":[1', '{}]],"x":[[1', '[{}]],"closed":true}']
+    bodies = [element, f"[{element},{element}]", *broken]
+    responses = frame(spark, "poll_responses", [response(*numbered) for numbered in enumerate(bodies)])
+    locations = frame(spark, "locations", [{"roster_id": 1, "pos": 0}])
+    verdicts = records(polls.verdicts(polls.parse(responses), locations), "poll_id")
+    assert [row["outcome"] for row in verdicts] == ["ok", "ok"] + ["malformed"] * len(broken)
+
+
+@pytest.mark.parametrize(("offset", "partition"), [(2**47, 0), (0, -1), (0, 2**17)])
+def test_an_address_that_does_not_fit_a_sequence_number_is_an_error(spark, offset, partition):
+    with pytest.raises(PySparkException, match="is out of range"):
+        as_readings(frame(spark, "topic_messages", [message(offset, sent(), partition)])).collect()

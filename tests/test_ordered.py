@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import EPOCH, MINUTE, SECOND
+from skyledger.functions.times import EPOCH, HOUR, MINUTE
 from skyledger.operators import ordered
 from tests.feeds import records
 
@@ -18,7 +18,7 @@ def series():
     rng = random.Random(5)
     sizes = {"dense": 900, "lone": 1, "sparse": 30}
     return [
-        {"key": key, "at": EPOCH + step * 2 * SECOND, "value": rng.choice([None, 1, 1, 1, 1, 1, 7])}
+        {"key": key, "at": EPOCH + step * 2 * MINUTE, "value": rng.choice([None, 1, 1, 1, 1, 1, 7])}
         for key, size in sizes.items()
         for step in sorted(rng.sample(range(-900, 900), size))
     ]
@@ -53,7 +53,7 @@ def test_neighbours_reach_across_blocks(rows, series):
     assert records(result, "key", "at") == expected
 
 
-@pytest.mark.parametrize("max_gap", [None, 8 * SECOND, 2 * MINUTE])
+@pytest.mark.parametrize("max_gap", [None, 8 * MINUTE, 2 * HOUR])
 def test_runs_join_across_blocks(rows, series, max_gap):
     expected = []
     for row in series:
@@ -79,7 +79,7 @@ def test_running_totals_carry_across_blocks(rows, series, backwards):
     assert records(result, "key", "at") == expected
 
 
-@pytest.mark.parametrize("span", [MINUTE, 2 * MINUTE, 7 * MINUTE])
+@pytest.mark.parametrize("span", [HOUR, 2 * HOUR, 7 * HOUR, 90 * MINUTE])
 def test_trailing_totals_include_both_ends(rows, series, span):
     both = rows.withColumn("top", F.col("value"))
     result = ordered.trailing_totals(both, ["key"], "at", span, {"value": F.sum, "top": F.max})

@@ -62,6 +62,7 @@ def test_one_viewer_gets_their_cities_hours_and_units(spark, tmp_path):
     assert [row["Temp (°F)"] for row in records(shown["display_table"])] == [104]
     cards = [row["card_value"] for row in records(shown["kpi_cards"], "card_position")]
     assert cards == ["2", "104.0 °F", "N/A mph", "2", "6"]
+    assert [tuple(row.values()) for row in records(shown["city_list"], "city")] == [("Avel", 1), ("Bree", 2)]
     assert files_under(tmp_path / "store") == before
 
 
@@ -111,8 +112,8 @@ def test_purging_removes_expired_rows_from_the_files(spark, tmp_path):
     assert store.leftovers() == []
 
 
-def test_folders_of_an_earlier_run_are_reported_but_never_deleted(spark, tmp_path):
-    rows = [reading(observed_at=CUTOFF - DAY), reading()]
+def test_folders_of_an_earlier_run_are_reported_but_never_deleted_or_copied(spark, tmp_path):
+    rows = [reading(observed_at=at) for at in (CUTOFF - DAY, CUTOFF - HOUR, CUTOFF)]
     WeatherStore(spark, tmp_path).load(readings(spark, rows))
     before = files_under(tmp_path).keys()
     later = WeatherStore(spark, tmp_path)
@@ -120,6 +121,25 @@ def test_folders_of_an_earlier_run_are_reported_but_never_deleted(spark, tmp_pat
     assert sizes(later) == (1, 1, 0)
     assert before <= files_under(tmp_path).keys()
     assert [ids_on_disk(folder) for folder in later.leftovers()] == [[0]]
+    assert ids_on_disk(tmp_path / "weather_history") == [0, 1, 2]
+
+
+def test_log_files_are_ordered_by_city_and_then_time(spark, tmp_path):
+    rows = [reading(city, NOW - hours * HOUR, wind_speed_kmh=60) for hours in (1, 2) for city in ("Bree", "Avel")]
+    WeatherStore(spark, tmp_path).load(readings(spark, rows).coalesce(1))
+    for log in ("weather_history", "weather_alerts"):
+        (file,) = (tmp_path / log).rglob("*.parquet")
+        assert pq.ParquetFile(file).read()["id"].to_pylist() == [3, 1, 2, 0]
+
+
+def test_retiring_compares_names_exactly_and_a_second_run_commits_nothing(spark, tmp_path):
+    store = WeatherStore(spark, tmp_path)
+    store.load(readings(spark, [reading(city, wind_speed_kmh=60) for city in ("", "Avel", "avel")]))
+    locations = frame(spark, "locations", [{"city": city} for city in ("Avel", "Avel", "", None)])
+    first = store.retire(locations)
+    assert sizes(store) == (2, 2, 2)
+    assert [(row["id"], row["city"]) for row in records(store.tables().alerts, "id")] == [(0, ""), (1, "Avel")]
+    assert store.retire(locations).number == first.number
 
 
 def test_a_reader_keeps_its_snapshot_while_a_merge_commits(spark, tmp_path):

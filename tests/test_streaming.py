@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, HOUR, SECOND
+from skyledger.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND
 from skyledger.operators.polls import lost_polls_topic
 from skyledger.plans import live_sql
 from skyledger.plans.moments import NOW
 from skyledger.schemas import TOPIC_MESSAGES
 from skyledger.sources import inputs, tableset
-from skyledger.sources.store import WeatherStore
+from skyledger.sources.store import HISTORY, WeatherStore
 from skyledger.sources.tableset import TableSet
 from skyledger.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from skyledger.streaming import alerts, conditions
@@ -115,6 +115,54 @@ def test_a_running_consumer_skips_the_backlog_and_takes_what_comes(feed):
     assert [row["city"] for row in records(feed.store.tables().history, "id")] == ["Avel", "Bree"]
 
 
+def test_the_backlog_is_never_opened_and_a_late_poll_with_a_lower_id_is_consumed(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "with space")
+
+    def deliver_and_consume(*polls):
+        feed.topics.publish(frame(spark, "topic_messages", [message(poll, sent(str(poll))) for poll in polls]))
+        start_consumer(feed.topics, feed.store, every=None, clock=lambda: NOW).awaitTermination()
+
+    # A deliberately corrupted file, made up for the test: opening it would stop the stream.
+    (tmp_path / "with space" / "topics").mkdir(parents=True)
+    (tmp_path / "with space" / "topics" / "old.parquet").write_text("not Parquet")
+    deliver_and_consume(10)
+    deliver_and_consume(5, 11)
+    assert [row["city"] for row in records(feed.store.tables().history, "id")] == ["5", "11"]
+
+
+@pytest.mark.parametrize("rows_for_one_task", [50_000, 0])
+def test_ids_are_unique_and_rise_with_the_offset_in_every_partition(feed, monkeypatch, rows_for_one_task):
+    monkeypatch.setattr("skyledger.operators.ordered.ROWS_FOR_ONE_TASK", rows_for_one_task)
+    partitions = (-1, 0, 70_000)
+    for offsets in ((2**47 - 1, 0), (2**63 - 1, 2**47, 2**47 + 1)):
+        messages = [message(offset, sent(), partition) for offset in offsets for partition in partitions]
+        feed.topics.publish(frame(feed.spark, "topic_messages", messages))
+        feed.consume()
+    rows = records(feed.store.read(HISTORY), "id")
+    assert [row["id"] for row in rows] == list(range(1, 16))
+    for partition in partitions:
+        offsets = [row["msg_offset"] for row in rows if row["msg_partition"] == partition]
+        assert offsets == [0, 2**47 - 1, 2**47, 2**47 + 1, 2**63 - 1]
+
+
+def test_batch_loads_and_the_consumer_share_ids_and_the_order_of_arrival(feed):
+    def shown():
+        return feed.store.tables().current.first().temperature_c
+
+    feed.store.backfill(readings(feed.spark, [reading(temperature_c=1)]), NOW)
+    feed.send(sent(temperature_c=2))
+    feed.consume()
+    assert shown() == 2
+    feed.store.merge_current(readings(feed.spark, [reading(temperature_c=3)]))
+    assert shown() == 3
+    feed.store.load(readings(feed.spark, [reading(temperature_c=3)]))
+    feed.send(sent(temperature_c=4))
+    feed.consume()
+    assert shown() == 4
+    history = records(feed.store.tables().history, "temperature_c")
+    assert [row["id"] for row in history] == [0, 1, 2, 3]
+
+
 def test_a_long_run_merges_its_parts_and_deletes_what_has_expired(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tableset, "MAX_SMALL_PARTS", 2)
     times = [NOW + step * 8 * HOUR for step in range(7)]
@@ -139,7 +187,9 @@ def test_the_producer_publishes_a_poll_once_and_reports_lost_ones(spark, tmp_pat
     locations = frame(spark, "locations", [{"roster_id": 1, "pos": 0, "city": "Avel"}])
     topics, checkpoint = FolderTopics(spark, tmp_path / "topics"), str(tmp_path / "checkpoint")
     for _ in replay.landings():
-        start_producer(replay.stream(), locations, topics, checkpoint, every=None).awaitTermination()
+        query = start_producer(replay.stream(), locations, topics, checkpoint, every=None)
+        query.awaitTermination()
+        assert len(query.lastProgress.stateOperators) == 1
         forget_last_commit(checkpoint)
 
     published = records(topics.read(), "msg_offset")
@@ -209,6 +259,41 @@ def test_a_replayed_batch_delivers_no_alert_twice(spark, tmp_path):
     assert_same_table(tables.read(table).toArrow(), run_sql(live_sql.STREAM_VIEW_ALERTS, data_dir))
 
 
+def test_a_replayed_batch_reports_no_level_change_twice(spark, tmp_path):
+    rows = [reading(wind_speed_kmh=wind) for wind in (50, 51, 101, 101, 71, None)]
+    replay, tables = Replay(readings(spark, rows), F.col("ingest_seq") > 2), TableSet(spark, tmp_path)
+    for _ in replay.landings():
+        alerts.keep_level_changes(replay.stream(), tables, every=None).awaitTermination()
+        forget_last_commit(tables.checkpoint(alerts.LEVEL_CHANGES.name))
+    changes = tables.read(alerts.LEVEL_CHANGES).select("ingest_seq", "to_level", "change_kind")
+    assert sorted(changes.collect()) == [
+        (1, "advisory", "raised"),
+        (2, "severe", "escalated"),
+        (4, "warning", "eased"),
+        (5, "normal", "cleared"),
+    ]
+
+
+def test_an_hour_closes_once_by_arrival_time_and_later_readings_are_set_aside(spark, tmp_path):
+    limit, wrong_clock = NOW + 70 * MINUTE, NOW + 99 * DAY
+    rows = [
+        reading(temperature_c=1) | {"received_at": NOW},
+        reading(observed_at=wrong_clock) | {"received_at": NOW},
+        reading(temperature_c=3) | {"received_at": limit},
+        reading(temperature_c=99) | {"received_at": limit + MICROSECOND},
+    ]
+    replay, tables = Replay(readings(spark, rows), F.col("ingest_seq") > 1), TableSet(spark, tmp_path)
+    for _ in replay.landings():
+        conditions.keep_closing_hours(replay.stream(), tables, every=None).awaitTermination()
+        forget_last_commit(tables.checkpoint(conditions.CLOSED_HOURS.name))
+    assert [tuple(row.values()) for row in records(conditions.read_closing_hours(tables), "hour_start")] == [
+        ("Avel", NOW, True, 2, 0, 1, 1, 2, 3, None),
+        ("Avel", wrong_clock, False, 1, 0, 0, None, None, None, None),
+    ]
+    assert [row["hour_start"] for row in records(tables.read(conditions.OPEN_HOURS))] == [wrong_clock]
+    assert records(tables.read(conditions.LATE_READINGS)) == records(readings(spark, rows))[3:]
+
+
 def test_kafka_subscription_and_envelope(spark):
     kafka = KafkaTopics(spark, "broker.invalid:9092", {"maxOffsetsPerTrigger": "9"})
     assert kafka.subscription("raw-weather", from_latest=True).items() >= {
