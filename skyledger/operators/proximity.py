@@ -25,12 +25,15 @@ from skyledger.functions.geo import (
     straight_metres,
 )
 from skyledger.operators.components import with_component
+from skyledger.operators.skew import spread_join
 from skyledger.sources.scratch import checkpointed
 
 SPARSE_CUBE_SITES = 16
 _MICROMETRE = 1e-6
 # Within a cube of 2^-2 metres, every distance is zero in whole metres.
 _FINEST_SCALE = -2
+# A cube that needs a closer look is cut into this many along each axis.
+_SPLIT = 4
 
 
 def _with_cubes_in_reach(rows: DataFrame, reach: Column | float, side: Column | float) -> DataFrame:
@@ -44,15 +47,15 @@ def _with_cubes_in_reach(rows: DataFrame, reach: Column | float, side: Column |
 
 
 def pairs_within(probes: DataFrame, places: DataFrame, metres: float) -> DataFrame:
-    """Join each probe to the places within `metres` of it; both have a `position`.
+    """Join each probe to the places within `metres` of it; both have a `position`, places a `city`.
 
     The work is linear in the places as long as the probes are spread out, like the cells of a grid.
+    The places of a crowded cube are dealt out over many tasks.
     """
     side = 2.0 * metres
     placed = places.withColumns({"cube": cube_of("position", side), "other": F.col("position")})
     return (
-        _with_cubes_in_reach(probes, float(metres), side)
-        .join(placed.drop("position"), "cube")
+        spread_join(placed.drop("position"), _with_cubes_in_reach(probes, float(metres), side), ["cube"], "city")
         .withColumn("metres", great_circle_metres("position", "other"))
         .where(F.col("metres") <= metres)
         .drop("cube", "position", "other")
@@ -85,9 +88,8 @@ def nearest_neighbours(cities: DataFrame, count: int, within_metres: int) -> Dat
         return rows.withColumn("cube", cube_of("position", side))
 
     # Of the cities on one spot, only the first few names can be anyone's neighbours.
-    candidates = at_all_scales(_first_by_name(placed, count + 1, "position")).select(
-        "scale", "cube", "neighbour", F.col("position").alias("other")
-    )
+    sites = _first_by_name(placed, count + 1, "position")
+    candidates = at_all_scales(sites).select("scale", "cube", "neighbour", F.col("position").alias("other"))
     firsts = _first_by_name(at_all_scales(points), count + 1, "scale", "cube").withColumn(
         "is_enough", F.count("*").over(Window.partitionBy("scale", "cube")) > count
     )
@@ -98,13 +100,17 @@ def nearest_neighbours(cities: DataFrame, count: int, within_metres: int) -> Dat
         {"reach": reach, "scale": F.least(F.col("enough") + 1, F.lit(top))}
     )
     pairs = _with_cubes_in_reach(searches, F.col("reach"), side).join(candidates, ["scale", "cube"])
-    packed = firsts.where(F.col("is_enough") & (F.col("scale") == _FINEST_SCALE))
+    pairs = pairs.where(straight_metres("position", "other") <= F.col("reach"))
+
+    homed = points.withColumn("home", cube_of("position", 2.0**_FINEST_SCALE))
+    crowds = checkpointed(homed.groupBy("home").count().where(F.col("count") > count))
+    if not crowds.isEmpty():
+        packed = homed.join(crowds, "home", "left_semi").drop("home")
+        pairs = pairs.unionByName(_packed_pairs(packed, sites, count + 1), allowMissingColumns=True)
 
     ranking = Window.partitionBy("city").orderBy("metres", "neighbour.city")
     return (
-        pairs.unionByName(_packed_pairs(points, packed, candidates), allowMissingColumns=True)
-        .where(straight_metres("position", "other") <= F.col("reach"))
-        .withColumn("metres", F.floor(great_circle_metres("position", "other") + 0.5))
+        pairs.withColumn("metres", _whole_metres())
         .where((F.col("metres") <= within_metres) & (F.col("city") != F.col("neighbour.city")))
         .withColumn("number", F.row_number().over(ranking))
         .where(F.col("number") <= count)
@@ -112,22 +118,50 @@ def nearest_neighbours(cities: DataFrame, count: int, within_metres: int) -> Dat
     )
 
 
-def _packed_pairs(points: DataFrame, packed: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates of cities that have enough companions even in the finest cube.
+def _whole_metres() -> Column:
+    return F.floor(great_circle_metres("position", "other") + 0.5)
+
 
-    Their neighbours are all zero metres away, so names decide, and `packed` holds each such cube's
-    first ones. Only those and lesser names nearby can win, which makes one shortlist per cube.
+def _packed_pairs(points: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
+    """For points with that many sites in their own finest cube, the `wanted` first names at zero metres.
+
+    Each cube in reach offers only its first names. It is cut into smaller ones only where some of those
+    were out of reach and a later name could still win, so the work per point hardly grows with a crowd.
     """
-    homes = packed.groupBy(F.col("cube").alias("home")).agg(
-        *named(last_name=F.max("city"), position=F.min("position"), scale=F.lit(0))
+    side = 2.0**_FINEST_SCALE
+    searches = _with_cubes_in_reach(points, 0.5, _SPLIT * side).withColumnRenamed("cube", "parent")
+    at, low, high = F.col("position"), F.col("low"), F.col("high")
+    away = length(*(F.greatest(low[axis] - at[axis], at[axis] - high[axis], F.lit(0.0)) for axis in AXES))
+    by_name, best = Window.partitionBy("city").orderBy("name"), None
+    while True:
+        seen = searches.join(_leading_sites(sites, side, wanted), "parent").where(away <= 0.5)
+        found = seen.select("city", "position", F.inline("leaders")).where(_whole_metres() == 0)
+        found = found if best is None else found.unionByName(best).dropDuplicates(["city", "name"])
+        found = found.withColumn("number", F.row_number().over(by_name)).where(F.col("number") <= wanted)
+        best = checkpointed(found.drop("number"))
+        to_beat = best.groupBy("city").agg(F.max("name").alias("to_beat"))
+        undecided = seen.where("has_more").join(to_beat, "city").where("last_name < to_beat")
+        searches = checkpointed(undecided.select("city", "position", F.col("cube").alias("parent")))
+        if searches.isEmpty():
+            return best
+        side /= _SPLIT
+
+
+def _leading_sites(sites: DataFrame, side: float, wanted: int) -> DataFrame:
+    """Per cube: its `parent`, the bounds of its sites, the first ones by name, and whether it `has_more`."""
+    at = F.col("position")
+    cubed = sites.withColumns({"cube": cube_of(at, side), "parent": cube_of(at, _SPLIT * side)})
+    bounds = cubed.groupBy("parent", "cube").agg(
+        *named(
+            low=record(**{axis: F.min(at[axis]) for axis in AXES}),
+            high=record(**{axis: F.max(at[axis]) for axis in AXES}),
+            has_more=F.count("*") > wanted,
+        )
     )
-    shortlists = (
-        _with_cubes_in_reach(homes, reach=1.0, side=1.0)
-        .join(candidates, ["scale", "cube"])
-        .where(F.col("neighbour.city") <= F.col("last_name"))
-        .select("home", "neighbour", "other", F.lit(0.5).alias("reach"))
+    leaders = _first_by_name(cubed, wanted, "cube").groupBy("cube").agg(
+        *named(leaders=F.collect_list(record(name="city", other=at, neighbour="neighbour")), last_name=F.max("city"))
     )
-    return points.withColumn("home", cube_of("position", 2.0**_FINEST_SCALE)).join(shortlists, "home")
+    return checkpointed(bounds.join(leaders, "cube"))
 
 
 def with_cluster(

@@ -150,24 +150,10 @@ class Tracking:
     storms: DataFrame
     warnings: DataFrame
 
-    def tracks(self, listed: int = 5) -> DataFrame:
-        """The storms with the number of `cities_ahead`, and the `listed` most squarely in the path."""
-        order = ["off_path_km", "city"]
-        number = F.row_number().over(Window.partitionBy("storm_id").orderBy(*order))
-        leaders = (
-            self.warnings.withColumn("number", number)
-            .where(F.col("number") <= listed)
-            .groupBy("storm_id")
-            .agg(F.sort_array(F.collect_list(F.struct(*order)))["city"].alias("next_cities"))
-        )
-        sizes = self.warnings.groupBy("storm_id").agg(F.count("*").alias("cities_ahead"))
-        ahead = sizes.join(leaders, "storm_id")
-        return self.storms.join(ahead, "storm_id", "left").withColumns(
-            {
-                "cities_ahead": F.zeroifnull("cities_ahead"),
-                "next_cities": F.coalesce("next_cities", F.array().cast("array<string>")),
-            }
-        )
+    def tracks(self) -> DataFrame:
+        """One row per storm and `next_city` in its path; that is null for a storm with none ahead."""
+        ahead = self.warnings.select("storm_id", F.col("city").alias("next_city"), "off_path_km")
+        return self.storms.join(ahead, "storm_id", "left")
 
 
 def track_storms(readings: DataFrame) -> Tracking:
@@ -269,7 +255,7 @@ def _cities_ahead(
     expected = cells.join(storms.select("storm_id", "track_id", "drift"), "storm_id").select(
         "storm_id", "track_id", "hour", _on_surface(moved).alias("position")
     )
-    places = cities.select("city", position().alias("position"))
+    places = checkpointed(cities.select("city", position().alias("position")))
     return (
         pairs_within(expected, places, PATH_METRES)
         .groupBy("storm_id", "track_id", "hour", "city")

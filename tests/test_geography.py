@@ -7,10 +7,12 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.functions.geo import position
 from skyledger.functions.times import HOUR
 from skyledger.operators.components import connected_components
-from skyledger.operators.proximity import nearest_neighbours, with_cluster
+from skyledger.operators.proximity import nearest_neighbours, pairs_within, with_cluster
 from skyledger.operators.storms import track_storms
 from skyledger.plans.moments import NOW
 from skyledger.plans.shared_sql import READINGS
@@ -80,6 +82,9 @@ def test_nearest_neighbours_equal_an_all_pairs_search(spark):
         (89.5, 0, 0.5, 30),
         (0, 0, 30, 30),
     )
+    # A crowd of about a metre whose names follow its positions, so the first ones are just out of reach.
+    crowd = sorted(scattered((40, 20, 0.000005, 700)), key=lambda city: city["latitude"])
+    cities += [city | {"city": f"crowd {index:03}"} for index, city in enumerate(crowd)]
     expected = set()
     for city in cities:
         others = sorted((round(metres(city, c)), c["city"]) for c in cities if c is not city)
@@ -124,7 +129,23 @@ def test_a_storm_is_followed_across_the_date_line(spark):
     assert (storms[0]["heading_deg"], storms[0]["speed_kmh"]) == (None, None)
     for storm in storms[1:]:
         assert (storm["heading_deg"], storm["speed_kmh"]) == pytest.approx((90, 111.19), abs=0.01)
-    assert [storm["next_cities"] for storm in storms] == [[], ["10"], ["11"], ["12"]]
+    assert [storm["next_city"] for storm in storms] == [None, "10", "11", "12"]
+
+
+def test_every_city_ahead_of_a_storm_is_listed(spark):
+    ahead = [reading(f"{index:02}", latitude=0.01 * index, longitude=0.5) for index in range(20)]
+    stormy = reading("Stormy", latitude=0.1, longitude=0.4, wind_speed_kmh=80)
+    rows = records(track_storms(readings(spark, [stormy, *ahead])).tracks(), "next_city")
+    assert [(row["storm_id"], row["next_city"]) for row in rows] == [(0, city["city"]) for city in ahead]
+
+
+def test_a_crowded_cube_is_searched_by_many_tasks(spark):
+    north = F.when(F.col("id") % 3 == 0, 0.3 + F.col("id") * 1e-7).otherwise(20 + F.col("id") * 1e-4)
+    places = spark.range(150_000).select(F.col("id").alias("city"), position(north, F.lit(0.3)).alias("position"))
+    probe = spark.range(1).select(position(F.lit(0.3), F.lit(0.3)).alias("position"))
+    per_task = pairs_within(probe, places, 60_000).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 0.25 * sum(sizes)
 
 
 def test_a_standing_storm_has_no_heading(spark):
