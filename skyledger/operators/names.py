@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +15,20 @@ from skyledger.schemas import TEXT
 
 
 def folded_name(city: str = "city") -> Column:
-    """A name without outer spaces, in Unicode form NFC and lower case. Spark has no NFC itself."""
+    """A name without outer spaces, in Unicode form NFC and lower case.
 
-    @F.pandas_udf(TEXT)
-    def fold(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFC", name).lower(), na_action="ignore")
+    Spark has no NFC itself, so names that are not ASCII are folded in Python, each once per batch.
+    """
 
-    return fold(F.trim(city))
+    @F.arrow_udf(TEXT)
+    def fold(names: pa.Array) -> pa.Array:
+        distinct = names.dictionary_encode()
+        folded = [unicodedata.normalize("NFC", name).lower() for name in distinct.dictionary.to_pylist()]
+        return pa.array(folded, pa.string()).take(distinct.indices)
+
+    name = F.trim(city)
+    is_ascii = F.octet_length(name) == F.length(name)
+    return F.coalesce(fold(F.when(~is_ascii, name)), F.translate(name, ascii_uppercase, ascii_lowercase))
 
 
 def location_conflicts(locations: DataFrame) -> DataFrame:
