@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import checkpointed
+from skyledger.sources.scratch import checkpointed, written
 
 # At Spark's default of 10,000 rows per Arrow batch, a task holds a million edges at a time.
 BATCHES_PER_CHUNK = 100
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_ROOTS = "node long, root long"
 
 
 def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
@@ -21,24 +23,26 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
 
     Each task contracts the edges it holds, a chunk at a time. A node that turns up in several
     chunks joins their contracted parts; those joins form a much smaller graph, which is contracted
-    in the same way. The steps grow with the logarithm of a chain's length, not with the length.
+    in the same way, until a count shows that it fits in one chunk. The steps grow with the logarithm
+    of a chain's length, not with the length.
     A component's id is one of its nodes, but which one is left open.
     """
+    chunk_edges = batches_per_chunk * max(1, int(edges.sparkSession.conf.get(_BATCH_ROWS)))
     mappings = []
     while True:
-        ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        ends = written(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "edges")
+        if (count := ends.count()) <= chunk_edges:
+            break
         # Fully sorted, a task that is run again cuts the same chunks and picks the same roots.
         ends = ends.hint("rebalance", "a").sortWithinPartitions("a", "b")
-        roots = ends.mapInArrow(_root_finder(batches_per_chunk, len(mappings)), "node long, root long")
+        roots = ends.mapInArrow(_root_finder(batches_per_chunk, len(mappings)), _ROOTS)
         chosen = F.min_by("root", F.xxhash64("root", F.lit(len(mappings))))
         roots = checkpointed(roots.withColumn("component", chosen.over(Window.partitionBy("node"))))
         mappings.append(roots.select("node", "component").distinct())
-        edges = roots.where("root != component").select("root", "component").toDF("a", "b")
-        if edges.isEmpty():
-            break
-        edges = edges.distinct()
+        edges = roots.where("root != component").select("root", "component").toDF("a", "b").distinct()
 
-    components = mappings.pop()
+    roots = ends.coalesce(1).mapInArrow(_root_finder(count + 1, len(mappings)), _ROOTS)
+    components = written(roots.toDF("node", "component"), "components")
     for mapping in reversed(mappings):
         merged = mapping.join(components.toDF("component", "merged"), "component", "left")
         component = F.coalesce("merged", "component").alias("component")
