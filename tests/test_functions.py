@@ -13,7 +13,7 @@ from skyledger.functions import numbers, times
 from skyledger.functions.alerts import alert_colour, describe_code
 from skyledger.functions.units import to_fahrenheit, to_mph
 from skyledger.operators.readings import enrich
-from skyledger.rules import LEVELS, WEATHER_CODES, AlertRules, Tier
+from skyledger.rules import LEVELS, AlertRules, Tier
 from tests.feeds import reading, readings, records
 
 
@@ -122,9 +122,40 @@ def test_other_thresholds_change_level_and_message(spark):
 
 
 def test_lookups_have_defaults(spark):
+    # The WMO weather codes in words, spelled out apart from the library's own table.
+    described = {
+        0: "Clear sky",
+        1: "Mostly clear",
+        2: "Partly cloudy",
+        3: "Overcast",
+        45: "Fog",
+        48: "Depositing rime fog",
+        51: "Light drizzle",
+        53: "Moderate drizzle",
+        55: "Dense drizzle",
+        56: "Freezing drizzle",
+        57: "Dense freezing drizzle",
+        61: "Slight rain",
+        63: "Moderate rain",
+        65: "Heavy rain",
+        66: "Freezing rain",
+        67: "Heavy freezing rain",
+        71: "Slight snowfall",
+        73: "Moderate snowfall",
+        75: "Heavy snowfall",
+        77: "Snow grains",
+        80: "Rain showers",
+        81: "Moderate rain showers",
+        82: "Violent rain showers",
+        85: "Snow showers",
+        86: "Heavy snow showers",
+        95: "Thunderstorm",
+        96: "Thunderstorm with hail",
+        99: "Severe thunderstorm",
+    }
     codes = [*range(-1, 101), None]
     words = evaluate(spark, describe_code, codes, pa.int32())
-    assert words == [WEATHER_CODES.get(code, "Unknown") for code in codes]
+    assert words == [described.get(code, "Unknown") for code in codes]
     assert len(set(words)) == 29
     colours = evaluate(spark, alert_colour, [*LEVELS, None])
     assert colours == ["gray", "blue", "orange", "red", "gray"]
