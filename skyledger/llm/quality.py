@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 from skyledger.llm import corpus
-from skyledger.llm.batches import Words, chain, chunks, opens_run, owners_of, pack, unpack
+from skyledger.llm.batches import Words, chain, chunks, mix, opens_run, owners_of, pack, unpack
 from skyledger.operators.ordered import numbered
 from skyledger.operators.skew import on_all_cores
 
@@ -31,6 +31,11 @@ MAX_PERPLEXITY_RATIO = 1.1
 # this many n-grams does; otherwise length would count for more than quality.
 PASSAGE_N_GRAMS = 256
 _PIECES = 64
+_LONG_TOKEN = 16
+# Punctuation, digit, capital, small letter, and a byte of any other script.
+_BYTE_KINDS = np.array(
+    [sign.isalnum() + sign.isalpha() + sign.islower() for sign in map(chr, range(128))] + [4] * 128
+)
 
 
 def fit_log_ratios(marked: DataFrame, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
@@ -82,7 +87,9 @@ def importance(text: ColumnOrName, log_ratios: np.ndarray) -> Column:
     return weigh(text)
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed: str = "quality") -> DataFrame:
+def resample(
+    docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed: str = "quality"
+) -> DataFrame:
     """Draw `k` documents that resemble those whose `doc_id` is in `target_ids`.
 
     Returns per document `n_grams`, `log_weight`, the `gumbel_key`, its `rank` from 1 and `keep`.
@@ -117,10 +124,12 @@ def select_like(docs: DataFrame, target_ids: DataFrame, k: int | None = None) ->
 
 
 def hashed_ngrams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, its text's number, and the buckets of its unigram and of the bigram that it ends.
+    """For each token, its text's number, and the buckets of its unigram, its bigram and its shape.
 
     Tokens are words and runs of punctuation, in their own case. One that merely repeats the token
     before it becomes a ditto mark, so that the models see stuttering as one habit whatever the word.
+    Likewise the shape, a token's length and kind of last character, exposes shouting or number soup
+    whose single words are too rare to count.
     """
     words = Words.of(texts, with_symbols=True)
     tokens, owners = words.hashed(), owners_of(words.counts)
@@ -128,5 +137,7 @@ def hashed_ngrams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.nda
     tokens *= opens_text | opens_run(tokens)
     previous = np.roll(tokens, 1)
     previous[opens_text] = 1
-    grams = np.stack([tokens, chain(previous, tokens)])
+    kinds = _BYTE_KINDS.take(words.content.take(words.starts + words.lengths - 1))
+    shapes = mix((np.minimum(words.lengths, _LONG_TOKEN) << 8 | kinds).view(np.uint64))
+    grams = np.stack([tokens, chain(previous, tokens), shapes])
     return owners, (grams >> np.uint64(64 - bucket_bits)).view(np.int64)
