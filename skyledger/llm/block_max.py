@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.batches import offsets_of, opens_run, ranges, slices
+from skyledger.llm.batches import offsets_of, opens_run, owners_of, ranges, slices
 
 BLOCK_ROWS = 64
 _TERMS_AT_A_TIME = 4096
@@ -27,11 +27,12 @@ class Sparse(NamedTuple):
     @property
     def rows(self) -> np.ndarray:
         """The row of each value."""
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return owners_of(self.sizes)
 
     def where(self, wanted: np.ndarray) -> Sparse:
         """The same rows with only the `wanted` values."""
-        return Sparse(np.bincount(self.rows[wanted], minlength=len(self.sizes)), self.terms[wanted], self.values[wanted])
+        sizes = np.bincount(self.rows[wanted], minlength=len(self.sizes))
+        return Sparse(sizes, self.terms[wanted], self.values[wanted])
 
 
 class BlockMaxIndex:
@@ -75,13 +76,14 @@ class BlockMaxIndex:
                 seen = np.hstack([scores[live], self._score(queries, starts, live, blocks)])
                 seen_rows = np.hstack([rows[live], self.rows[blocks]])
                 best = np.lexsort((seen_rows, -seen), axis=1)[:, :k]
-                rows[live], scores[live] = np.take_along_axis(seen_rows, best, 1), np.take_along_axis(seen, best, 1)
+                rows[live] = np.take_along_axis(seen_rows, best, axis=1)
+                scores[live] = np.take_along_axis(seen, best, axis=1)
         return rows, scores
 
     def _score(self, queries: Sparse, starts: np.ndarray, live: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each live query with the rows of its block."""
         width = self.rows.shape[1]
-        entries, query = ranges(starts[live], queries.sizes[live]), np.repeat(np.arange(len(live)), queries.sizes[live])
+        entries, query = ranges(starts[live], queries.sizes[live]), owners_of(queries.sizes[live])
         lists = queries.terms[entries] * self.block_count + blocks[query]
         lengths = self.offsets[lists + 1] - self.offsets[lists]
         postings = ranges(self.offsets[lists], lengths)

@@ -32,7 +32,7 @@ Histogram = Iterable[tuple[int, int, int, float, float]]
 
 @dataclass
 class Tree:
-    """Nodes are numbered from 1. A row goes from `n` to `2n + 1` if its feature is above the cut, else `2n`."""
+    """The root is node 1. A row goes from `n` to `2n + 1` if its feature is above the cut, else to `2n`."""
 
     splits: dict[int, tuple[int, float]] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=dict)
@@ -50,7 +50,7 @@ class Tree:
         return np.array(values)[self.leaves(features)]
 
     def sql(self, names: Sequence[str], leaf: Callable[[int], str] | None = None, node: int = 1) -> str:
-        """The same for columns of those `names`, as an SQL expression; or else what `leaf` makes of a leaf."""
+        """The same as SQL on the columns `names`. With `leaf`, that says what each leaf gives."""
         if node not in self.splits:
             return leaf(node) if leaf else f"{self.values.get(node, 0.0)!r}D"
         feature, cut = self.splits[node]
@@ -72,17 +72,21 @@ def fit_arrays(features: np.ndarray, labels: np.ndarray, tree_count: int, depth:
     """Trees for a matrix of features without NaN. No rows give no trees."""
     if not len(labels):
         return []
-    cuts = [np.unique(np.quantile(column, _QUANTILES, method="inverted_cdf")).tolist() for column in features.T]
+    cuts = [
+        np.unique(np.quantile(column, _QUANTILES, method="inverted_cdf")).tolist() for column in features.T
+    ]
     bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(cuts, features.T)])
     shape = (1 << depth, len(cuts), BINS + 1)
     trees, margins = [], np.zeros(len(labels))
 
     def histogram(tree: Tree) -> Histogram:
-        cells = ((tree.leaves(features)[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins).ravel()
+        cells = np.ravel_multi_index((tree.leaves(features)[:, None], np.arange(shape[1]), bins), shape)
         fitted = sigmoid(margins)
-        first, second = (np.bincount(cells, each.repeat(shape[1])) for each in (fitted - labels, fitted * (1 - fitted)))
+        first = np.bincount(cells.ravel(), (fitted - labels).repeat(shape[1]))
+        second = np.bincount(cells.ravel(), (fitted * (1 - fitted)).repeat(shape[1]))
         filled = np.flatnonzero(second)
-        return zip(*(each.tolist() for each in (*np.unravel_index(filled, shape), first[filled], second[filled])))
+        columns = (*np.unravel_index(filled, shape), first[filled], second[filled])
+        return zip(*(column.tolist() for column in columns))
 
     while len(trees) < tree_count and (not trees or trees[-1].splits):
         trees.append(_grow(histogram, cuts, depth))
@@ -90,7 +94,9 @@ def fit_arrays(features: np.ndarray, labels: np.ndarray, tree_count: int, depth:
     return trees
 
 
-def fit_table(rows: DataFrame, names: Sequence[str], label: Column, tree_count: int, depth: int) -> list[Tree]:
+def fit_table(
+    rows: DataFrame, names: Sequence[str], label: Column, tree_count: int, depth: int
+) -> list[Tree]:
     """Trees for the feature columns `names`, which hold no null. Each level costs one aggregation."""
     rows = rows.select(*(F.col(name).cast("double") for name in names), label.cast("double").alias("_label"))
     rows = corpus.stored(rows, "training")
@@ -104,9 +110,12 @@ def fit_table(rows: DataFrame, names: Sequence[str], label: Column, tree_count:
     trees = []
 
     def histogram(tree: Tree) -> Histogram:
-        placed = rows.select(probability(trees, names).alias("p"), F.expr(tree.sql(names, str)).alias("node"), "_label", "_bins")
-        cells = placed.selectExpr("node", "posexplode(_bins) as (feature, bin)", "p", "_label")
-        return cells.groupBy("node", "feature", "bin").agg(F.expr("sum(p - _label)"), F.expr("sum(p * (1 - p))")).collect()
+        placed = rows.withColumns(
+            {"_fitted": probability(trees, names), "_node": F.expr(tree.sql(names, str))}
+        )
+        cells = placed.selectExpr("_node", "posexplode(_bins) as (feature, bin)", "_fitted", "_label")
+        first, second = F.expr("sum(_fitted - _label)"), F.expr("sum(_fitted * (1 - _fitted))")
+        return cells.groupBy("_node", "feature", "bin").agg(first, second).collect()
 
     while len(trees) < tree_count and (not trees or trees[-1].splits):
         trees.append(_grow(histogram, cuts, depth))

@@ -16,7 +16,7 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
-# At eight bytes each, a list of this many ids is 8 MB.
+# A hash table of this many ids takes well under 100 MB.
 MAX_BROADCAST_IDS = 1_000_000
 
 

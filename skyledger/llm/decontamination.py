@@ -126,7 +126,8 @@ class _Benchmark:
         here, there, length = (values[there.argsort()] for values in (here, there, length))
 
         doc_starts = offsets_of(words.counts + 1)
-        doc, item = doc_starts.searchsorted(there, "right") - 1, self.item_starts.searchsorted(here, "right") - 1
+        doc = doc_starts.searchsorted(there, "right") - 1
+        item = self.item_starts.searchsorted(here, "right") - 1
         fields = [there - doc_starts[doc], length, self.item_ids.take(item), here - self.item_starts[item]]
         matches = pa.StructArray.from_arrays(fields, ["start", "length", "item_id", "item_start"])
         return nest(matches, np.bincount(doc, minlength=len(words.counts)))

@@ -57,11 +57,12 @@ def fit_ranks(docs: DataFrame) -> np.ndarray:
 
     partial = on_all_cores(docs.select("text"), "text").mapInArrow(count, "entropy long, windows long")
     windows = dict(partial.groupBy("entropy").sum("windows").collect())
-    return np.argsort([windows.get(entropy, 0) for entropy in range(ENTROPY_CLASSES)], kind="stable").argsort()
+    counts = [windows.get(entropy, 0) for entropy in range(ENTROPY_CLASSES)]
+    return np.argsort(counts, kind="stable").argsort()
 
 
 def fingerprint(text: ColumnOrName, ranks: np.ndarray) -> Column:
-    """The digest of a whole text: its Bloom filters in Base64, about 4% of the text's size.
+    """The digest of a whole text: its Bloom filters in Base64, one for about every 9 KB.
 
     Equal texts have equal digests. A null or empty text has the empty digest, and a text shorter than
     a window is a single feature.
@@ -84,7 +85,8 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
 
     @F.arrow_udf("double")
     def compare_all(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(compare, firsts.fill_null("").to_pylist(), seconds.fill_null("").to_pylist()), "f8")
+        both = (digests.fill_null("").to_pylist() for digests in (firsts, seconds))
+        return pa.array(map(compare, *both), pa.float64())
 
     return compare_all(first, second)
 
@@ -151,18 +153,23 @@ def _chained_filters(hashes: np.ndarray, owners: np.ndarray, text_count: int) ->
     return [b64encode(filters[start:stop].tobytes()).decode() for start, stop in zip(chains, chains[1:])]
 
 
+def _filters_and_bits(digest: str) -> tuple[np.ndarray, np.ndarray]:
+    filters = np.frombuffer(b64decode(digest), np.uint64).reshape(-1, FILTER_BITS // 64)
+    return filters, np.bitwise_count(filters).sum(axis=1, dtype=float)
+
+
 def compare(first: str, second: str) -> float:
     """Each filter of the smaller digest takes its best match in the other; fuller filters weigh more."""
     if first == second or not (first and second):
         return float(first == second)
-    chains = (np.frombuffer(b64decode(each), np.uint64).reshape(-1, FILTER_BITS // 64) for each in sorted([first, second]))
-    counted = [(filters, np.bitwise_count(filters).sum(axis=1, dtype=float)) for filters in chains]
-    (own, own_bits), (others, other_bits) = sorted(counted, key=lambda digest: digest[1].sum())
+    chains = map(_filters_and_bits, sorted([first, second]))
+    (own, own_bits), (others, other_bits) = sorted(chains, key=lambda digest: digest[1].sum())
     total = 0.0
     for filter_, bits in zip(own, own_bits):
         shared = np.bitwise_count(others & filter_).sum(axis=1, dtype=float)
         chance = bits * other_bits / FILTER_BITS
-        noise = chance + NOISE_SIGMAS * np.sqrt(chance * (1 - bits / FILTER_BITS) * (1 - other_bits / FILTER_BITS))
+        variance = chance * (1 - bits / FILTER_BITS) * (1 - other_bits / FILTER_BITS)
+        noise = chance + NOISE_SIGMAS * np.sqrt(variance)
         # Less than one whole feature is no evidence, however empty the filters are.
         counts = (shared > noise) & (shared >= min(bits, BITS_PER_FEATURE))
         total += bits * ((shared - chance) / (bits - chance))[counts].max(initial=0)

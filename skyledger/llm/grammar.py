@@ -74,7 +74,7 @@ def compress(ids: np.ndarray) -> Grammar:
         least_count = max(MIN_PAIR_COUNT, min(least_count, counts[0]) // _COUNT_STEP)
         starts, counts = starts[counts >= least_count], counts[counts >= least_count]
         rank = np.full(len(sequence) + 1, len(counts), np.int32)
-        rank[1:][places.take(ranges(starts, counts))] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        rank[1:][places.take(ranges(starts, counts))] = np.arange(len(counts), dtype=np.int32).repeat(counts)
         chosen, pairs = _without_overlaps(rank, len(counts))
         if not len(chosen):
             break

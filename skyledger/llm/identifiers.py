@@ -29,7 +29,10 @@ _NUMBER_FORMATS = {
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
-        ("email", r"(?<![\w.%+-])[\w.%+-]++ ?(?:@|[\[(]at[\])]) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"),
+        (
+            "email",
+            r"(?<![\w.%+-])[\w.%+-]++ ?(?:@|[\[(]at[\])]) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
+        ),
         ("ip", r"(?<![\w.])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?!\w)"),
         ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)"),
         ("card", r"(?<!\w)[0-9](?:[ .-]?[0-9]){12,18}(?!\w)"),
@@ -87,7 +90,9 @@ def validated(text: str) -> Iterator[Span]:
                 yield Span("email", domain.start() - length, domain.end())
                 free_from = domain.end()
         for kind, pattern in _NUMBER_FORMATS.items():
-            yield from (Span(kind, *m.span()) for m in pattern.finditer(text, start, end) if passes_check(kind, m[0]))
+            for match in pattern.finditer(text, start, end):
+                if passes_check(kind, match[0]):
+                    yield Span(kind, *match.span())
 
 
 def candidates(text: str) -> list[Span]:

@@ -46,9 +46,11 @@ class Network:
     def untrained(cls, languages: list[str], filters: int, random: np.random.RandomState) -> Network:
         """A network with random weights."""
         pooled = filters * len(FILTER_WIDTHS)
-        banks = [random.randn(width * EMBEDDING, filters) / np.sqrt(width * EMBEDDING) for width in FILTER_WIDTHS]
+        input_sizes = [width * EMBEDDING for width in FILTER_WIDTHS]
+        banks = [random.randn(size, filters) / np.sqrt(size) for size in input_sizes]
         output = random.randn(pooled, len(languages)) / pooled
-        weights = [random.randn(256, EMBEDDING) / 4, *banks, np.zeros(pooled), output, np.zeros(len(languages))]
+        embedding = random.randn(256, EMBEDDING) / 4
+        weights = [embedding, *banks, np.zeros(pooled), output, np.zeros(len(languages))]
         return cls(languages, [each.astype(np.float32) for each in weights])
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -72,8 +74,9 @@ class Network:
             d_response = d_response.reshape(len(inputs), -1)
             d_banks.append(inputs[:, : len(bank)].T @ d_response)
             d_inputs[:, : len(bank)] += d_response @ bank.T
-        d_embedding = [np.bincount(grams.ravel(), column, 256) for column in d_inputs.reshape(-1, EMBEDDING).T]
-        return [np.column_stack(d_embedding), *d_banks, d_pooled.sum(axis=0), hidden.T @ d_logits, d_logits.sum(axis=0)]
+        d_bytes = d_inputs.reshape(-1, EMBEDDING)
+        d_embedding = np.column_stack([np.bincount(grams.ravel(), column, 256) for column in d_bytes.T])
+        return [d_embedding, *d_banks, d_pooled.sum(axis=0), hidden.T @ d_logits, d_logits.sum(axis=0)]
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The bytes under the widest filter, their embeddings, and per width: place x window x filter."""
@@ -165,10 +168,11 @@ def _training_windows(labelled: DataFrame, max_texts: int) -> DataFrame:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are over {MAX_LANGUAGES} different languages")
     shares = (F.when(F.col("lang") == lang, max_texts / len(sizes) / size) for lang, size in sizes)
-    drawn = labelled.where((corpus.uniform("text", "language") < F.coalesce(*shares, F.lit(0))) & _has_letter("text"))
+    is_drawn = corpus.uniform("text", "language") < F.coalesce(*shares, F.lit(0))
+    drawn = labelled.where(is_drawn & _has_letter("text"))
     content = F.col("text").cast("binary")
     room = F.greatest(F.length(content) - WINDOW // 4, F.lit(1))
-    starts = (F.pmod(F.xxhash64(content, F.lit(number)), room).cast("int") for number in range(WINDOWS_PER_TEXT))
-    windows = F.array(*(F.substring(content, start + 1, WINDOW) for start in starts))
+    starts = (F.pmod(F.xxhash64(content, F.lit(number)), room) for number in range(WINDOWS_PER_TEXT))
+    windows = F.array(*(F.substring(content, start.cast("int") + 1, WINDOW) for start in starts))
     distinct = drawn.select("lang", F.explode(windows).alias("window")).distinct()
     return distinct.orderBy(F.xxhash64("lang", "window")).limit(max_texts * WINDOWS_PER_TEXT)

@@ -104,7 +104,8 @@ def _rake(cells: DataFrame, names: list[str], shares: Shares, budget: float) ->
             return rows.withColumn("_total", F.sum(value).over(Window.partitionBy(*keys)))
         if not keys:
             return rows.withColumn("_total", F.lit(rows.agg(F.sum(value)).first()[0]))
-        return _look_up(rows, corpus.stored(rows.groupBy(*keys).agg(F.sum(value).alias("_total")), "totals"), keys)
+        totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
+        return _look_up(rows, corpus.stored(totals, "totals"), keys)
 
     def gathered(rows: DataFrame) -> DataFrame:
         return rows.coalesce(1) if few else rows
@@ -137,7 +138,8 @@ def _share(name: str, stated: Mapping[object, float] | None) -> Column:
     """The unscaled target share of a value of a dimension, given its `_size` in tokens."""
     if stated is None:
         return F.pow("_size", SMOOTHING)
-    return F.coalesce(*(F.when(F.col(name).eqNullSafe(value), part) for value, part in stated.items()), F.lit(0.0))
+    parts = (F.when(F.col(name).eqNullSafe(value), part) for value, part in stated.items())
+    return F.coalesce(*parts, F.lit(0.0))
 
 
 def _look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from skyledger.functions.columns import ColumnOrName
 from skyledger.llm import corpus
@@ -22,6 +24,7 @@ from skyledger.llm.batches import chunks
 from skyledger.llm.boosting import Tree, fit_arrays, margin
 from skyledger.llm.calibration import Calibration
 from skyledger.llm.identifiers import CLUE, KINDS, Span, candidates, features, validated
+from skyledger.schemas import DOUBLE, FLAG, LONG, TEXT, schema
 
 MAX_CANDIDATES = 20_000
 TREES = 30
@@ -30,7 +33,8 @@ CALIBRATION_SHARE = 0.25
 # Missing an identifier is taken to be this many times worse than redacting something harmless.
 MISS_COST = 2.0
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64(), "validated": pa.bool_()}))
+_SPANS = ArrayType(schema(kind=TEXT, start=LONG, end=LONG, probability=DOUBLE, validated=FLAG))
+_CANDIDATES = "text_hash long, kind string, start long, end long, right boolean, features array<double>"
 
 
 @dataclass(frozen=True)
@@ -42,28 +46,16 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
-def fit(annotated: DataFrame, max_candidates: int = MAX_CANDIDATES, miss_cost: float = MISS_COST) -> SpanModel:
+def fit(
+    annotated: DataFrame, max_candidates: int = MAX_CANDIDATES, miss_cost: float = MISS_COST
+) -> SpanModel:
     """Learn from at most `max_candidates` candidates in rows of a `text` and all its true `spans`.
 
     Spans are structs of `kind`, `start` and `end`. A candidate is right if it equals one; null spans
     mean that there are none. A kind without any true span is left to the strict formats.
     """
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                {"text_hash": row["text_hash"], "kind": span.kind, "start": span.start, "end": span.end}
-                | {"right": span in truth, "features": list(map(float, features(row["text"], span)))}
-                for row in batch.to_pylist()
-                for truth in [{Span(*map(true.get, Span._fields)) for true in row["spans"] or () if true}]
-                for span in candidates(row["text"])
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
     texts = annotated.select("text", "spans", F.xxhash64("text").alias("text_hash")).where("text is not null")
-    schema = "text_hash long, kind string, start long, end long, right boolean, features array<double>"
-    described = corpus.stored(texts.mapInArrow(describe, schema).distinct(), "candidates")
+    described = corpus.stored(texts.mapInArrow(_labelled_candidates, _CANDIDATES).distinct(), "candidates")
     drawn = corpus.sample(described, F.struct("text_hash", "kind", "start", "end"), max_candidates)
     table = drawn.withColumn("held", corpus.uniform("text_hash", "calibration") < CALIBRATION_SHARE).toArrow()
     if not table.num_rows:
@@ -74,14 +66,25 @@ def fit(annotated: DataFrame, max_candidates: int = MAX_CANDIDATES, miss_cost: f
     trees = fit_arrays(matrix[~held], right[~held], TREES, DEPTH)
     margins = margin(trees, matrix)
     calibration = Calibration.fit(margins[held], right[held])
-    thresholds = {
-        kind: cheapest_threshold(calibration(margins[own]), right[own], miss_cost)
-        for kind in sorted(set(kinds[right]))
-        for own in [held & (kinds == kind)]
-    }
+    thresholds = {}
+    for kind in sorted(set(kinds[right])):
+        own = held & (kinds == kind)
+        thresholds[kind] = cheapest_threshold(calibration(margins[own]), right[own], miss_cost)
     return SpanModel(trees, calibration, thresholds)
 
 
+def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            truth = {Span(span["kind"], span["start"], span["end"]) for span in row["spans"] or () if span}
+            for span in candidates(row["text"]):
+                judged = {"right": span in truth, "features": np.array(features(row["text"], span), float)}
+                found.append({"text_hash": row["text_hash"], **span._asdict(), **judged})
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
 def cheapest_threshold(probabilities: np.ndarray, right: np.ndarray, miss_cost: float) -> float:
     """The threshold whose errors cost least; of several, the nearest to what perfect calibration implies."""
     choices = np.arange(1, 100) / 100
@@ -98,7 +101,7 @@ def find_spans(text: ColumnOrName, model: SpanModel) -> Column:
     the likeliest wins, then the longest. A null or empty text has no spans.
     """
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long, probability: double, validated: boolean>>")
+    @F.arrow_udf(_SPANS)
     def find(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_spans_of(chunk, model) for _, chunk in chunks(texts)])
 
@@ -132,9 +135,10 @@ def _spans_of(chunk: pa.Array, model: SpanModel) -> pa.Array:
 
     found = [[]] * len(chunk)
     for row, text, spans in zip(rows, texts, proposed):
-        likely = [(span, chance) for span, chance in zip(spans, probabilities) if chance >= model.thresholds[span.kind]]
+        scored = zip(spans, probabilities)
+        likely = [(span, chance) for span, chance in scored if chance >= model.thresholds[span.kind]]
         found[row] = _select(text, likely)
-    return pa.array(found, _SPANS)
+    return pa.array(found, to_arrow_type(_SPANS))
 
 
 def _select(text: str, likely: list[tuple[Span, float]]) -> list[tuple]:

@@ -32,12 +32,13 @@ URL_RULES = (
 )
 
 
-def token_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write `docs` as token files to a working folder; return each one's place and CRC-32 as read back.
+def token_checksums(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write `docs` as token files, and return each one's place and CRC-32 as read back.
 
+    Without a `path`, the files go to a working folder that lasts until the application ends.
     `tokenizer_dir` holds `TOKENIZER`, and defaults to the environment's TOKENIZER_DIR.
     """
-    path = new_folder(docs.sparkSession, "tokens")
+    path = path or new_folder(docs.sparkSession, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     token_files.write_tokens(docs, path, tokenizer, END_ID, by_word=True)
     written = token_files.read_tokens(docs.sparkSession, path)

@@ -23,7 +23,7 @@ from skyledger.llm.batches import Words, chain, chunks, mix, offsets_of, opens_r
 SHARD_BYTES = 4 << 20
 _SHARDS_PER_BUCKET = 2
 # A shingle's bucket follows from the high bits of its hash, so only the low bytes have to travel.
-# Two shingles of one bucket agree in these with a chance of about 1 in 200 million.
+# About one shingle in 200 million agrees in these with another of its bucket.
 _SENT_BYTES = 6
 _POOL_BITS = 12
 _SHINGLES_AT_A_TIME = 512
@@ -46,7 +46,8 @@ class Shingles(NamedTuple):
         distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
         entries = np.sort(owners_of(np.concatenate(sizes)) << 32 | places)
         first = np.flatnonzero(opens_run(entries))
-        return cls(distinct, entries[first] >> 32, entries[first] & 0xFFFFFFFF, np.diff(first, append=len(entries)))
+        counts = np.diff(first, append=len(entries))
+        return cls(distinct, entries[first] >> 32, entries[first] & 0xFFFFFFFF, counts)
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +74,9 @@ def inverse_frequency(documents: np.ndarray, total: int) -> np.ndarray:
     return 2 - np.log(documents) / math.log(max(total, 2))
 
 
-def shared_vectors(texts: DataFrame, width: int, min_share: float, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def shared_vectors(
+    texts: DataFrame, width: int, min_share: float, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """The TF-IDF vectors of the documents that have `min_share` of their weight in repeated shingles.
 
     No other document can reach that similarity with any. `weight` is a vector's total, and `shared`
@@ -90,7 +93,8 @@ def shared_vectors(texts: DataFrame, width: int, min_share: float, shard_bytes:
         low_bytes = shingles.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
         counts = np.bincount(shingles.places).astype(np.float32)
         address = {"bucket": buckets, "shard": pa.repeat(shard["shard"][0], len(buckets))}
-        return pa.table(address | {"keys": pack(low_bytes.ravel(), sizes * _SENT_BYTES), "counts": pack(counts, sizes)})
+        keys = pack(low_bytes.ravel(), sizes * _SENT_BYTES)
+        return pa.table(address | {"keys": keys, "counts": pack(counts, sizes)})
 
     def add_up(bucket: pa.Table) -> pa.Table:
         counts, sizes = unpack(bucket["counts"], np.float32)
@@ -114,7 +118,9 @@ def shared_vectors(texts: DataFrame, width: int, min_share: float, shard_bytes:
     return shards.cogroup(replies.groupBy("home")).applyInArrow(weigh, _VECTORS)
 
 
-def _vectors(ids: pa.ChunkedArray, shingles: Shingles, documents: np.ndarray, total: int, min_share: float) -> pa.Table:
+def _vectors(
+    ids: pa.ChunkedArray, shingles: Shingles, documents: np.ndarray, total: int, min_share: float
+) -> pa.Table:
     weights = (shingles.counts * inverse_frequency(documents.astype(float), total)).astype(np.float32)
     weight = np.bincount(shingles.owners, weights)
     shared = np.bincount(shingles.owners, weights * (documents > 1))

@@ -36,6 +36,7 @@ _SHARDS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule long, symbol_bytes int, rules binary, lengths binary, sequence binary"
 )
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _INDEX = "part int, part_start long"
 
 
@@ -100,7 +101,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             places = {"doc_id": shard["doc_ids"], "start": shard["start"] + offsets_of(counts)[:-1]}
             yield pa.record_batch(places | {"n_tokens": counts, "ids": pack(grammar.decode(), counts)})
 
-    return _placed_shards(spark, path).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return _placed_shards(spark, path).mapInArrow(decode, _DOCUMENTS)
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:

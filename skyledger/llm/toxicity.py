@@ -62,10 +62,12 @@ def fit(
     ignored; a document or a text that is labelled twice counts once, as toxic if either label says so.
     """
     texts = on_all_cores(corpus.identified(docs.select("doc_id", "text")), "doc_id")
-    labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
-    labels = corpus.stored(corpus.sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", max_examples), "labels")
-    examples = corpus.marked(corpus.only(texts, labels), labels.where("toxic"), "toxic")
-    examples = examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.bool_or("toxic").alias("toxic"))
+    any_toxic = F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic")
+    labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(any_toxic)
+    drawn = corpus.sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", max_examples)
+    drawn = corpus.stored(drawn, "labels")
+    examples = corpus.marked(corpus.only(texts, drawn), drawn.where("toxic"), "toxic")
+    examples = examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), any_toxic)
     examples = corpus.stored(examples, "examples")
 
     terms = _candidate_terms(examples, max_terms)
@@ -108,7 +110,8 @@ def count_terms(texts: pa.Array, terms: np.ndarray) -> Sparse:
     sieve[terms & (len(sieve) - 1)] = True
     likely = np.flatnonzero(sieve.take(hashes & (len(sieve) - 1)))
     places = np.minimum(terms.searchsorted(hashes[likely]), len(terms) - 1)
-    cells, counts = np.unique((owners[likely] << 32 | places)[terms[places] == hashes[likely]], return_counts=True)
+    is_known = terms[places] == hashes[likely]
+    cells, counts = np.unique((owners[likely] << 32 | places)[is_known], return_counts=True)
     return Sparse(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, counts)
 
 
@@ -120,7 +123,8 @@ def unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
 
 
 def _judged(texts: pa.Array, model: Examples, index: BlockMaxIndex) -> pa.Array:
-    rows, similarities = index.search(unit_vectors(count_terms(texts, model.terms), model.idf), model.neighbours)
+    vectors = unit_vectors(count_terms(texts, model.terms), model.idf)
+    rows, similarities = index.search(vectors, model.neighbours)
     found = similarities > 0
     fields = [model.doc_ids[rows[found]], np.minimum(similarities[found], 1), model.toxic[rows[found]]]
     evidence = nest(pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "toxic"]), found.sum(axis=1))
@@ -135,7 +139,12 @@ def _vote(rows: np.ndarray, similarities: np.ndarray, toxic: np.ndarray) -> np.n
 
 
 def _learn(
-    terms: np.ndarray, idf: np.ndarray, doc_ids: np.ndarray, toxic: np.ndarray, counts: Sparse, neighbours: int
+    terms: np.ndarray,
+    idf: np.ndarray,
+    doc_ids: np.ndarray,
+    toxic: np.ndarray,
+    counts: Sparse,
+    neighbours: int,
 ) -> Examples:
     """Calibrate on votes for each fold, from terms and neighbours that only the other folds chose."""
 
@@ -150,7 +159,8 @@ def _learn(
         index = BlockMaxIndex(vectors.where(~held[vectors.rows]), len(terms))
         votes += _vote(*index.search(vectors.where(held[vectors.rows]), neighbours), toxic)
     idf = telling_idf(np.ones(len(toxic), bool))
-    return Examples(terms, idf, doc_ids, toxic, unit_vectors(counts, idf), neighbours, Calibration.fit(votes, toxic))
+    calibration = Calibration.fit(votes, toxic)
+    return Examples(terms, idf, doc_ids, toxic, unit_vectors(counts, idf), neighbours, calibration)
 
 
 def _association(in_toxic, in_clean, toxic: int, clean: int, maths):
@@ -177,12 +187,14 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
                 cells = np.sort(owners << 32 | places)
                 cells = cells[opens_run(cells)]
                 toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[cells >> 32]
-                sides = (np.bincount(cells[side] & 0xFFFFFFFF, minlength=len(terms)) for side in (toxic, ~toxic))
+                places = cells & 0xFFFFFFFF
+                sides = (np.bincount(places[side], minlength=len(terms)) for side in (toxic, ~toxic))
                 yield pa.record_batch([terms, *sides], ["term", "in_toxic", "in_clean"])
 
     totals = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    terms = on_all_cores(examples, "doc_id").mapInArrow(count, "term long, in_toxic long, in_clean long").groupBy("term")
-    terms = terms.agg(_association(F.sum("in_toxic"), F.sum("in_clean"), *totals, F).alias("g"))
+    partial = on_all_cores(examples, "doc_id").mapInArrow(count, "term long, in_toxic long, in_clean long")
+    association = _association(F.sum("in_toxic"), F.sum("in_clean"), *totals, F)
+    terms = partial.groupBy("term").agg(association.alias("g"))
     best = terms.where(F.col("g") >= CANDIDATE_G).orderBy(F.desc("g"), "term").limit(max_terms)
     return np.sort(np.array([row.term for row in best.collect()], np.int64))
 
@@ -193,7 +205,7 @@ def _counted(examples: DataFrame, terms: np.ndarray) -> DataFrame:
             for rows, texts in chunks(batch["text"]):
                 sizes, places, counts = count_terms(texts, terms)
                 vectors = {"terms": nest(pa.array(places), sizes), "counts": nest(pa.array(counts), sizes)}
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "toxic": batch["toxic"][rows]} | vectors)
+                yield pa.record_batch({name: batch[name][rows] for name in ("doc_id", "toxic")} | vectors)
 
     return examples.mapInArrow(count, "doc_id long, toxic boolean, terms array<long>, counts array<long>")
 
@@ -208,4 +220,5 @@ def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
 
     partial = texts.select("text").mapInArrow(count, "term long, documents long")
     documents = dict(partial.groupBy("term").sum("documents").collect())
-    return 1 + np.log((1 + texts.count()) / (1 + np.array([documents.get(term, 0) for term in range(len(terms))])))
+    frequencies = np.array([documents.get(term, 0) for term in range(len(terms))])
+    return 1 + np.log((1 + texts.count()) / (1 + frequencies))

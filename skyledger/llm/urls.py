@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, as_column, named
+from skyledger.functions.columns import ColumnOrName, named
 from skyledger.llm import boosting, corpus
 from skyledger.operators.skew import broadcast_if_small
 
@@ -42,7 +42,8 @@ class Rule(NamedTuple):
 
 def url_parts(url: ColumnOrName) -> dict[str, Column]:
     """The `host`, from the first `://` on and with A-Z lower-cased, and the `path`; else both empty."""
-    host, path = (F.coalesce(F.regexp_extract(url, "://([^/?#]*+)([^?#]*+)", part), F.lit("")) for part in (1, 2))
+    url = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*+)([^?#]*+)", part) for part in (1, 2))
     return {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
 
 
@@ -120,10 +121,11 @@ def judge_urls(
 
     is_blocked, lexical = F.col("verdict") == BLOCK, lexical_features()
     urls, statistics = _with_suffix_statistics(urls, is_blocked)
-    examples = urls.where("verdict is not null").select("url", "host", "path", "verdict", *statistics).distinct()
-    examples = corpus.sample(examples, F.struct("url", "verdict"), max_examples).withColumns(lexical)
+    examples = urls.where("verdict is not null").select("url", "host", "path", "verdict", *statistics)
+    examples = corpus.sample(examples.distinct(), F.struct("url", "verdict"), max_examples)
     names = [*lexical, *statistics]
-    score = boosting.probability(boosting.fit_table(examples, names, is_blocked, trees, depth), names)
+    fitted = boosting.fit_table(examples.withColumns(lexical), names, is_blocked, trees, depth)
+    score = boosting.probability(fitted, names)
 
     scored = urls.where("is_page").withColumns(lexical).withColumn("block_score", score)
     verdict = F.coalesce("verdict", F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW))
