@@ -7,9 +7,12 @@ without a `doc_id` go, rows that share one are one document, and an empty table
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import corpus, decontamination, mixing, near_duplicates, quality, queries
+from skyledger.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write compressed token files, and return each document's place and checksum in them."""
-    return queries.token_checksums(docs)
+    return queries.token_checksums(docs, path)
 
 
 STAGES = [
@@ -46,9 +49,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written as Parquet and read by the next.
+
+    The token files stay in `token_folder`, if one is given.
+    """
     docs = corpus.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = corpus.stored(stage(spark, docs, sf_dir), name)
+        settings = {"path": token_folder} if stage is encode_tokens else {}
+        docs = corpus.stored(stage(spark, docs, sf_dir, **settings), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn a folder of corpus tables into training tokens.")
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="a new folder for the token files")
+    args = parser.parse_args()
+    encoded = run(build_session(), args.data_dir, args.token_folder)
+    encoded.selectExpr("count(*) as documents", "sum(n_tokens) as tokens").show()
+
+
+if __name__ == "__main__":
+    main()
