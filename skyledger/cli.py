@@ -176,7 +176,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     plan = QUERIES[args.name]
     train_before = args.train_before or (args.now and args.now - DAY)
-    rows = plan(spark, args.data_dir, **_taken_by(plan, now=args.now, start=args.start, train_before=train_before))
+    settings = _taken_by(plan, now=args.now, start=args.start, train_before=train_before)
+    rows = plan(spark, args.data_dir, **settings)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -217,7 +218,9 @@ def _add_trigger(command: ArgumentParser, default: timedelta) -> None:
 
 
 def _add_repeat(command: ArgumentParser, default: float | None = None) -> None:
-    command.add_argument("--every", type=float, default=default, metavar="SECONDS", help="repeat after this pause")
+    command.add_argument(
+        "--every", type=float, default=default, metavar="SECONDS", help="repeat after this pause"
+    )
 
 
 def _add_polls(command: ArgumentParser) -> None:
@@ -301,7 +304,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--output", help="write Parquet to this new folder, instead of showing")
     _add_now(command)
     command.add_argument("--start", type=_moment, help="where a timeline begins")
-    command.add_argument("--train-before", type=_moment, help="where training ends (default: a day before now)")
+    command.add_argument(
+        "--train-before", type=_moment, help="where training ends (default: a day before now)"
+    )
     return parser
 
 

@@ -54,8 +54,9 @@ def pairs_within(probes: DataFrame, places: DataFrame, metres: float) -> DataFra
     """
     side = 2.0 * metres
     placed = places.withColumns({"cube": cube_of("position", side), "other": F.col("position")})
+    searches = _with_cubes_in_reach(probes, float(metres), side)
     return (
-        spread_join(placed.drop("position"), _with_cubes_in_reach(probes, float(metres), side), ["cube"], "city")
+        spread_join(placed.drop("position"), searches, ["cube"], "city")
         .withColumn("metres", great_circle_metres("position", "other"))
         .where(F.col("metres") <= metres)
         .drop("cube", "position", "other")
@@ -158,8 +159,9 @@ def _leading_sites(sites: DataFrame, side: float, wanted: int) -> DataFrame:
             has_more=F.count("*") > wanted,
         )
     )
+    site = record(name="city", other=at, neighbour="neighbour")
     leaders = _first_by_name(cubed, wanted, "cube").groupBy("cube").agg(
-        *named(leaders=F.collect_list(record(name="city", other=at, neighbour="neighbour")), last_name=F.max("city"))
+        *named(leaders=F.collect_list(site), last_name=F.max("city"))
     )
     return checkpointed(bounds.join(leaders, "cube"))
 

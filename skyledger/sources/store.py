@@ -223,7 +223,8 @@ class WeatherStore(TableSet):
         for table in WEATHER_TABLES:
             leaving = base.read(table).join(retired, "city", "left_semi")
             days = base.days_touched(table, leaving) if table.dated_by else None
-            changes.append(base.replace(table, base.read(table, days).join(retired, "city", "left_anti"), days))
+            staying = base.read(table, days).join(retired, "city", "left_anti")
+            changes.append(base.replace(table, staying, days))
         return self.commit(base, changes)
 
     def purge(self, now: datetime, retention: timedelta = RETENTION) -> Version:

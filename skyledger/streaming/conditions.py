@@ -253,7 +253,8 @@ def read_closing_hours(tables: TableSet) -> DataFrame:
     """All hours that `keep_closing_hours` has seen, whether each `is_closed`, and its late readings."""
     version = tables.latest()
     counts = named(reading_count=F.lit(0), alert_count=F.lit(0), late_count=F.lit(1))
-    late = version.read(LATE_READINGS).select("city", floor_time("observed_at", HOUR).alias("hour_start"), *counts)
+    late_hour = floor_time("observed_at", HOUR).alias("hour_start")
+    late = version.read(LATE_READINGS).select("city", late_hour, *counts)
     closed = _add_up_hours(version.read(CLOSED_HOURS).unionByName(late, allowMissingColumns=True))
     still_open = version.read(OPEN_HOURS).withColumn("is_closed", F.lit(False))
     city, hour_start, *figures, _ = HOURLY_STATS.schema.names

@@ -103,8 +103,9 @@ def consume_stream(
             accepted = batch.where(usable).drop("msg_key", "msg_value", "reason")
             accepted = accepted.withColumn("load_number", F.lit(load_number(base, streamed=True)))
             log = enrich(numbered(accepted, _ADDRESS, "id", last_id(base) + 1, accepted_count), rules)
+            last_arrivals = last_by(accepted, ["city"], ["msg_timestamp", *_ADDRESS])
             made += [
-                base.append(CURRENT, enrich(last_by(accepted, ["city"], ["msg_timestamp", *_ADDRESS]), rules)),
+                base.append(CURRENT, enrich(last_arrivals, rules)),
                 base.append(HISTORY, log),
                 take_ids(base, last_id(base) + accepted_count, streamed=True),
             ]

@@ -43,8 +43,8 @@ def start_producer(
         if topics.holds(delivery):
             discard(rows)
         else:
-            merged = rows.groupBy("poll_id").agg(*(F.first(name, True).alias(name) for name in ("poll", "is_new")))
-            fresh = merged.where("is_new").select("poll_id", "poll.*")
+            merged = (F.first(name, ignorenulls=True).alias(name) for name in ("poll", "is_new"))
+            fresh = rows.groupBy("poll_id").agg(*merged).where("is_new").select("poll_id", "poll.*")
             topics.publish(polls.to_messages(fresh, locations, topic), delivery)
 
     return start(contents.unionByName(news, allowMissingColumns=True), checkpoint, deliver, every, "update")

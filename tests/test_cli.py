@@ -118,13 +118,19 @@ def test_live_tables_agree_with_the_consumer_on_a_city_in_two_partitions(spark,
         run(f"keep {job} --topic-folder {tmp_path}/topics --output {tmp_path}/live --once")
     live = TableSet(spark, tmp_path / "live")
     assert WeatherStore(spark, tmp_path / "store").tables().current.first().wind_speed_kmh == 5
-    assert live.read(LATEST_READINGS).first().wind_speed_kmh == live.read(COUNTRY_KPIS).first().max_wind_kmh == 5
-    assert [row["change_kind"] for row in records(live.read(LEVEL_CHANGES), "to_level")] == ["cleared", "raised"]
+    assert live.read(
+        LATEST_READINGS
+    ).first().wind_speed_kmh == live.read(COUNTRY_KPIS).first().max_wind_kmh == 5
+    assert [row["change_kind"] for row in records(live.read(LEVEL_CHANGES), "to_level")] == [
+        "cleared", "raised"
+    ]
 
 
 def test_a_model_can_be_trained_on_newer_readings_and_warns_if_it_is_not(tmp_path, run, caplog, capsys):
     later = NOW + 30 * DAY
-    measured = {"temperature_c": 9, "humidity_pct": 95, "precipitation_mm": 4, "wind_speed_kmh": 9, "weather_code": 63}
+    measured = {
+        "temperature_c": 9, "humidity_pct": 95, "precipitation_mm": 4, "wind_speed_kmh": 9, "weather_code": 63
+    }
     write_feed(tmp_path, readings=[{"ingest_seq": 1, **reading(observed_at=later, **measured)}])
     run(f"query infer_condition_group {tmp_path} --train-before {(later + DAY).isoformat()}")
     assert "cloudy" not in capsys.readouterr().out and "Nothing to learn" not in caplog.text

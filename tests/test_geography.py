@@ -141,7 +141,9 @@ def test_every_city_ahead_of_a_storm_is_listed(spark):
 
 def test_a_crowded_cube_is_searched_by_many_tasks(spark):
     north = F.when(F.col("id") % 3 == 0, 0.3 + F.col("id") * 1e-7).otherwise(20 + F.col("id") * 1e-4)
-    places = spark.range(150_000).select(F.col("id").alias("city"), position(north, F.lit(0.3)).alias("position"))
+    places = spark.range(150_000).select(
+        F.col("id").alias("city"), position(north, F.lit(0.3)).alias("position")
+    )
     probe = spark.range(1).select(position(F.lit(0.3), F.lit(0.3)).alias("position"))
     per_task = pairs_within(probe, places, 60_000).groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in per_task.collect()]

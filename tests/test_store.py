@@ -125,7 +125,9 @@ def test_folders_of_an_earlier_run_are_reported_but_never_deleted_or_copied(spar
 
 
 def test_log_files_are_ordered_by_city_and_then_time(spark, tmp_path):
-    rows = [reading(city, NOW - hours * HOUR, wind_speed_kmh=60) for hours in (1, 2) for city in ("Bree", "Avel")]
+    rows = [
+        reading(city, NOW - hours * HOUR, wind_speed_kmh=60) for hours in (1, 2) for city in ("Bree", "Avel")
+    ]
     WeatherStore(spark, tmp_path).load(readings(spark, rows).coalesce(1))
     for log in ("weather_history", "weather_alerts"):
         (file,) = (tmp_path / log).rglob("*.parquet")
@@ -138,7 +140,9 @@ def test_retiring_compares_names_exactly_and_a_second_run_commits_nothing(spark,
     locations = frame(spark, "locations", [{"city": city} for city in ("Avel", "Avel", "", None)])
     first = store.retire(locations)
     assert sizes(store) == (2, 2, 2)
-    assert [(row["id"], row["city"]) for row in records(store.tables().alerts, "id")] == [(0, ""), (1, "Avel")]
+    assert [(row["id"], row["city"]) for row in records(store.tables().alerts, "id")] == [
+        (0, ""), (1, "Avel")
+    ]
     assert store.retire(locations).number == first.number
 
 

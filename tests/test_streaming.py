@@ -119,7 +119,9 @@ def test_the_backlog_is_never_opened_and_a_late_poll_with_a_lower_id_is_consumed
     feed = Feed(spark, tmp_path / "with space")
 
     def deliver_and_consume(*polls):
-        feed.topics.publish(frame(spark, "topic_messages", [message(poll, sent(str(poll))) for poll in polls]))
+        feed.topics.publish(
+            frame(spark, "topic_messages", [message(poll, sent(str(poll))) for poll in polls])
+        )
         start_consumer(feed.topics, feed.store, every=None, clock=lambda: NOW).awaitTermination()
 
     # A deliberately corrupted file, made up for the test: opening it would stop the stream.

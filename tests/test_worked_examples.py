@@ -48,7 +48,9 @@ CASES = {
     ),
     "topic_partition_load": case(
         [(0, 4, 12, 2, "A", 0.5)],
-        topic_messages=[message(n, b"abc") | {"msg_key": key} for n, key in enumerate((b"A", b"B", b"A", None))],
+        topic_messages=[
+            message(n, b"abc") | {"msg_key": key} for n, key in enumerate((b"A", b"B", b"A", None))
+        ],
     ),
     "message_field_drift": case(
         [("temp", False, 1, 0, 1, NOW, NOW), ("temperature_c", True, 3, 1, 1, NOW, NOW)],
@@ -67,7 +69,9 @@ CASES = {
             ("A", at(3.25), at(3.25), 1, "advisory", at(3.25), None),
             ("A", at(3.75), at(3.75), 1, "severe", at(3.75), 101),
         ],
-        readings=[seen(0, 0, 51), seen(1, 0, 71), seen(2, 0, 80), seen(3.25, 36), seen(3.5, 35), seen(3.75, 0, 101)],
+        readings=[
+            seen(0, 0, 51), seen(1, 0, 71), seen(2, 0, 80), seen(3.25, 36), seen(3.5, 35), seen(3.75, 0, 101)
+        ],
     ),
     "time_in_alert": case(
         [("A", YESTERDAY, 3600, 1800, 0, 0), ("A", TODAY, 0, 900, 0, 3600)],
@@ -104,7 +108,12 @@ CASES = {
             ("A", YESTERDAY, 1, 10, 10, 10, None, "Unknown", "normal", None),
             ("A", TODAY, 2, 20, 36, 28, 9, "Overcast", "advisory", 26),
         ],
-        readings=[seen(-1, 10), seen(0, 99), seen(0, 20, weather_code=3), seen(1, 36, weather_code=0, wind_gusts_kmh=9)],
+        readings=[
+            seen(-1, 10),
+            seen(0, 99),
+            seen(0, 20, weather_code=3),
+            seen(1, 36, weather_code=0, wind_gusts_kmh=9),
+        ],
     ),
     "country_rollup": case(
         [("country_day", None, TODAY, 3, 2, 1, 25, 7), ("total", None, None, 3, 2, 1, 25, 7)],
@@ -114,7 +123,8 @@ CASES = {
     "daily_extreme_cities": case(
         [(TODAY, "hottest", rank, city, 60, at(1)) for rank, city in enumerate("ABCDEFGHIJ", 1)],
         "category != 'coldest'",
-        readings=[seen(hours, 60, city=city) for city in "KJIHGFEDCBA" for hours in (2, 1)] + [seen(0, 60.1, 401)],
+        readings=[seen(hours, 60, city=city) for city in "KJIHGFEDCBA" for hours in (2, 1)]
+        + [seen(0, 60.1, 401)],
     ),
     "pressure_tendency": case(
         [
@@ -123,7 +133,9 @@ CASES = {
             ("A", at(4), 1001, at(0), 0.9, "steady"),
             ("A", at(4.01), 1100, None, None, "unknown"),
         ],
-        readings=[seen(h, pressure_hpa=p) for h, p in ((0, 1000.1), (1, 499), (3, 999.1), (4, 1001), (4.01, 1100))],
+        readings=[
+            seen(h, pressure_hpa=p) for h, p in ((0, 1000.1), (1, 499), (3, 999.1), (4, 1001), (4.01, 1100))
+        ],
     ),
     "resample_temperature": case(
         [("A", at(1), 1, 10_800), ("A", at(2), 3, 10_800), ("A", at(3), 5, 10_800), ("A", at(7), 60, 0)],
@@ -140,7 +152,11 @@ CASES = {
     ),
     "map_grid": case(
         [(size, -1, column, 1, 1, "advisory", 36, None) for size, column in ((1, 5), (5, 1), (20, 0))],
-        readings=[seen(1, 0, latitude=9.0, longitude=9.0), seen(0, 36, latitude=-0.1, longitude=5.0), seen(0, city="B")],
+        readings=[
+            seen(1, 0, latitude=9.0, longitude=9.0),
+            seen(0, 36, latitude=-0.1, longitude=5.0),
+            seen(0, city="B"),
+        ],
     ),
     "map_points": case(
         [(1, "A", 1, 2), (2, "A", 1, 2)],
@@ -163,7 +179,11 @@ CASES = {
         dashboard_views=[view(1, None, opened=0.9), view(2, ["A"], opened=2, fahrenheit=True)],
     ),
     "history_range_from_midnight": case(
-        [(1, at(9), at(0), 2, 3, 1, at(0)), (2, at(14), at(0), 0, 2, 1, at(0)), (3, at(9), at(0), 0, 0, 0, None)],
+        [
+            (1, at(9), at(0), 2, 3, 1, at(0)),
+            (2, at(14), at(0), 0, 2, 1, at(0)),
+            (3, at(9), at(0), 0, 0, 0, None),
+        ],
         readings=[seen(-0.01), seen(0, 36), seen(9), seen(20, city="B")],
         dashboard_views=[view(1, []), view(2, ["A"], hours=1), view(3, [None])],
     ),
@@ -185,11 +205,18 @@ CASES = {
     ),
     "stream_country_kpis": case(
         [("XA", 2, 1, 0, 18, 5), (None, 1, 1, 1, 46, None)],
-        readings=[seen(9, 0, 200, country="XB"), seen(0, 46, city="C"), seen(0, 36, city="B", country="XA"), seen(0, 0, 5, country="XA")],
+        readings=[
+            seen(9, 0, 200, country="XB"),
+            seen(0, 46, city="C"),
+            seen(0, 36, city="B", country="XA"),
+            seen(0, 0, 5, country="XA"),
+        ],
     ),
     "stream_hourly_city_stats": case(
         [("A", at(0), 2, 1, 1, 0, 18, 36, 4), ("A", at(1), 1, 0, 0, None, None, None, None)],
-        readings=[seen(0, 0, 4, received_at=at(1) + 10 * MINUTE), seen(1), seen(0.9, 36, received_at=at(1.2))],
+        readings=[
+            seen(0, 0, 4, received_at=at(1) + 10 * MINUTE), seen(1), seen(0.9, 36, received_at=at(1.2))
+        ],
     ),
     "stream_sliding_alert_counts": case(
         [(at(start), at(start + 6), "advisory", 2, 1, at(0.9)) for start in range(-5, 1)],
@@ -197,13 +224,20 @@ CASES = {
     ),
     "stream_view_alerts": case(
         [(1, "advisory", 2, 2, "B"), (2, "advisory", 1, 1, "A")],
-        readings=[seen(0.9, 36), seen(1, 36), seen(-4, 36, city="B", received_at=at(2)), seen(-4.1, 36, received_at=at(2))],
+        readings=[
+            seen(0.9, 36),
+            seen(1, 36),
+            seen(-4, 36, city="B", received_at=at(2)),
+            seen(-4.1, 36, received_at=at(2)),
+        ],
         dashboard_views=[view(1, None, opened=1), view(2, ["A"], opened=1), view(3, None, opened=2.1)],
     ),
     "poll_health": case(
         [(1, 4, 3, 6, 2, at(1)), (2, 0, 0, 0, 0, None)],
         locations=[place(1, 0, "A"), place(1, 1, "B"), place(2, 0, "A")],
-        poll_responses=[response(n, [{}] * size, at=at(n)) for n, size in ((0, 1), (1, 2), (2, 0), (3, 1), (3, 1))],
+        poll_responses=[
+            response(n, [{}] * size, at=at(n)) for n, size in ((0, 1), (1, 2), (2, 0), (3, 1), (3, 1))
+        ],
     ),
     "topic_lost_offsets": case(
         [(0, 7, 8, 2, at(6), at(9))],
@@ -220,7 +254,11 @@ CASES = {
             ("C", None, None, "silent", 0, 0, 0),
         ],
         locations=[place(1, pos, city) for pos, city in enumerate("ABC")],
-        readings=[seen(14, received_at=at(14) + 10 * MINUTE), seen(14, city="B"), seen(13, city="B", received_at=NOW)],
+        readings=[
+            seen(14, received_at=at(14) + 10 * MINUTE),
+            seen(14, city="B"),
+            seen(13, city="B", received_at=NOW),
+        ],
     ),
     "location_conflicts": case(
         [("b", 1, 2, 2, "B"), ("é", 2, 1, 1, " É")],
