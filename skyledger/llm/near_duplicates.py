@@ -4,7 +4,7 @@ Documents are linked if their weighted Jaccard similarity reaches a threshold, a
 connected component of links. Every link is verified on the vectors. No bucket is capped, and none is
 expanded into all its pairs:
 
-1. Documents with the same vector are linked at once, and one of them goes on.
+1. Documents with too much text of their own cannot be linked to any other, and are set aside.
 2. Samples of each vector are cut into bands. In each band's bucket, all members are compared with
    one pivot, which settles nearly all groups, however large.
 3. Where a bucket still holds several groups, a link may run between members that are not the pivot.
@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import named
 from skyledger.llm import corpus
 from skyledger.llm.batches import chain, mix, offsets_of, owners_of, slices, unpack
 from skyledger.llm.shingles import SHARD_BYTES, WeightedSampler, shared_vectors
-from skyledger.operators.components import with_component
+from skyledger.operators.components import connected_components
 from skyledger.operators.skew import spread_join
 
 SHINGLE_WORDS = 5
@@ -52,27 +53,26 @@ def duplicate_classes(
     """
     texts = corpus.identified(docs.select("doc_id", "text"))
     threshold -= _ROUNDING
-    vectors = shared_vectors(texts, shingle_words, threshold, shard_bytes)
-    is_whole = F.col("shared") == F.col("weight")
-    content = F.when(is_whole, F.md5(F.concat("shingles", "weights"))).otherwise(F.col("doc_id").cast("string"))
-    vectors = corpus.stored(vectors.withColumn("content", content), "vectors")
-
-    firsts = corpus.stored(vectors.groupBy("content").agg(F.min("doc_id").alias("doc_id")), "firsts")
-    distinct = corpus.only(vectors, firsts).drop("content")
-    members = corpus.stored(_buckets(distinct, bands, samples_per_band), "buckets")
-    pivot_links = _verified(_pivot_pairs(members), distinct, threshold)
-    groups = corpus.stored(with_component(firsts, "doc_id", pivot_links, "group"), "groups")
-    other_links = _verified(_remaining_pairs(members, groups, distinct, threshold), distinct, threshold)
-    groups = corpus.stored(with_component(groups, "group", other_links, "merged"), "groups")
-
-    names = corpus.stored(groups.groupBy("merged").agg(F.min("doc_id").alias("class_id")), "classes")
-    classes = groups.join(names, "merged").select("content", "class_id")
-    classes = vectors.select("doc_id", "content").join(classes, "content")
+    vectors = corpus.stored(shared_vectors(texts, shingle_words, threshold, shard_bytes), "vectors")
+    members = corpus.stored(_buckets(vectors, bands, samples_per_band), "buckets")
+    members = corpus.stored(_with_pivots(members), "members")
+    links = _verified(members.select("doc_id", "other_id"), vectors, threshold)
+    groups = connected_components(links).toDF("doc_id", "group")
+
+    unsettled = corpus.stored(_unsettled(members, groups), "unsettled")
+    if not unsettled.isEmpty():
+        more_links = _verified(_remaining_pairs(unsettled, vectors, threshold), vectors, threshold)
+        groups = connected_components(links.union(more_links)).toDF("doc_id", "group")
+
+    names = corpus.stored(groups.groupBy("group").agg(F.min("doc_id").alias("class_id")), "classes")
+    classes = groups.join(names, "group")
     everyone = texts.select("doc_id").join(classes, "doc_id", "left")
     return everyone.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
-def deduplicate(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def deduplicate(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The document with the least id of each of the `duplicate_classes`, with all its columns."""
     docs = corpus.identified(docs)
     firsts = duplicate_classes(docs, threshold, shingle_words).where("doc_id = class_id")
@@ -80,7 +80,7 @@ def deduplicate(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: in
 
 
 def _buckets(vectors: DataFrame, bands: int, samples_per_band: int) -> DataFrame:
-    """One row per document and band, with its `bucket` and how `central` the document is.
+    """One row per document and band, with its `bucket`, how `central` it is and its `content` hash.
 
     Shingles that only one document has are not sampled. That can only make a pair likelier to meet.
     """
@@ -94,42 +94,54 @@ def _buckets(vectors: DataFrame, bands: int, samples_per_band: int) -> DataFrame
             hashes = [each.reshape(bands, -1).sum(axis=1).view(np.int64) for each in samples]
             yield pa.array(hashes, pa.list_(pa.int64()))
 
-    central = (F.col("shared") / F.col("weight")).alias("central")
-    return vectors.select("doc_id", central, F.explode(band_hashes("shingles", "weights")).alias("bucket"))
+    central = F.col("shared") / F.col("weight")
+    content = F.unhex(F.md5(F.concat("shingles", "weights", F.col("weight").cast("string").cast("binary"))))
+    described = named(central=central, content=content, bucket=band_hashes("shingles", "weights"))
+    return vectors.select("doc_id", *described).withColumn("bucket", F.explode("bucket"))
+
 
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """The members of buckets that have several, with the `size` and the pivot as `other_id`.
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each member of a bucket beside the one with the least text of its own."""
+    The pivot is the member with the least text of its own, which is the likeliest original.
+    """
     pivot = F.max_by("doc_id", F.struct("central", F.bitwise_not("doc_id"))).alias("other_id")
     pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
     # Stored, the pivots are a plain join input, so adaptive execution can split a crowded bucket.
-    pairs = members.join(corpus.stored(pivots, "pivots"), "bucket").where("doc_id != other_id")
-    return pairs.selectExpr("doc_id", "other_id", "doc_id as a", "other_id as b").distinct()
+    return members.drop("central").join(corpus.stored(pivots, "pivots"), "bucket")
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents in buckets that hold several groups and untried pairs. Of equal ones, just one."""
+    members = members.where("size > 2").join(groups, "doc_id", "left")
+    members = members.withColumn("group", F.coalesce("group", "doc_id"))
+    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    members = members.join(corpus.stored(mixed, "mixed"), "bucket", "left_semi")
+    return members.groupBy("group", "content").agg(F.min("doc_id").alias("doc_id")).drop("content")
 
 
-def _remaining_pairs(members: DataFrame, groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from two groups `a` and `b` that could be linked although a pivot did not join them."""
-    groups = groups.select("doc_id", "group")
-    spread = members.join(groups, "doc_id").groupBy("bucket").agg(F.expr("min(group) < max(group) and count(*) > 2 as open"))
-    unsettled = members.join(corpus.stored(spread.where("open"), "open"), "bucket", "left_semi")
-    unsettled = corpus.stored(groups.join(unsettled, "doc_id", "left_semi"), "unsettled")
+def _remaining_pairs(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Pairs from two groups that could be linked although no pivot joined them."""
     prefixes = _prefixes(corpus.only(vectors, unsettled).join(unsettled, "doc_id"), threshold)
     prefixes = corpus.stored(prefixes, "prefixes")
 
     # The largest group of a shingle is only looked up, so it is never paired with itself.
-    sizes = prefixes.groupBy("shingle", "group").count().groupBy("shingle")
-    largest = sizes.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-    contested = prefixes.join(corpus.stored(largest.where("groups > 1"), "contested"), "shingle")
-    contested = corpus.stored(contested, "contested")
-    others = contested.where("group != largest").selectExpr(
-        "shingle", "doc_id as other_id", "group as b", "weight as other_weight", "rest as other_rest"
-    )
+    sizes = prefixes.groupBy("shingle", "group").count()
+    largest = named(largest=F.max_by("group", F.struct("count", "group")), groups=F.count("*"))
+    contested = corpus.stored(sizes.groupBy("shingle").agg(*largest).where("groups > 1"), "contested")
+    entries = corpus.stored(prefixes.join(contested, "shingle"), "entries")
+    other = named(other_id="doc_id", other_group="group", other_weight="weight", other_rest="rest")
+    others = entries.where("group != largest").select("shingle", *other)
+    pairs = spread_join(entries, others, ["shingle"], "doc_id")
+    pairs = pairs.where("group = largest or group < other_group")
     # From their first common shingle on, two vectors cannot share more than either has left.
-    overlap = F.least("rest", "other_rest")
-    pairs = spread_join(contested, others, ["shingle"], "doc_id").where(
-        F.expr("group = largest or group < b") & (overlap >= threshold * (F.col("weight") + F.col("other_weight") - overlap))
-    )
-    return pairs.selectExpr("doc_id", "other_id", "group as a", "b").distinct()
+    could_link = _reaches(F.least("rest", "other_rest"), threshold)
+    return pairs.where(could_link).select("doc_id", "other_id")
+
+
+def _reaches(common_weight: Column, threshold: float) -> Column:
+    """Whether vectors of `weight` and `other_weight` that have this much in common are similar enough."""
+    return common_weight * (1 + threshold) >= threshold * (F.col("weight") + F.col("other_weight"))
 
 
 def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -151,7 +163,7 @@ def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The edges `a`, `b` of the pairs (`doc_id`, `other_id`) whose similarity reaches the threshold."""
+    """Those of the pairs (`doc_id`, `other_id`) whose similarity reaches the threshold, as edges `a`, `b`."""
 
     @F.arrow_udf("double")
     def overlap(shingles: pa.Array, weights: pa.Array, others: pa.Array, other_weights: pa.Array) -> pa.Array:
@@ -161,10 +173,10 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     others = vectors.selectExpr(
         "doc_id as other_id", "weight as other_weight", "shingles as others", "weights as other_weights"
     )
-    both = corpus.stored(pairs, "pairs").join(others, "other_id").join(vectors, "doc_id")
-    common = overlap("shingles", "weights", "others", "other_weights")
-    links = both.where(common * (1 + threshold) >= threshold * (F.col("weight") + F.col("other_weight")))
-    return links.select("a", "b")
+    pairs = corpus.stored(pairs.where("doc_id != other_id").distinct(), "pairs")
+    both = pairs.join(others, "other_id").join(vectors, "doc_id")
+    links = both.where(_reaches(overlap("shingles", "weights", "others", "other_weights"), threshold))
+    return corpus.stored(links.selectExpr("doc_id as a", "other_id as b"), "links")
 
 
 def _each_vector(shingles: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
