@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm import corpus
 from skyledger.llm.calibration import sigmoid
+from skyledger.sources.scratch import written
 
 BINS = 16
 LEARNING_RATE = 0.4
@@ -99,13 +99,13 @@ def fit_table(
 ) -> list[Tree]:
     """Trees for the feature columns `names`, which hold no null. Each level costs one aggregation."""
     rows = rows.select(*(F.col(name).cast("double") for name in names), label.cast("double").alias("_label"))
-    rows = corpus.stored(rows, "training")
+    rows = written(rows, "training")
     count, *quantiles = rows.agg(F.count("*"), *(F.percentile(name, _QUANTILES) for name in names)).first()
     if not count:
         return []
     cuts = [sorted(set(each)) for each in quantiles]
     bins = (" + ".join(f"int(`{name}` > {cut!r}D)" for cut in own) for name, own in zip(names, cuts))
-    rows = corpus.stored(rows.selectExpr("*", f"array({', '.join(bins)}) as _bins"), "training")
+    rows = written(rows.selectExpr("*", f"array({', '.join(bins)}) as _bins"), "training")
     rows = rows.coalesce(math.ceil(count / _ROWS_PER_TASK))
     trees = []
 

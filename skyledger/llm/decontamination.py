@@ -20,6 +20,7 @@ from skyledger.llm import corpus
 from skyledger.llm.batches import Words, chunks, nest, offsets_of, ranges
 from skyledger.llm.suffix_array import SuffixArray
 from skyledger.operators.skew import on_all_cores
+from skyledger.sources.scratch import written
 
 MIN_WORDS = 10
 SHARD_BYTES = 2 << 20
@@ -74,7 +75,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, min_words: int = MIN_WORDS)
     """The documents in which `find_matches` finds nothing, with all their columns."""
     docs = corpus.identified(docs)
     clean = find_matches(docs, items, min_words).where("not contaminated").select("doc_id")
-    return corpus.only(docs, corpus.stored(clean, "clean"))
+    return corpus.only(docs, written(clean, "clean"))
 
 
 def _words_covered(matches: Column) -> Column:

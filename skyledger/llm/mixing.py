@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, as_column
 from skyledger.llm import corpus
 from skyledger.operators.skew import broadcast_if_small
+from skyledger.sources.scratch import written
 
 BUDGET = 0.5
 # Without stated shares, a value's target follows its size to this power, which favours small ones.
@@ -73,10 +74,10 @@ def mixture(
     size = token_count("text") if tokens is None else F.greatest(as_column(tokens).cast("long"), F.lit(0))
     values = [as_column(value).alias(name) for name, value in dimensions.items()]
     described = corpus.identified(docs).select("doc_id", *values, size.alias("n_tokens"))
-    described = corpus.stored(described, "described")
+    described = written(described, "described")
 
     cells = described.where("n_tokens > 0").groupBy(*dimensions).agg(F.sum("n_tokens").alias("_tokens"))
-    cells = _rake(corpus.stored(cells, "cells"), list(dimensions), shares or {}, budget)
+    cells = _rake(written(cells, "cells"), list(dimensions), shares or {}, budget)
     probability = F.when(F.col("n_tokens") > 0, F.least("_weight", F.lit(1.0))).otherwise(0.0)
     drawn = _look_up(described, broadcast_if_small(cells), list(dimensions))
     drawn = drawn.select(*described.columns, probability.alias("probability"))
@@ -105,7 +106,7 @@ def _rake(cells: DataFrame, names: list[str], shares: Shares, budget: float) ->
         if not keys:
             return rows.withColumn("_total", F.lit(rows.agg(F.sum(value)).first()[0]))
         totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
-        return _look_up(rows, corpus.stored(totals, "totals"), keys)
+        return _look_up(rows, written(totals, "totals"), keys)
 
     def gathered(rows: DataFrame) -> DataFrame:
         return rows.coalesce(1) if few else rows
@@ -126,7 +127,7 @@ def _rake(cells: DataFrame, names: list[str], shares: Shares, budget: float) ->
             cells = with_total(cells, [name], F.col("_tokens") * probability)
             cells = cells.withColumn("_weight", F.col("_weight") * factor).drop("_total")
         if sweep % _SWEEPS_PER_CHECK == 0:
-            cells = corpus.stored(cells, "cells")
+            cells = written(cells, "cells")
             if cells.where(F.abs(probability - F.col("_before")) > TOLERANCE * F.col("_before")).isEmpty():
                 break
     else:

@@ -26,6 +26,7 @@ from skyledger.llm.batches import chain, mix, offsets_of, owners_of, slices, unp
 from skyledger.llm.shingles import SHARD_BYTES, WeightedSampler, shared_vectors
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import spread_join
+from skyledger.sources.scratch import written
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -53,18 +54,18 @@ def duplicate_classes(
     """
     texts = corpus.identified(docs.select("doc_id", "text"))
     threshold -= _ROUNDING
-    vectors = corpus.stored(shared_vectors(texts, shingle_words, threshold, shard_bytes), "vectors")
-    members = corpus.stored(_buckets(vectors, bands, samples_per_band), "buckets")
-    members = corpus.stored(_with_pivots(members), "members")
+    vectors = written(shared_vectors(texts, shingle_words, threshold, shard_bytes), "vectors")
+    members = written(_buckets(vectors, bands, samples_per_band), "buckets")
+    members = written(_with_pivots(members), "members")
     links = _verified(members.select("doc_id", "other_id"), vectors, threshold)
     groups = connected_components(links).toDF("doc_id", "group")
 
-    unsettled = corpus.stored(_unsettled(members, groups), "unsettled")
+    unsettled = written(_unsettled(members, groups), "unsettled")
     if not unsettled.isEmpty():
         more_links = _verified(_remaining_pairs(unsettled, vectors, threshold), vectors, threshold)
         groups = connected_components(links.union(more_links)).toDF("doc_id", "group")
 
-    names = corpus.stored(groups.groupBy("group").agg(F.min("doc_id").alias("class_id")), "classes")
+    names = written(groups.groupBy("group").agg(F.min("doc_id").alias("class_id")), "classes")
     classes = groups.join(names, "group")
     everyone = texts.select("doc_id").join(classes, "doc_id", "left")
     return everyone.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -76,7 +77,7 @@ def deduplicate(
     """The document with the least id of each of the `duplicate_classes`, with all its columns."""
     docs = corpus.identified(docs)
     firsts = duplicate_classes(docs, threshold, shingle_words).where("doc_id = class_id")
-    return corpus.only(docs, corpus.stored(firsts.select("doc_id"), "kept"))
+    return corpus.only(docs, written(firsts.select("doc_id"), "kept"))
 
 
 def _buckets(vectors: DataFrame, bands: int, samples_per_band: int) -> DataFrame:
@@ -108,7 +109,7 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     pivot = F.max_by("doc_id", F.struct("central", F.bitwise_not("doc_id"))).alias("other_id")
     pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
     # Stored, the pivots are a plain join input, so adaptive execution can split a crowded bucket.
-    return members.drop("central").join(corpus.stored(pivots, "pivots"), "bucket")
+    return members.drop("central").join(written(pivots, "pivots"), "bucket")
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -116,20 +117,20 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     members = members.where("size > 2").join(groups, "doc_id", "left")
     members = members.withColumn("group", F.coalesce("group", "doc_id"))
     mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    members = members.join(corpus.stored(mixed, "mixed"), "bucket", "left_semi")
+    members = members.join(written(mixed, "mixed"), "bucket", "left_semi")
     return members.groupBy("group", "content").agg(F.min("doc_id").alias("doc_id")).drop("content")
 
 
 def _remaining_pairs(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Pairs from two groups that could be linked although no pivot joined them."""
     prefixes = _prefixes(corpus.only(vectors, unsettled).join(unsettled, "doc_id"), threshold)
-    prefixes = corpus.stored(prefixes, "prefixes")
+    prefixes = written(prefixes, "prefixes")
 
     # The largest group of a shingle is only looked up, so it is never paired with itself.
     sizes = prefixes.groupBy("shingle", "group").count()
     largest = named(largest=F.max_by("group", F.struct("count", "group")), groups=F.count("*"))
-    contested = corpus.stored(sizes.groupBy("shingle").agg(*largest).where("groups > 1"), "contested")
-    entries = corpus.stored(prefixes.join(contested, "shingle"), "entries")
+    contested = written(sizes.groupBy("shingle").agg(*largest).where("groups > 1"), "contested")
+    entries = written(prefixes.join(contested, "shingle"), "entries")
     other = named(other_id="doc_id", other_group="group", other_weight="weight", other_rest="rest")
     others = entries.where("group != largest").select("shingle", *other)
     pairs = spread_join(entries, others, ["shingle"], "doc_id")
@@ -173,10 +174,10 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     others = vectors.selectExpr(
         "doc_id as other_id", "weight as other_weight", "shingles as others", "weights as other_weights"
     )
-    pairs = corpus.stored(pairs.where("doc_id != other_id").distinct(), "pairs")
+    pairs = written(pairs.where("doc_id != other_id").distinct(), "pairs")
     both = pairs.join(others, "other_id").join(vectors, "doc_id")
     links = both.where(_reaches(overlap("shingles", "weights", "others", "other_weights"), threshold))
-    return corpus.stored(links.selectExpr("doc_id as a", "other_id as b"), "links")
+    return written(links.selectExpr("doc_id as a", "other_id as b"), "links")
 
 
 def _each_vector(shingles: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -25,6 +25,7 @@ from skyledger.llm.boosting import Tree, fit_arrays, margin
 from skyledger.llm.calibration import Calibration
 from skyledger.llm.identifiers import CLUE, KINDS, Span, candidates, features, validated
 from skyledger.schemas import DOUBLE, FLAG, LONG, TEXT, schema
+from skyledger.sources.scratch import written
 
 MAX_CANDIDATES = 20_000
 TREES = 30
@@ -55,7 +56,7 @@ def fit(
     mean that there are none. A kind without any true span is left to the strict formats.
     """
     texts = annotated.select("text", "spans", F.xxhash64("text").alias("text_hash")).where("text is not null")
-    described = corpus.stored(texts.mapInArrow(_labelled_candidates, _CANDIDATES).distinct(), "candidates")
+    described = written(texts.mapInArrow(_labelled_candidates, _CANDIDATES).distinct(), "candidates")
     drawn = corpus.sample(described, F.struct("text_hash", "kind", "start", "end"), max_candidates)
     table = drawn.withColumn("held", corpus.uniform("text_hash", "calibration") < CALIBRATION_SHARE).toArrow()
     if not table.num_rows:

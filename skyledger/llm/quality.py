@@ -21,6 +21,7 @@ from skyledger.llm import corpus
 from skyledger.llm.batches import Words, chain, chunks, mix, opens_run, owners_of, pack, unpack
 from skyledger.operators.ordered import numbered
 from skyledger.operators.skew import on_all_cores
+from skyledger.sources.scratch import written
 
 BUCKET_BITS = 16
 # Both models are mixed with the uniform one, as if the target had seen each bucket this much more often.
@@ -101,10 +102,10 @@ def resample(
     are equal; an empty table gives an empty result.
     """
     texts = on_all_cores(corpus.identified(docs.select("doc_id", "text")), "doc_id")
-    targets = corpus.stored(target_ids.select("doc_id").distinct(), "targets")
+    targets = written(target_ids.select("doc_id").distinct(), "targets")
     marked = corpus.marked(texts, targets, "in_target").withColumn("in_raw", F.lit(True))
     weighed = texts.select("doc_id", importance("text", fit_log_ratios(marked)).alias("weight"))
-    weighed = corpus.stored(weighed.select("doc_id", "weight.*"), "weights")
+    weighed = written(weighed.select("doc_id", "weight.*"), "weights")
 
     has_text = F.col("n_grams") > 0
     if k is None:

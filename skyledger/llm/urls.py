@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, named
 from skyledger.llm import boosting, corpus
 from skyledger.operators.skew import broadcast_if_small
+from skyledger.sources.scratch import written
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 25_000
@@ -150,7 +151,7 @@ def _with_suffix_statistics(urls: DataFrame, is_blocked: Column) -> tuple[DataFr
         blocked=outside_each_fold(is_blocked),
     )
     suffixes = urls.unpivot(["verdict", "fold"], list(_SUFFIXES), "kind", "suffix")
-    suffixes = corpus.stored(suffixes.groupBy("kind", "suffix").agg(*counts), "suffixes")
+    suffixes = written(suffixes.groupBy("kind", "suffix").agg(*counts), "suffixes")
     overall = suffixes.agg(F.expr("try_divide(sum(blocked[0]), sum(judged[0]))")).first()[0] or 0.0
     share = (F.expr("blocked[fold]") + SUFFIX_PRIOR * overall) / (F.expr("judged[fold]") + SUFFIX_PRIOR)
 

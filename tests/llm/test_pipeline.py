@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyledger.llm import corpus, queries, queries_sql
+from skyledger.sources.scratch import written
 from tests.compare import assert_same_table
 from tests.llm.test_token_files import tokenizer_file
 from tests.llm.texts import DOCUMENTS, by_id, documents, prose, words
@@ -46,7 +47,7 @@ def test_each_stage_removes_what_it_is_for(spark, data_dir):
     kept = []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == start.columns
-        docs = corpus.stored(stage(spark, docs, data_dir), name)
+        docs = written(stage(spark, docs, data_dir), name)
         kept.append(by_id(docs))
 
     assert [sorted(rows) for rows in kept[:3]] == [list(range(count)) for count in (203, 201, 200)]
