@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import corpus, decontamination, mixing, near_duplicates, quality, queries
 from skyledger.session import build_session
+from skyledger.sources.scratch import written
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     docs = corpus.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         settings = {"path": token_folder} if stage is encode_tokens else {}
-        docs = corpus.stored(stage(spark, docs, sf_dir, **settings), name)
+        docs = written(stage(spark, docs, sf_dir, **settings), name)
     return docs
 
 
