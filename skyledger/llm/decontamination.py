@@ -50,11 +50,12 @@ def find_matches(
 
     The benchmark is measured, and sent to the tasks in blocks of about `block_bytes`; each block
     costs one pass over the corpus. A null or empty text has no words and matches nothing. Items
-    without id or words are ignored, and repeated ones count once. Documents without an id are left
-    out and rows that share one are one document. Without items, all documents are clean.
+    without words are ignored and repeated ones count once; one without an id matches like any other,
+    but is not among the `item_ids`. Documents without an id are left out and rows that share one are
+    one document. Without items, all documents are clean.
     """
     texts = on_all_cores(corpus.identified(docs.select("doc_id", "text")), "doc_id")
-    items = items.select(F.col("item_id").cast("string"), "text").dropna()
+    items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     block_count = corpus.shard_count(items, block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), block_count)
     blocks = (items.where(block == number).distinct().toArrow() for number in range(block_count))
@@ -65,7 +66,7 @@ def find_matches(
         {
             "n_hit": _words_covered(F.col("matches")),
             "longest_match": F.coalesce(F.array_max("matches.length"), F.lit(0)),
-            "item_ids": F.sort_array(F.array_distinct("matches.item_id")),
+            "item_ids": F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))),
             "contaminated": F.size("matches") > 0,
         }
     )

@@ -27,7 +27,7 @@ def words_of(text):
 
 def plain_matches(text, items):
     own, found = words_of(text), set()
-    for item_id, item in ((item_id, words_of(item)) for item_id, item in items if item_id is not None):
+    for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
         for start, word in enumerate(own):
             for at in (at for at, other in enumerate(item) if other == word):
                 length = 0
@@ -36,8 +36,8 @@ def plain_matches(text, items):
                 ]:
                     length += 1
                 if length >= min(10, len(item)) and not (start and at and own[start - 1] == item[at - 1]):
-                    found.add((start, length, str(item_id), at))
-    return sorted(found)
+                    found.add((start, length, item_id and str(item_id), at))
+    return sorted(found, key=lambda match: (*match[:2], match[2] or "", match[3]))
 
 
 @settings(deadline=None)
@@ -53,7 +53,7 @@ def test_matches_equal_a_word_by_word_search(spark, sizes):
     parts = quote.split()
     coins = [" ".join(draw.choices("ab", k=60)) for _ in range(25)]
     items = [
-        (2, quote), (2, quote), (10, " ".join(parts[12:])), (3, "Été x"), (4, None), (5, "..."), (None, "x")
+        (2, quote), (2, quote), (10, " ".join(parts[12:])), (3, "Été x"), (4, None), (5, "..."), (None, "nul")
     ]
     items += [(6, "la " * 14), (7, coins[0]), (7, coins[1])]
     texts = [quote.upper().replace(" ", ",\n"), " ".join(parts[:9]), " ".join(parts[9:19]), "été x", "Été X"]
@@ -68,7 +68,7 @@ def test_matches_equal_a_word_by_word_search(spark, sizes):
         assert row["n_words"] == len(words_of(text))
         assert row["n_hit"] == len({start + step for start, length, *_ in expected for step in range(length)})
         assert row["longest_match"] == max((match[1] for match in expected), default=0)
-        assert row["item_ids"] == sorted({match[2] for match in expected})
+        assert row["item_ids"] == sorted({match[2] for match in expected} - {None})
     assert [found[doc_id]["contaminated"] for doc_id in range(5)] == [True, False, True, False, True]
 
 
