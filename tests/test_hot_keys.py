@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import MINUTE
 from skyledger.operators.baselines import clipped_wind
 from skyledger.operators.notifications import notifications
+from skyledger.operators.selection import join_log, join_totals, with_all_cities
 from skyledger.operators.skew import spread_join
 from skyledger.plans.alerting_sql import ALERT_NOTIFICATIONS
 from skyledger.plans.catalog import QUERIES
@@ -67,6 +68,19 @@ def test_a_busy_key_is_joined_in_many_tasks_and_loses_no_pair(spark):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_views_of_all_cities_meet_one_total_and_not_each_city(spark):
+    views = spark.range(1000).selectExpr("id as view_id", "cast(array() as array<string>) as cities")
+    totals = with_all_cities(spark.range(500).selectExpr("string(id) as city")).groupBy("city").count()
+    assert [row["count"] for row in join_totals(views, totals).collect()] == [500] * 1000
+
+
+def test_a_view_meets_no_row_beyond_its_last_band(spark):
+    views = spark.range(3).selectExpr("id as view_id", "array('Avel') as cities")
+    log = spark.range(50).selectExpr("id", "'Avel' as city", "id % 5 as band")
+    met = join_log(views, log, last_band=F.col("view_id")).groupBy("view_id").count()
+    assert sorted(met.collect()) == [(0, 10), (1, 20), (2, 30)]
+
+
 def plan_of(spark, data_root, name, capsys):
     QUERIES[name](spark, f"{data_root}/sf0.001").explain("formatted")
     return capsys.readouterr().out
