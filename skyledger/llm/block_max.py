@@ -73,8 +73,11 @@ class BlockMaxIndex:
                 if not alive.any():
                     break
                 live, blocks = asking[alive], blocks[alive]
-                seen = np.hstack([scores[live], self._score(queries, starts, live, blocks)])
-                seen_rows = np.hstack([rows[live], self.rows[blocks]])
+                found = self._score(queries, starts, live, blocks)
+                gains = found.max(axis=1) >= scores[live, -1]
+                live = live[gains]
+                seen = np.hstack([scores[live], found[gains]])
+                seen_rows = np.hstack([rows[live], self.rows[blocks[gains]]])
                 best = np.lexsort((seen_rows, -seen), axis=1)[:, :k]
                 rows[live] = np.take_along_axis(seen_rows, best, axis=1)
                 scores[live] = np.take_along_axis(seen, best, axis=1)

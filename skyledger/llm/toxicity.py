@@ -31,6 +31,9 @@ STEM_BYTES = 5
 FOLDS = 5
 # Values of the G statistic: a term is looked at from p = 0.01 on, and used from p = 0.0001 on.
 CANDIDATE_G, SIGNIFICANT_G = 6.63, 15.14
+# A term must also be this many times commoner in toxic examples. Among many examples, the slightest lean
+# of an everyday word is significant, and it would make every text a neighbour of every other.
+MIN_LIFT = 4
 # The weight of a standing vote against, which a few distant neighbours cannot outdo.
 DOUBT = 1.0
 _SIEVE_BITS = 20
@@ -164,7 +167,7 @@ def _learn(
 
 
 def _association(in_toxic, in_clean, toxic: int, clean: int, maths):
-    """The G statistic of a term that so many toxic and clean examples have; negative if it leans clean.
+    """The G statistic of a term that so many toxic and clean examples have; negative without the lift.
 
     It works on arrays and on columns: `maths` is the module that has `log` and `sign` for them.
     """
@@ -175,7 +178,7 @@ def _association(in_toxic, in_clean, toxic: int, clean: int, maths):
     zero, with_term = in_toxic * 0, in_toxic + in_clean
     cells = x_log_x(in_toxic, in_clean, toxic - in_toxic, clean - in_clean, zero + toxic + clean)
     margins = x_log_x(with_term, toxic + clean - with_term, zero + toxic, zero + clean)
-    return 2 * (cells - margins) * maths.sign(in_toxic * clean - in_clean * toxic)
+    return 2 * (cells - margins) * maths.sign(in_toxic * clean - MIN_LIFT * in_clean * toxic)
 
 
 def _candidate_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
