@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
-from skyledger.sources.scratch import new_folder
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -25,16 +24,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
-
-    Unlike a checkpoint, the result is compressed, can be read by column, and has a known size.
-    """
-    path = f"{new_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def identified(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`: rows without one go, and of rows that share one the least text stays.
 

@@ -23,6 +23,7 @@ from skyledger.llm.batches import Words, chunks, nest, opens_run, owners_of
 from skyledger.llm.block_max import BlockMaxIndex, Sparse
 from skyledger.llm.calibration import Calibration
 from skyledger.operators.skew import on_all_cores
+from skyledger.sources.scratch import written
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
@@ -68,10 +69,10 @@ def fit(
     any_toxic = F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic")
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(any_toxic)
     drawn = corpus.sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", max_examples)
-    drawn = corpus.stored(drawn, "labels")
+    drawn = written(drawn, "labels")
     examples = corpus.marked(corpus.only(texts, drawn), drawn.where("toxic"), "toxic")
     examples = examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), any_toxic)
-    examples = corpus.stored(examples, "examples")
+    examples = written(examples, "examples")
 
     terms = _candidate_terms(examples, max_terms)
     table = _counted(examples, terms).toArrow().sort_by("doc_id").combine_chunks()
