@@ -17,6 +17,16 @@ SCHEMAS = {
 }
 # A hash table of this many ids takes well under 100 MB.
 MAX_BROADCAST_IDS = 1_000_000
+# A batch on its way to Python is held several times over outside the executor's heap. Spark's default
+# size suits narrow rows; with whole documents it costs hundreds of megabytes per task.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send at most `BATCH_BYTES` to Python at a time, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,6 +46,12 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The `identified` ids and texts, for an operator that sends them to Python. Calls `limit_batches`."""
+    limit_batches(docs.sparkSession)
+    return identified(docs.select("doc_id", "text"))
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The `docs` whose id is in the stored table `chosen`, with their columns unchanged."""
     ids = _id_list(chosen)

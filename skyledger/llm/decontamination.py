@@ -54,7 +54,7 @@ def find_matches(
     but is not among the `item_ids`. Documents without an id are left out and rows that share one are
     one document. Without items, all documents are clean.
     """
-    texts = on_all_cores(corpus.identified(docs.select("doc_id", "text")), "doc_id")
+    texts = on_all_cores(corpus.texts_of(docs), "doc_id")
     items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     block_count = corpus.shard_count(items, block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), block_count)

@@ -101,7 +101,7 @@ def resample(
     an id are left out and rows that share one are one document. Without any target text, all weights
     are equal; an empty table gives an empty result.
     """
-    texts = on_all_cores(corpus.identified(docs.select("doc_id", "text")), "doc_id")
+    texts = on_all_cores(corpus.texts_of(docs), "doc_id")
     targets = written(target_ids.select("doc_id").distinct(), "targets")
     marked = corpus.marked(texts, targets, "in_target").withColumn("in_raw", F.lit(True))
     weighed = texts.select("doc_id", importance("text", fit_log_ratios(marked)).alias("weight"))

@@ -60,7 +60,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = corpus.identified(docs.select("doc_id", "text"))
+    texts = corpus.texts_of(docs)
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * -(-corpus.shard_count(texts, TASK_BYTES) // cores)
 

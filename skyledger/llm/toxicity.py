@@ -65,7 +65,7 @@ def fit(
     Document frequencies are counted over all `docs`. Labels that are null or have no document are
     ignored; a document or a text that is labelled twice counts once, as toxic if either label says so.
     """
-    texts = on_all_cores(corpus.identified(docs.select("doc_id", "text")), "doc_id")
+    texts = on_all_cores(corpus.texts_of(docs), "doc_id")
     any_toxic = F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic")
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(any_toxic)
     drawn = corpus.sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", max_examples)
