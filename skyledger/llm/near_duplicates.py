@@ -52,7 +52,7 @@ def duplicate_classes(
     null and empty ones among them, are duplicates only if equal. Rows without an id are left out,
     rows that share one are one document, and an empty table gives an empty result.
     """
-    texts = corpus.identified(docs.select("doc_id", "text"))
+    texts = corpus.texts_of(docs)
     threshold -= _ROUNDING
     vectors = written(shared_vectors(texts, shingle_words, threshold, shard_bytes), "vectors")
     members = written(_buckets(vectors, bands, samples_per_band), "buckets")
@@ -97,8 +97,10 @@ def _buckets(vectors: DataFrame, bands: int, samples_per_band: int) -> DataFrame
 
     central = F.col("shared") / F.col("weight")
     content = F.unhex(F.md5(F.concat("shingles", "weights", F.col("weight").cast("string").cast("binary"))))
-    described = named(central=central, content=content, bucket=band_hashes("shingles", "weights"))
-    return vectors.select("doc_id", *described).withColumn("bucket", F.explode("bucket"))
+    # Exploding a named column instead would make Spark sample every vector twice, once for a filter.
+    bucket = F.explode(band_hashes("shingles", "weights"))
+    described = vectors.withColumns({"central": central, "content": content})
+    return described.select("doc_id", "central", "content", bucket.alias("bucket"))
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
