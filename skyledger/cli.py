@@ -138,7 +138,7 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboard's panels from the store, and show the start of each."""
+    """Write the dashboard's panels and city choices from the store, and show the start of each panel."""
     store, output = WeatherStore(spark, args.store), TableSet(spark, args.output)
 
     def once() -> None:
@@ -147,6 +147,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
             panels = dashboard.refresh(store, views, output, _now(args))
         else:
             panels = dashboard.refresh_one(store, output, _now(args), args.city, args.hours, args.fahrenheit)
+        del panels["city_list"]
         for name, rows in panels.items():
             print(name)
             rows.show(truncate=False)
