@@ -20,7 +20,6 @@ from skyledger.llm import corpus
 from skyledger.llm.batches import Words, chunks, nest, offsets_of, ranges
 from skyledger.llm.suffix_array import SuffixArray
 from skyledger.operators.skew import on_all_cores
-from skyledger.sources.scratch import written
 
 MIN_WORDS = 10
 SHARD_BYTES = 2 << 20
@@ -55,10 +54,7 @@ def find_matches(
     one document. Without items, all documents are clean.
     """
     texts = on_all_cores(corpus.texts_of(docs), "doc_id")
-    items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
-    block_count = corpus.shard_count(items, block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), block_count)
-    blocks = (items.where(block == number).distinct().toArrow() for number in range(block_count))
+    blocks = _blocks(items, block_bytes)
     found = reduce(DataFrame.union, (_search(texts, block, min_words, shard_bytes) for block in blocks))
 
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_list("matches"))))
@@ -72,11 +68,45 @@ def find_matches(
     )
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents in which `find_matches` finds nothing, with all their columns."""
-    docs = corpus.identified(docs)
-    clean = find_matches(docs, items, min_words).where("not contaminated").select("doc_id")
-    return corpus.only(docs, written(clean, "clean"))
+def decontaminate(
+    docs: DataFrame,
+    items: DataFrame,
+    min_words: int = MIN_WORDS,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The documents in which `find_matches` finds nothing, with all their columns.
+
+    The task that searches a shard also filters it, so the texts are not joined with a list of ids.
+    """
+    corpus.limit_batches(docs.sparkSession)
+    docs = on_all_cores(corpus.identified(docs), "doc_id")
+    for block in _blocks(items, block_bytes):
+        docs = docs.where(~_quotes(block, min_words, shard_bytes))
+    return docs
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items that have a text, about `block_bytes` at a time."""
+    items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
+    block_count = corpus.shard_count(items, block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), block_count)
+    return (items.where(block == number).distinct().toArrow() for number in range(block_count))
+
+
+def _quotes(block: pa.Table, min_words: int, shard_bytes: int) -> Column:
+    """Whether the `text` has a match with any item of the block."""
+
+    @F.arrow_udf("boolean")
+    def quotes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        benchmark = _Benchmark(block, min_words)
+        for texts in batches:
+            shards = (Words.of(pc.ascii_lower(shard)) for _, shard in chunks(texts, shard_bytes))
+            counts = [pc.list_value_length(benchmark.matches_in(words)) for words in shards]
+            yield pc.greater(pa.concat_arrays(counts), 0)
+
+    # Otherwise Spark moves the search ahead of the step that spreads a small table over all cores.
+    return quotes.asNondeterministic()("text")
 
 
 def _words_covered(matches: Column) -> Column:

@@ -71,6 +71,16 @@ def test_matches_equal_a_word_by_word_search(spark, sizes):
         assert row["item_ids"] == sorted({match[2] for match in expected} - {None})
     assert [found[doc_id]["contaminated"] for doc_id in range(5)] == [True, False, True, False, True]
 
+    clean = [doc_id for doc_id, text in enumerate(texts) if not plain_matches(text, items)]
+    assert sorted(by_id(decontaminate(docs, benchmark(spark, items), **sizes))) == clean
+
+
+def test_documents_are_removed_without_moving_their_texts(spark):
+    docs = spark.range(0, 640, 1, 64).selectExpr("id as doc_id", "concat('answer ', id % 10) as text")
+    kept = decontaminate(docs, benchmark(spark, [(1, "Answer 7")]))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(by_id(kept)) == [doc_id for doc_id in range(640) if doc_id % 10 != 7]
+
 
 def test_affected_documents_are_removed_and_empty_tables_are_no_error(spark):
     docs, items = documents(spark, ["well, an answer", "no reply", None]), benchmark(
