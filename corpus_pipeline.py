@@ -8,10 +8,13 @@ without a `doc_id` go, rows that share one are one document, and an empty table
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import corpus, decontamination, mixing, near_duplicates, quality, queries
+from skyledger.llm.progress import Progress
 from skyledger.session import build_session
 from skyledger.sources.scratch import written
 
@@ -50,26 +53,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet and read by the next.
+def stage_results(
+    spark: SparkSession, sf_dir: str, token_folder: str | None = None, work_folder: str | None = None
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and result, which is written as Parquet and read by the next stage.
 
-    The token files stay in `token_folder`, if one is given.
+    The token files stay in `token_folder`, if one is given. With a `work_folder`, the documents that
+    each stage keeps stay there, and another run with that folder goes on after the last finished stage.
     """
+    progress = Progress(spark, work_folder, sf_dir) if work_folder else None
     docs = corpus.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        settings = {"path": token_folder} if stage is encode_tokens else {}
-        docs = written(stage(spark, docs, sf_dir, **settings), name)
-    return docs
+        if stage is encode_tokens:
+            docs = written(stage(spark, docs, sf_dir, token_folder), name)
+        elif progress:
+            docs = progress.result(name, partial(stage, spark, docs, sf_dir))
+        else:
+            docs = written(stage(spark, docs, sf_dir), name)
+        yield name, docs
 
 
-def main() -> None:
-    """Run the pipeline from the command line."""
+def run(
+    spark: SparkSession, sf_dir: str, token_folder: str | None = None, work_folder: str | None = None
+) -> DataFrame:
+    """Apply all stages to the documents, and return the last of the `stage_results`."""
+    *_, (_, encoded) = stage_results(spark, sf_dir, token_folder, work_folder)
+    return encoded
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print what is left after each stage."""
     parser = ArgumentParser(description="Turn a folder of corpus tables into training tokens.")
     parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("token_folder", help="a new folder for the token files")
-    args = parser.parse_args()
-    encoded = run(build_session(), args.data_dir, args.token_folder)
-    encoded.selectExpr("count(*) as documents", "sum(n_tokens) as tokens").show()
+    parser.add_argument("--work-folder", help="keep finished stages here, and go on after them")
+    args = parser.parse_args(arguments)
+    for name, result in stage_results(build_session(), args.data_dir, args.token_folder, args.work_folder):
+        print(f"{name}: {result.count()} documents", flush=True)
+    print(f"{result.groupBy().sum('n_tokens').first()[0] or 0} tokens in {args.token_folder}")
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skyledger.llm import corpus, queries, queries_sql
+from skyledger.llm import corpus, queries, queries_sql, token_files
 from skyledger.sources.scratch import written
 from tests.compare import assert_same_table
 from tests.llm.test_token_files import tokenizer_file
@@ -63,6 +63,32 @@ def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
 
 
+def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    rows = [{"doc_id": doc_id, "text": prose(doc_id, 20)} for doc_id in range(12)]
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), f"{data_dir}/documents.parquet")
+    calls = []
+
+    def even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def late(spark, docs, sf_dir):
+        calls.append("late")
+        return docs.where("doc_id > 4" if calls.count("late") > 1 else "isnull(assert_true(doc_id < 9))")
+
+    stages = [("even", even), ("late", late), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    work, tokens = str(tmp_path / "work"), str(tmp_path / "tokens")
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, data_dir, tokens, work)
+
+    assert sorted(by_id(corpus_pipeline.run(spark, data_dir, tokens, work))) == [6, 8, 10]
+    assert sorted(by_id(token_files.read_tokens(spark, tokens))) == [6, 8, 10]
+    assert calls == ["even", "late", "late"]
+    with pytest.raises(ValueError, match="holds work on"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), work_folder=work)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
