@@ -124,27 +124,43 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(unsettled: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from two groups that could be linked although no pivot joined them."""
+    """Pairs from two groups that could be linked although no pivot joined them.
+
+    From their first common shingle on, two vectors cannot share more than either has left. For the
+    lighter one, that rest must be enough for a link with its own like; then its entry `leads` (Xiao
+    and others, 2008). Entries meet only if one leads, so a crowd that shares a template, but too
+    little of it for links, is not paired at all.
+    """
     prefixes = _prefixes(corpus.only(vectors, unsettled).join(unsettled, "doc_id"), threshold)
-    prefixes = written(prefixes, "prefixes")
+    entries = written(_contested(written(prefixes, "prefixes"), threshold), "entries")
+    entries = entries.withColumn("leads", _reaches(F.col("rest"), threshold, "weight"))
 
     # The largest group of a shingle is only looked up, so it is never paired with itself.
-    sizes = prefixes.groupBy("shingle", "group").count()
-    largest = named(largest=F.max_by("group", F.struct("count", "group")), groups=F.count("*"))
-    contested = written(sizes.groupBy("shingle").agg(*largest).where("groups > 1"), "contested")
-    entries = written(prefixes.join(contested, "shingle"), "entries")
     other = named(other_id="doc_id", other_group="group", other_weight="weight", other_rest="rest")
-    others = entries.where("group != largest").select("shingle", *other)
-    pairs = spread_join(entries, others, ["shingle"], "doc_id")
-    pairs = pairs.where("group = largest or group < other_group")
-    # From their first common shingle on, two vectors cannot share more than either has left.
-    could_link = _reaches(F.least("rest", "other_rest"), threshold)
-    return pairs.where(could_link).select("doc_id", "other_id")
+    others = entries.where("group != largest").select("shingle", F.col("leads").alias("other_leads"), *other)
+    meets = F.expr("if(leads and group = largest, array(true, false), array(true))")
+    entries = entries.withColumn("other_leads", F.explode(meets))
+    pairs = spread_join(entries, others, ["shingle", "other_leads"], "doc_id")
+    pairs = pairs.where("group != other_group and (group = largest or not leads or group < other_group)")
+    return pairs.where(_reaches(F.least("rest", "other_rest"), threshold)).select("doc_id", "other_id")
+
+
+def _contested(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The entries of shingles that several groups have, with each shingle's `largest` group.
+
+    An entry goes if it has too little left even for a link with the shingle's lightest vector.
+    """
+    sizes = prefixes.groupBy("shingle", "group").agg(*named(size=F.count("*"), lightest=F.min("weight")))
+    summary = named(
+        largest=F.max_by("group", F.struct("size", "group")), lightest=F.min("lightest"), groups=F.count("*")
+    )
+    shingles = written(sizes.groupBy("shingle").agg(*summary).where("groups > 1"), "contested")
+    return prefixes.join(shingles, "shingle").where(_reaches(F.col("rest"), threshold, "lightest"))
 
 
-def _reaches(common_weight: Column, threshold: float) -> Column:
+def _reaches(common_weight: Column, threshold: float, other_weight: str = "other_weight") -> Column:
     """Whether vectors of `weight` and `other_weight` that have this much in common are similar enough."""
-    return common_weight * (1 + threshold) >= threshold * (F.col("weight") + F.col("other_weight"))
+    return common_weight * (1 + threshold) >= threshold * (F.col("weight") + F.col(other_weight))
 
 
 def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import near_duplicates
 from skyledger.llm.shingles import Shingles, WeightedSampler
+from skyledger.operators.skew import spread_join
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 
 
@@ -75,14 +76,46 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert 30 < len({name for _, name in expected}) < 70
 
 
-def test_links_that_bypass_a_buckets_pivot_are_found(spark, monkeypatch):
-    def one_bucket(vectors, *_):
+@pytest.fixture
+def one_bucket(monkeypatch):
+    """Put all documents in one bucket, whose pivot is simply the first."""
+
+    def buckets(vectors, *_):
         return vectors.select("doc_id", F.col("doc_id").alias("content")).withColumns(
             {"central": F.lit(1), "bucket": F.lit(0)}
         )
 
-    monkeypatch.setattr(near_duplicates, "_buckets", one_bucket)
+    monkeypatch.setattr(near_duplicates, "_buckets", buckets)
+
+
+def test_links_that_bypass_a_buckets_pivot_are_found(spark, one_bucket):
     texts = [edited(words(seed % 5, 200), seed % 7, seed) for seed in range(50)]
+    # Most of these reach only the shortest of their kind.
+    texts += [f"{prose(7, 200)} {prose(100 + tail, tail)}" for tail in range(0, 45, 3)]
     assert sorted(
         near_duplicates.duplicate_classes(documents(spark, texts)).collect()
     ) == plain_classes(texts)
+
+
+def test_a_light_member_of_the_largest_group_reaches_heavier_outsiders(spark, one_bucket):
+    texts = [f"{prose(7, 200)} {prose(100 + tail, tail)}" for tail in (12, 0, 1, 2, 20, 21, 22, 60)]
+    expected = plain_classes(texts)
+    assert [name for _, name in expected] == [0] * 7 + [7]
+    assert sorted(near_duplicates.duplicate_classes(documents(spark, texts)).collect()) == expected
+
+
+def test_a_crowd_just_under_the_threshold_is_not_paired(spark, one_bucket, monkeypatch):
+    met = []
+
+    def counting_join(*arguments):
+        joined = spread_join(*arguments)
+        met.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(near_duplicates, "spread_join", counting_join)
+    template = words(8, 200)
+    texts = [" ".join(template + [f"own{seed}x{place}" for place in range(20)]) for seed in range(300)]
+    # Every shingle of the template is also a text of its own, far lighter than the crowd.
+    texts += [" ".join(template[start : start + 5]) for start in range(196)]
+    assert near_duplicates.deduplicate(documents(spark, texts)).count() == len(texts)
+    assert 0 < sum(met) < 20 * len(texts)
