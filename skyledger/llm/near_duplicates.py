@@ -25,7 +25,7 @@ from skyledger.llm import corpus
 from skyledger.llm.batches import chain, mix, offsets_of, owners_of, slices, unpack
 from skyledger.llm.shingles import SHARD_BYTES, WeightedSampler, shared_vectors
 from skyledger.operators.components import connected_components
-from skyledger.operators.skew import spread_join
+from skyledger.operators.skew import ROWS_PER_LANE, broadcast_if_small, spread_join
 from skyledger.sources.scratch import written
 
 SHINGLE_WORDS = 5
@@ -193,11 +193,26 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
         "doc_id as other_id", "weight as other_weight", "shingles as others", "weights as other_weights"
     )
     pairs = written(pairs.where("doc_id != other_id").distinct(), "pairs")
-    both = pairs.join(others, "other_id").join(vectors, "doc_id")
+    both = _with_others(pairs, others).join(vectors, "doc_id")
     links = both.where(_reaches(overlap("shingles", "weights", "others", "other_weights"), threshold))
     return written(links.selectExpr("doc_id as a", "other_id as b"), "links")
 
 
+def _with_others(pairs: DataFrame, others: DataFrame) -> DataFrame:
+    """Join on `other_id`, dealing the pairs of a large group's pivot into lanes.
+
+    Pairs are narrow until this join gives each a vector, so adaptive execution would not see the skew.
+    """
+    busy = pairs.groupBy("other_id").count().where(F.col("count") > ROWS_PER_LANE).select("other_id")
+    busy = written(busy, "busy")
+    if busy.isEmpty():
+        return pairs.join(others, "other_id")
+    busy = broadcast_if_small(busy)
+    crowded, pivots = (rows.join(busy, "other_id", "left_semi") for rows in (pairs, others))
+    usual = pairs.join(busy, "other_id", "left_anti").join(others, "other_id")
+    return usual.unionByName(spread_join(crowded, pivots, ["other_id"], "doc_id"))
+
+
 def _each_vector(shingles: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for keys, values in zip(shingles, weights):
         yield np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(values.as_buffer(), np.float32)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import near_duplicates
 from skyledger.llm.shingles import Shingles, WeightedSampler
-from skyledger.operators.skew import spread_join
+from skyledger.operators.skew import ROWS_PER_LANE, spread_join
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 
 
@@ -76,6 +76,15 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert 30 < len({name for _, name in expected}) < 70
 
 
+def test_a_group_of_many_lanes_stays_whole_beside_small_ones(spark):
+    size = 3 * ROWS_PER_LANE
+    texts = [f"{prose(9, 60)} own{seed}" for seed in range(size)]
+    texts += [prose(seed // 2, 60) for seed in range(20, 60)]
+    expected = [0] * size + [size + number // 2 * 2 for number in range(40)]
+    found = near_duplicates.duplicate_classes(documents(spark, texts))
+    assert sorted(found.collect()) == list(enumerate(expected))
+
+
 @pytest.fixture
 def one_bucket(monkeypatch):
     """Put all documents in one bucket, whose pivot is simply the first."""
