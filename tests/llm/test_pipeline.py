@@ -63,6 +63,14 @@ def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
 
 
+def test_the_command_line_reports_every_stage(spark, data_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    tokens = str(tmp_path / "tokens")
+    corpus_pipeline.main([data_dir, tokens, "--work-folder", str(tmp_path / "work")])
+    stages = [f"{name}: 0 documents" for name, _ in corpus_pipeline.STAGES]
+    assert capsys.readouterr().out.splitlines() == [*stages, f"0 tokens in {tokens}"]
+
+
 def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
     rows = [{"doc_id": doc_id, "text": prose(doc_id, 20)} for doc_id in range(12)]
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), f"{data_dir}/documents.parquet")
