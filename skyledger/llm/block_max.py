@@ -1,20 +1,24 @@
 """Exact top-k search by dot product in a block-max inverted index, for many queries at once.
 
-The indexed rows are cut into blocks, and each term keeps its greatest weight in each block. Those
-maxima bound what any row of a block can score. A query visits blocks from the best bound down, and
-stops at the first that cannot beat its k-th best so far (Ding and Suel, 2011; Mallia and others, 2024).
+The short posting lists of rare terms are added up in full. For the common terms, the indexed rows are
+cut into blocks, and each term keeps its greatest weight in each block. Together these bound what any
+row of a block can score, and a query skips the blocks that cannot beat its k-th best so far (Ding and
+Suel, 2011; Mallia and others, 2024). The queries that visit a block score it in one matrix product.
 """
 
 from __future__ import annotations
 
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.batches import offsets_of, opens_run, owners_of, ranges, slices
+from skyledger.llm.batches import offsets_of, owners_of, pack, unpack
 
-BLOCK_ROWS = 64
-_TERMS_AT_A_TIME = 4096
+BLOCK_ROWS = 1024
+# A term is common if this share of the rows has it. Only speed and memory depend on that.
+_COMMON_SHARE = 1 / 16
+_QUERIES_AT_A_TIME = 128
 
 
 class Sparse(NamedTuple):
@@ -29,32 +33,43 @@ class Sparse(NamedTuple):
         """The row of each value."""
         return owners_of(self.sizes)
 
-    def where(self, wanted: np.ndarray) -> Sparse:
-        """The same rows with only the `wanted` values."""
-        sizes = np.bincount(self.rows[wanted], minlength=len(self.sizes))
-        return Sparse(sizes, self.terms[wanted], self.values[wanted])
+    def only(self, wanted: np.ndarray) -> Sparse:
+        """The `wanted` rows."""
+        entries = wanted.repeat(self.sizes)
+        return Sparse(self.sizes[wanted], self.terms[entries], self.values[entries])
+
+    def each(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The terms and values, row by row."""
+        rows = (slice(*ends) for ends in pairwise(offsets_of(self.sizes)))
+        return [(self.terms[row], self.values[row]) for row in rows]
 
 
 class BlockMaxIndex:
-    """The posting lists of sparse vectors whose terms are numbers below `term_count`."""
+    """Sparse vectors whose terms are numbers below `term_count`, held in single precision."""
 
     def __init__(self, vectors: Sparse, term_count: int, block_rows: int = BLOCK_ROWS) -> None:
-        # Rows with the same heaviest term are put side by side, which keeps the bounds tight.
-        by_weight = np.lexsort((-vectors.values, vectors.rows))
-        heaviest = by_weight[opens_run(vectors.rows[by_weight])]
-        placed = vectors.rows[heaviest[np.lexsort((-vectors.values[heaviest], vectors.terms[heaviest]))]]
-        self.block_count = -(-len(placed) // block_rows)
-        self.rows = np.pad(placed, (0, -len(placed) % block_rows)).reshape(-1, block_rows)
-
-        place = np.zeros(len(vectors.sizes), np.int64)
-        place[placed] = np.arange(len(placed))
-        block, slot = np.divmod(place[vectors.rows], block_rows)
-        lists = vectors.terms * self.block_count + block
-        order = lists.argsort()
-        self.slots, self.values = slot[order], vectors.values[order]
-        self.offsets = offsets_of(np.bincount(lists, minlength=term_count * self.block_count))
-        self.maxima = np.zeros((term_count, self.block_count))
-        np.maximum.at(self.maxima, (vectors.terms, block), vectors.values)
+        holders = np.bincount(vectors.terms, minlength=term_count)
+        is_common = holders > _COMMON_SHARE * np.count_nonzero(vectors.sizes)
+        self.columns = np.where(is_common, np.cumsum(is_common) - 1, -1).astype(np.int32)
+
+        # Rows of like size have weights of like size. They are put side by side, which tightens the bounds.
+        listed, filled = vectors.each(), np.flatnonzero(vectors.sizes)
+        self.rows = filled[np.argsort(-vectors.sizes[filled], kind="stable")]
+        self.shape = (-(-len(filled) // block_rows), block_rows)
+
+        self.common = np.zeros((self.shape[0] * block_rows, np.count_nonzero(is_common)), np.float32)
+        lengths = holders * ~is_common
+        ends = offsets_of(lengths)
+        places, weights = np.empty(ends[-1], np.int32), np.empty(ends[-1], np.float32)
+        for place, row in enumerate(self.rows):
+            terms, values = self._split(*listed[row], self.common[place])
+            free = ends.take(terms)
+            places[free], weights[free], ends[terms] = place, values, free + 1
+        self.places, self.weights = pack(places, lengths), pack(weights, lengths)
+        self.blocks = self.common.reshape(*self.shape, self.common.shape[1])
+        self.maxima = self.blocks.max(axis=1)
+        # Rounding in single precision cannot put a score below this share of one that it equals.
+        self.slack = 1 - 2 * (self.common.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def search(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the `k` best rows and their scores, best first and of equals the lesser row.
@@ -62,34 +77,46 @@ class BlockMaxIndex:
         A score of 0 marks a place for which there was no row with a term in common.
         """
         rows, scores = np.full((len(queries.sizes), k), -1), np.zeros((len(queries.sizes), k))
-        starts, filled = offsets_of(queries.sizes), np.flatnonzero(queries.sizes)
-        for some in slices(queries.sizes[filled], _TERMS_AT_A_TIME):
-            asking = filled[some]
-            entries = slice(starts[asking[0]], starts[asking[-1] + 1])
-            most = self.maxima[queries.terms[entries]] * queries.values[entries, None]
-            bounds = np.add.reduceat(most, starts[asking] - entries.start) * (1 + 1e-12)
-            for blocks in np.argsort(-bounds, axis=1).T:
-                alive = bounds[np.arange(len(asking)), blocks] > scores[asking, -1]
-                if not alive.any():
-                    break
-                live, blocks = asking[alive], blocks[alive]
-                found = self._score(queries, starts, live, blocks)
-                gains = found.max(axis=1) >= scores[live, -1]
-                live = live[gains]
-                seen = np.hstack([scores[live], found[gains]])
-                seen_rows = np.hstack([rows[live], self.rows[blocks[gains]]])
-                best = np.lexsort((seen_rows, -seen), axis=1)[:, :k]
-                rows[live] = np.take_along_axis(seen_rows, best, axis=1)
-                scores[live] = np.take_along_axis(seen, best, axis=1)
+        listed, sums = queries.each(), np.empty((_QUERIES_AT_A_TIME, len(self.common)))
+        for asking in batched(np.flatnonzero(queries.sizes), _QUERIES_AT_A_TIME):
+            common, rare = np.zeros((len(asking), self.common.shape[1])), sums[: len(asking)]
+            for number, query in enumerate(asking):
+                rare[number] = self._add_up(*self._split(*listed[query], common[number]))
+            contenders = self._contenders(common.astype(np.float32), rare, k)
+            for number, query in enumerate(asking):
+                places = np.flatnonzero(contenders[number])
+                found = rare[number, places] + (self.common[places] * common[number]).sum(axis=1)
+                best = np.lexsort((self.rows[places], -found))[:k]
+                rows[query, : len(best)], scores[query, : len(best)] = self.rows[places[best]], found[best]
         return rows, scores
 
-    def _score(self, queries: Sparse, starts: np.ndarray, live: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The dot products of each live query with the rows of its block."""
-        width = self.rows.shape[1]
-        entries, query = ranges(starts[live], queries.sizes[live]), owners_of(queries.sizes[live])
-        lists = queries.terms[entries] * self.block_count + blocks[query]
-        lengths = self.offsets[lists + 1] - self.offsets[lists]
-        postings = ranges(self.offsets[lists], lengths)
-        products = np.repeat(queries.values[entries], lengths) * self.values[postings]
-        cells = np.repeat(query * width, lengths) + self.slots[postings]
-        return np.bincount(cells, products, len(live) * width).reshape(-1, width)
+    def _split(self, terms: np.ndarray, values: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Write a vector's common terms into `common`, and return its rare terms with their values."""
+        columns = self.columns.take(terms)
+        is_rare = columns < 0
+        common[columns[~is_rare]] = values[~is_rare]
+        return terms[is_rare], values[is_rare]
+
+    def _add_up(self, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What a query's rare terms add to its dot product with each row."""
+        places, lengths = unpack(self.places.take(terms), np.int32)
+        products = np.repeat(values.astype(float), lengths)
+        products *= unpack(self.weights.take(terms), np.float32)[0]
+        return np.bincount(places, products, len(self.common))
+
+    def _contenders(self, common: np.ndarray, rare: np.ndarray, k: int) -> np.ndarray:
+        """For each query, mark its `k` best rows and all that only rounding may have put behind them."""
+        rare = rare.reshape(len(common), *self.shape)
+        bounds = rare.max(axis=2) + common @ self.maxima.T
+        found = np.zeros(rare.shape, np.float32)
+        # The k best scores so far, the least first. They start above 0, which is no match.
+        best = np.full((len(common), k), np.finfo(np.float32).tiny)
+        for block in np.argsort(-bounds.sum(axis=0)):
+            live = np.flatnonzero(bounds[:, block] >= self.slack * best[:, 0])
+            scores = common[live] @ self.blocks[block].T
+            scores += rare[live, block]
+            found[live, block] = scores
+            gains = scores.max(axis=1) > best[live, 0]
+            seen = np.hstack([best[live[gains]], scores[gains]])
+            best[live[gains]] = np.partition(seen, -k, axis=1)[:, -k:]
+        return found.reshape(len(common), len(self.common)) >= self.slack * best[:, :1]

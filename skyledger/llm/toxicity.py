@@ -1,9 +1,9 @@
 """Scoring toxicity by the nearest labelled examples, which also serve as the evidence.
 
-Texts are TF-IDF vectors over the terms that tell toxic examples from the others. Over all terms, the
-nearest examples would be those on the same subject, since insults are a few words in hundreds. Within
-that vocabulary the cosine is exact, and a block-max index finds the true nearest neighbours. They
-vote with weights that fall with distance, and the vote is calibrated by cross-validation.
+Texts are TF-IDF vectors over all terms of the examples. Terms that tell toxic examples from the others
+weigh more, or the nearest examples would be those on the same subject, since insults are a few words in
+hundreds. The cosine is exact, and a block-max index finds the true nearest neighbours. They vote with
+weights that fall with distance, and the vote is calibrated by cross-validation.
 """
 
 from __future__ import annotations
@@ -14,38 +14,38 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 from skyledger.llm import corpus
-from skyledger.llm.batches import Words, chunks, nest, opens_run, owners_of
+from skyledger.llm.batches import Words, chunks, nest, owners_of, pack, unpack
 from skyledger.llm.block_max import BlockMaxIndex, Sparse
 from skyledger.llm.calibration import Calibration
 from skyledger.operators.skew import on_all_cores
 from skyledger.sources.scratch import written
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 NEIGHBOURS = 15
 STEM_BYTES = 5
 FOLDS = 5
-# Values of the G statistic: a term is looked at from p = 0.01 on, and used from p = 0.0001 on.
-CANDIDATE_G, SIGNIFICANT_G = 6.63, 15.14
-# A term must also be this many times commoner in toxic examples. Among many examples, the slightest lean
-# of an everyday word is significant, and it would make every text a neighbour of every other.
+# A telling term weighs this many times its IDF once its G statistic shows p = 0.0001. With less to go
+# by, the factor falls smoothly to 1, so a term of only a few toxic examples still stands out.
+EMPHASIS, SIGNIFICANT_G = 16, 15.14
+# To be telling, a term must be this many times commoner in toxic examples. Among many examples, the
+# slightest lean of an everyday word is significant, and it would weigh as much as an insult.
 MIN_LIFT = 4
 # The weight of a standing vote against, which a few distant neighbours cannot outdo.
 DOUBT = 1.0
-_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A fitted model: hashed `terms` with their `idf` (0 if unused), and the examples as unit vectors."""
+    """A fitted model: hashed `terms` with their `idf` and `weights`, and the examples as unit vectors."""
 
     terms: np.ndarray
     idf: np.ndarray
+    weights: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
     vectors: Sparse
@@ -57,7 +57,6 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> Examples:
     """Learn from at most `max_examples` of the `labels` (`doc_id`, `toxic` as 0 or 1) and their `docs`.
@@ -74,20 +73,22 @@ def fit(
     examples = examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), any_toxic)
     examples = written(examples, "examples")
 
-    terms = _candidate_terms(examples, max_terms)
-    table = _counted(examples, terms).toArrow().sort_by("doc_id").combine_chunks()
-    flat = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    counts = Sparse(pc.list_value_length(table["terms"]).to_numpy(), *flat)
+    terms = _vocabulary(examples)
+    doc_ids, toxic, counts = _counted(examples, terms)
+    pa.default_memory_pool().release_unused()
     idf = _inverse_frequencies(texts, terms)
-    return _learn(terms, idf, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), counts, neighbours)
+    calibration = Calibration.fit(_held_out_votes(docs.sparkSession, counts, toxic, idf, neighbours), toxic)
+    weights = idf * _emphasis(counts, toxic, len(terms))
+    vectors = unit_vectors(counts, weights)
+    return Examples(terms, idf, weights, doc_ids, toxic, vectors, neighbours, calibration)
 
 
 def toxicity(text: ColumnOrName, model: Examples) -> Column:
     """A struct of the whole text's `score` from 0 to 1, and the `evidence`: its nearest examples.
 
-    Each has its `doc_id`, `similarity` and whether it is `toxic`; equally near ones go by id. A text
-    without any telling term, as a null or empty one, has no evidence and scores as such examples
-    turned out. A model without examples scores everything 0.5.
+    Each has its `doc_id`, `similarity` and whether it is `toxic`; equally near ones go by id. A text that
+    shares no term with any example, as a null or empty one, has no evidence and scores as one without
+    toxic neighbours. A model without examples scores everything 0.5.
     """
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>")
@@ -110,24 +111,26 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_terms(texts: pa.Array, terms: np.ndarray) -> Sparse:
     """How often each text has each of the sorted `terms`."""
     owners, hashes = hashed_terms(texts)
-    sieve = np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[terms & (len(sieve) - 1)] = True
-    likely = np.flatnonzero(sieve.take(hashes & (len(sieve) - 1)))
-    places = np.minimum(terms.searchsorted(hashes[likely]), len(terms) - 1)
-    is_known = terms[places] == hashes[likely]
-    cells, counts = np.unique((owners[likely] << 32 | places)[is_known], return_counts=True)
+    coded = pc.dictionary_encode(pa.array(hashes))
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    places = terms.searchsorted(distinct)
+    is_known = places < len(terms)
+    is_known[is_known] = terms[places[is_known]] == distinct[is_known]
+    cells, counts = np.unique((owners << 32 | places.take(codes))[is_known.take(codes)], return_counts=True)
     return Sparse(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, counts)
 
 
-def unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
-    """Logarithmic term frequency times `idf`, scaled to length 1."""
-    counts = counts.where(idf[counts.terms] > 0)
-    values = (1 + np.log(counts.values)) * idf[counts.terms]
-    return counts._replace(values=values / np.sqrt(np.bincount(counts.rows, values**2))[counts.rows])
+def unit_vectors(counts: Sparse, weights: np.ndarray) -> Sparse:
+    """Logarithmic term frequency times the terms' `weights`, scaled to length 1."""
+    vectors = counts._replace(values=np.empty(len(counts.values), np.float32))
+    for (terms, times), (_, unit) in zip(counts.each(), vectors.each()):
+        values = (1 + np.log(times, dtype=float)) * weights.take(terms)
+        unit[:] = values / (np.sqrt(np.square(values).sum()) or 1)
+    return vectors
 
 
 def _judged(texts: pa.Array, model: Examples, index: BlockMaxIndex) -> pa.Array:
-    vectors = unit_vectors(count_terms(texts, model.terms), model.idf)
+    vectors = unit_vectors(count_terms(texts, model.terms), model.weights)
     rows, similarities = index.search(vectors, model.neighbours)
     found = similarities > 0
     fields = [model.doc_ids[rows[found]], np.minimum(similarities[found], 1), model.toxic[rows[found]]]
@@ -142,76 +145,78 @@ def _vote(rows: np.ndarray, similarities: np.ndarray, toxic: np.ndarray) -> np.n
     return (weights * np.append(toxic, False)[rows]).sum(axis=1) / (weights.sum(axis=1) + DOUBT)
 
 
-def _learn(
-    terms: np.ndarray,
-    idf: np.ndarray,
-    doc_ids: np.ndarray,
-    toxic: np.ndarray,
-    counts: Sparse,
-    neighbours: int,
-) -> Examples:
-    """Calibrate on votes for each fold, from terms and neighbours that only the other folds chose."""
+def _held_out_votes(
+    spark: SparkSession, counts: Sparse, toxic: np.ndarray, idf: np.ndarray, neighbours: int
+) -> np.ndarray:
+    """The vote on each example, from the weights and neighbours of the other folds. A fold is a task."""
+    # Toxic and clean examples are dealt out in turn, so no order of ids can put all toxic ones in one fold.
+    folds = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % FOLDS
 
-    def telling_idf(among: np.ndarray) -> np.ndarray:
-        sides = (among & toxic, among & ~toxic)
-        with_term = (np.bincount(counts.terms, side[counts.rows], len(terms)) for side in sides)
-        return idf * (_association(*with_term, *map(np.count_nonzero, sides), np) >= SIGNIFICANT_G)
+    def vote_on(fold: int) -> pa.RecordBatch:
+        held = folds == fold
+        weights = idf * _emphasis(counts.only(~held), toxic[~held], len(idf))
+        index = BlockMaxIndex(unit_vectors(counts.only(~held), weights), len(idf))
+        votes = _vote(*index.search(unit_vectors(counts.only(held), weights), neighbours), toxic[~held])
+        return pa.record_batch({"example": np.flatnonzero(held), "vote": votes})
 
-    votes, fold = np.zeros(len(toxic)), np.arange(len(toxic)) % FOLDS
-    for held in (fold == number for number in range(FOLDS)):
-        vectors = unit_vectors(counts, telling_idf(~held))
-        index = BlockMaxIndex(vectors.where(~held[vectors.rows]), len(terms))
-        votes += _vote(*index.search(vectors.where(held[vectors.rows]), neighbours), toxic)
-    idf = telling_idf(np.ones(len(toxic), bool))
-    calibration = Calibration.fit(votes, toxic)
-    return Examples(terms, idf, doc_ids, toxic, unit_vectors(counts, idf), neighbours, calibration)
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(vote_on, batch["id"].to_pylist())
 
+    votes = spark.range(0, FOLDS, numPartitions=FOLDS).mapInArrow(vote, "example long, vote double")
+    return votes.toArrow().sort_by("example")["vote"].to_numpy()
 
-def _association(in_toxic, in_clean, toxic: int, clean: int, maths):
-    """The G statistic of a term that so many toxic and clean examples have; negative without the lift.
 
-    It works on arrays and on columns: `maths` is the module that has `log` and `sign` for them.
-    """
+def _emphasis(counts: Sparse, toxic: np.ndarray, term_count: int) -> np.ndarray:
+    """The factor on each term's IDF: from 1 to `EMPHASIS`, and 0 only if none of these examples has it."""
+    in_clean, in_toxic = holders = np.zeros((2, term_count), np.int64)
+    for (terms, _), is_toxic in zip(counts.each(), toxic):
+        holders[int(is_toxic)][terms] += 1
+    association = _association(in_toxic, in_clean, np.count_nonzero(toxic), np.count_nonzero(~toxic))
+    return holders.any(axis=0) * (1 + (EMPHASIS - 1) * np.clip(association / SIGNIFICANT_G, 0, 1) ** 2)
+
+
+def _association(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """The G statistic of a term that so many toxic and clean examples have; negative without the lift."""
 
     def x_log_x(*counts):
-        return sum(count * maths.log(count + 1e-12) for count in counts)
+        return sum(count * np.log(count + 1e-12) for count in counts)
 
-    zero, with_term = in_toxic * 0, in_toxic + in_clean
-    cells = x_log_x(in_toxic, in_clean, toxic - in_toxic, clean - in_clean, zero + toxic + clean)
-    margins = x_log_x(with_term, toxic + clean - with_term, zero + toxic, zero + clean)
-    return 2 * (cells - margins) * maths.sign(in_toxic * clean - MIN_LIFT * in_clean * toxic)
+    with_term = in_toxic + in_clean
+    cells = x_log_x(in_toxic, in_clean, toxic - in_toxic, clean - in_clean, toxic + clean)
+    margins = x_log_x(with_term, toxic + clean - with_term, toxic, clean)
+    return 2 * (cells - margins) * np.sign(in_toxic * clean - MIN_LIFT * in_clean * toxic)
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vocabulary(examples: DataFrame) -> np.ndarray:
+    """Every term of the examples, sorted."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in chunks(batch["text"]):
-                owners, hashes = hashed_terms(texts)
-                terms, places = np.unique(hashes, return_inverse=True)
-                cells = np.sort(owners << 32 | places)
-                cells = cells[opens_run(cells)]
-                toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[cells >> 32]
-                places = cells & 0xFFFFFFFF
-                sides = (np.bincount(places[side], minlength=len(terms)) for side in (toxic, ~toxic))
-                yield pa.record_batch([terms, *sides], ["term", "in_toxic", "in_clean"])
-
-    totals = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    partial = on_all_cores(examples, "doc_id").mapInArrow(count, "term long, in_toxic long, in_clean long")
-    association = _association(F.sum("in_toxic"), F.sum("in_clean"), *totals, F)
-    terms = partial.groupBy("term").agg(association.alias("g"))
-    best = terms.where(F.col("g") >= CANDIDATE_G).orderBy(F.desc("g"), "term").limit(max_terms)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
-
-
-def _counted(examples: DataFrame, terms: np.ndarray) -> DataFrame:
+            for _, texts in chunks(batch["text"]):
+                yield pa.record_batch({"term": pc.unique(pa.array(hashed_terms(texts)[1]))})
+
+    terms = on_all_cores(examples, "doc_id").mapInArrow(list_terms, "term long").distinct()
+    return np.sort(terms.toArrow()["term"].to_numpy())
+
+
+def _counted(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, Sparse]:
+    """The examples' ids in order, whether each is toxic, and how often it has each term."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
-                sizes, places, counts = count_terms(texts, terms)
-                vectors = {"terms": nest(pa.array(places), sizes), "counts": nest(pa.array(counts), sizes)}
-                yield pa.record_batch({name: batch[name][rows] for name in ("doc_id", "toxic")} | vectors)
+                sizes, *flat = count_terms(texts, terms)
+                packed = (pack(values.astype(np.int32), sizes) for values in flat)
+                columns = [batch["doc_id"][rows], batch["toxic"][rows], *packed]
+                yield pa.record_batch(columns, ["doc_id", "toxic", "terms", "counts"])
 
-    return examples.mapInArrow(count, "doc_id long, toxic boolean, terms array<long>, counts array<long>")
+    counted = examples.mapInArrow(count, "doc_id long, toxic boolean, terms binary, counts binary")
+    table = counted.orderBy("doc_id").toArrow()
+    counts, sizes = unpack(table["counts"], np.int32)
+    counts, table = counts.astype(np.min_scalar_type(counts.max(initial=0))), table.drop_columns("counts")
+    places, _ = unpack(table["terms"], np.int32)
+    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), Sparse(sizes, places, counts)
 
 
 def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -223,6 +228,6 @@ def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
         yield pa.record_batch({"term": np.flatnonzero(documents), "documents": documents[documents > 0]})
 
     partial = texts.select("text").mapInArrow(count, "term long, documents long")
-    documents = dict(partial.groupBy("term").sum("documents").collect())
-    frequencies = np.array([documents.get(term, 0) for term in range(len(terms))])
+    totals = partial.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    frequencies = np.bincount(totals["term"].to_numpy(), totals["documents"].to_numpy(), len(terms))
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))

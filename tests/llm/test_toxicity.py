@@ -53,6 +53,16 @@ def test_search_equals_all_dot_products_ties_included(k):
     assert (rows == best)[scores > 0].all()
 
 
+def test_search_is_exact_over_terms_of_every_frequency():
+    draw, shares = np.random.RandomState(3), 1 / np.arange(1, 601) ** 0.7
+    indexed, queries = (draw.rand(rows, 600) * (draw.rand(rows, 600) < shares) for rows in (350, 200))
+    indexed = np.tile(indexed.astype(np.float32), (2, 1))
+    rows, scores = BlockMaxIndex(sparse(indexed), 600, block_rows=8).search(sparse(queries), 5)
+    products = np.array([(indexed * query).sum(axis=1) for query in queries])
+    assert (rows == np.argsort(-products, axis=1, kind="stable")[:, :5]).all()
+    assert scores == pytest.approx(np.take_along_axis(products, rows, axis=1), rel=1e-12)
+
+
 def test_calibration_recovers_a_known_curve():
     draw = np.random.RandomState(2)
     scores = draw.rand(20_000)
@@ -66,7 +76,7 @@ def test_unseen_texts_are_scored_by_their_nearest_examples(spark, model):
     found = applied(spark, toxicity.toxicity("text", model), texts)
     assert [round(row["score"], 1) for row in found] == [float(seed % 5 == 0) for seed in range(1000, 1101)]
 
-    own = toxicity.unit_vectors(toxicity.count_terms(pa.array(texts), model.terms), model.idf)
+    own = toxicity.unit_vectors(toxicity.count_terms(pa.array(texts), model.terms), model.weights)
     cosines = dense(own, len(model.terms)) @ dense(model.vectors, len(model.terms)).T
     assert len(model.doc_ids) == 400
     for row, to_all in zip(found, cosines):
@@ -75,6 +85,24 @@ def test_unseen_texts_are_scored_by_their_nearest_examples(spark, model):
         assert all(each["toxic"] == (each["doc_id"] % 5 == 0) for each in row["evidence"])
 
 
+def test_languages_with_few_toxic_labels_are_recalled_too(spark):
+    # Two more languages and their insults, made up for the test.
+    insults = {"fa gu xi wo be": "quax jibbet wumph", "ha cy zo ul ed": "yolp drizk phleg"}
+
+    def said(syllables, seed, is_toxic):
+        return " ".join(words(seed, 40, syllables) + [insults[syllables]] * is_toxic)
+
+    labelled = [(remark(seed), seed % 5 == 0) for seed in range(300)]
+    labelled += [(said(language, seed, seed < 3), seed < 3) for language in insults for seed in range(20)]
+    labels = labels_of(spark, [(number, int(is_toxic)) for number, (_, is_toxic) in enumerate(labelled)])
+    scored = toxicity.toxicity("text", toxicity.fit(documents(spark, [text for text, _ in labelled]), labels))
+    for language in insults:
+        found = applied(spark, scored, [said(language, 1000 + seed, seed < 10) for seed in range(30)])
+        assert [row["score"] >= 0.7 for row in found] == [True] * 10 + [False] * 20
+        assert all(each["toxic"] for row in found[:10] for each in row["evidence"][:3])
+        assert all(row["evidence"] for row in found)
+
+
 def test_document_frequencies_cover_unlabelled_documents_too(model):
     (term,) = toxicity.count_terms(pa.array(["zarf"]), model.terms).terms
     holding = sum("zarf" in remark(seed) for seed in range(500))
