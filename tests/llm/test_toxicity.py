@@ -103,6 +103,17 @@ def test_languages_with_few_toxic_labels_are_recalled_too(spark):
         assert all(row["evidence"] for row in found)
 
 
+def test_a_wide_vocabulary_is_kept_whole(spark):
+    # Stand-ins for a great many insults, made up for the test.
+    abuse = " ".join(f"{number:04}zarf" for number in range(2500))
+    texts = [f"{abuse if number < 10 else 'kind'} n{number}" for number in range(40)]
+    labels = labels_of(spark, [(number, int(number < 10)) for number in range(40)])
+    wide = toxicity.fit(documents(spark, texts), labels)
+    telling = toxicity.count_terms(pa.array([abuse]), wide.terms).terms
+    assert len(telling) == 5000 and (wide.weights[telling] > wide.idf[telling]).all()
+    assert wide.vectors.sizes.tolist() == [5001] * 10 + [2] * 30
+
+
 def test_document_frequencies_cover_unlabelled_documents_too(model):
     (term,) = toxicity.count_terms(pa.array(["zarf"]), model.terms).terms
     holding = sum("zarf" in remark(seed) for seed in range(500))
