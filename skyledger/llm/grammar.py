@@ -1,7 +1,8 @@
 """Re-Pair compression of one shard of token ids (Larsson and Moffat, 2000).
 
-A rule stands for a pair of symbols, and a symbol is a token id or a rule. Each pass counts all
+A rule stands for a pair of symbols, and a symbol is a token id or a rule. Each pass counts the
 adjacent pairs and replaces many frequent ones at once, where the original takes one at a time.
+Passes go on until no pair occurs `MIN_PAIR_COUNT` times.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from skyledger.llm.batches import offsets_of, opens_run, ranges
 
 # A rule and its length take the room of four symbols, so a rarer pair is not worth one.
 MIN_PAIR_COUNT = 5
-# Compression ends with the pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
 # Each pass admits pairs that are this many times rarer than those of the pass before.
 _COUNT_STEP = 16
 
@@ -67,14 +66,20 @@ def compress(ids: np.ndarray) -> Grammar:
     first_rule = symbol_count = int(sequence.max(initial=0)) + 1
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(first_rule, np.uint32)
     least_count = len(sequence)
-    while len(sequence) > MIN_PAIR_COUNT:
-        places, starts, counts = _frequent_pairs(sequence, symbol_count)
+    # The places whose pair may be frequent. A rare pair stays rare when its symbols are folded into rules
+    # with their other neighbours, so it is never counted again.
+    hopeful = np.ones_like(sequence[1:], bool)
+    while np.count_nonzero(hopeful) >= MIN_PAIR_COUNT:
+        places, starts, counts = _frequent_pairs(sequence, np.flatnonzero(hopeful), symbol_count)
         if not len(counts):
             break
         least_count = max(MIN_PAIR_COUNT, min(least_count, counts[0]) // _COUNT_STEP)
-        starts, counts = starts[counts >= least_count], counts[counts >= least_count]
+        places = places.take(ranges(starts, counts))
+        hopeful[:] = False
+        hopeful[places] = True
+        counts = counts[counts >= least_count]
         rank = np.full(len(sequence) + 1, len(counts), np.int32)
-        rank[1:][places.take(ranges(starts, counts))] = np.arange(len(counts), dtype=np.int32).repeat(counts)
+        rank[1:][places[: counts.sum()]] = np.arange(len(counts), dtype=np.int32).repeat(counts)
         chosen, pairs = _without_overlaps(rank, len(counts))
         if not len(chosen):
             break
@@ -89,28 +94,28 @@ def compress(ids: np.ndarray) -> Grammar:
         sequence[chosen] = symbol_of.take(pairs)
         stays = np.ones(len(sequence), bool)
         stays[1:][chosen] = False
-        sequence = sequence.compress(stays)
-        if least_count == MIN_PAIR_COUNT and len(chosen) < MIN_GAIN * len(sequence):
-            break
+        sequence, hopeful = sequence[stays], hopeful[stays[1:]]
     return Grammar(first_rule, np.concatenate(rules), lengths[first_rule:], sequence)
 
 
-def _frequent_pairs(sequence: np.ndarray, symbol_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All places, grouped by their pair; and start and size of the frequent groups, largest first."""
-    pairs = sequence[:-1].astype(np.int64)
+def _frequent_pairs(
+    sequence: np.ndarray, places: np.ndarray, symbol_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `places`, grouped by their pair; and start and size of the frequent groups, largest first."""
+    pairs = sequence.take(places).astype(np.int64)
     pairs *= symbol_count
-    pairs += sequence[1:]
-    place_bits = len(pairs).bit_length()
+    pairs += sequence[1:].take(places)
+    place_bits = len(sequence).bit_length()
     if symbol_count**2 << place_bits < 1 << 63:
         # Sorting numbers that carry their place in the low bits is much faster than an argsort.
         pairs <<= place_bits
-        pairs |= np.arange(len(pairs))
+        pairs |= places
         pairs.sort()
         places = pairs & ((1 << place_bits) - 1)
         pairs >>= place_bits
     else:
-        places = pairs.argsort()
-        pairs = pairs[places]
+        order = pairs.argsort()
+        places, pairs = places[order], pairs[order]
     reach = MIN_PAIR_COUNT - 1
     frequent, opens = pairs[reach:] == pairs[:-reach], np.append(opens_run(pairs), True)
     starts = np.flatnonzero(frequent & opens[: -reach - 1])

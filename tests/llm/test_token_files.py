@@ -2,6 +2,8 @@
 
 import os
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from skyledger.llm import token_files
-from skyledger.llm.grammar import compress
+from skyledger.llm.grammar import MIN_PAIR_COUNT, compress
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 
 PHRASES = st.lists(st.tuples(st.lists(st.integers(0, 4), max_size=6), st.integers(1, 40)), max_size=12)
@@ -38,6 +40,16 @@ def test_repeated_passages_collapse_into_nested_rules():
     assert grammar.extract(49_990, 50_002).tolist() == passage[-10:] + [7, 7]
 
 
+@settings(deadline=None, max_examples=25)
+@given(PHRASES)
+def test_no_frequent_pair_is_left_when_repeats_are_a_small_share(phrases):
+    passage, unique = list(range(100, 400)), list(range(1000, 101_000))
+    ids = passage * 6 + unique + [each for phrase, times in phrases for each in phrase * times]
+    grammar = compress(np.array(ids))
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < MIN_PAIR_COUNT
+    assert grammar.decode().tolist() == ids
+
+
 @pytest.mark.parametrize(
     ("name", "by_word", "end_id"), [("word_bpe_49k.json", True, 2), ("byte_bpe_50k.json", False, 70_000)]
 )
