@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.batches import offsets_of, owners_of, pack, unpack
+from skyledger.llm.batches import offsets_of, owners_of
 
 BLOCK_ROWS = 1024
 # A term is common if this share of the rows has it. Only speed and memory depend on that.
@@ -58,14 +58,14 @@ class BlockMaxIndex:
         self.shape = (-(-len(filled) // block_rows), block_rows)
 
         self.common = np.zeros((self.shape[0] * block_rows, np.count_nonzero(is_common)), np.float32)
-        lengths = holders * ~is_common
-        ends = offsets_of(lengths)
-        places, weights = np.empty(ends[-1], np.int32), np.empty(ends[-1], np.float32)
+        self.offsets = offsets_of(holders * ~is_common)
+        ends = self.offsets.copy()
+        self.places = np.empty(ends[-1], np.min_scalar_type(len(filled)))
+        self.weights = np.empty(ends[-1], np.float32)
         for place, row in enumerate(self.rows):
             terms, values = self._split(*listed[row], self.common[place])
             free = ends.take(terms)
-            places[free], weights[free], ends[terms] = place, values, free + 1
-        self.places, self.weights = pack(places, lengths), pack(weights, lengths)
+            self.places[free], self.weights[free], ends[terms] = place, values, free + 1
         self.blocks = self.common.reshape(*self.shape, self.common.shape[1])
         self.maxima = self.blocks.max(axis=1)
         # Rounding in single precision cannot put a score below this share of one that it equals.
@@ -99,10 +99,11 @@ class BlockMaxIndex:
 
     def _add_up(self, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
         """What a query's rare terms add to its dot product with each row."""
-        places, lengths = unpack(self.places.take(terms), np.int32)
-        products = np.repeat(values.astype(float), lengths)
-        products *= unpack(self.weights.take(terms), np.float32)[0]
-        return np.bincount(places, products, len(self.common))
+        starts, ends = self.offsets.take(terms), self.offsets.take(terms + 1)
+        lists = list(map(slice, starts.tolist(), ends.tolist()))
+        products = np.repeat(values.astype(float), ends - starts)
+        products *= _joined(self.weights, lists)
+        return np.bincount(_joined(self.places, lists), products, len(self.common))
 
     def _contenders(self, common: np.ndarray, rare: np.ndarray, k: int) -> np.ndarray:
         """For each query, mark its `k` best rows and all that only rounding may have put behind them."""
@@ -120,3 +121,9 @@ class BlockMaxIndex:
             seen = np.hstack([best[live[gains]], scores[gains]])
             best[live[gains]] = np.partition(seen, -k, axis=1)[:, -k:]
         return found.reshape(len(common), len(self.common)) >= self.slack * best[:, :1]
+
+
+def _joined(values: np.ndarray, pieces: list[slice]) -> np.ndarray:
+    """The `pieces` of `values`, one after the other. For many short ones, this beats `np.concatenate`."""
+    content = memoryview(values)
+    return np.frombuffer(b"".join([content[piece] for piece in pieces]), values.dtype)

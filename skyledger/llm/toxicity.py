@@ -8,8 +8,12 @@ weights that fall with distance, and the vote is calibrated by cross-validation.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 from skyledger.llm import corpus
-from skyledger.llm.batches import Words, chunks, nest, owners_of, pack, unpack
+from skyledger.llm.batches import Words, chunks, nest, owners_of
 from skyledger.llm.block_max import BlockMaxIndex, Sparse
 from skyledger.llm.calibration import Calibration
 from skyledger.operators.skew import on_all_cores
@@ -39,19 +43,64 @@ MIN_LIFT = 4
 DOUBT = 1.0
 
 
+class PackedCounts(NamedTuple):
+    """Term counts, compressed without loss row by row, and the number of terms in each row.
+
+    The examples travel in this form, since Spark keeps what it sends to tasks on every machine's disk.
+    """
+
+    sizes: np.ndarray
+    rows: list[bytes]
+
+    @classmethod
+    def of(cls, counts: Sparse) -> PackedCounts:
+        """Gaps between terms and counts are small, so their high bytes, put side by side, all but vanish."""
+        rows = (np.append(np.diff(terms, prepend=0), times).astype("<i4") for terms, times in counts.each())
+        planes = (row.view(np.uint8).reshape(-1, 4).T for row in rows)
+        return cls(counts.sizes, [zlib.compress(each.tobytes(), zlib.Z_BEST_SPEED) for each in planes])
+
+    def only(self, wanted: np.ndarray) -> PackedCounts:
+        """The `wanted` rows."""
+        return PackedCounts(self.sizes[wanted], list(compress(self.rows, wanted)))
+
+    def each(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The terms and counts, one row at a time."""
+        for row in self.rows:
+            planes = np.frombuffer(zlib.decompress(row), np.uint8).reshape(4, -1)
+            gaps, times = np.frombuffer(planes.T.tobytes(), "<i4").reshape(2, -1)
+            yield gaps.cumsum(), times
+
+    def unpacked(self) -> Sparse:
+        """All rows at once."""
+        counts = Sparse(self.sizes, *(np.empty(self.sizes.sum(), np.int32) for _ in range(2)))
+        for (terms, times), row in zip(counts.each(), self.each()):
+            terms[:], times[:] = row
+        return counts
+
+
 @dataclass(frozen=True)
 class Examples:
-    """A fitted model: hashed `terms` with their `idf` and `weights`, and the examples as unit vectors."""
+    """A fitted model: hashed `terms` with their `idf` and `weights`, and the examples' `counts` of them."""
 
     terms: np.ndarray
     idf: np.ndarray
     weights: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
-    vectors: Sparse
+    counts: PackedCounts
     neighbours: int
     calibration: Calibration
 
+    @property
+    def vectors(self) -> Sparse:
+        """The examples as unit vectors."""
+        return unit_vectors(self.counts.unpacked(), self.weights)
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """The index of the `vectors`, built where it is first used and kept for that worker's later tasks."""
+        return BlockMaxIndex(self.vectors, len(self.terms))
+
 
 def fit(
     docs: DataFrame,
@@ -79,8 +128,7 @@ def fit(
     idf = _inverse_frequencies(texts, terms)
     calibration = Calibration.fit(_held_out_votes(docs.sparkSession, counts, toxic, idf, neighbours), toxic)
     weights = idf * _emphasis(counts, toxic, len(terms))
-    vectors = unit_vectors(counts, weights)
-    return Examples(terms, idf, weights, doc_ids, toxic, vectors, neighbours, calibration)
+    return Examples(terms, idf, weights, doc_ids, toxic, counts, neighbours, calibration)
 
 
 def toxicity(text: ColumnOrName, model: Examples) -> Column:
@@ -90,12 +138,12 @@ def toxicity(text: ColumnOrName, model: Examples) -> Column:
     shares no term with any example, as a null or empty one, has no evidence and scores as one without
     toxic neighbours. A model without examples scores everything 0.5.
     """
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = BlockMaxIndex(model.vectors, len(model.terms))
         for texts in batches:
-            yield pa.concat_arrays([_judged(chunk, model, index) for _, chunk in chunks(texts)])
+            yield pa.concat_arrays([_judged(chunk, shared.value) for _, chunk in chunks(texts)])
 
     return judge(text)
 
@@ -129,9 +177,9 @@ def unit_vectors(counts: Sparse, weights: np.ndarray) -> Sparse:
     return vectors
 
 
-def _judged(texts: pa.Array, model: Examples, index: BlockMaxIndex) -> pa.Array:
+def _judged(texts: pa.Array, model: Examples) -> pa.Array:
     vectors = unit_vectors(count_terms(texts, model.terms), model.weights)
-    rows, similarities = index.search(vectors, model.neighbours)
+    rows, similarities = model.index.search(vectors, model.neighbours)
     found = similarities > 0
     fields = [model.doc_ids[rows[found]], np.minimum(similarities[found], 1), model.toxic[rows[found]]]
     evidence = nest(pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "toxic"]), found.sum(axis=1))
@@ -146,7 +194,7 @@ def _vote(rows: np.ndarray, similarities: np.ndarray, toxic: np.ndarray) -> np.n
 
 
 def _held_out_votes(
-    spark: SparkSession, counts: Sparse, toxic: np.ndarray, idf: np.ndarray, neighbours: int
+    spark: SparkSession, counts: PackedCounts, toxic: np.ndarray, idf: np.ndarray, neighbours: int
 ) -> np.ndarray:
     """The vote on each example, from the weights and neighbours of the other folds. A fold is a task."""
     # Toxic and clean examples are dealt out in turn, so no order of ids can put all toxic ones in one fold.
@@ -155,8 +203,9 @@ def _held_out_votes(
     def vote_on(fold: int) -> pa.RecordBatch:
         held = folds == fold
         weights = idf * _emphasis(counts.only(~held), toxic[~held], len(idf))
-        index = BlockMaxIndex(unit_vectors(counts.only(~held), weights), len(idf))
-        votes = _vote(*index.search(unit_vectors(counts.only(held), weights), neighbours), toxic[~held])
+        index = BlockMaxIndex(unit_vectors(counts.only(~held).unpacked(), weights), len(idf))
+        asking = unit_vectors(counts.only(held).unpacked(), weights)
+        votes = _vote(*index.search(asking, neighbours), toxic[~held])
         return pa.record_batch({"example": np.flatnonzero(held), "vote": votes})
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +216,7 @@ def _held_out_votes(
     return votes.toArrow().sort_by("example")["vote"].to_numpy()
 
 
-def _emphasis(counts: Sparse, toxic: np.ndarray, term_count: int) -> np.ndarray:
+def _emphasis(counts: PackedCounts, toxic: np.ndarray, term_count: int) -> np.ndarray:
     """The factor on each term's IDF: from 1 to `EMPHASIS`, and 0 only if none of these examples has it."""
     in_clean, in_toxic = holders = np.zeros((2, term_count), np.int64)
     for (terms, _), is_toxic in zip(counts.each(), toxic):
@@ -200,23 +249,20 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
     return np.sort(terms.toArrow()["term"].to_numpy())
 
 
-def _counted(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, Sparse]:
+def _counted(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, PackedCounts]:
     """The examples' ids in order, whether each is toxic, and how often it has each term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
-                sizes, *flat = count_terms(texts, terms)
-                packed = (pack(values.astype(np.int32), sizes) for values in flat)
+                packed = PackedCounts.of(count_terms(texts, terms))
                 columns = [batch["doc_id"][rows], batch["toxic"][rows], *packed]
-                yield pa.record_batch(columns, ["doc_id", "toxic", "terms", "counts"])
-
-    counted = examples.mapInArrow(count, "doc_id long, toxic boolean, terms binary, counts binary")
-    table = counted.orderBy("doc_id").toArrow()
-    counts, sizes = unpack(table["counts"], np.int32)
-    counts, table = counts.astype(np.min_scalar_type(counts.max(initial=0))), table.drop_columns("counts")
-    places, _ = unpack(table["terms"], np.int32)
-    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), Sparse(sizes, places, counts)
+                yield pa.record_batch(columns, ["doc_id", "toxic", "size", "counts"])
+
+    counted = examples.mapInArrow(count, "doc_id long, toxic boolean, size long, counts binary")
+    table = counted.toArrow().sort_by("doc_id")
+    counts = PackedCounts(table["size"].to_numpy(), table["counts"].to_pylist())
+    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), counts
 
 
 def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The block-max index against all dot products, and scores on documents without labels."""
 
+import pickle
 import random
 
 import numpy as np
@@ -114,6 +115,22 @@ def test_a_wide_vocabulary_is_kept_whole(spark):
     assert wide.vectors.sizes.tolist() == [5001] * 10 + [2] * 30
 
 
+def test_a_model_travels_in_under_two_bytes_for_each_term_of_an_example(spark):
+    docs = documents(spark, [" ".join(words(seed, 2000)) for seed in range(400)])
+    fitted = toxicity.fit(docs, labels_of(spark, [(seed, seed % 2) for seed in range(400)]))
+    (found,) = applied(spark, toxicity.toxicity("text", fitted), [" ".join(words(7, 2000))])
+    assert found["evidence"][0] == {"doc_id": 7, "similarity": pytest.approx(1), "toxic": True}
+    assert len(pickle.dumps(fitted)) < 2 * fitted.vectors.sizes.sum()
+
+
+def test_packed_counts_come_back_unchanged():
+    greatest = 2**31 - 1
+    listed = [[0, 3, 0, 1], [0, 256, greatest, 5], [greatest, 1, 70_000, 255]]
+    packed = toxicity.PackedCounts.of(Sparse(*map(np.array, listed)))
+    assert [part.tolist() for part in packed.unpacked()] == listed
+    assert [part.tolist() for part in packed.only(np.arange(4) > 1).unpacked()] == [[0, 1], [5], [255]]
+
+
 def test_document_frequencies_cover_unlabelled_documents_too(model):
     (term,) = toxicity.count_terms(pa.array(["zarf"]), model.terms).terms
     holding = sum("zarf" in remark(seed) for seed in range(500))
