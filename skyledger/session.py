@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,31 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Rows take ten to twenty times their Parquet size in memory, so a task that sorts them reads only this much.
+SORTED_SPLIT_BYTES = 16 << 20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, have the session read files in splits of at most `SORTED_SPLIT_BYTES`.
+
+    That bounds a sort within partitions without a shuffle. A Parquet row group is never split.
+    """
+    configured = spark.conf.get(_SPLIT_SETTING, None)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if configured is not None and as_bytes(configured) <= SORTED_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, SORTED_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if configured is None:
+            spark.conf.unset(_SPLIT_SETTING)
+        else:
+            spark.conf.set(_SPLIT_SETTING, configured)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's JVM."""

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import no_rows
 from skyledger.functions.times import instant, utc_day
+from skyledger.session import small_splits
 from skyledger.sources.files import Folder
 
 # Sorts after every date, so rows without a calendar date never expire by day.
@@ -91,6 +92,11 @@ class Change:
     cutoff: datetime | None = None
     counters: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def sorts(self) -> bool:
+        """Whether it has rows that are sorted on their way to the files."""
+        return self.rows is not None and bool(self.table.dated_by or self.table.clustered_by)
+
 
 def _day_of(moment: datetime) -> str:
     return moment.astimezone(UTC).date().isoformat()
@@ -229,7 +235,7 @@ class TableSet:
         """Apply all of the changes to `base`, which must be the newest version, or none of them."""
         cutoffs = base.cutoffs | {c.table.name: c.cutoff for c in changes if c.cutoff}
         parts = dict(base.parts)
-        for change, written in zip(changes, self._write_all(base.number + 1, changes, cutoffs)):
+        for change, written in zip(changes, self._write_all(base.number + 1, changes, cutoffs, batch)):
             name, replaced = change.table.name, set(change.replaces)
             first_day = _day_of(cutoffs[name]) if name in cutoffs else ""
             kept = [p for p in parts.get(name, []) if p not in replaced and p.day >= first_day]
@@ -263,22 +269,31 @@ class TableSet:
         return [self.root / path for path in unused]
 
     def _write_all(
-        self, number: int, changes: Sequence[Change], cutoffs: dict[str, datetime]
+        self, number: int, changes: Sequence[Change], cutoffs: dict[str, datetime], batch: Batch | None
     ) -> list[list[Part]]:
-        """Run the writes as concurrent Spark jobs, and leave nothing behind if one fails."""
-        folders = [f"{change.table.name}/{number:012d}-{uuid4().hex}" for change in changes]
-        try:
+        """Run the writes as concurrent Spark jobs, and leave nothing behind if one fails.
+
+        Those that sort run after the others, on small splits; an aggregation shuffles less from large
+        ones. A micro-batch has been split already, so all its writes run together.
+        """
+        folders = {f"{change.table.name}/{number:012d}-{uuid4().hex}": change for change in changes}
+        later = [folder for folder, change in folders.items() if change.sorts and batch is None]
+
+        def write(folder: str) -> list[Part]:
+            change = folders[folder]
+            return self._write(change, folder, cutoffs.get(change.table.name))
+
+        def together(names: list[str]) -> dict[str, list[Part]]:
             with ThreadPoolExecutor() as pool:
-                jobs = [
-                    pool.submit(
-                        inheritable_thread_target(self.spark)(self._write),
-                        change,
-                        folder,
-                        cutoffs.get(change.table.name),
-                    )
-                    for change, folder in zip(changes, folders)
-                ]
-            return [job.result() for job in jobs]
+                jobs = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in names]
+            return {name: job.result() for name, job in zip(names, jobs)}
+
+        try:
+            parts = together([folder for folder in folders if folder not in later])
+            if later:
+                with small_splits(self.spark):
+                    parts |= together(later)
+            return [parts[folder] for folder in folders]
         except Exception:
             for folder in folders:
                 self.root.remove(folder)

@@ -6,21 +6,22 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger import dashboard
+from skyledger import dashboard, session
 from skyledger.functions.times import DAY, HOUR, MICROSECOND
 from skyledger.operators import panels
 from skyledger.operators.tables import DerivedTables
 from skyledger.plans.moments import NOW
 from skyledger.schemas import LONG, schema
-from skyledger.sources import tableset
+from skyledger.sources import inputs, tableset
 from skyledger.sources.archive import OBSERVATIONS, Archive
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.store import BY_OBSERVATION_TIME, UNUSABLE_READINGS, WeatherStore
 from skyledger.sources.tableset import Table, TableSet
-from tests.feeds import frame, message, reading, readings, records, sent
+from tests.feeds import arrow_table, frame, message, reading, readings, records, sent
 
 NUMBERS = Table("numbers", schema(id=LONG))
 CUTOFF = NOW - DAY
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def sizes(store):
@@ -134,6 +135,19 @@ def test_log_files_are_ordered_by_city_and_then_time(spark, tmp_path):
         assert pq.ParquetFile(file).read()["id"].to_pylist() == [3, 1, 2, 0]
 
 
+def test_a_task_sorts_only_a_small_split_of_the_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SORTED_SPLIT_BYTES", 1024, raising=False)
+    rows = [reading(ingest_seq=seq, wind_speed_kmh=60) for seq in range(2000)]
+    pq.write_table(arrow_table("readings", rows), tmp_path / "readings.parquet", row_group_size=500)
+    own = spark.newSession()
+    WeatherStore(own, tmp_path / "store").load_logs(inputs.readings(own, tmp_path))
+    for log in ("weather_history", "weather_alerts"):
+        folder = tmp_path / "store" / log
+        assert [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")] == [500] * 4
+        assert ids_on_disk(folder) == list(range(2000))
+    assert own.conf.get(SPLIT_SETTING, None) is None
+
+
 def test_retiring_compares_names_exactly_and_a_second_run_commits_nothing(spark, tmp_path):
     store = WeatherStore(spark, tmp_path)
     store.load(readings(spark, [reading(city, wind_speed_kmh=60) for city in ("", "Avel", "avel")]))
