@@ -148,6 +148,21 @@ def test_a_task_sorts_only_a_small_split_of_the_readings(spark, tmp_path, monkey
     assert own.conf.get(SPLIT_SETTING, None) is None
 
 
+@pytest.mark.parametrize(("configured", "for_logs"), [("1g", str(16 << 20)), ("2m", "2m")])
+def test_a_load_narrows_the_splits_only_while_it_writes_the_logs(spark, tmp_path, configured, for_logs):
+    own, seen = spark.newSession(), {}
+    own.conf.set(SPLIT_SETTING, configured)
+
+    def note(table_name):
+        seen[table_name] = own.conf.get(SPLIT_SETTING)
+
+    store = WeatherStore(own, tmp_path, after_write=note)
+    store.load(readings(own, [reading(wind_speed_kmh=60)]))
+    assert seen["weather_history"] == seen["weather_alerts"] == for_logs
+    assert seen["current_weather"] == own.conf.get(SPLIT_SETTING) == configured
+    assert sizes(store) == (1, 1, 1)
+
+
 def test_retiring_compares_names_exactly_and_a_second_run_commits_nothing(spark, tmp_path):
     store = WeatherStore(spark, tmp_path)
     store.load(readings(spark, [reading(city, wind_speed_kmh=60) for city in ("", "Avel", "avel")]))
