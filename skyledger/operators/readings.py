@@ -23,6 +23,11 @@ from skyledger.schemas import DOUBLE, METRICS, OBSERVATION
 # The order in which archived readings arrived.
 ARCHIVE_ORDER = ("ingest_seq",)
 
+_WHOLE_NUMBERS = ("int", "bigint", "timestamp")
+_FIXED_WIDTH = (*_WHOLE_NUMBERS, "boolean", "date", "double")
+# Two numbers of this many bits fit one decimal.
+_PLACE_BITS = 62
+
 _finite = built_once(finite)
 _rank = built_once(alert_rank)
 _message = built_once(alert_message)
@@ -86,6 +91,30 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return rows.groupBy(*keys).agg(last.alias("last")).select(*columns)
 
 
+def last_of_many(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `last_by`, which sorts all of a task's rows, but in memory that follows the number of keys.
+
+    Only values of fixed width can be aggregated in a hash table. So the low bits of up to two `order`
+    columns are packed into one number, and the rest of the order joins the keys, as all text does.
+    Just the last row of each such group is left to be sorted.
+    """
+    kinds = dict(rows.dtypes)
+    grouped = [name for name in rows.columns if name in keys or kinds[name] not in _FIXED_WIDTH]
+    packed = [name for name in order if kinds[name] in _WHOLE_NUMBERS and name not in keys][:2]
+    if not packed:
+        return last_by(rows, keys, order)
+    numbers = [(F.unix_micros if kinds[name] == "timestamp" else F.col)(name).cast("long") for name in packed]
+    place, *minor = (F.zeroifnull(number.bitwiseAND(2**_PLACE_BITS - 1)) for number in numbers)
+    if minor:
+        place = place.cast("decimal(19, 0)") * 2**_PLACE_BITS + minor[0]
+    rest = [F.shiftright(number, _PLACE_BITS) for number in numbers]
+    rest += [F.col(name) for name in order if name not in packed]
+    bands = {f"_band_{index}": band for index, band in enumerate(rest)}
+    last = [F.max_by(name, "_place").alias(name) for name in rows.columns if name not in grouped]
+    thinned = rows.withColumns({**bands, "_place": place}).groupBy(*grouped, *bands).agg(*last)
+    return last_by(thinned.select(*rows.columns), keys, order)
+
+
 def of_last_arrival(*names: str) -> list[Column]:
     """Aggregates: the named columns of the row with the greatest `ingest_seq`, nulls included.
 

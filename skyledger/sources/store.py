@@ -20,6 +20,7 @@ from skyledger.operators.readings import (
     enrich,
     is_usable,
     last_by,
+    last_of_many,
     latest_per_city,
     with_alert_message,
 )
@@ -197,7 +198,7 @@ class WeatherStore(TableSet):
         """Merge the usable readings into the current table alone; each city's last row in `order` wins."""
         base = self.latest()
         own_order = [name for name in order if name in readings.columns]
-        winners = last_by(readings.where(is_usable()), ["city"], own_order)
+        winners = last_of_many(readings.where(is_usable()), ["city"], own_order)
         contenders = base.read(CURRENT).unionByName(_in_batch_load(base, winners, rules).to(CURRENT.schema))
         load = base.note(CURRENT, load_number=load_number(base, streamed=False))
         return self.commit(base, [base.replace(CURRENT, last_by(contenders, ["city"], order)), load])

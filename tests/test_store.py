@@ -1,5 +1,6 @@
 """The store: atomic commits, expiry, merges, and what it may and may not delete."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from skyledger.schemas import LONG, schema
 from skyledger.sources import inputs, tableset
 from skyledger.sources.archive import OBSERVATIONS, Archive
 from skyledger.sources.scratch import new_folder
-from skyledger.sources.store import BY_OBSERVATION_TIME, UNUSABLE_READINGS, WeatherStore
+from skyledger.sources.store import BY_ARRIVAL, BY_OBSERVATION_TIME, UNUSABLE_READINGS, WeatherStore
 from skyledger.sources.tableset import Table, TableSet
 from tests.feeds import arrow_table, frame, message, reading, readings, records, sent
 
@@ -191,6 +192,15 @@ def test_a_reader_keeps_its_snapshot_while_a_merge_commits(spark, tmp_path):
     assert temperatures(snapshot) == [1.0]
 
 
+@pytest.mark.parametrize("order", [BY_ARRIVAL, BY_OBSERVATION_TIME])
+def test_a_merge_thins_the_readings_out_before_any_sort(spark, tmp_path, monkeypatch, capsys, order):
+    store = WeatherStore(spark, tmp_path)
+    monkeypatch.setattr(store, "commit", lambda base, changes: changes[0].rows.explain())
+    store.merge_current(readings(spark, [reading(), reading()]), order)
+    *_, first_step = re.findall(r"\w*Aggregate|Sort|Exchange", capsys.readouterr().out)
+    assert first_step == "HashAggregate"
+
+
 def test_a_stale_writer_cannot_commit(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
     base = tables.latest()
