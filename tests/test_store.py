@@ -1,6 +1,7 @@
 """The store: atomic commits, expiry, merges, and what it may and may not delete."""
 
 import re
+from itertools import combinations, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ import pytest
 from skyledger import dashboard, session
 from skyledger.functions.times import DAY, HOUR, MICROSECOND
 from skyledger.operators import panels
+from skyledger.operators.readings import last_of_many
 from skyledger.operators.tables import DerivedTables
 from skyledger.plans.moments import NOW
 from skyledger.schemas import LONG, schema
@@ -201,6 +203,16 @@ def test_a_merge_thins_the_readings_out_before_any_sort(spark, tmp_path, monkeyp
     assert first_step == "HashAggregate"
 
 
+def test_the_newest_of_many_rows_is_found_over_the_whole_range_of_times_and_arrivals(spark):
+    numbers = [None, -(2**63), -1, 0, 1, 2**62 - 2, 2**62 - 1, 2**62, 2**63 - 1]
+    pairs = list(combinations(product(numbers, repeat=2), 2))
+    listed = [(key, *pair[side], (1.0, None)[side]) for key, pair in enumerate(pairs) for side in (0, 1, 0)]
+    rows = spark.createDataFrame(listed, "key long, micros long, seq long, value double")
+    rows = rows.selectExpr("*", "timestamp_micros(micros) AS time")
+    found = last_of_many(rows, ["key"], ["time", "seq"]).drop("time").orderBy("key").collect()
+    assert found == [(key, *later, None) for key, (_, later) in enumerate(pairs)]
+
+
 def test_a_stale_writer_cannot_commit(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
     base = tables.latest()
