@@ -11,7 +11,7 @@ A token folder holds two Parquet tables:
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, batched
 from pathlib import Path
 
@@ -25,12 +25,15 @@ from tokenizers import Tokenizer
 from skyledger.llm import corpus
 from skyledger.llm.batches import chunks, offsets_of, pack, ranges
 from skyledger.llm.grammar import Grammar, compress
+from skyledger.llm.plain_words import PlainWords
 
 SHARD_BYTES = 2 << 20
 TASK_BYTES = 128 << 20
 # A task remembers the ids of this many words; when that is full, the busiest half stays.
 KNOWN_WORDS = 600_000
 _WORDS_PER_CALL = 256
+# Looking words up takes a pass over all known ones, so this many shards share one.
+_SHARDS_PER_CALL = 3
 
 _SHARDS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -70,11 +73,10 @@ def write_tokens(
         encode = (_WordEncoder if by_word else _TextEncoder)(Tokenizer.from_str(vocabulary))
         offset = 0
         for batch in batches:
-            for rows, chunk in chunks(batch["text"], shard_bytes):
-                ids, counts = encode(chunk)
+            for doc_ids, ids, counts in _encoded_shards(batch, encode, shard_bytes):
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 place = {"part": batch["part"][:1], "offset": [offset], "n_tokens": [len(ids)]}
-                contents = {"doc_ids": [batch["doc_id"][rows].to_numpy()], "doc_tokens": [counts + 1]}
+                contents = {"doc_ids": [doc_ids], "doc_tokens": [counts + 1]}
                 yield pa.record_batch(place | contents | _grammar_columns(compress(ids)))
                 offset += len(ids)
 
@@ -129,6 +131,17 @@ def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
     return _shards(spark, path).join(index, "part").withColumn("start", F.col("part_start") + F.col("offset"))
 
 
+def _encoded_shards(
+    batch: pa.RecordBatch, encode: _TextEncoder, shard_bytes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Shard by shard, the batch's document ids, their token ids and each document's count of those."""
+    for rows, texts in chunks(batch["text"], _SHARDS_PER_CALL * shard_bytes):
+        ids, counts = encode(texts)
+        doc_ids, starts = batch["doc_id"][rows].to_numpy(), offsets_of(counts)
+        for shard, _ in chunks(texts, shard_bytes):
+            yield doc_ids[shard], ids[starts[shard.start] : starts[shard.stop]], counts[shard]
+
+
 def _grammar_columns(grammar: Grammar) -> dict:
     """A grammar as one row. Symbols take two bytes where they all fit, and else four."""
     width = 2 if grammar.first_rule + len(grammar.rules) <= 1 << 16 else 4
@@ -172,6 +185,7 @@ class _WordEncoder(_TextEncoder):
         super().__init__(tokenizer)
         self.words, self.ids = pa.array([], pa.string()), np.empty(0, np.uint32)
         self.sizes, self.uses = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.plain = PlainWords(tokenizer)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
@@ -192,16 +206,23 @@ class _WordEncoder(_TextEncoder):
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self.words) + np.arange(len(new))
-        self._learn(distinct.take(new))
+        is_plain = self.plain.takes(distinct.take(new))
+        for kind, encode in ((new[is_plain], self.plain.encode), (new[~is_plain], self._encode_words)):
+            places[kind] = len(self.words) + np.arange(len(kind))
+            self._learn(distinct.take(kind), encode)
         return places
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, encode: Callable) -> None:
         ids, sizes = [self.ids], [self.sizes]
         for group in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(group)))
+            group_ids, group_sizes = encode(group)
+            ids.append(group_ids)
+            sizes.append(group_sizes)
         self.words = pa.concat_arrays([self.words, words])
         self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
         self.uses = np.append(self.uses, np.ones(len(words), np.int64))
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
+        return np.array(encoding.ids, np.uint32), sizes

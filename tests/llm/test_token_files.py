@@ -4,13 +4,15 @@ import os
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from skyledger.llm import token_files
 from skyledger.llm.grammar import MIN_PAIR_COUNT, compress
@@ -77,6 +79,38 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, monkeypatch, na
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == stream[777:9000]
 
 
+def ids_by_word(encode, texts):
+    ids, counts = encode(pa.array(texts))
+    return [each.tolist() for each in np.split(ids, np.cumsum(counts)[:-1])]
+
+
+def test_only_words_that_are_not_plain_are_normalised_and_split():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encode = token_files._WordEncoder(tokenizer)
+    encode.tokenizer = Mock(wraps=tokenizer)
+    text = f"Été, {prose(0, 500)}. It's 12 Straße"
+    assert ids_by_word(encode, [text]) == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert [call.args[0] for call in encode.tokenizer.encode.call_args_list] == [("It's", "12")]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.add_tokens(["ka"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFD()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+    ],
+    ids=["unchanged", "added token", "other normalizer", "other cuts"],
+)
+def test_words_of_any_letters_get_the_ids_of_the_whole_tokenizer(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    change(tokenizer)
+    texts = ["{0} {0}{0}, Ka{0}. {0}lo e{0}a {0}.,".format(chr(point)) for point in range(0x500)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids_by_word(token_files._WordEncoder(tokenizer), texts) == expected
+
+
 def test_an_empty_table_gives_empty_files_which_are_not_overwritten(spark, tmp_path):
     token_files.write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(), 2)
     assert token_files.read_tokens(spark, str(tmp_path)).isEmpty()
