@@ -4,6 +4,9 @@ The short posting lists of rare terms are added up in full. For the common terms
 cut into blocks, and each term keeps its greatest weight in each block. Together these bound what any
 row of a block can score, and a query skips the blocks that cannot beat its k-th best so far (Ding and
 Suel, 2011; Mallia and others, 2024). The queries that visit a block score it in one matrix product.
+
+Rows of like vocabulary, such as those of one language, form a group with blocks and common terms of its own.
+That keeps their everyday words out of the posting lists, and lets unlike queries skip them.
 """
 
 from __future__ import annotations
@@ -13,12 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.batches import offsets_of, owners_of
+from skyledger.llm.batches import offsets_of, owners_of, slices
 
 BLOCK_ROWS = 1024
-# A term is common if this share of the rows has it. Only speed and memory depend on that.
+# A term is common in a group if this share of the rows has it, as the geometric mean of the group's rows and
+# of all rows. Only speed, memory and rounding depend on that and on the groups.
 _COMMON_SHARE = 1 / 16
-_QUERIES_AT_A_TIME = 128
+_MAX_GROUPS, _GROUPING_TERMS, _GROUPING_PASSES = 10, 512, 10
+# A matrix product reads its whole block, which only pays with several hundred queries.
+_QUERIES_AT_A_TIME = 704
+# This many postings and their products stay in the processor's cache while they are added up.
+_POSTINGS_AT_A_TIME = 1 << 15
+_PAIRS_AT_A_TIME = 32
+_POSTING = np.dtype([("place", np.int32), ("weight", np.float32)])
 
 
 class Sparse(NamedTuple):
@@ -44,32 +54,54 @@ class Sparse(NamedTuple):
         return [(self.terms[row], self.values[row]) for row in rows]
 
 
+class _Block(NamedTuple):
+    """The rows at some `places`: their `weights` of the terms common in their `group`, and the `maxima`."""
+
+    places: slice
+    group: int
+    weights: np.ndarray
+    maxima: np.ndarray
+
+
 class BlockMaxIndex:
     """Sparse vectors whose terms are numbers below `term_count`, held in single precision."""
 
     def __init__(self, vectors: Sparse, term_count: int, block_rows: int = BLOCK_ROWS) -> None:
+        listed, filled = vectors.each(), np.flatnonzero(vectors.sizes)
         holders = np.bincount(vectors.terms, minlength=term_count)
-        is_common = holders > _COMMON_SHARE * np.count_nonzero(vectors.sizes)
-        self.columns = np.where(is_common, np.cumsum(is_common) - 1, -1).astype(np.int32)
-
         # Rows of like size have weights of like size. They are put side by side, which tightens the bounds.
-        listed, filled = vectors.each(), np.flatnonzero(vectors.sizes)
-        self.rows = filled[np.argsort(-vectors.sizes[filled], kind="stable")]
-        self.shape = (-(-len(filled) // block_rows), block_rows)
-
-        self.common = np.zeros((self.shape[0] * block_rows, np.count_nonzero(is_common)), np.float32)
-        self.offsets = offsets_of(holders * ~is_common)
-        ends = self.offsets.copy()
-        self.places = np.empty(ends[-1], np.min_scalar_type(len(filled)))
-        self.weights = np.empty(ends[-1], np.float32)
-        for place, row in enumerate(self.rows):
-            terms, values = self._split(*listed[row], self.common[place])
-            free = ends.take(terms)
-            self.places[free], self.weights[free], ends[terms] = place, values, free + 1
-        self.blocks = self.common.reshape(*self.shape, self.common.shape[1])
-        self.maxima = self.blocks.max(axis=1)
+        by_size = filled[np.argsort(-vectors.sizes[filled], kind="stable")]
+        labels = _grouped([listed[row][0] for row in by_size], holders, len(filled) // block_rows)
+        self.rows = by_size[labels.argsort(kind="stable")]
+
+        groups, listings = [], holders.copy()
+        for start, stop in pairwise(np.unique(offsets_of(np.bincount(labels)))):
+            terms = np.concatenate([listed[row][0] for row in self.rows[start:stop]])
+            inside = np.bincount(terms, minlength=term_count)
+            is_common = inside * holders > _COMMON_SHARE**2 * (stop - start) * len(filled)
+            listings -= inside * is_common
+            groups.append((start, stop, is_common))
+        self.columns = _numbered(listings < holders)
+        self.offsets = offsets_of(listings)
+        self.postings = np.empty(self.offsets[-1], _POSTING)
+
+        self.blocks, ends = [], self.offsets.copy()
+        listed_places, listed_weights = self.postings["place"], self.postings["weight"]
+        self.group_columns = [self.columns[is_common].astype(np.intp) for _, _, is_common in groups]
+        for group, (start, stop, is_common) in enumerate(groups):
+            own_columns = _numbered(is_common)
+            for places in batched(range(start, stop), block_rows):
+                weights = np.zeros((len(places), np.count_nonzero(is_common)), np.float32)
+                for place, common in zip(places, weights):
+                    terms, values = listed[self.rows[place]]
+                    is_rare = _spread(own_columns.take(terms), values, common)
+                    terms, values = terms[is_rare], values[is_rare]
+                    free = ends.take(terms)
+                    listed_places[free], listed_weights[free], ends[terms] = place, values, free + 1
+                self.blocks.append(_Block(slice(places[0], places[-1] + 1), group, weights, weights.max(0)))
+        self.width = int(np.count_nonzero(listings < holders))
         # Rounding in single precision cannot put a score below this share of one that it equals.
-        self.slack = 1 - 2 * (self.common.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        self.slack = 1 - 2 * (self.width + 2) * float(np.finfo(np.float32).eps)
 
     def search(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the `k` best rows and their scores, best first and of equals the lesser row.
@@ -77,53 +109,97 @@ class BlockMaxIndex:
         A score of 0 marks a place for which there was no row with a term in common.
         """
         rows, scores = np.full((len(queries.sizes), k), -1), np.zeros((len(queries.sizes), k))
-        listed, sums = queries.each(), np.empty((_QUERIES_AT_A_TIME, len(self.common)))
+        listed, room = queries.each(), np.empty((min(len(rows), _QUERIES_AT_A_TIME), len(self.rows)))
         for asking in batched(np.flatnonzero(queries.sizes), _QUERIES_AT_A_TIME):
-            common, rare = np.zeros((len(asking), self.common.shape[1])), sums[: len(asking)]
-            for number, query in enumerate(asking):
-                rare[number] = self._add_up(*self._split(*listed[query], common[number]))
-            contenders = self._contenders(common.astype(np.float32), rare, k)
+            sums, common = room[: len(asking)], np.zeros((len(asking), self.width), queries.values.dtype)
             for number, query in enumerate(asking):
-                places = np.flatnonzero(contenders[number])
-                found = rare[number, places] + (self.common[places] * common[number]).sum(axis=1)
-                best = np.lexsort((self.rows[places], -found))[:k]
-                rows[query, : len(best)], scores[query, : len(best)] = self.rows[places[best]], found[best]
+                terms, values = listed[query]
+                _spread(self.columns.take(terms), values, common[number])
+                self._add_up(terms, values, sums[number])
+            numbers, places = self._contenders(common, sums, k)
+            order = np.lexsort((self.rows[places], -sums[numbers, places], numbers))
+            ranks = np.arange(len(order)) - numbers[order].searchsorted(numbers[order])
+            numbers, places, ranks = numbers[order[ranks < k]], places[order[ranks < k]], ranks[ranks < k]
+            query = np.take(asking, numbers)
+            rows[query, ranks], scores[query, ranks] = self.rows[places], sums[numbers, places]
         return rows, scores
 
-    def _split(self, terms: np.ndarray, values: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Write a vector's common terms into `common`, and return its rare terms with their values."""
-        columns = self.columns.take(terms)
-        is_rare = columns < 0
-        common[columns[~is_rare]] = values[~is_rare]
-        return terms[is_rare], values[is_rare]
-
-    def _add_up(self, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """What a query's rare terms add to its dot product with each row."""
+    def _add_up(self, terms: np.ndarray, values: np.ndarray, sums: np.ndarray) -> None:
+        """Write into `sums` what the posting lists give to a query's dot product with each row."""
         starts, ends = self.offsets.take(terms), self.offsets.take(terms + 1)
-        lists = list(map(slice, starts.tolist(), ends.tolist()))
-        products = np.repeat(values.astype(float), ends - starts)
-        products *= _joined(self.weights, lists)
-        return np.bincount(_joined(self.places, lists), products, len(self.common))
-
-    def _contenders(self, common: np.ndarray, rare: np.ndarray, k: int) -> np.ndarray:
-        """For each query, mark its `k` best rows and all that only rounding may have put behind them."""
-        rare = rare.reshape(len(common), *self.shape)
-        bounds = rare.max(axis=2) + common @ self.maxima.T
-        found = np.zeros(rare.shape, np.float32)
+        sizes, values, content = ends - starts, values.astype(float), memoryview(self.postings.view(np.int64))
+        lists = [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        sums[:] = 0
+        for some in slices(sizes, _POSTINGS_AT_A_TIME):
+            # For many short lists, this beats `np.concatenate`.
+            postings = np.frombuffer(b"".join(lists[some]), _POSTING)
+            products = values[some].repeat(sizes[some])
+            products *= postings["weight"]
+            np.add.at(sums, postings["place"].astype(np.intp), products)
+
+    def _contenders(self, common: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
+        """Query and place of the `k` best rows and of all that only rounding may have put behind them.
+
+        They are found in single precision. Their `sums` then get the common terms' part in double precision.
+        """
+        exact = [common.take(columns, axis=1) for columns in self.group_columns]
+        asked, visits = [each.astype(np.float32, copy=False) for each in exact], []
         # The k best scores so far, the least first. They start above 0, which is no match.
         best = np.full((len(common), k), np.finfo(np.float32).tiny)
-        for block in np.argsort(-bounds.sum(axis=0)):
-            live = np.flatnonzero(bounds[:, block] >= self.slack * best[:, 0])
-            scores = common[live] @ self.blocks[block].T
-            scores += rare[live, block]
-            found[live, block] = scores
-            gains = scores.max(axis=1) > best[live, 0]
-            seen = np.hstack([best[live[gains]], scores[gains]])
-            best[live[gains]] = np.partition(seen, -k, axis=1)[:, -k:]
-        return found.reshape(len(common), len(self.common)) >= self.slack * best[:, :1]
-
-
-def _joined(values: np.ndarray, pieces: list[slice]) -> np.ndarray:
-    """The `pieces` of `values`, one after the other. For many short ones, this beats `np.concatenate`."""
-    content = memoryview(values)
-    return np.frombuffer(b"".join([content[piece] for piece in pieces]), values.dtype)
+        bounds = np.zeros((len(self.blocks), len(common)))
+        for block, bound in zip(self.blocks, bounds):
+            bound[:] = sums[:, block.places].max(axis=1) + asked[block.group] @ block.maxima
+        # A query visits its promising blocks first, so that it has scores to skip the others by.
+        is_promising = 4 * bounds >= bounds.max(axis=0, initial=0)
+        for turn in (is_promising, ~is_promising):
+            for block, bound, is_due in zip(self.blocks, bounds, turn):
+                live = np.flatnonzero(is_due & (bound >= self.slack * best[:, 0]))
+                scores = asked[block.group][live] @ block.weights.T
+                scores += sums[live, block.places].astype(np.float32)
+                reaches = scores.max(axis=1) >= self.slack * best[live, 0]
+                live, scores = live[reaches], scores[reaches]
+                best[live] = np.partition(np.hstack([best[live], scores]), -k, axis=1)[:, -k:]
+                visits.append((block, live, scores))
+
+        pairs = [np.empty((2, 0), np.intp)]
+        for block, live, scores in visits:
+            cells = np.flatnonzero(scores >= self.slack * best[live, :1])
+            for some in np.array_split(cells, 1 + len(cells) // _PAIRS_AT_A_TIME):
+                numbers, inside = live[some // scores.shape[1]], some % scores.shape[1]
+                products = block.weights[inside].astype(float)
+                products *= exact[block.group][numbers]
+                sums[numbers, block.places.start + inside] += products.sum(axis=1)
+                pairs.append(np.array([numbers, block.places.start + inside]))
+        return np.hstack(pairs)
+
+
+def _grouped(rows: list[np.ndarray], holders: np.ndarray, at_most: int) -> np.ndarray:
+    """Each row's group, by spherical k-means on which frequent terms it has. Equal rows share a group."""
+    count = min(at_most, _MAX_GROUPS)
+    if count < 2:
+        return np.zeros(len(rows), np.intp)
+    frequent, columns = np.argsort(-holders, kind="stable")[:_GROUPING_TERMS], np.full(len(holders), -1)
+    columns[frequent] = np.arange(len(frequent))
+    # The last column stands for all other terms.
+    marks = np.zeros((len(rows), len(frequent) + 1), np.float32)
+    for terms, own in zip(rows, marks):
+        own[columns.take(terms)] = 1
+    centres = marks[len(rows) * (2 * np.arange(count) + 1) // (2 * count)]
+    for _ in range(_GROUPING_PASSES):
+        # Whole numbers add up without rounding, wherever a row stands in the matrix.
+        centres = np.rint(4096 * centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1))
+        labels = (marks @ centres.T).argmax(axis=1)
+        centres = (labels == np.arange(count)[:, None]).astype(np.float32) @ marks
+    return labels
+
+
+def _numbered(is_chosen: np.ndarray) -> np.ndarray:
+    """A column for each chosen term, counting from 0, and -1 for the others."""
+    return np.where(is_chosen, np.cumsum(is_chosen) - 1, -1).astype(np.int32)
+
+
+def _spread(columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Write `values` into their `columns` of `dense`, and mark those that have none."""
+    has_column = columns >= 0
+    dense[columns[has_column]] = values[has_column]
+    return ~has_column

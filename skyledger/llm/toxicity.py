@@ -41,6 +41,8 @@ EMPHASIS, SIGNIFICANT_G = 16, 15.14
 MIN_LIFT = 4
 # The weight of a standing vote against, which a few distant neighbours cannot outdo.
 DOUBT = 1.0
+# Texts of this size in all are searched together, and share each pass over the index.
+_SEARCH_BYTES = 2 << 20
 
 
 class PackedCounts(NamedTuple):
@@ -143,7 +145,7 @@ def toxicity(text: ColumnOrName, model: Examples) -> Column:
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([_judged(chunk, shared.value) for _, chunk in chunks(texts)])
+            yield pa.concat_arrays([_judged(chunk, shared.value) for _, chunk in chunks(texts, _SEARCH_BYTES)])
 
     return judge(text)
 

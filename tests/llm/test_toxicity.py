@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import toxicity
+from skyledger.llm import block_max, toxicity
 from skyledger.llm.block_max import BlockMaxIndex, Sparse
 from skyledger.llm.calibration import Calibration, sigmoid
 from tests.llm.texts import ODD_TEXTS, applied, documents, words
@@ -64,6 +64,24 @@ def test_search_is_exact_over_terms_of_every_frequency():
     assert scores == pytest.approx(np.take_along_axis(products, rows, axis=1), rel=1e-12)
 
 
+def test_the_everyday_words_of_each_language_are_not_listed_and_search_stays_exact(monkeypatch):
+    monkeypatch.setattr(block_max, "_POSTINGS_AT_A_TIME", 10, raising=False)
+    draw, shares = np.random.RandomState(4), np.repeat([0.45, 0.01], [40, 60])
+
+    def written_in(languages):
+        has_term = draw.rand(len(languages), 400) < np.kron(np.eye(4)[languages], shares)
+        return draw.randint(1, 9, has_term.shape) * has_term
+
+    indexed, queries = written_in(np.repeat(range(4), [700, 100, 100, 100])), written_in(np.arange(800) % 4)
+    queries[:100] += written_in(np.full(100, 3))
+    index = BlockMaxIndex(sparse(indexed), 400, block_rows=32)
+    rows, scores = index.search(sparse(queries), 5)
+    products = queries @ indexed.T
+    assert (rows == np.argsort(-products, axis=1, kind="stable")[:, :5]).all()
+    assert (scores == np.take_along_axis(products, rows, axis=1)).all()
+    assert index.offsets[-1] < np.count_nonzero(indexed) / 5
+
+
 def test_calibration_recovers_a_known_curve():
     draw = np.random.RandomState(2)
     scores = draw.rand(20_000)
