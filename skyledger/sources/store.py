@@ -123,18 +123,17 @@ def _in_batch_load(base: Version, readings: DataFrame, rules: AlertRules) -> Dat
     return enrich(readings, rules).withColumn("load_number", F.lit(load_number(base, streamed=False)))
 
 
-def _as_log(
-    base: Version, readings: DataFrame, rules: AlertRules, afresh: bool = False
-) -> tuple[DataFrame, Change]:
-    """Readings as history rows. Their ids are their `ingest_seq`, moved up past any that are taken."""
-    least, greatest = (seq or 0 for seq in readings.agg(F.min("ingest_seq"), F.max("ingest_seq")).first())
-    shift = 0 if afresh or "last_id" not in base.counters else max(0, last_id(base) + 1 - least)
-    ids = take_ids(base, greatest + shift, streamed=False)
-    return _in_batch_load(base, readings, rules).withColumn("id", F.col("ingest_seq") + shift), ids
+def _as_log(base: Version, readings: DataFrame, rules: AlertRules, shift: int = 0) -> DataFrame:
+    """Readings as history rows. Their ids are their `ingest_seq`, moved up by `shift`."""
+    return _in_batch_load(base, readings, rules).withColumn("id", F.col("ingest_seq") + shift)
 
 
 def _append_logs(base: Version, readings: DataFrame, rules: AlertRules) -> list[Change]:
-    log, ids = _as_log(base, readings, rules)
+    """Add readings to both logs, with their ids moved up past any that are taken."""
+    least, greatest = (seq or 0 for seq in readings.agg(F.min("ingest_seq"), F.max("ingest_seq")).first())
+    shift = max(0, last_id(base) + 1 - least) if "last_id" in base.counters else 0
+    ids = take_ids(base, greatest + shift, streamed=False)
+    log = _as_log(base, readings, rules, shift)
     return [base.append(HISTORY, log), base.append(ALERTS, alerts_of(log, rules)), ids]
 
 
@@ -174,18 +173,26 @@ class WeatherStore(TableSet):
     def backfill(
         self, readings: DataFrame, now: datetime, rules: AlertRules = ALERT_RULES
     ) -> Version:
-        """Rebuild all tables from an archive. They are replaced, so a rerun adds nothing twice."""
+        """Rebuild all tables from an archive. They are replaced, so a rerun adds nothing twice.
+
+        An archive is far longer than what the store keeps of it, so the alerts and the last id are
+        taken from the tables just written.
+        """
         base = self.latest()
         usable = readings.where(is_usable())
-        log, ids = _as_log(base, usable, rules, afresh=True)
         changes = [
             base.replace(CURRENT, _in_batch_load(base, latest_per_city(usable), rules)),
-            base.replace(HISTORY, log),
-            base.replace(ALERTS, alerts_of(log, rules)),
-            ids,
+            base.replace(HISTORY, _as_log(base, usable, rules)),
             base.replace(UNUSABLE_READINGS, readings.where(~is_usable())),
         ]
-        return self.commit(base, changes + expire_logs(base, now))
+
+        def alerts_and_ids(draft: Version) -> list[Change]:
+            # The last arrival of all is its city's current row, even if it is too old for the history.
+            (greatest,) = draft.read(CURRENT).agg(F.max("ingest_seq")).first()
+            ids = take_ids(draft, greatest or 0, streamed=False)
+            return [draft.replace(ALERTS, alerts_of(draft.read(HISTORY), rules)), ids]
+
+        return self.commit(base, changes + expire_logs(base, now), then=alerts_and_ids)
 
     def restore_current(self, snapshot: DataFrame, rules: AlertRules = ALERT_RULES) -> Version:
         """Start the current table from saved observations, one per city."""

@@ -230,20 +230,25 @@ class TableSet:
         return self.latest().read(table)
 
     def commit(
-        self, base: Version, changes: Sequence[Change], batch: Batch | None = None
+        self,
+        base: Version,
+        changes: Sequence[Change],
+        batch: Batch | None = None,
+        then: Callable[[Version], Sequence[Change]] | None = None,
     ) -> Version:
-        """Apply all of the changes to `base`, which must be the newest version, or none of them."""
-        cutoffs = base.cutoffs | {c.table.name: c.cutoff for c in changes if c.cutoff}
-        parts = dict(base.parts)
-        for change, written in zip(changes, self._write_all(base.number + 1, changes, cutoffs, batch)):
-            name, replaced = change.table.name, set(change.replaces)
-            first_day = _day_of(cutoffs[name]) if name in cutoffs else ""
-            kept = [p for p in parts.get(name, []) if p not in replaced and p.day >= first_day]
-            parts[name] = kept + written
-        batches = base.batches | ({batch.query_id: batch.number} if batch else {})
-        schemas = base.schemas | {change.table.name: change.table.schema for change in changes}
-        counters = base.counters | {name: n for change in changes for name, n in change.counters.items()}
-        version = Version(self.spark, self.root, base.number + 1, parts, cutoffs, batches, schemas, counters)
+        """Apply all of the changes to `base`, which must be the newest version, or none of them.
+
+        `then` is given the tables as the changes leave them, before any reader can see those. It returns
+        changes to other tables, which become part of the same commit.
+        """
+        version = self._draft(base, base.number + 1, changes, batch)
+        if then:
+            try:
+                version = self._draft(version, version.number, then(version), batch)
+            except Exception:
+                for folder in _writes(version) - _writes(base):
+                    self.root.remove(folder)
+                raise
         self._publish(version)
 
         superseded = (_paths(base) - _paths(version)) & self._own
@@ -268,6 +273,20 @@ class TableSet:
                 unused += [path for path in days or [write] if path not in used]
         return [self.root / path for path in unused]
 
+    def _draft(self, base: Version, number: int, changes: Sequence[Change], batch: Batch | None) -> Version:
+        """Write the changes' files, and return the version that they make of `base` without publishing it."""
+        cutoffs = base.cutoffs | {c.table.name: c.cutoff for c in changes if c.cutoff}
+        parts = dict(base.parts)
+        for change, written in zip(changes, self._write_all(number, changes, cutoffs, batch)):
+            name, replaced = change.table.name, set(change.replaces)
+            first_day = _day_of(cutoffs[name]) if name in cutoffs else ""
+            kept = [p for p in parts.get(name, []) if p not in replaced and p.day >= first_day]
+            parts[name] = kept + written
+        batches = base.batches | ({batch.query_id: batch.number} if batch else {})
+        schemas = base.schemas | {change.table.name: change.table.schema for change in changes}
+        counters = base.counters | {name: n for change in changes for name, n in change.counters.items()}
+        return Version(self.spark, self.root, number, parts, cutoffs, batches, schemas, counters)
+
     def _write_all(
         self, number: int, changes: Sequence[Change], cutoffs: dict[str, datetime], batch: Batch | None
     ) -> list[list[Part]]:
@@ -347,6 +366,11 @@ def _version_file(version: Version) -> str:
     return f"{_VERSIONS}/{version.number:012d}.json"
 
 
+def _writes(version: Version) -> set[str]:
+    """The folders of the writes that a version's parts come from."""
+    return {part.path.partition("/day=")[0] for parts in version.parts.values() for part in parts}
+
+
 def _paths(version: Version) -> set[str]:
     """Everything that a version consists of."""
     folders = {part.path for parts in version.parts.values() for part in parts}

@@ -18,8 +18,9 @@ from skyledger.schemas import LONG, schema
 from skyledger.sources import inputs, tableset
 from skyledger.sources.archive import OBSERVATIONS, Archive
 from skyledger.sources.scratch import new_folder
-from skyledger.sources.store import BY_ARRIVAL, BY_OBSERVATION_TIME, UNUSABLE_READINGS, WeatherStore
+from skyledger.sources.store import BY_ARRIVAL, BY_OBSERVATION_TIME, UNUSABLE_READINGS, WeatherStore, last_id
 from skyledger.sources.tableset import Table, TableSet
+from tests.counting import counted
 from tests.feeds import arrow_table, frame, message, reading, readings, records, sent
 
 NUMBERS = Table("numbers", schema(id=LONG))
@@ -105,6 +106,48 @@ def test_backfilling_twice_changes_nothing(spark, tmp_path):
     assert store.read(UNUSABLE_READINGS).count() == 2
 
 
+def test_a_backfill_does_not_go_back_to_the_archive_for_alerts_and_ids(spark, tmp_path):
+    archive, reads = counted(readings(spark, [reading(wind_speed_kmh=60)]).coalesce(1))
+    store = WeatherStore(spark, tmp_path)
+    store.backfill(archive, NOW)
+    assert sizes(store) == (1, 1, 1)
+    assert reads.value == 3
+
+
+def test_a_backfill_keeps_repeats_and_takes_the_ids_of_expired_readings(spark, tmp_path):
+    windy = reading(wind_speed_kmh=60)
+    rows = [
+        windy,
+        windy | {"ingest_seq": 0},
+        windy | {"city": "", "observed_at": CUTOFF},
+        reading(wind_speed_kmh=float("inf"), temperature_c=float("nan")),
+        windy | {"observed_at": CUTOFF - MICROSECOND},
+        windy | {"city": None},
+        windy | {"observed_at": None},
+    ]
+    store = WeatherStore(spark, tmp_path)
+    assert last_id(store.backfill(readings(spark, rows), NOW)) == 4
+    words = ": ADVISORY - Unknown | High winds (60.0 km/h)"
+    alerts = [(row["id"], row["alert_message"]) for row in records(store.tables().alerts, "id")]
+    assert alerts == [(0, f"Avel{words}"), (0, f"Avel{words}"), (2, words)]
+    assert last_id(store.backfill(readings(spark, []), NOW)) == 0
+    assert sizes(store) == (0, 0, 0)
+
+
+def test_a_backfill_that_fails_on_the_alerts_leaves_the_store_as_it_was(spark, tmp_path):
+    def fail_on_alerts(table_name):
+        if table_name == "weather_alerts":
+            raise OSError("Failure made up for the test")
+
+    WeatherStore(spark, tmp_path).backfill(readings(spark, [reading(wind_speed_kmh=60)]), NOW)
+    before = files_under(tmp_path).keys()
+    doomed = WeatherStore(spark, tmp_path, after_write=fail_on_alerts)
+    with pytest.raises(OSError, match="made up"):
+        doomed.backfill(readings(spark, [reading(), reading("Bree")]), NOW)
+    assert files_under(tmp_path).keys() == before
+    assert sizes(doomed) == (1, 1, 1)
+
+
 def test_purging_removes_expired_rows_from_the_files(spark, tmp_path):
     times = [CUTOFF - 3 * DAY, CUTOFF - MICROSECOND, CUTOFF, NOW + DAY, None]
     store = WeatherStore(spark, tmp_path)
