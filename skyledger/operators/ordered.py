rolling_city_stats: build ordinary cities' windows in one shuffle

Symptom: Trailing windows shuffled about seven times the size of the readings.
Evidence: On 0.08 GB, 534 MB were written and 798 MB read; 284 MB sent each reading twice (itself and its echo three hours later) and 118 MB carried hourly totals.
Fix: Count the cities, gather each ordinary one in a task and make its echoes and hourly totals there, dropping echoes once they are used. Busy cities are still split by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 944 -> 728 s, shuffle 5.80 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.79 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 4239 -> 3103 s, shuffle 35.27 -> 15.53 GB, spill 1.45 -> 0.00 GB, read 2.07 -> 4.87 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1309 -> 604 MB; with hot keys, at 1 GB of input CPU 796 -> 748 s, shuffle 5.23 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.78 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -190,26 +190,30 @@ def trailing_totals(
     dense key. Here a frame is the head of the row's own block, the whole blocks before it and the
     tail of the block in which it starts. That tail comes along as an echo of each row `span` later,
     so head and tail are both running totals.
+
+    Rows that come partitioned by the `keys` alone are not shuffled again.
     """
     if span <= timedelta(0):
         raise ValueError(f"The span must be positive, not {span}")
     step = math.gcd(micros(span), micros(TIME_BLOCK)) * MICROSECOND
     own = rows.select(*keys, time, *totals, *named(_block=step_number(time, step), _own=F.lit(True)))
     seeds = _seeds(own, keys, totals, 1 - span // step) if span > step else own.limit(0)
-    echoes = rows.select(
-        *keys,
-        shifted(time, span).alias(time),
-        *named(_block=step_number(shifted(time, span), step), _echo=F.struct(*totals)),
+    echoed = (
+        rows.select(*keys, time, *totals, F.explode(F.lit([True, False])).alias("_own"))
+        .withColumn(time, F.when(F.col("_own"), F.col(time)).otherwise(shifted(time, span)))
+        .withColumn("_block", step_number(time, step))
     )
+    is_echo = F.col("_own").eqNullSafe(False)
     block = Window.partitionBy(*keys, "_block")
     head, tail = block.orderBy(F.asc_nulls_first(time)), block.orderBy(F.desc(time))
-    framed = {
-        name: _combine(total, total(name).over(head), total(f"_echo.{name}").over(tail))
-        for name, total in totals.items()
-    }
+    tails, framed = {}, {}
+    for name, total in totals.items():
+        tails[f"_tail_{name}"] = total(F.when(is_echo, F.col(name))).over(tail)
+        framed[name] = _combine(total, total(name).over(head), F.col(f"_tail_{name}"))
     return (
-        own.unionByName(seeds, allowMissingColumns=True)
-        .unionByName(echoes, allowMissingColumns=True)
+        echoed.unionByName(seeds, allowMissingColumns=True)
+        .withColumns(tails)
+        .where(~is_echo)
         .withColumns(framed)
         .where("_own")
         .select(*keys, time, *totals)

@@ -23,6 +23,7 @@ from skyledger.functions.times import (
 )
 from skyledger.operators.ordered import at_max, running_totals, trailing_totals
 from skyledger.operators.readings import settled
+from skyledger.operators.skew import busy_keys
 
 THREE_HOURS = 3 * HOUR
 TENDENCY_HPA = 1
@@ -31,8 +32,21 @@ DEGREE_DAY_BASE_C = 18.0
 
 
 def rolling_stats(readings: DataFrame, span: timedelta = THREE_HOURS) -> DataFrame:
-    """At every reading, the mean temperature and top wind of its city over the last `span`."""
-    series = settled(readings).select(
+    """At every reading, the mean temperature and top wind of its city over the last `span`.
+
+    The cities are counted first. An ordinary one is gathered in one task, where its frames need no
+    further shuffle. Only busy ones are spread hour by hour.
+    """
+    # Whole cities fill tasks less evenly than hours do, so they get twice as many tasks.
+    tasks = 2 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_busy = F.col("city").isin(busy_keys(readings, "city", tasks))
+    gathered = settled(readings.where(~is_busy)).repartition(tasks, "city")
+    spread = settled(readings.where(is_busy))
+    return _trailing_stats(gathered, span).unionByName(_trailing_stats(spread, span))
+
+
+def _trailing_stats(settled_readings: DataFrame, span: timedelta) -> DataFrame:
+    series = settled_readings.select(
         "city",
         "observed_at",
         *named(

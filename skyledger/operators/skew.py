@@ -12,6 +12,8 @@ MAX_LANES = 65_536
 # Any key outside this many busiest ones holds less than this fraction of the rows.
 BUSY_KEYS = 2_000
 MAX_BROADCAST_ROWS = 100_000
+# Whole keys fill tasks evenly enough if each task gets at least this many of them.
+KEYS_PER_TASK = 10
 
 
 def on_all_cores(scan: DataFrame, key: ColumnOrName) -> DataFrame:
@@ -33,6 +35,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def busy_keys(rows: DataFrame, key: str, tasks: int) -> list:
+    """The values of `key` with too many rows to go whole to one of that many `tasks`. Null is none of them.
+
+    All rows are counted, and at most `BUSY_KEYS` values are collected.
+    """
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    share = sizes.agg(F.sum("count") / (tasks * KEYS_PER_TASK)).scalar()
+    busy = sizes.where(F.col("count") > F.greatest(share, F.lit(ROWS_PER_LANE)))
+    return [row[key] for row in busy.orderBy(F.desc("count"), key).limit(BUSY_KEYS).collect()]
+
+
 def spread_join(
     rows: DataFrame, other: DataFrame, keys: list[str], row_id: str, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:

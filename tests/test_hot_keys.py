@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTE
+from skyledger.operators import skew
 from skyledger.operators.baselines import clipped_wind
 from skyledger.operators.notifications import notifications
 from skyledger.operators.selection import join_log, join_totals, with_all_cities
+from skyledger.operators.series import rolling_stats
 from skyledger.operators.skew import spread_join
 from skyledger.plans.alerting_sql import ALERT_NOTIFICATIONS
 from skyledger.plans.catalog import QUERIES
 from skyledger.plans.moments import NOW
+from skyledger.plans.trends_sql import ROLLING_CITY_STATS
 from skyledger.sources import inputs
 from tests.compare import assert_same_table, run_sql
 from tests.feeds import odd_feed, reading, readings, write_feed
@@ -68,6 +71,42 @@ def test_a_busy_key_is_joined_in_many_tasks_and_loses_no_pair(spark):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def shuffle_keys(rows, capsys):
+    """The keys of each shuffle that runs to make the rows. One that is read twice counts once."""
+    rows.collect()
+    rows.explain()
+    ran = re.sub(r"#\d+L?", "", capsys.readouterr().out.partition("== Initial Plan ==")[0])
+    return sorted(re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", ran))
+
+
+def test_rolling_stats_shuffle_ordinary_cities_once_after_settling_them(spark, tmp_path, capsys):
+    rows = [reading(f"City {seq % 5}", NOW - seq * 7 * MINUTE, ingest_seq=seq) for seq in range(100)]
+    result = rolling_stats(inputs.readings(spark, write_feed(tmp_path, readings=rows)))
+    assert shuffle_keys(result, capsys) == ["city", "city, observed_at"]
+
+
+@pytest.mark.parametrize("busy_cities", [0, 3, 100])
+def test_rolling_stats_of_odd_and_repeated_rows_agree_whichever_cities_are_spread(
+    spark, tmp_path, monkeypatch, capsys, busy_cities
+):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 0)
+    monkeypatch.setattr(skew, "BUSY_KEYS", busy_cities)
+    data_dir = write_feed(tmp_path, **odd_feed(seed=3))
+    archive = inputs.readings(spark, data_dir)
+    result = rolling_stats(archive.union(archive.where("ingest_seq % 7 = 0")))
+    assert ("city, _block" in shuffle_keys(result, capsys)) == (busy_cities > 0)
+    assert_same_table(result.toArrow(), run_sql(ROLLING_CITY_STATS, data_dir))
+
+
+def test_a_key_is_busy_by_its_share_of_a_task_and_the_list_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 5)
+    monkeypatch.setattr(skew, "BUSY_KEYS", 3)
+    key = F.when(F.col("id") < 200, -1).when(F.col("id") < 800, F.col("id") % 60)
+    rows = spark.range(1000).select(key.alias("key"))
+    assert skew.busy_keys(rows, "key", tasks=2) == [-1]
+    assert skew.busy_keys(rows, "key", tasks=200) == [-1, 0, 1]
+
+
 def test_views_of_all_cities_meet_one_total_and_not_each_city(spark):
     views = spark.range(1000).selectExpr("id as view_id", "cast(array() as array<string>) as cities")
     totals = with_all_cities(spark.range(500).selectExpr("string(id) as city")).groupBy("city").count()
