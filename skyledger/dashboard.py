@@ -27,11 +27,13 @@ def build_panels(
 
     `tables` may be narrowed to what the views show. Cards and choices cover the `whole` store.
     """
+    # One count of the history serves both the cards and the join behind the charts.
+    sizes = checkpointed(panels.history_sizes(whole.history, now))
     return {
         "city_list": whole.city_list(),
-        "kpi_cards": panels.kpi_cards(views, whole.kpi_summary()),
+        "kpi_cards": panels.kpi_cards(views, whole.kpi_summary(sizes)),
         "current_table": panels.current_table(views, tables.current),
-        "chart_series": panels.chart_series(views, tables.history, now),
+        "chart_series": panels.chart_series(views, tables.history, now, sizes),
         "comparison_metrics": panels.comparison_metrics(views, tables.current),
         "map_points": panels.map_points(views, tables.current),
         "alert_feed": panels.alert_feed(views, tables.alerts, now),
@@ -50,10 +52,12 @@ def _publish(datasets: dict[str, DataFrame], output: TableSet) -> dict[str, Data
     return read_panels(output)
 
 
-def _read_store(store: WeatherStore, since: datetime) -> tuple[WeatherTables, WeatherTables]:
-    """One version of the store: with its logs from `since` on, and whole."""
+def _read_store(store: WeatherStore, since: datetime, now: datetime) -> tuple[WeatherTables, WeatherTables]:
+    """One version of the store: with what the panels show of its logs from `since` on, and whole."""
     version = store.latest()
     recent, whole = weather_tables(version, since), weather_tables(version)
+    # The alert panel looks back less far than the charts, so fewer days of its log are opened.
+    recent.alerts = weather_tables(version, max(since, range_start(now, ALERT_PANEL_HOURS))).alerts
     # Five datasets read the current table, so its revisions are merged once for all of them.
     recent.current = whole.current = checkpointed(whole.current)
     return recent, whole
@@ -63,7 +67,8 @@ def refresh(
     store: WeatherStore, views: DataFrame, output: TableSet, now: datetime, retention: timedelta = RETENTION
 ) -> dict[str, DataFrame]:
     """Write the panels of every view and the filter choices to `output`, and return them as stored."""
-    return _publish(build_panels(views, *_read_store(store, now.astimezone(UTC) - retention), now), output)
+    recent, whole = _read_store(store, now.astimezone(UTC) - retention, now)
+    return _publish(build_panels(views, recent, whole, now), output)
 
 
 def refresh_one(
@@ -79,7 +84,7 @@ def refresh_one(
     Series and alerts are written in the order in which they are shown, and there is one more
     dataset: `display_table`, the current weather under the labels of the viewer's unit system.
     """
-    recent, whole = _read_store(store, range_start(now, max(hours, ALERT_PANEL_HOURS)))
+    recent, whole = _read_store(store, range_start(now, max(hours, ALERT_PANEL_HOURS)), now)
     view = single_view(store.spark, now, cities, hours, use_fahrenheit)
     datasets = build_panels(view, recent.for_cities(cities), whole, now)
     datasets["chart_series"] = datasets["chart_series"].orderBy("observed_at", "id")

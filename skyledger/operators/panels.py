@@ -130,17 +130,29 @@ def labelled_table(current: DataFrame, use_fahrenheit: bool = False) -> DataFram
     return current.select(*[F.col(name).alias(labels[name]) for name in labels if name in present])
 
 
-def chart_series(views: DataFrame, history: DataFrame, now: datetime) -> DataFrame:
+def _age_band(time: Column, now: datetime) -> Column:
+    return sum(F.when(time < instant(range_start(now, hours)), 1).otherwise(0) for hours in RANGE_HOURS)
+
+
+def _banded(history: DataFrame, now: datetime) -> DataFrame:
+    return history.withColumn("band", _age_band(F.col("observed_at"), now))
+
+
+def history_sizes(history: DataFrame, now: datetime) -> DataFrame:
+    """The `count` of the history's rows for each city and band of age."""
+    return _banded(history, now).groupBy("city", "band").count()
+
+
+def chart_series(
+    views: DataFrame, history: DataFrame, now: datetime, sizes: DataFrame | None = None
+) -> DataFrame:
     """The raw points of each view's temperature and wind charts.
 
     History is cut into bands of age at the ranges on offer, so a view meets only what it shows.
+    Its `history_sizes` at the same `now`, if given as `sizes`, save a pass over it.
     """
-
-    def band(time: Column) -> Column:
-        return sum(F.when(time < instant(range_start(now, hours)), 1).otherwise(0) for hours in RANGE_HOURS)
-
     start = hours_before(now, "range_hours")
-    points = join_log(views, history.withColumn("band", band(F.col("observed_at"))), band(start))
+    points = join_log(views, _banded(history, now), _age_band(start, now), sizes)
     return points.where(F.col("observed_at") >= start).select(
         "view_id",
         "id",
@@ -189,7 +201,10 @@ def alert_feed(views: DataFrame, alerts: DataFrame, now: datetime) -> DataFrame:
 
 
 def overview(panels: dict[str, DataFrame]) -> DataFrame:
-    """One row per view with the size and the highlights of its panels, given by their names."""
+    """One row per view with the size and the highlights of its panels, given by their names.
+
+    `current_table`, `comparison_metrics` and `map_points` may be left out, and then count as empty.
+    """
 
     def size(panel: str) -> Column:
         return F.count_if(F.col("panel") == panel)
@@ -198,6 +213,7 @@ def overview(panels: dict[str, DataFrame]) -> DataFrame:
         return F.max(F.when(F.col("label") == label, F.col("card_value")))
 
     own = {name: rows for name, rows in panels.items() if "view_id" in rows.columns}
+    decks = own.pop("kpi_cards").where(F.col("view_id").isNotNull())
     tagged = [rows.withColumn("panel", F.lit(name)) for name, rows in own.items()]
     everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     in_series = F.col("panel") == "chart_series"
@@ -215,8 +231,8 @@ def overview(panels: dict[str, DataFrame]) -> DataFrame:
     }
     cards = {"temperature_card": card(TEMPERATURE_CARD), "wind_card": card(WIND_CARD)}
     return (
-        everything.groupBy("view_id")
-        .agg(*named(**sizes, **peaks))
-        .join(panels["kpi_cards"].groupBy("view_id").agg(*named(**cards)), "view_id")
-        .select("view_id", *sizes, *cards, *peaks)
+        decks.groupBy("view_id")
+        .agg(*named(**cards))
+        .join(everything.groupBy("view_id").agg(*named(**sizes, **peaks)), "view_id", "left")
+        .select("view_id", *[F.zeroifnull(name).alias(name) for name in sizes], *cards, *peaks)
     )

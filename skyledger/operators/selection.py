@@ -95,16 +95,22 @@ def join_totals(views: DataFrame, totals: DataFrame) -> DataFrame:
     return _join_routes(views, own_copy, totals, offered)
 
 
-def join_log(views: DataFrame, log: DataFrame, last_band: Column | None = None) -> DataFrame:
+def join_log(
+    views: DataFrame, log: DataFrame, last_band: Column | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """Give each view the rows that it selects from a log with an `id` and many rows per city.
 
     With `last_band`, the log has a `band` column and a view meets only the rows up to its last band.
     The city with the most rows tends to be the one that most viewers select, so it is spread.
+
+    `sizes` saves counting the log. It is the `count` by city, and by band if there are bands, of the
+    log or of a table that the log is part of.
     """
     keys = ["city"] if last_band is None else ["city", "band"]
     log = log.where(F.col("city").isNotNull())
+    sizes = log.groupBy(*keys).count() if sizes is None else sizes
     # Listed by the same count that finds the busy ones, so that Spark scans for both only once.
-    wanted = join_cities(views, log.groupBy(*keys).count().where(F.col("count") > 0).select(*keys))
+    wanted = join_cities(views, sizes.where(F.col("count") > 0).select(*keys))
     if last_band is not None:
         wanted = wanted.where(F.col("band") <= last_band)
-    return spread_join(log, wanted, keys, "id")
+    return spread_join(log, wanted, keys, "id", sizes=sizes)

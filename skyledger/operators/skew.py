@@ -47,22 +47,27 @@ def busy_keys(rows: DataFrame, key: str, tasks: int) -> list:
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, keys: list[str], row_id: str, rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame,
+    other: DataFrame,
+    keys: list[str],
+    row_id: str,
+    rows_per_lane: int = ROWS_PER_LANE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-join on `keys`, dealing the rows of a busy key into lanes by the hash of `row_id`.
 
     Its partners in `other` are copied into every lane; other keys have one lane and cost nothing
-    extra. Only the list of busy keys is broadcast, and it has at most `BUSY_KEYS` rows.
+    extra. Only the list of busy keys is broadcast, and it has at most `BUSY_KEYS` rows. A caller that
+    has the `count` of each key already can give it as `sizes`, which saves a pass over the rows.
 
     Adaptive execution cannot do this for us where `other` comes straight from an aggregation, or
     where the inputs are small and only the many-to-many result is large. For the same reason the
     join strategy and the number of tasks are fixed, and do not follow the size of the inputs.
     """
     lane_count = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES))
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     busy = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_lane)
+        sizes.where(F.col("count") > rows_per_lane)
         .orderBy(F.desc("count"), *keys)
         .limit(BUSY_KEYS)
         .select(*keys, lane_count.alias("_lanes"))

@@ -55,9 +55,8 @@ class WeatherTables:
         return for_cities(self.current, cities).orderBy("city")
 
     def city_list(self) -> DataFrame:
-        """The names to offer as filter choices, with their `list_position`."""
-        names = numbered(self.current.select("city"), ["city"], "list_position")
-        return names.orderBy("list_position")
+        """The names to offer as filter choices, with their `list_position`. Numbering leaves them sorted."""
+        return numbered(self.current.select("city"), ["city"], "list_position")
 
     def history_range(
         self,
@@ -77,9 +76,15 @@ class WeatherTables:
         rows = observed_since(self.alerts, range_start(now, ALERT_PANEL_HOURS, from_midnight))
         return for_cities(rows, cities).orderBy(F.desc("observed_at"), F.desc("id"))
 
-    def kpi_summary(self) -> DataFrame:
-        """The seven headline figures, always as exactly one row."""
-        history_size = self.history.agg(F.count("*").alias("data_points"))
+    def kpi_summary(self, history_sizes: DataFrame | None = None) -> DataFrame:
+        """The seven headline figures, always as exactly one row.
+
+        With `history_sizes`, the `count` of the history's rows by any keys, the history is not read.
+        """
+        if history_sizes is None:
+            history_size = self.history.agg(F.count("*").alias("data_points"))
+        else:
+            history_size = history_sizes.agg(F.zeroifnull(F.sum("count")).alias("data_points"))
         return self.current.unionByName(history_size, allowMissingColumns=True).agg(
             *named(
                 city_count=F.count("city"),

@@ -230,5 +230,6 @@ def live_dashboard(
 def _page_summary(number: int, published: dict[str, DataFrame]) -> DataFrame:
     choices = record(choice_count=F.count("*"), first_choice=F.min("city"), last_choice=F.max("city"))
     shown = ("table_rows", "series_rows", "alert_rows", "temperature_card", "wind_card", "newest_alert_at")
-    views = overview(published).withColumn("choices", published["city_list"].agg(choices).scalar())
+    summed = {name: published[name] for name in ("kpi_cards", "current_table", "chart_series", "alert_feed")}
+    views = overview(summed).withColumn("choices", published["city_list"].agg(choices).scalar())
     return views.select(F.lit(number).alias("refresh_number"), "view_id", "choices.*", *shown)
